@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from returnrisk.config import Settings
 from returnrisk.session import build_session
 from tests.awkward import deployed_model, write_awkward_tables
 from tests.helpers import write_tables
@@ -35,6 +36,12 @@ def many_partitions(spark):
     spark.conf.unset(option)
 
 
+@pytest.fixture
+def settings(tmp_path):
+    """Default settings with a workspace that the test can look into."""
+    return Settings(work_dir=str(tmp_path / "work"))
+
+
 @pytest.fixture(scope="session")
 def small_data():
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))

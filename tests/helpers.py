@@ -3,7 +3,9 @@
 import math
 from collections.abc import Iterable, Mapping
 from datetime import datetime
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
@@ -18,6 +20,22 @@ from returnrisk.schemas import TABLES
 LOADED_AT = datetime(2024, 3, 1)
 
 
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+def stopping(owner: object, name: str, after_calls: int = 0):
+    """A context in which a function works a number of times, and from then on stops the job."""
+    original, calls = getattr(owner, name), count()
+
+    def replacement(*args, **kwargs):
+        if next(calls) >= after_calls:
+            raise Stop
+        return original(*args, **kwargs)
+
+    return patch.object(owner, name, replacement)
+
+
 def write_rows(path: Path, table: str, rows: Iterable[Mapping]) -> None:
     """Write rows of a source table as one Parquet file; columns left out are null."""
     path.parent.mkdir(parents=True, exist_ok=True)
