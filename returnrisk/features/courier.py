@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from returnrisk.functions.dates import parse_date
 from returnrisk.functions.places import clean_state, pad_pin
-from returnrisk.operators.joins import lookup_join
-from returnrisk.operators.staging import checkpoint
+from returnrisk.operators.joins import Lookup
 
 MIN_PIN_SHIPMENTS = 3
 
@@ -62,8 +61,8 @@ def with_courier_experience(orders: DataFrame, pins: DataFrame, states: DataFram
     """Add the roll-ups' measures by ``pin`` and ``state_clean``; an unknown place gets nulls."""
     joined = orders
     for key, rollup, names in (("pin", pins, PIN_MEASURES), ("state_clean", states, STATE_MEASURES)):
-        table = checkpoint(rollup.select(key, *names).withColumnsRenamed(names))
-        joined = lookup_join(joined, table, [key], key_source=orders)
+        measures = Lookup.of(rollup.select(key, *names).withColumnsRenamed(names))
+        joined = measures.join_to(joined, [key], key_source=orders)
     return joined.select(*orders.columns, *PIN_MEASURES.values(), *STATE_MEASURES.values())
 
 

@@ -7,13 +7,13 @@ All functions take orders whose pin is padded and whose state is cleaned.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from returnrisk.functions.randomness import draw_below
-from returnrisk.operators.joins import lookup_join
-from returnrisk.operators.staging import checkpoint
+from returnrisk.operators.joins import Lookup
 from returnrisk.schemas import BIGINT, LABEL, ORDER_KEY, TEXT, schema
 
 GROUP = ("dimension", "group_value")
@@ -44,7 +44,6 @@ DIMENSIONS = (
     Dimension("state", "state_clean"),
     Dimension("product", "product_name"),
 )
-HISTORY_KEYS = tuple(dim.key for dim in DIMENSIONS)
 HISTORY_FEATURES = tuple(name for dim in DIMENSIONS for name in (dim.rate, dim.count))
 
 
@@ -70,19 +69,25 @@ def with_rate(history: DataFrame) -> DataFrame:
     return history.withColumn("rto_rate", F.try_divide("returns", "orders"))
 
 
-def with_own_history(orders: DataFrame, dimensions: Sequence[Dimension] = DIMENSIONS) -> DataFrame:
-    """Add the history of these same orders. A null key gets a null rate and count.
-
-    Each rate includes the order's own label, which flatters any model that is judged on it.
-    """
-    return _look_up(orders, checkpoint(count_history(orders, dimensions)), dimensions)
+def with_history(
+    orders: DataFrame,
+    history: Lookup,
+    dimensions: Sequence[Dimension] = DIMENSIONS,
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """Add each dimension's rate and count. A key that the history lacks gets null for both."""
+    joined = orders
+    for dim in dimensions:
+        part = history.part(partial(_rates_of, dim, by))
+        joined = part.join_to(joined, [dim.key, *by], key_source=orders)
+    return joined
 
 
-def with_known_history(orders: DataFrame, history: DataFrame) -> DataFrame:
-    """Add a stored history of other orders. A null or unseen key gets 0 and the overall rate."""
-    overall = with_rate(history.where(F.col("dimension") == OVERALL)).first()
-    rate = F.lit(overall["rto_rate"] if overall else None).cast("double")
-    return _fill_unseen(_look_up(orders, history, DIMENSIONS).withColumn("_overall", rate))
+def with_known_history(orders: DataFrame, history: Lookup) -> DataFrame:
+    """Add the history of other orders. A null or unseen key gets 0 and the overall rate."""
+    overall = with_rate(history.table.where(F.col("dimension") == OVERALL)).collect()
+    rate = F.lit(overall[0]["rto_rate"] if overall else None).cast("double")
+    return _fill_unseen(with_history(orders, history).withColumn("_overall", rate))
 
 
 def with_out_of_fold_history(orders: DataFrame, folds: int, seed: int) -> DataFrame:
@@ -92,7 +97,7 @@ def with_out_of_fold_history(orders: DataFrame, folds: int, seed: int) -> DataFr
     others = count_history(orders, by=["fold"]).withColumns(
         {name: F.sum(name).over(group) - F.col(name) for name in ("orders", "returns")}
     )
-    return _look_up_by(orders, checkpoint(others), "fold")
+    return _look_up_by(orders, Lookup.of(others), "fold")
 
 
 def with_prior_history(orders: DataFrame) -> DataFrame:
@@ -101,31 +106,24 @@ def with_prior_history(orders: DataFrame) -> DataFrame:
     # A group has one row per day here, however many orders it has.
     past = Window.partitionBy(*GROUP).orderBy("order_date").rowsBetween(Window.unboundedPreceding, -1)
     earlier = daily.withColumns({name: F.sum(name).over(past) for name in ("orders", "returns")})
-    return _look_up_by(orders, checkpoint(earlier), "order_date")
+    return _look_up_by(orders, Lookup.of(earlier), "order_date")
 
 
-def _look_up(
-    orders: DataFrame, history: DataFrame, dimensions: Sequence[Dimension], by: Sequence[str] = ()
-) -> DataFrame:
-    joined = orders
-    for dim in dimensions:
-        table = history.where(F.col("dimension") == dim.name).select(
-            F.col("group_value").alias(dim.key),
-            *by,
-            F.try_divide("returns", "orders").alias(dim.rate),
-            F.col("orders").alias(dim.count),
-        )
-        joined = lookup_join(joined, table, [dim.key, *by], key_source=orders)
-    return joined
+def _rates_of(dim: Dimension, by: Sequence[str], history: DataFrame) -> DataFrame:
+    rows = with_rate(history.where(F.col("dimension") == dim.name))
+    picked = rows.select("group_value", *by, "rto_rate", "orders")
+    return picked.toDF(dim.key, *by, dim.rate, dim.count)
 
 
-def _look_up_by(orders: DataFrame, history: DataFrame, column: str) -> DataFrame:
+def _look_up_by(orders: DataFrame, history: Lookup, column: str) -> DataFrame:
     """Add a history that differs by ``column``, as does the overall rate for unseen keys."""
-    overall = history.where(F.col("dimension") == OVERALL).select(
-        column, F.try_divide("returns", "orders").alias("_overall")
-    )
-    joined = _look_up(orders, history, DIMENSIONS, [column])
-    return _fill_unseen(lookup_join(joined, overall, [column], key_source=orders))
+
+    def overall_rates(table: DataFrame) -> DataFrame:
+        rows = with_rate(table.where(F.col("dimension") == OVERALL))
+        return rows.select(column, F.col("rto_rate").alias("_overall"))
+
+    joined = with_history(orders, history, by=[column])
+    return _fill_unseen(history.part(overall_rates).join_to(joined, [column], key_source=orders))
 
 
 def _fill_unseen(orders: DataFrame) -> DataFrame:

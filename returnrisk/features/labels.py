@@ -47,22 +47,20 @@ def label(order_lines: DataFrame, shipments: DataFrame) -> DataFrame:
     return _pair(order_lines, _reports(shipments).where(F.col(LABEL).isNotNull()))
 
 
-def audit_labels(pairs: DataFrame) -> DataFrame:
+def count_labels(order_lines: DataFrame, shipments: DataFrame) -> DataFrame:
     """One row that counts the returned, delivered and unlabeled among pairs with a status.
 
     ``returned_pct`` is a share of the labeled pairs, but ``delivered_pct`` of all of them.
     """
-    counts = pairs.where(F.col("order_status").isNotNull()).agg(
-        F.count("*").alias("total"),
-        F.count_if(F.col(LABEL) == 1).alias("returned"),
-        F.count_if(F.col(LABEL) == 0).alias("delivered"),
-        F.count_if(F.col(LABEL).isNull()).alias("unlabeled"),
-    )
-    return counts.withColumns(
-        {
-            "returned_pct": F.try_divide("returned", F.col("returned") + F.col("delivered")) * 100,
-            "delivered_pct": F.try_divide("delivered", "total") * 100,
-        }
+    total, labeled = F.count("order_status"), F.count(LABEL)
+    returned, delivered = F.count_if(F.col(LABEL) == 1), F.count_if(F.col(LABEL) == 0)
+    return pair_orders(order_lines, shipments).agg(
+        total.alias("total"),
+        returned.alias("returned"),
+        delivered.alias("delivered"),
+        (total - labeled).alias("unlabeled"),
+        (F.try_divide(returned, labeled) * 100).alias("returned_pct"),
+        (F.try_divide(delivered, total) * 100).alias("delivered_pct"),
     )
 
 

@@ -1,14 +1,13 @@
 """Features of an order: calendar, place, price, address and product."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from returnrisk.features.history import DIMENSIONS, with_own_history
+from returnrisk.features.history import count_history, with_history
 from returnrisk.functions.dates import SATURDAY, parse_date
 from returnrisk.functions.numbers import clip, divide_guarded, flag
 from returnrisk.functions.places import clean_state, metro_flag, pad_pin, pin_prefix, valid_pin_flag
+from returnrisk.operators.joins import Lookup
 from returnrisk.schemas import ORDER_FEATURES
 
 # Last day of a month's start, and first day of its end.
@@ -95,13 +94,11 @@ def with_row_features(orders: DataFrame) -> DataFrame:
     )
 
 
-def order_features(labeled: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """The feature table of labeled orders, or some of its columns.
+def order_features(labeled: DataFrame) -> DataFrame:
+    """The feature table of stored labeled orders.
 
-    Only the histories that those columns need are computed. They include each order's own label;
-    :mod:`returnrisk.features.history` has the kinds that do not.
+    Its rates include each order's own label, which flatters any model that is judged on them.
+    :mod:`returnrisk.features.history` has the kinds of history that leave it out.
     """
-    columns = columns or ORDER_FEATURES.names
-    needed = [dim for dim in DIMENSIONS if dim.rate in columns or dim.count in columns]
     rows = with_row_features(labeled)
-    return (with_own_history(rows, needed) if needed else rows).select(*columns)
+    return with_history(rows, Lookup.of(count_history(rows))).select(*ORDER_FEATURES.names)

@@ -33,8 +33,10 @@ log = logging.getLogger(__name__)
 
 PROBABILITY = "rto_probability"
 
-# A fit is hundreds of short jobs, so a task must have enough rows to repay its start.
-MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 12_000, 1_000_000
+# Logistic and boosted fits are hundreds of short jobs, whose tasks need enough rows to repay their
+# start. A forest is a few long ones.
+MIN_ROWS_PER_TASK = {"logistic": 30_000, "boosted": 25_000, "forest": 5_000}
+MAX_ROWS_PER_TASK = 1_000_000
 
 LOGISTIC_TOLERANCE = 1e-8
 
@@ -128,9 +130,9 @@ def row_weights(spec: ModelSpec, sizes: Mapping[int, int]) -> dict[int, float]:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Matrix rows laid out for fitting, which several models can share."""
+    """Training rows and their class sizes, which several models can share."""
 
-    vectors: DataFrame
+    rows: DataFrame
     sizes: Mapping[int, int]
     seed: int
 
@@ -146,14 +148,10 @@ class TrainingSet:
         rows = matrix.select(ORDER_KEY, *MATRIX_FEATURES, LABEL)
         if all(spec.family == "logistic" for spec in specs):
             sizes = class_sizes(rows)
-            rows = rows.coalesce(_task_count(rows.sparkSession, sizes))
         else:
             shuffled = shuffle_classes(rows, seed, "training")
-            sizes = shuffled.sizes
-            dealt = shuffled.rows.repartition(_task_count(rows.sparkSession, sizes), POSITION)
-            rows = checkpoint(dealt.sortWithinPartitions(POSITION, LABEL).drop(ORDER_KEY, POSITION))
-        rows = scaler.apply(rows) if scaler else rows
-        return cls(rows.select(_feature_vector().alias("features"), LABEL), sizes, seed)
+            rows, sizes = shuffled.rows, shuffled.sizes
+        return cls(scaler.apply(rows) if scaler else rows, sizes, seed)
 
     def fit(self, spec: ModelSpec) -> Classifier:
         """Fit one model. With a class absent there is nothing to learn, and the model is constant."""
@@ -163,7 +161,7 @@ class TrainingSet:
             return LinearClassifier([0.0] * len(MATRIX_FEATURES), intercept)
 
         weights = row_weights(spec, self.sizes)
-        rows = self.vectors.withColumn("weight", _weight_column(weights))
+        rows = self._vectors(spec.family, weights)
         columns = {"labelCol": LABEL, "weightCol": "weight"}
         if spec.family == "logistic":
             # MLlib averages the loss over the total weight, so the penalty is divided by it too.
@@ -173,16 +171,24 @@ class TrainingSet:
             return LinearClassifier(model.coefficients.toArray().tolist(), model.intercept)
         if spec.family == "forest":
             defaults = {"featureSubsetStrategy": "sqrt", "cacheNodeIds": True, "seed": self.seed}
-            estimator = RandomForestClassifier(**{**defaults, **spec.params}, **columns)
+            model = RandomForestClassifier(**{**defaults, **spec.params}, **columns).fit(rows)
+            # The training summary holds the session, which would travel with the model in every
+            # task, and cannot be serialized at all once the session has observed a query.
+            model._java_obj.setSummary(rows.sparkSession._jvm.scala.Option.empty())
         else:
-            estimator = GBTClassifier(**{"seed": self.seed, **spec.params}, **columns)
-        return TreeClassifier(spec.family, estimator.fit(rows))
-
-
-def _task_count(spark: SparkSession, sizes: Mapping[int, int]) -> int:
-    rows = sum(sizes.values())
-    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(rows / MIN_ROWS_PER_TASK))
-    return max(busy_cores, math.ceil(rows / MAX_ROWS_PER_TASK), 1)
+            model = GBTClassifier(**{"seed": self.seed, **spec.params}, **columns).fit(rows)
+        return TreeClassifier(spec.family, model)
+
+    def _vectors(self, family: str, weights: Mapping[int, float]) -> DataFrame:
+        """Weighted feature vectors, checkpointed so that MLlib can recover a lost cache quickly."""
+        size, cores = sum(self.sizes.values()), self.rows.sparkSession.sparkContext.defaultParallelism
+        busy_cores = min(cores, math.ceil(size / MIN_ROWS_PER_TASK[family]))
+        tasks = max(busy_cores, math.ceil(size / MAX_ROWS_PER_TASK))
+        columns = (_feature_vector().alias("features"), LABEL, _weight_column(weights).alias("weight"))
+        if family == "logistic":
+            return checkpoint(self.rows.select(*columns)).coalesce(tasks)
+        dealt = self.rows.repartition(tasks, POSITION).sortWithinPartitions(POSITION, LABEL)
+        return checkpoint(dealt.select(*columns))
 
 
 def _feature_vector() -> Column:

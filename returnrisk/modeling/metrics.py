@@ -9,9 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from returnrisk.operators.joins import lookup_join
+from returnrisk.operators.joins import Lookup
 from returnrisk.operators.ordering import running_totals
-from returnrisk.operators.staging import checkpoint
+from returnrisk.operators.sketches import estimate_quantiles
 from returnrisk.schemas import LABEL
 
 # A return is predicted above this probability.
@@ -22,9 +22,8 @@ DECISION_METRICS = ("accuracy", "precision", "recall", "f1_score")
 AREAS = ("roc_auc", "pr_auc")
 METRICS = DECISION_METRICS + AREAS
 
-# Estimated areas use 2**11 - 1 bin edges, from a sketch that is off by one rank in 20,000.
+# Estimated areas use 2**11 - 1 bin edges.
 EDGE_SEARCH_STEPS = 11
-EDGE_ACCURACY = 20_000
 
 _CLASSES = ("returned", "delivered")
 
@@ -82,18 +81,16 @@ def precision_recall_points(scores: DataFrame, by: Sequence[str]) -> DataFrame:
 def estimate_areas(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     """Both areas from two scans that shuffle only sketches and bin counts.
 
-    Bin edges are quantiles of the returned rows' scores, and a score on an edge has a bin to itself.
-    So heavy ties stay exact, and any other bin holds under 0.0006 of the returned rows however
-    narrow the scores or rare the class. That bounds the error by 0.0003 for the ROC area and by
-    0.007 for the precision-recall area.
+    Bin edges are quantiles of the returned rows' scores, and a score on an edge has its own bin. So
+    heavy ties stay exact, and any other bin holds under 0.0009 of the returned rows, however narrow
+    the scores or rare the class. That bounds the error by 0.0005 for the ROC area, and by 0.01 for
+    the precision-recall area of up to a trillion rows.
     """
     bins = 2**EDGE_SEARCH_STEPS
-    shares = F.from_json(F.lit(str([edge / bins for edge in range(1, bins)])), "array<double>")
-    returned_score = F.when(F.col(LABEL) == 1, F.col("probability"))
-    edges = scores.groupBy(*by).agg(
-        F.percentile_approx(returned_score, shares, EDGE_ACCURACY).alias("edges")
-    )
-    rows = lookup_join(scores.select(*by, LABEL, "probability"), checkpoint(edges), by)
+    shares = [edge / bins for edge in range(1, bins)]
+    edges = estimate_quantiles(scores.where(F.col(LABEL) == 1), "probability", by, shares)
+    edges = Lookup.of(edges.select(*by, F.col("quantiles").alias("edges")))
+    rows = edges.join_to(scores.select(*by, LABEL, "probability"), by)
 
     # Binary search for the number of edges below the score.
     rows = rows.withColumn("below", F.lit(0))
@@ -104,11 +101,8 @@ def estimate_areas(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     counts = rows.groupBy(*by, place).agg(*_class_counts())
 
     # A group has a few thousand bins at most, so a plain window serves.
-    group = Window.partitionBy(*by)
-    so_far = group.orderBy(F.desc("place"))
-    steps = counts.withColumns(
-        {f"{name}_so_far": F.sum(name).over(so_far) for name in _CLASSES}
-    )
+    so_far = Window.partitionBy(*by).orderBy(F.desc("place"))
+    steps = counts.withColumns({f"{name}_so_far": F.sum(name).over(so_far) for name in _CLASSES})
     scored_rows = F.sum(F.col("returned") + F.col("delivered")).alias("scored_rows")
     return steps.groupBy(*by).agg(scored_rows, *_areas())
 

@@ -7,15 +7,16 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from returnrisk.functions.numbers import sql_double
 from returnrisk.operators.concurrency import run_together
-from returnrisk.operators.joins import lookup_join
+from returnrisk.operators.joins import Lookup
 from returnrisk.operators.ordering import POSITION, number_rows
-from returnrisk.operators.quantiles import medians, quantiles, value_counts
+from returnrisk.operators.quantiles import medians, melt, quantiles, value_counts
 from returnrisk.operators.staging import checkpoint
 from returnrisk.schemas import (
     BIGINT,
@@ -65,7 +66,7 @@ def medians_and_gaps(features: DataFrame, columns: Sequence[str] = NUMERIC_INPUT
 class Encoder:
     """Category codes and medians. The codes stay a table, since typed state names are unbounded."""
 
-    codes: DataFrame
+    codes: Lookup
     medians: Mapping[str, float]
 
     @classmethod
@@ -74,7 +75,7 @@ class Encoder:
         codes, middles = run_together(
             features.sparkSession,
             [
-                lambda: checkpoint(category_codes(features)),
+                lambda: Lookup.of(category_codes(features)),
                 lambda: medians(features, NUMERIC_INPUTS),
             ],
         )
@@ -84,8 +85,8 @@ class Encoder:
         """Replace the 27 inputs by the matrix columns and keep the rest. Unseen categories get -1."""
         joined = named = features.fillna(MISSING_CATEGORY, list(CATEGORY_INPUTS))
         for name, code in zip(CATEGORY_INPUTS, CATEGORY_CODES, strict=True):
-            table = self.codes.where(F.col("feature") == name).select("category", "code")
-            joined = lookup_join(joined, table.toDF(name, code), [name], key_source=named)
+            codes = self.codes.part(partial(_codes_of, name, code))
+            joined = codes.join_to(joined, [name], key_source=named)
         return joined.selectExpr(
             *(f"`{name}`" for name in features.columns if name not in MODEL_INPUTS),
             *(
@@ -106,24 +107,25 @@ class Scaler:
     @classmethod
     def fit(cls, matrix: DataFrame) -> Scaler:
         """Learn from matrix rows. A constant feature is scaled to exactly 0."""
-        summary = matrix.selectExpr(
-            *(
-                f"array(avg({name}), stddev_pop({name}), min({name})) AS {name}"
-                for name in MATRIX_FEATURES
-            )
-        ).first()
-        means, deviations = {}, {}
-        for name in MATRIX_FEATURES:
-            mean, deviation, lowest = summary[name]
-            # Summing rounds, so the mean of a constant may differ from it in the last place.
-            means[name], deviations[name] = (mean, deviation) if deviation else (lowest or 0.0, 1.0)
+        columns = melt(matrix, MATRIX_FEATURES).groupBy("place")
+        summary = columns.agg(F.avg("value"), F.stddev_pop("value"), F.min("value"))
+        means, deviations = dict.fromkeys(MATRIX_FEATURES, 0.0), dict.fromkeys(MATRIX_FEATURES, 1.0)
+        for place, mean, deviation, lowest in summary.collect():
+            name = MATRIX_FEATURES[place]
+            # Summing loses digits, so the mean of a constant may differ from it in the last place.
+            means[name], deviations[name] = (mean, deviation) if deviation else (lowest, 1.0)
         return cls(means, deviations)
 
     def apply(self, matrix: DataFrame) -> DataFrame:
         """Center and scale the matrix columns, and keep the rest."""
-        return matrix.withColumns(
-            {
-                name: F.expr(f"({name} - {sql_double(mean)}) / {sql_double(self.deviations[name])}")
-                for name, mean in self.means.items()
-            }
-        )
+        # A product, unlike a division, needs no check for zero. That keeps the generated code short
+        # enough for the JVM to compile it.
+        scaled = {
+            name: f"({name} - {sql_double(mean)}) * {sql_double(1 / self.deviations[name])} AS {name}"
+            for name, mean in self.means.items()
+        }
+        return matrix.selectExpr(*(scaled.get(name, f"`{name}`") for name in matrix.columns))
+
+
+def _codes_of(name: str, code: str, codes: DataFrame) -> DataFrame:
+    return codes.where(F.col("feature") == name).select("category", "code").toDF(name, code)

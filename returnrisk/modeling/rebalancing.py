@@ -2,8 +2,9 @@
 
 import logging
 from collections.abc import Mapping
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from returnrisk.config import FIXED_RETURN_WEIGHT, ModelSpec
 from returnrisk.functions.randomness import draw_below, draw_fraction
 from returnrisk.modeling.splitting import class_sizes, shuffle_classes, take_evenly
-from returnrisk.operators.joins import lookup_join
+from returnrisk.operators.joins import Lookup
 from returnrisk.operators.neighbors import nearest_neighbors
 from returnrisk.operators.ordering import POSITION
 from returnrisk.operators.staging import checkpoint
@@ -26,6 +27,15 @@ SYNTHETIC_ROWS_PER_TASK = 500_000
 PROVENANCE = ("is_synthetic", "neighbor_order_no", "step")
 
 
+@dataclass(frozen=True)
+class Rebalanced:
+    """Resampled rows, with the class sizes before and after."""
+
+    rows: DataFrame
+    before: Mapping[int, int]
+    after: Mapping[int, int]
+
+
 def balanced_weights(sizes: Mapping[int, int]) -> dict[int, float]:
     """The row weight that gives each class half of the total weight."""
     return {label: sum(sizes.values()) / (2 * size) for label, size in sizes.items()}
@@ -48,14 +58,15 @@ def weight_table(rows: DataFrame) -> DataFrame:
     )
 
 
-def undersample(rows: DataFrame, seed: int) -> DataFrame:
+def undersample(rows: DataFrame, seed: int) -> Rebalanced:
     """The smaller class whole, and as many random rows of the larger."""
     shuffled = shuffle_classes(rows, seed, "undersample")
     quotas = dict.fromkeys(shuffled.sizes, min(shuffled.sizes.values(), default=0))
-    return take_evenly(shuffled, quotas).rows.where("taken").select(*rows.columns)
+    kept = take_evenly(shuffled, quotas).rows.where("taken").select(*rows.columns)
+    return Rebalanced(kept, shuffled.sizes, quotas)
 
 
-def oversample(matrix: DataFrame, seed: int, ratio: float = 1.0) -> DataFrame:
+def oversample(matrix: DataFrame, seed: int, ratio: float = 1.0) -> Rebalanced:
     """Grow the smaller class to ``ratio`` times the larger by SMOTE (Chawla et al., 2002).
 
     A synthetic row lies a random step from a random row of that class toward one of its five
@@ -73,22 +84,23 @@ def oversample(matrix: DataFrame, seed: int, ratio: float = 1.0) -> DataFrame:
     smaller, larger = sorted(sizes, key=sizes.get)
     wanted = int(sizes[larger] * Fraction(str(ratio))) - sizes[smaller]
     if wanted <= 0:
-        return originals
+        return Rebalanced(originals, sizes, sizes)
     if sizes[smaller] <= NEIGHBORS:
-        log.warning("%d rows are too few to oversample; the classes stay as they are", sizes[smaller])
-        return originals
+        log.warning("a class of %d rows is too small to oversample", sizes[smaller])
+        return Rebalanced(originals, sizes, sizes)
 
     minority = matrix.where(F.col(LABEL) == smaller).select(ORDER_KEY, *MATRIX_FEATURES, LABEL)
     synthetic = _synthesize(minority, sizes[smaller], wanted, seed)
-    return originals.unionByName(synthetic.withColumn(LABEL, F.lit(smaller)))
+    rows = originals.unionByName(synthetic.withColumn(LABEL, F.lit(smaller)))
+    return Rebalanced(rows, sizes, sizes | {smaller: sizes[smaller] + wanted})
 
 
 def rebalance(matrix: DataFrame, strategy: str, seed: int, smote_ratio: float = 1.0) -> DataFrame:
     """The training rows under a strategy. ``none`` and ``class_weight`` leave the rows alone."""
     if strategy == "undersample":
-        return undersample(matrix, seed)
+        return undersample(matrix, seed).rows
     if strategy == "smote":
-        return checkpoint(oversample(matrix, seed, smote_ratio).drop(*PROVENANCE))
+        return checkpoint(oversample(matrix, seed, smote_ratio).rows.drop(*PROVENANCE))
     return matrix
 
 
@@ -100,16 +112,14 @@ def weighted_for(strategy: str, spec: ModelSpec) -> ModelSpec:
 def _synthesize(minority: DataFrame, size: int, wanted: int, seed: int) -> DataFrame:
     numbered = shuffle_classes(minority, seed, "smote").rows.withColumnRenamed(POSITION, "id")
     points = numbered.select("id", F.array(*MATRIX_FEATURES).alias("point"))
-    choices = nearest_neighbors(points, size, NEIGHBORS).select(
-        F.col("id").alias("x_id"), F.posexplode("neighbors").alias("choice", "y_id")
-    )
-    draws = _draws(minority.sparkSession, size, wanted, seed)
-    pairs = joined = checkpoint(lookup_join(draws, checkpoint(choices), ["x_id", "choice"]))
+    nearest = Lookup.of(nearest_neighbors(points, size, NEIGHBORS).toDF("x_id", "neighbors"))
+    draws = nearest.join_to(_draws(minority.sparkSession, size, wanted, seed), ["x_id"])
+    pairs = joined = draws.select("x_id", F.get("neighbors", "choice").alias("y_id"), "step")
 
-    rows = numbered.drop(LABEL)
+    originals = Lookup.of_stored(numbered.drop(LABEL))
     for end in ("x", "y"):
-        table = rows.toDF(*(f"{end}_{name}" for name in rows.columns))
-        joined = lookup_join(joined, table, [f"{end}_id"], key_source=pairs)
+        ends = originals.part(partial(_prefixed, end))
+        joined = ends.join_to(joined, [f"{end}_id"], key_source=pairs)
 
     def between(name: str) -> str:
         value = f"x_{name} + step * (y_{name} - x_{name})"
@@ -125,6 +135,10 @@ def _synthesize(minority: DataFrame, size: int, wanted: int, seed: int) -> DataF
     )
 
 
+def _prefixed(prefix: str, rows: DataFrame) -> DataFrame:
+    return rows.toDF(*(f"{prefix}_{name}" for name in rows.columns))
+
+
 def _draws(spark: SparkSession, size: int, wanted: int, seed: int) -> DataFrame:
     """For each synthetic row: its base row, which neighbor it moves toward, and how far."""
     tasks = max(spark.sparkContext.defaultParallelism, wanted // SYNTHETIC_ROWS_PER_TASK)

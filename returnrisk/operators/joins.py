@@ -1,17 +1,21 @@
-"""Equi-joins that split hot keys.
+"""Equi-joins that split hot keys, and broadcast only what they have measured.
 
 Hot keys are found on a sample and then salted: one side's rows of such a key are dealt over several
-tasks, and the other side's are repeated for each. The sample decides only how work is divided, never
-which rows match.
+tasks, and the other side's are repeated for each. The sample decides only how work is divided, and
+never which rows match.
 """
 
+from __future__ import annotations
+
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from returnrisk.operators.staging import estimated_bytes
+from returnrisk.operators.staging import checkpoint, estimated_bytes
 from returnrisk.schemas import BIGINT, INT, schema
 from returnrisk.sources.tables import literal_table
 
@@ -19,11 +23,19 @@ BROADCAST_BYTES = 32 << 20
 # Below this input size, looking for hot keys takes longer than joining them unsplit.
 UNSAMPLED_BYTES = 8 << 20
 SAMPLE_FRACTION = 0.01
-ROWS_PER_SALT = 50_000
+ROWS_PER_SALT = 20_000
 # The heaviest keys are salted. Any other has under a thousandth of the work and joins as usual.
 MAX_HOT_KEYS = 1000
 
 
+class HotKey(NamedTuple):
+    """A key's hash, into how many parts its rows are dealt, and on which side of the join."""
+
+    key_hash: int
+    salts: int
+    deal_left: bool
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure whether a table of numbers, text and arrays of numbers can go to every executor."""
     row_bytes = [f"{8 * (len(table.columns) + 1)}L"]
@@ -41,96 +53,120 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table.hint("merge")
 
 
-def lookup_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], key_source: DataFrame | None = None
-) -> DataFrame:
-    """Left-join a stored table that has one row per key.
+@dataclass(frozen=True)
+class Lookup:
+    """A stored table with one row per key, and whether it was measured to be small."""
 
-    The table is broadcast if it is small. If not, the join shuffles and salts the keys that are hot
-    in ``rows``, null among them. ``key_source`` may hold the same keys at a lower cost to read.
-    """
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), list(keys), "left")
+    table: DataFrame
+    is_small: bool
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> Lookup:
+        """Compute rows once and measure them."""
+        return cls.of_stored(checkpoint(rows))
 
-    sample = _sampled_keys(rows if key_source is None else key_source, keys)
-    loads = sample.groupBy("_key").agg((F.count("*") / SAMPLE_FRACTION).alias("load"))
-    salts = {key["_key"]: _salt_count(rows, key["load"]) for key in _heaviest(loads)}
-    if not salts:
-        return rows.join(table.hint("merge"), list(keys), "left")
-    # A retried task has the same partition id, whatever order its rows come in.
-    dealt = _deal(rows, keys, salts, F.spark_partition_id(), "_salt")
-    repeated = _repeat(table, keys, salts, "_salt")
-    return dealt.join(repeated.hint("merge"), [*keys, "_salt"], "left").drop("_salt")
+    @classmethod
+    def of_stored(cls, table: DataFrame) -> Lookup:
+        """Measure a table that is cheap to read again."""
+        return cls(table, fits_broadcast(table))
+
+    def part(self, pick: Callable[[DataFrame], DataFrame]) -> Lookup:
+        """Some of the rows or columns. Part of a large table may be small, so it is measured."""
+        table = pick(self.table)
+        return Lookup(table, self.is_small or fits_broadcast(table))
+
+    def join_to(
+        self, rows: DataFrame, keys: Sequence[str], key_source: DataFrame | None = None
+    ) -> DataFrame:
+        """Left-join the table to rows: by broadcast if it is small, else by a salted shuffle.
+
+        Null counts as a key that may be hot. ``key_source`` may hold the same keys as ``rows`` at a
+        lower cost to sample.
+        """
+        if self.is_small:
+            return rows.join(F.broadcast(self.table), list(keys), "left")
+        sample = _sampled_keys(rows if key_source is None else key_source, keys)
+        loads = sample.groupBy("_key").agg((F.count("*") / SAMPLE_FRACTION).alias("load"))
+        hot = _heaviest(loads.withColumn("deal_left", F.lit(True)))
+        # A retried task has the same partition id, whatever order its rows come in.
+        left, right, salts = salt(rows, self.table, keys, hot, F.spark_partition_id())
+        return left.join(right.hint("merge"), [*keys, *salts], "left").drop(*salts)
 
 
 def matching_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Inner-join two stored tables in which keys may repeat on both sides.
 
     Adaptive execution splits a partition by its input size, so it misses a key whose modest inputs
-    multiply into a huge output. Here a key is hot by its number of matches, and its larger side is
-    dealt out row by row. That needs inputs which a retried task reads in the same order, as files
-    are.
+    multiply into a huge output. Here such a key's larger side is dealt out row by row. That needs
+    inputs which a retried task reads in the same order, as files are.
     """
-    is_small = estimated_bytes(left) + estimated_bytes(right) < UNSAMPLED_BYTES
+    hot = find_hot_keys(left, right, key)
     left, right = (side.where(F.col(key).isNotNull()) for side in (left, right))
-    hot = [] if is_small else _heaviest(_match_loads(left, right, key))
-
-    join_keys = [key]
-    row_number = F.monotonically_increasing_id()
-    if salts := {row["_key"]: _salt_count(left, row["load"]) for row in hot if row["deal_left"]}:
-        left = _deal(left, [key], salts, row_number, "_left_salt")
-        right = _repeat(right, [key], salts, "_left_salt")
-        join_keys.append("_left_salt")
-    if salts := {row["_key"]: _salt_count(left, row["load"]) for row in hot if not row["deal_left"]}:
-        right = _deal(right, [key], salts, row_number, "_right_salt")
-        left = _repeat(left, [key], salts, "_right_salt")
-        join_keys.append("_right_salt")
-    return left.join(right.hint("merge"), join_keys).drop(*join_keys[1:])
-
-
-def _sampled_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    sample = rows.select(*keys).sample(SAMPLE_FRACTION, seed=0)
-    return sample.select(F.xxhash64(*keys).alias("_key"))
+    left, right, salts = salt(left, right, [key], hot, F.monotonically_increasing_id())
+    return left.join(right.hint("merge"), [key, *salts]).drop(*salts)
 
 
-def _match_loads(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """Estimated matches per sampled key, and which side has more of its rows."""
-    sides = _sampled_keys(left, [key]).withColumn("is_left", F.lit(True))
-    sides = sides.union(_sampled_keys(right, [key]).withColumn("is_left", F.lit(False)))
-    # Every sampled key is seen once, so only further sightings speak for a large group.
+def find_hot_keys(left: DataFrame, right: DataFrame, key: str) -> list[HotKey]:
+    """The keys with the most rows or matches in an inner join, each dealt on its larger side."""
+    if estimated_bytes(left) + estimated_bytes(right) < UNSAMPLED_BYTES:
+        return []
+    left_keys, right_keys = (
+        _sampled_keys(side.where(F.col(key).isNotNull()), [key]).withColumn("left", F.lit(is_left))
+        for side, is_left in ((left, True), (right, False))
+    )
+    # Any key may be drawn once by chance, so only further sightings speak for a large group.
     left_rows, right_rows = (
         F.greatest((F.count_if(side) - 1) / SAMPLE_FRACTION, F.lit(1.0))
-        for side in (F.col("is_left"), ~F.col("is_left"))
+        for side in (F.col("left"), ~F.col("left"))
     )
-    return sides.groupBy("_key").agg(
-        (left_rows * right_rows).alias("load"), (left_rows >= right_rows).alias("deal_left")
+    keys = left_keys.union(right_keys).groupBy("_key")
+    return _heaviest(
+        keys.agg((left_rows * right_rows).alias("load"), (left_rows >= right_rows).alias("deal_left"))
     )
 
 
-def _heaviest(loads: DataFrame) -> list:
-    heavy = loads.where(F.col("load") > ROWS_PER_SALT)
-    return heavy.orderBy(F.desc("load")).limit(MAX_HOT_KEYS).collect()
+def salt(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], hot: Sequence[HotKey], dealer: Column
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides with salts for their hot keys, and the names of the salt columns to join on.
 
-
-def _salt_count(rows: DataFrame, load: float) -> int:
-    """Salts for a key: up to several per shuffle partition, to even out hash collisions."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return min(math.ceil(load / ROWS_PER_SALT), 8 * partitions)
+    ``dealer`` is a whole number that decides into which part a dealt row goes.
+    """
+    names = []
+    for deal_left, name in ((True, "_left_salt"), (False, "_right_salt")):
+        counts = [(key.key_hash, key.salts) for key in hot if key.deal_left == deal_left]
+        if not counts:
+            continue
+        one_salt = F.pmod(dealer, F.col("_salts")).cast("int")
+        every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
+        left, right = (
+            _with_salt_count(side, keys, counts)
+            .withColumn(name, one_salt if is_dealt else every_salt)
+            .drop("_salts")
+            for side, is_dealt in ((left, deal_left), (right, not deal_left))
+        )
+        names.append(name)
+    return left, right, names
 
 
-def _with_salt_count(rows: DataFrame, keys: Sequence[str], salts: Mapping[int, int]) -> DataFrame:
-    counts = literal_table(rows.sparkSession, salts.items(), schema(_key=BIGINT, _salts=INT))
-    joined = rows.join(F.broadcast(counts), F.xxhash64(*keys) == F.col("_key"), "left")
-    return joined.withColumn("_salts", F.coalesce("_salts", F.lit(1))).drop("_key")
+def _sampled_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    sample = rows.select(*keys).sample(SAMPLE_FRACTION, seed=0)
+    return sample.select(F.xxhash64(*keys).alias("_key"))
 
 
-def _deal(
-    rows: DataFrame, keys: Sequence[str], salts: Mapping[int, int], dealer: Column, name: str
-) -> DataFrame:
-    salted = _with_salt_count(rows, keys, salts)
-    return salted.withColumn(name, F.pmod(dealer, F.col("_salts")).cast("int")).drop("_salts")
+def _heaviest(loads: DataFrame) -> list[HotKey]:
+    # Several salts per shuffle partition even out the collisions of their hashes.
+    most_salts = 8 * int(loads.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    heavy = loads.where(F.col("load") > ROWS_PER_SALT).orderBy(F.desc("load")).limit(MAX_HOT_KEYS)
+    return [
+        HotKey(key_hash, min(math.ceil(load / ROWS_PER_SALT), most_salts), deal_left)
+        for key_hash, load, deal_left in heavy.collect()
+    ]
 
 
-def _repeat(rows: DataFrame, keys: Sequence[str], salts: Mapping[int, int], name: str) -> DataFrame:
-    every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
-    return _with_salt_count(rows, keys, salts).withColumn(name, every_salt).drop("_salts")
+def _with_salt_count(
+    rows: DataFrame, keys: Sequence[str], counts: Sequence[tuple[int, int]]
+) -> DataFrame:
+    table = literal_table(rows.sparkSession, counts, schema(_key=BIGINT, _salts=INT))
+    joined = rows.join(F.broadcast(table), F.xxhash64(*keys) == F.col("_key"), "left")
+    return joined.withColumn("_salts", F.coalesce("_salts", F.lit(1))).drop("_key")

@@ -5,11 +5,11 @@ on its own, and a small table carries over what the ranges before it hold.
 """
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from returnrisk.operators.staging import checkpoint
@@ -87,25 +87,38 @@ def running_totals(
         rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
     )
     span_keys = ["_range", *by]
-    spans = ranges.groupBy(*span_keys).agg(*(F.sum(name).alias(name) for name in amounts))
+    span = Window.partitionBy(*span_keys).orderBy(*order)
+    frames = {
+        "so_far": span.rowsBetween(Window.unboundedPreceding, Window.currentRow),
+        "total": span.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
+    }
+    totals = ranges.withColumns(_sums_over(frames, amounts))
+    if ranges.rdd.getNumPartitions() <= 1:
+        return totals.drop("_range")
 
     # Only a range's first and last group can reach into another, so there are at most two rows
     # per range to broadcast.
     group = Window.partitionBy(*by)
     earlier = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    carried = spans.select(
-        *span_keys,
-        F.count("*").over(group).alias("_spans"),
-        *(F.sum(name).over(earlier).alias(f"_{name}_before") for name in amounts),
-        *(F.sum(name).over(group).alias(f"_{name}_total") for name in amounts),
-    ).where(F.col("_spans") > 1)
-
-    span = Window.partitionBy(*span_keys).orderBy(*order)
-    so_far = span.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = span.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    totals = []
+    carry = _sums_over({"before": earlier, "in_all": group}, amounts)
+    carried = (
+        ranges.groupBy(*span_keys)
+        .agg(*(F.sum(name).alias(name) for name in amounts))
+        .withColumns(carry | {"_spans": F.count("*").over(group)})
+        .where(F.col("_spans") > 1)
+        .select(*span_keys, *carry)
+    )
+    corrected = {}
     for name in amounts:
-        before = F.coalesce(f"_{name}_before", F.lit(0))
-        totals.append((before + F.sum(name).over(so_far)).alias(f"{name}_so_far"))
-        totals.append(F.coalesce(f"_{name}_total", F.sum(name).over(whole)).alias(f"{name}_total"))
-    return ranges.join(F.broadcast(carried), span_keys, "left").select(*rows.columns, *totals)
+        corrected[f"{name}_so_far"] = F.col(f"{name}_so_far") + F.zeroifnull(f"{name}_before")
+        corrected[f"{name}_total"] = F.coalesce(f"{name}_in_all", f"{name}_total")
+    joined = totals.join(F.broadcast(carried), span_keys, "left")
+    return joined.withColumns(corrected).select(*rows.columns, *corrected)
+
+
+def _sums_over(frames: Mapping[str, WindowSpec], amounts: Sequence[str]) -> dict[str, Column]:
+    return {
+        f"{name}_{suffix}": F.sum(name).over(frame)
+        for name in amounts
+        for suffix, frame in frames.items()
+    }

@@ -6,7 +6,7 @@ counted first, and the counts are accumulated across sorted ranges.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from returnrisk.operators.ordering import running_totals
@@ -14,14 +14,24 @@ from returnrisk.operators.ordering import running_totals
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 
+def melt(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """A row for each cell of some numeric columns: its ``value`` and the column's ``place``.
+
+    Columns go by their place until they are aggregated, since a number hashes faster than a name.
+    """
+    values = ", ".join(f"double(`{name}`)" for name in columns)
+    return rows.selectExpr(*by, f"posexplode(array({values})) AS (place, value)")
+
+
+def column_at_place(columns: Sequence[str]) -> Column:
+    """The name that a ``place`` of :func:`melt` stands for."""
+    return F.get(F.lit(list(columns)), "place")
+
+
 def value_counts(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """How often (``n``) each numeric column (``measure``) has each ``value``, null included."""
-    values = ", ".join(f"double(`{name}`)" for name in columns)
-    # Columns go by their place until they are counted: a number hashes faster than a name.
-    cells = rows.selectExpr(*by, f"posexplode(array({values})) AS (place, value)")
-    counts = cells.groupBy(*by, "place", "value").agg(F.count("*").alias("n"))
-    measure = F.get(F.lit(list(columns)), "place").alias("measure")
-    return counts.select(measure, *by, "value", "n")
+    counts = melt(rows, columns, by).groupBy(*by, "place", "value").agg(F.count("*").alias("n"))
+    return counts.select(column_at_place(columns).alias("measure"), *by, "value", "n")
 
 
 def quantiles(counts: DataFrame, by: Sequence[str], shares: Mapping[str, float]) -> DataFrame:

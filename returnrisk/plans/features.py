@@ -12,7 +12,7 @@ from returnrisk.features.labels import label, pair_orders
 from returnrisk.features.orders import order_features, with_place, with_row_features
 from returnrisk.modeling.leakage import audit_leakage
 from returnrisk.operators.concurrency import run_together
-from returnrisk.operators.joins import broadcast_if_small
+from returnrisk.operators.joins import Lookup, broadcast_if_small
 from returnrisk.operators.staging import checkpoint, stage
 from returnrisk.plans import inputs
 from returnrisk.schemas import BIGINT, LABEL, MODEL_INPUTS, ORDER_KEY, schema
@@ -152,7 +152,7 @@ def featurize_new_orders(
     histories, (lines, reports) = run_together(
         spark,
         [
-            lambda: checkpoint(inputs.saved_histories(workspace, data_dir).read()),
+            lambda: Lookup.of(inputs.saved_histories(workspace, data_dir).read()),
             lambda: _exported_orders(inputs.export_files(spark, data_dir, settings)),
         ],
     )
@@ -161,7 +161,7 @@ def featurize_new_orders(
 
 
 def _feature_group(spark: SparkSession, data_dir: str, source: str, group: StructType) -> DataFrame:
-    return order_features(inputs.labeled_orders(spark, data_dir), [ORDER_KEY, source, *group.names])
+    return inputs.feature_columns(spark, data_dir, [ORDER_KEY, source, *group.names])
 
 
 def _exported_orders(files: DataFrame) -> list[DataFrame]:

@@ -9,16 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from returnrisk.config import Settings
-from returnrisk.features.history import (
-    GROUP,
-    HISTORY,
-    HISTORY_FEATURES,
-    HISTORY_KEYS,
-    count_history,
-)
+from returnrisk.features import history
 from returnrisk.features.labels import label
-from returnrisk.features.orders import order_features, with_place
+from returnrisk.features.orders import order_features, with_place, with_row_features
 from returnrisk.modeling.preparation import Encoder
+from returnrisk.operators.joins import Lookup
 from returnrisk.operators.staging import stage
 from returnrisk.schemas import LABEL, LABELED_ORDERS, MODEL_INPUTS, ORDER_FEATURES, ORDER_KEY
 from returnrisk.sources import storage
@@ -56,16 +51,40 @@ def labeled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return label(read_table(spark, data_dir, "order_lines"), read_table(spark, data_dir, "shipments"))
 
 
-def orders_awaiting_history(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
-    """Stored feature columns, with the three history keys in place of any history among them."""
-    wanted = dict.fromkeys([*columns, *HISTORY_KEYS])
-    own = [name for name in wanted if name not in HISTORY_FEATURES]
-    return stage(order_features(labeled_orders(spark, data_dir), own))
+def orders_awaiting_history(
+    spark: SparkSession,
+    data_dir: str,
+    columns: Sequence[str],
+    dimensions: Sequence[history.Dimension] = history.DIMENSIONS,
+) -> DataFrame:
+    """Feature columns with label and history keys in place of any history among them.
+
+    Histories need two passes, so these rows are stored and the source tables are joined only once.
+    """
+    wanted = dict.fromkeys([*columns, LABEL, *(dim.key for dim in dimensions)])
+    own = [name for name in wanted if name not in history.HISTORY_FEATURES]
+    return stage(with_row_features(labeled_orders(spark, data_dir)).select(*own))
+
+
+def feature_columns(
+    spark: SparkSession, data_dir: str, columns: Sequence[str], read_often: bool = False
+) -> DataFrame:
+    """Some columns of the feature table; only the histories among them are computed.
+
+    With ``read_often``, a result that would repeat a shuffle join on every read is stored.
+    """
+    needed = [dim for dim in history.DIMENSIONS if dim.rate in columns or dim.count in columns]
+    if not needed:
+        return with_row_features(labeled_orders(spark, data_dir)).select(*columns)
+    orders = orders_awaiting_history(spark, data_dir, columns, needed)
+    counts = Lookup.of(history.count_history(orders, needed))
+    features = history.with_history(orders, counts, needed).select(*columns)
+    return stage(features) if read_often and not counts.is_small else features
 
 
 def training_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Key, model inputs and label of every labeled order, stored for the many passes of a fit."""
-    return stage(order_features(labeled_orders(spark, data_dir), TRAINING_COLUMNS))
+    """Key, model inputs and label of every labeled order, cheap to read in a fit's many passes."""
+    return feature_columns(spark, data_dir, TRAINING_COLUMNS, read_often=True)
 
 
 def training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,8 +109,9 @@ def saved_features(workspace: Workspace, data_dir: str) -> DataFrame:
 
 def saved_histories(workspace: Workspace, data_dir: str, rebuild: bool = False) -> KeyedTable:
     """The saved pin, state and product histories."""
-    table = KeyedTable(workspace.spark, workspace.path(HISTORY_TABLE), HISTORY, GROUP)
+    path = workspace.path(HISTORY_TABLE)
+    table = KeyedTable(workspace.spark, path, history.HISTORY, history.GROUP)
     if rebuild or not table.folder.loads():
         orders = with_place(labeled_orders(workspace.spark, data_dir))
-        table.replace("source-tables", count_history(orders))
+        table.replace("source-tables", history.count_history(orders))
     return table

@@ -6,13 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from returnrisk.config import DEFAULTS, Settings
-from returnrisk.features.orders import order_features
 from returnrisk.modeling import rebalancing, splitting
 from returnrisk.modeling.preparation import Scaler, category_codes, medians_and_gaps
-from returnrisk.operators.staging import checkpoint
-from returnrisk.plans.inputs import labeled_orders, training_matrix
-from returnrisk.schemas import CATEGORY_INPUTS, LABEL, MATRIX_FEATURES, NUMERIC_INPUTS, ORDER_KEY
+from returnrisk.plans.inputs import feature_columns, labeled_orders, training_matrix
+from returnrisk.schemas import (
+    BIGINT,
+    CATEGORY_INPUTS,
+    INT,
+    LABEL,
+    MATRIX_FEATURES,
+    NUMERIC_INPUTS,
+    ORDER_KEY,
+    schema,
+)
 from returnrisk.sources import storage
+from returnrisk.sources.tables import literal_table
 from returnrisk.sources.workspace import Workspace
 
 __all__ = [
@@ -33,13 +41,13 @@ def encode_categories(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Give price bands and cleaned states their integer codes, and save the codes."""
-    codes = category_codes(order_features(labeled_orders(spark, data_dir), CATEGORY_INPUTS))
+    codes = category_codes(feature_columns(spark, data_dir, CATEGORY_INPUTS))
     return Workspace(spark, settings.work_dir).save("category_codes", codes)
 
 
 def impute_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each numeric feature's exact median and the number of gaps that it fills."""
-    return medians_and_gaps(order_features(labeled_orders(spark, data_dir), NUMERIC_INPUTS))
+    return medians_and_gaps(feature_columns(spark, data_dir, NUMERIC_INPUTS))
 
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,18 +91,15 @@ def smote_oversample(spark: SparkSession, data_dir: str, settings: Settings = DE
     """Balance the matrix by adding synthetic rows between near neighbors of the smaller class."""
     matrix = training_matrix(spark, data_dir)
     balanced = rebalancing.oversample(matrix, settings.seed, settings.smote_ratio)
-    _report_balance(Workspace(spark, settings.work_dir), "oversampling", matrix, balanced)
-    return balanced
+    return _reported_balance(Workspace(spark, settings.work_dir), "oversampling", balanced)
 
 
 def undersample_majority(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Balance labeled orders by keeping a random part of the larger class."""
-    outcomes = checkpoint(_outcomes(spark, data_dir))
-    balanced = rebalancing.undersample(outcomes, settings.seed)
-    _report_balance(Workspace(spark, settings.work_dir), "undersampling", outcomes, balanced)
-    return balanced
+    balanced = rebalancing.undersample(_outcomes(spark, data_dir), settings.seed)
+    return _reported_balance(Workspace(spark, settings.work_dir), "undersampling", balanced)
 
 
 def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +114,8 @@ def _reported_split(
     return rows
 
 
-def _report_balance(workspace: Workspace, name: str, before: DataFrame, after: DataFrame) -> None:
-    moments = before.select(LABEL, F.lit("before").alias("moment"))
-    moments = moments.union(after.select(LABEL, F.lit("after")))
-    workspace.report(name, splitting.summarize_sets(moments, "moment"))
+def _reported_balance(workspace: Workspace, name: str, result: rebalancing.Rebalanced) -> DataFrame:
+    sizes = [(label, size, result.after[label]) for label, size in result.before.items()]
+    columns = schema(is_rto=INT, rows_before=BIGINT, rows_after=BIGINT)
+    workspace.report(name, literal_table(workspace.spark, sizes, columns))
+    return result.rows

@@ -4,8 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from returnrisk.config import DEFAULTS, Settings
-from returnrisk.features.orders import order_features, with_row_features
-from returnrisk.plans.inputs import labeled_orders, saved_features, saved_labeled_orders
+from returnrisk.features.orders import with_row_features
+from returnrisk.operators.sketches import estimate_distinct
+from returnrisk.plans.inputs import (
+    feature_columns,
+    labeled_orders,
+    saved_features,
+    saved_labeled_orders,
+)
 from returnrisk.reports import dashboard, profile, rates
 from returnrisk.schemas import LABEL, NUMERIC_INPUTS, ORDER_KEY
 from returnrisk.sources.tables import describe_tables, read_table
@@ -97,12 +103,12 @@ def missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many different states, pins, products and sub-orders there are."""
     columns = ("delivery_state", "pin", "product_name", ORDER_KEY)
-    return profile.estimate_distinct(labeled_orders(spark, data_dir), columns)
+    return estimate_distinct(labeled_orders(spark, data_dir), columns)
 
 
 def approx_feature_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the quartiles of every numeric feature by outcome, to a thousandth of the rows."""
-    features = order_features(labeled_orders(spark, data_dir), [*NUMERIC_INPUTS, LABEL])
+    features = feature_columns(spark, data_dir, [*NUMERIC_INPUTS, LABEL])
     return profile.estimate_quartiles(features, NUMERIC_INPUTS)
 
 
@@ -152,5 +158,5 @@ def top_states(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_orders(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Draw a few random orders, with the place rates of the whole table, for display."""
-    features = order_features(labeled_orders(spark, data_dir), dashboard.SAMPLE_COLUMNS)
+    features = feature_columns(spark, data_dir, dashboard.SAMPLE_COLUMNS)
     return dashboard.draw_sample(features, settings.sample_size, settings.seed)

@@ -24,7 +24,8 @@ from returnrisk.modeling.splitting import (
     summarize_sets,
 )
 from returnrisk.operators.concurrency import run_together
-from returnrisk.operators.staging import checkpoint, stage
+from returnrisk.operators.joins import Lookup
+from returnrisk.operators.staging import stage
 from returnrisk.plans import inputs
 from returnrisk.plans.inputs import MODEL_FOLDER, RUN_LOG_FOLDER, TRAINING_COLUMNS
 from returnrisk.schemas import (
@@ -178,7 +179,7 @@ def train_without_leakage(
         spark,
         [
             lambda: history.with_out_of_fold_history(train, settings.folds, settings.seed),
-            lambda: history.with_known_history(test, checkpoint(history.count_history(train))),
+            lambda: history.with_known_history(test, Lookup.of(history.count_history(train))),
         ],
     )
     train, test = (rows.select("split", *TRAINING_COLUMNS) for rows in sets)

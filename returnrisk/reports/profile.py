@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from returnrisk.functions.numbers import round_half_even
 from returnrisk.operators.ordering import rank_top
-from returnrisk.operators.quantiles import QUARTILES, quantiles, value_counts
+from returnrisk.operators.quantiles import QUARTILES, column_at_place, melt, quantiles, value_counts
+from returnrisk.operators.sketches import estimate_quantiles
 from returnrisk.operators.staging import checkpoint
 from returnrisk.schemas import LABEL, ORDER_KEY
 
@@ -17,11 +18,6 @@ BOX_COLUMNS = ("final_price", "shipping_charges_total")
 # How many interquartile ranges the fences of a box chart lie beyond the quartiles.
 FENCE_DISTANCE = 1.5
 
-# 2**15 registers give a standard error of about 0.6 percent.
-DISTINCT_SKETCH_BITS = 15
-# An estimated quantile is off by at most one part in this many of the rows.
-QUANTILE_ACCURACY = 2_000
-
 
 def overview(orders: DataFrame) -> DataFrame:
     """One row: size, class balance, repeated keys, and the numbers of different states and pins."""
@@ -100,40 +96,14 @@ def box_statistics(orders: DataFrame, columns: Sequence[str] = BOX_COLUMNS) -> D
     )
 
 
-def estimate_distinct(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each column's exact number of values, and a sketch's estimate of how many differ."""
-    estimates = []
-    for name in columns:
-        # Hashing first makes empty text count, which the sketch would skip.
-        hashed = F.when(F.col(name).isNotNull(), F.xxhash64(name))
-        sketch = F.hll_sketch_agg(hashed, DISTINCT_SKETCH_BITS)
-        estimates.append(
-            F.struct(
-                F.lit(name).alias("column_name"),
-                F.count(name).alias("filled_rows"),
-                F.hll_sketch_estimate(sketch).alias("distinct_estimate"),
-            )
-        )
-    return rows.agg(F.array(*estimates).alias("estimates")).select(F.inline("estimates"))
-
-
 def estimate_quartiles(orders: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Quartiles of each column for delivered, returned and all orders, sketched in one pass."""
-    shares = ", ".join(map(str, QUARTILES.values()))
-    sketches = ", ".join(
-        f"struct('{name}' AS feature, count({name}) AS value_count, "
-        f"percentile_approx(double({name}), array({shares}), {QUANTILE_ACCURACY}) AS quartiles)"
-        for name in columns
-    )
-    by_outcome = orders.rollup(LABEL).agg(F.expr(f"array({sketches})").alias("features"))
+    cells = melt(orders, columns, [LABEL])
+    estimates = estimate_quantiles(cells, "value", ["place"], [*QUARTILES.values()], also_by=LABEL)
     outcome = F.when(F.col(LABEL) == 0, "delivered").when(F.col(LABEL) == 1, "returned")
-    return (
-        by_outcome.select(outcome.otherwise("all").alias("outcome"), F.inline("features"))
-        .where(F.col("value_count") > 0)
-        .select(
-            "feature",
-            "outcome",
-            "value_count",
-            *(F.get("quartiles", place).alias(name) for place, name in enumerate(QUARTILES)),
-        )
+    return estimates.select(
+        column_at_place(columns).alias("feature"),
+        outcome.otherwise("all").alias("outcome"),
+        "value_count",
+        *(F.get("quantiles", place).alias(name) for place, name in enumerate(QUARTILES)),
     )

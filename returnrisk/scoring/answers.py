@@ -42,8 +42,11 @@ def risk_level(probability: Column) -> Column:
 
 def answer_orders(orders: DataFrame, model: RiskModel, bounds: Bounds) -> DataFrame:
     """Replace the 27 inputs by the answer columns. A bad order gets an error and harms no other."""
-    is_valid = F.expr(" AND ".join(within_bounds(name, bounds) for name in MODEL_INPUTS))
-    scored = model.score_known(orders.withColumn("_valid", is_valid.eqNullSafe(True)))
+    # ``forall`` also ends the fused stage here. With features, checks and model in one generated
+    # method, it grows past the size that the JVM compiles and runs several times slower.
+    checks = ", ".join(within_bounds(name, bounds) for name in MODEL_INPUTS)
+    is_valid = F.expr(f"forall(array({checks}), holds -> holds IS TRUE)")
+    scored = model.score_known(orders.withColumn("_valid", is_valid))
     scored = scored.withColumn(PROBABILITY, F.when(F.col("_valid"), F.col(PROBABILITY)))
     probability = F.col(PROBABILITY)
     error = F.when(~F.col("_valid"), "invalid").when(probability.isNull(), "unknown_category")

@@ -10,6 +10,8 @@ RECOMMENDED_OPTIONS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A training job uses several hundred generated classes, and the default cache holds 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for each expression takes longer than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The streaming label join keeps months of rows, which do not belong on the heap.

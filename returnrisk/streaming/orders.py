@@ -1,14 +1,17 @@
 """Labeling orders, and keeping pin histories current, as shipment reports arrive."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from returnrisk.features.labels import return_label
 from returnrisk.functions.places import pad_pin
-from returnrisk.operators.joins import broadcast_if_small
+from returnrisk.operators.joins import HotKey, broadcast_if_small, salt
 from returnrisk.operators.staging import checkpoint, stage
 from returnrisk.schemas import BIGINT, INT, LABEL, ORDER_KEY, SHIPMENT_KEY, TEXT, TIMESTAMP, schema
+from returnrisk.sources import storage
 from returnrisk.sources.loads import KeyedTable
 from returnrisk.streaming.runner import start, start_loads
 
@@ -41,20 +44,32 @@ class LabelStream:
         self.arrival_delay = arrival_delay
 
     def start(
-        self, order_lines: DataFrame, shipments: DataFrame, interval: str | None = None
+        self,
+        order_lines: DataFrame,
+        shipments: DataFrame,
+        interval: str | None = None,
+        find_hot_keys: Callable[[], list[HotKey]] = list,
     ) -> StreamingQuery:
-        """Start appending labeled pairs to a table."""
-        lines = self._timed(order_lines.select(ORDER_KEY, "product_name", "loaded_at"), "line")
-        reports = self._timed(_labeled_reports(shipments), "report")
+        """Start appending labeled pairs to a table.
+
+        ``find_hot_keys`` names keys whose rows are to be spread over several state partitions. Salts
+        are part of the stored state, so it is asked at the very first start only.
+        """
+        reports = _labeled_reports(shipments).withColumnRenamed(SHIPMENT_KEY, ORDER_KEY)
+        lines, reports, salts = salt(
+            self._timed(order_lines.select(ORDER_KEY, "product_name", "loaded_at"), "line"),
+            self._timed(reports, "report"),
+            [ORDER_KEY],
+            self._remembered(find_hot_keys),
+            F.spark_partition_id(),
+        )
         gap = F.expr("timestampdiff(MICROSECOND, line_loaded_at, report_loaded_at)")
         # Days added to an event time follow the session's zone, so this range only bounds the
         # state, with a day to spare, and the exact gap is checked on the zoneless values.
         reach = F.expr(f"INTERVAL {MATCH_DAYS + 1} DAYS")
-        pairs = lines.join(
-            reports,
-            (F.col(ORDER_KEY) == F.col(SHIPMENT_KEY))
-            & F.col("report_time").between(F.col("line_time") - reach, F.col("line_time") + reach)
-            & (F.abs(gap) <= MATCH_DAYS * 86_400_000_000),
+        pairs = lines.join(reports, [ORDER_KEY, *salts]).where(
+            F.col("report_time").between(F.col("line_time") - reach, F.col("line_time") + reach)
+            & (F.abs(gap) <= MATCH_DAYS * 86_400_000_000)
         )
         labeled = pairs.withColumns(
             {
@@ -69,6 +84,12 @@ class LabelStream:
         """The pairs labeled so far."""
         return self.spark.read.schema(LABELED_PAIRS).parquet(f"{self.folder}/pairs")
 
+    def _remembered(self, find_hot_keys: Callable[[], list[HotKey]]) -> list[HotKey]:
+        path = f"{self.folder}/hot_keys.json"
+        if storage.read_document(self.spark, path) is None:
+            storage.write_document(self.spark, path, find_hot_keys())
+        return [HotKey(*key) for key in storage.read_document(self.spark, path)]
+
     def _timed(self, rows: DataFrame, side: str) -> DataFrame:
         timed = rows.withColumn(f"{side}_time", _as_event_time("loaded_at"))
         renamed = timed.withColumnRenamed("loaded_at", f"{side}_loaded_at")

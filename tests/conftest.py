@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from returnrisk.config import Settings
+from returnrisk.operators import joins
 from returnrisk.session import build_session
 from tests.awkward import deployed_model, write_awkward_tables
 from tests.helpers import write_tables
@@ -36,6 +37,14 @@ def many_partitions(spark):
     spark.conf.unset(option)
 
 
+@pytest.fixture
+def every_key_hot(monkeypatch):
+    """Make joins of tiny tables take the salted shuffle that large ones take."""
+    for name in ("BROADCAST_BYTES", "UNSAMPLED_BYTES", "ROWS_PER_SALT"):
+        monkeypatch.setattr(joins, name, 1)
+    monkeypatch.setattr(joins, "SAMPLE_FRACTION", 0.9)
+
+
 @pytest.fixture
 def settings(tmp_path):
     """Default settings with a workspace that the test can look into."""

@@ -4,9 +4,15 @@ import numpy as np
 import pytest
 
 from returnrisk.features.history import DIMENSIONS
-from returnrisk.operators import joins
-from returnrisk.plans import courier, courier_sql, features, features_sql, labeling
-from returnrisk.plans import preparation, preparation_sql
+from returnrisk.plans import (
+    courier,
+    courier_sql,
+    features,
+    features_sql,
+    labeling,
+    preparation,
+    preparation_sql,
+)
 from returnrisk.schemas import ORDER_FEATURES
 from returnrisk.sources import storage
 from returnrisk.sources.csv import read_written_csv
@@ -42,10 +48,7 @@ def test_out_of_fold_folds_are_even(spark, medium_data):
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
-def test_salted_joins_give_the_same_features(spark, awkward_data, monkeypatch, job, sql):
-    as_if_large = {"BROADCAST_BYTES": 0, "UNSAMPLED_BYTES": 0, "ROWS_PER_SALT": 1}
-    for name, value in {**as_if_large, "SAMPLE_FRACTION": 0.9}.items():
-        monkeypatch.setattr(joins, name, value)
+def test_salted_joins_give_the_same_features(spark, awkward_data, every_key_hot, job, sql):
     assert_same_rows(job(spark, awkward_data), run_sql(awkward_data, sql))
 
 

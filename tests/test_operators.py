@@ -75,7 +75,7 @@ class TestJoins:
 
     def test_a_small_table_is_broadcast(self, spark, capsys):
         table = spark.range(10).withColumn("v", F.col("id") * 2)
-        joins.lookup_join(spark.range(100), table, ["id"]).explain()
+        joins.Lookup.of(table).join_to(spark.range(100), ["id"]).explain()
         assert "BroadcastHashJoin" in capsys.readouterr().out
 
     def test_few_long_texts_do_not_pass_for_small(self, spark):
@@ -86,7 +86,7 @@ class TestJoins:
         key = F.when(F.col("id") % 2 == 0, hot_key).otherwise(F.col("id") % 6000).alias("k")
         rows = spark.range(0, 120_000, numPartitions=48).select("id", key)
         table = spark.range(5000).select(F.col("id").alias("k"), F.hash("id").alias("v"))
-        joined = joins.lookup_join(rows, table, ["k"])
+        joined = joins.Lookup.of(table).join_to(rows, ["k"])
         assert fingerprint(joined) == fingerprint(rows.join(table, "k", "left"))
         assert largest_task_share(joined) < 0.25
 

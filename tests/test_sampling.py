@@ -54,8 +54,8 @@ def test_sets_get_their_exact_share_of_each_class(spark, sizes, test, validation
     [
         lambda rows, seed: split_stratified(rows, {"test": 0.2}, seed),
         lambda rows, seed: deal_folds(rows, 5, seed),
-        undersample,
-        oversample,
+        lambda rows, seed: undersample(rows, seed).rows,
+        lambda rows, seed: oversample(rows, seed).rows,
     ],
     ids=["split", "folds", "undersample", "oversample"],
 )
@@ -153,10 +153,10 @@ def test_synthetic_rows_lie_between_a_row_and_one_of_its_five_nearest(spark, req
     ],
 )
 def test_oversampling_reaches_its_target_and_never_shrinks(spark, sizes, ratio, expected):
-    found = Counter(tuples(oversample(matrix(spark, *sizes), 42, ratio), "is_rto"))
+    found = Counter(tuples(oversample(matrix(spark, *sizes), 42, ratio).rows, "is_rto"))
     assert (found[0,], found[1,]) == expected
 
 
 @pytest.mark.parametrize(("sizes", "kept"), [((30, 0), 30), ((8, 8), 16), ((3, 20), 6), ((0, 0), 0)])
 def test_undersampling_needs_two_unequal_classes(spark, sizes, kept):
-    assert undersample(orders(spark, *sizes), 42).count() == kept
+    assert undersample(orders(spark, *sizes), 42).rows.count() == kept

@@ -79,7 +79,12 @@ def test_streamed_feed_tables_hold_the_rows_that_are_reported(spark, awkward_dat
     assert tables.rejected().count() == sum(row["rows_rejected"] for row in totals) > 0
 
 
-def test_pairs_are_labeled_once_across_restarts(spark, small_data, settings, tmp_path):
+@pytest.mark.parametrize("salted", [False, True])
+def test_pairs_are_labeled_once_across_restarts(
+    spark, request, small_data, settings, tmp_path, salted
+):
+    if salted:
+        request.getfixturevalue("every_key_hot")
     settings = replace(settings, files_per_batch=1)
     arrivals = Arrivals(small_data, tmp_path / "data", ["order_lines", "shipments"], in_order=True)
     streams.label_orders_stream(spark, arrivals.deliver(0, 1), settings)

@@ -6,6 +6,8 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from returnrisk.config import ModelSpec, Settings
 from returnrisk.modeling.bundle import ModelBundle
@@ -158,6 +160,12 @@ def test_a_seed_repeats_a_forest_whatever_the_input_order(spark, small_data, tmp
     assert np.allclose(first, second)
 
 
+def test_a_forest_scores_in_a_session_that_has_observed_a_query(spark, small_data):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    scored = training.train_forest(spark, small_data, Settings(models=QUICK_MODELS))
+    assert 0 < scored.agg(F.avg("rto_probability")).first()[0] < 1
+
+
 def test_the_winner_is_saved_logged_and_able_to_score_requests(spark, small_data, settings):
     settings = replace(settings, models=QUICK_MODELS[1:], test_share=0.25, rebalancing="undersample")
     results = training.train_and_select_model(spark, small_data, settings).toPandas()
