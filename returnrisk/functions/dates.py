@@ -1,4 +1,4 @@
-"""Dates written as text."""
+"""Dates written as text, and timestamps without a zone."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,3 +20,15 @@ def parse_date(text: Column) -> Column:
 def day_name(day_of_week: Column) -> Column:
     """Short name of a weekday counted from Monday = 0."""
     return F.get(F.lit(list(DAY_NAMES)), day_of_week)
+
+
+def micros_since_epoch(moment: Column) -> Column:
+    """A zoneless timestamp as microseconds since 1970, whatever the session's time zone."""
+    days = F.unix_date(moment.cast("date")).cast("bigint")
+    minutes = (days * 24 + F.hour(moment)) * 60 + F.minute(moment)
+    return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), moment) * 1_000_000).cast("bigint")
+
+
+def start_of_hour(moment: Column) -> Column:
+    """A zoneless timestamp cut to its hour. ``date_trunc`` would pass through the session's zone."""
+    return F.timestamp_add("HOUR", F.hour(moment), moment.cast("date").cast("timestamp_ntz"))

@@ -1,7 +1,6 @@
 """Intermediate results on shared storage, where they outlive any executor."""
 
 import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,9 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder on shared storage that lasts as long as the application."""
-    folder = f"{shared_folder(spark)}/returnrisk-{uuid.uuid4().hex}"
-    storage.make_temporary_folder(spark, folder)
-    return folder
+    return storage.make_temporary_folder(spark, shared_folder(spark))
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

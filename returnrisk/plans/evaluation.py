@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from returnrisk.config import DEFAULTS, Settings
 from returnrisk.modeling import metrics
-from returnrisk.modeling.runs import RunLog, leaderboard
+from returnrisk.modeling.runs import RunLog, leaderboard, winners_confusion
 from returnrisk.plans.inputs import RUN_LOG_FOLDER
 from returnrisk.scoring.deployed import strongest_features
 from returnrisk.sources.tables import read_table
@@ -16,6 +16,7 @@ __all__ = [
     "curve_areas",
     "approx_curve_areas",
     "model_leaderboard",
+    "best_model_confusion",
     "run_log",
     "top_features",
 ]
@@ -49,6 +50,12 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return leaderboard(runs, metrics.evaluate(_scores(spark, data_dir), RUN))
 
 
+def best_model_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay out the confusion matrix of each session's winning model for the dashboard."""
+    runs = read_table(spark, data_dir, "training_runs")
+    return winners_confusion(runs, classification_metrics(spark, data_dir))
+
+
 def run_log(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Append the sessions that are not logged yet to the run log, and return the whole log."""
     runs = read_table(spark, data_dir, "training_runs")

@@ -70,6 +70,14 @@ SELECT run_id, session_id, model_name, {_ROUNDED},
 FROM training_runs JOIN judged USING (run_id)
 WHERE status = 'FINISHED'"""
 
+WINNERS_CONFUSION = f"""
+SELECT run_id, session_id, model_name,
+       unnest(['Delivered', 'Delivered', 'RTO', 'RTO']) AS actual,
+       unnest(['Delivered', 'RTO', 'Delivered', 'RTO']) AS predicted,
+       unnest([tn, fp, fn, tp]) AS orders
+FROM ({LEADERBOARD}) JOIN ({DECISION_METRICS}) USING (run_id)
+WHERE is_best"""
+
 RUN_LOG = f"""
 WITH {_JUDGED}
 SELECT training_runs.*, {", ".join(_METRICS)},

@@ -21,6 +21,7 @@ __all__ = [
     "append_new_files",
     "read_order_files",
     "read_shipment_files",
+    "rejected_export_records",
     "infer_feed_schemas",
     "table_info",
     "table_preview",
@@ -109,12 +110,18 @@ def read_feed_files(workspace: Workspace, data_dir: str, settings: Settings, fee
     return feeds.feed_rows(records, FEEDS[feed])
 
 
+def rejected_export_records(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """List the records that loading sets aside, so that their senders can be asked to mend them."""
+    return feeds.rejected_records(_all_records(spark, data_dir, settings))
+
+
 def infer_feed_schemas(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Infer the type of every feed's every column from all its files."""
-    files = export_files(spark, data_dir, settings).select("feed", "content")
-    return feeds.infer_columns(parse_exports(spread(files)))
+    return feeds.infer_columns(_all_records(spark, data_dir, settings))
 
 
 def table_info(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,3 +164,8 @@ def clean_consignments(
 ) -> DataFrame:
     """Apply the cleaning policy to courier parcels: typed dates, padded pins and filled gaps."""
     return clean(read_table(spark, data_dir, "consignments"), settings.cleaning)
+
+
+def _all_records(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    files = export_files(spark, data_dir, settings).select("file_id", "feed", "content")
+    return parse_exports(spread(files))

@@ -38,6 +38,9 @@ EXPORTED_ORDERS = f"WITH {EXPORTED} SELECT * FROM exported_orders"
 
 EXPORTED_SHIPMENTS = f"WITH {EXPORTED} SELECT * FROM exported_shipments"
 
+REJECTED_RECORDS = f"""
+WITH {EXPORT_RECORDS} SELECT file_id, feed, line AS text FROM records WHERE NOT is_loaded"""
+
 FEED_COLUMNS = rf"""
 WITH {EXPORT_RECORDS},
 cells AS (

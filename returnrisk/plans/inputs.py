@@ -17,7 +17,7 @@ from returnrisk.operators.joins import Lookup
 from returnrisk.operators.staging import stage
 from returnrisk.schemas import LABEL, LABELED_ORDERS, MODEL_INPUTS, ORDER_FEATURES, ORDER_KEY
 from returnrisk.sources import storage
-from returnrisk.sources.exports import fetch_listed, scan_export_folder
+from returnrisk.sources.landing import fetch_listed, scan_export_folder
 from returnrisk.sources.loads import KeyedTable
 from returnrisk.sources.tables import read_table
 from returnrisk.sources.workspace import Workspace

@@ -148,7 +148,7 @@ export_lines AS (
     )
 ),
 export_fields AS (
-    SELECT file_id, feed, place,
+    SELECT file_id, feed, line, place,
            [if(field LIKE '"%', replace(field[2:-2], '""', '"'), field)
             FOR field IN regexp_extract_all(line || ',', '((?:"[^"]*"|[^",])*),', 1)] AS fields
     FROM export_lines
@@ -159,7 +159,7 @@ headers AS (
     FROM export_fields WHERE place = 1
 ),
 records AS (
-    SELECT file_id, feed, header, len(fields) <= len(header) AS is_loaded,
+    SELECT file_id, feed, line, header, len(fields) <= len(header) AS is_loaded,
            [if(field IN ('', 'NA', 'N/A', 'null', 'NULL', 'None', 'NaN', 'nan'), NULL, field)
             FOR field IN fields] AS fields
     FROM export_fields JOIN headers USING (file_id, feed) WHERE place > 1

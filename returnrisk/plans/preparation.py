@@ -31,6 +31,7 @@ __all__ = [
     "class_weights",
     "stratified_split",
     "validation_split",
+    "split_summary",
     "stratified_folds",
     "smote_oversample",
     "undersample_majority",
@@ -82,6 +83,13 @@ def validation_split(spark: SparkSession, data_dir: str, settings: Settings = DE
     return _reported_split(spark, data_dir, settings, shares)
 
 
+def split_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Report the size, class counts and return rate of the train and the test set."""
+    shares = {splitting.TEST: settings.test_share}
+    rows = splitting.split_stratified(_outcomes(spark, data_dir), shares, settings.seed)
+    return splitting.summarize_sets(rows)
+
+
 def stratified_folds(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Deal labeled orders into shuffled folds that keep the class shares."""
     return splitting.deal_folds(_outcomes(spark, data_dir), settings.folds, settings.seed)

@@ -44,3 +44,18 @@ SELECT is_rto, count(*) AS orders, count(*) / sum(count(*)) OVER () AS share,
        sum(count(*)) OVER () / (2 * count(*)) AS balanced_weight,
        if(is_rto = 1, 1.3, 1)::DOUBLE AS fixed_weight
 FROM labeled GROUP BY is_rto"""
+
+SET_SIZES = f"""
+WITH {LABELED},
+sizes AS (
+    SELECT count(*) AS total, sum(is_rto) AS returns, (total + 4) // 5 AS test_rows,
+           (2 * test_rows * returns + total - 1) // (2 * nullif(total, 0)) AS test_returns
+    FROM labeled
+),
+sets AS (
+    SELECT unnest(['test', 'train']) AS split, unnest([test_rows, total - test_rows]) AS orders,
+           unnest([test_returns, returns - test_returns])::BIGINT AS returned
+    FROM sizes
+)
+SELECT split, orders, orders - returned AS delivered, returned, returned / orders AS rto_rate
+FROM sets WHERE orders > 0"""

@@ -27,16 +27,20 @@ __all__ = [
     "price_by_outcome",
     "price_spread",
     "missing_profile",
+    "duplicate_keys",
     "approx_distinct_counts",
     "approx_feature_quartiles",
     "refresh_dashboard",
     "dashboard_summary_table",
+    "dashboard_from_summary",
     "state_options",
     "state_scorecard",
     "top_states",
     "sample_orders",
 ]
 
+SUMMARY_TABLE = "dashboard_summary"
+
 
 def explore_labeled_orders(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
@@ -100,6 +104,11 @@ def missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.gaps(labeled_orders(spark, data_dir))
 
 
+def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the sub-orders that are labeled more than once, and those whose labels disagree."""
+    return profile.repeated_orders(labeled_orders(spark, data_dir))
+
+
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many different states, pins, products and sub-orders there are."""
     columns = ("delivery_state", "pin", "product_name", ORDER_KEY)
@@ -137,7 +146,19 @@ def dashboard_summary_table(
 ) -> DataFrame:
     """Save the small summary from which the panels follow for any selection of states."""
     summary = dashboard.summarize(with_row_features(labeled_orders(spark, data_dir)))
-    return Workspace(spark, settings.work_dir).save("dashboard_summary", summary)
+    return Workspace(spark, settings.work_dir).save(SUMMARY_TABLE, summary)
+
+
+def dashboard_from_summary(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Compute the panels from the saved summary alone: for the states named, or else for all."""
+    workspace = Workspace(spark, settings.work_dir)
+    if workspace.has(SUMMARY_TABLE):
+        summary = workspace.load(SUMMARY_TABLE, dashboard.SUMMARY)
+    else:
+        summary = dashboard_summary_table(spark, data_dir, settings)
+    return dashboard.panels(dashboard.select_states(summary, settings.states or ()))
 
 
 def state_options(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,6 +90,12 @@ shares AS (
 SELECT * EXCLUDE (total), (row_number() OVER (ORDER BY missing_pct DESC, column_name))::INT AS rank
 FROM shares"""
 
+REPEATED_ORDERS = f"""
+WITH {LABELED}
+SELECT sub_order_no, count(*) AS rows, sum(is_rto)::BIGINT AS returns,
+       min(is_rto) != max(is_rto) AS labels_disagree
+FROM labeled GROUP BY sub_order_no HAVING count(*) > 1"""
+
 _OPTIONS = f"""{DERIVED},
 options AS (
     SELECT delivery_state, min(sub_order_no) AS first_order,
@@ -128,6 +134,8 @@ def _panels(source: str) -> str:
 
 DASHBOARD_PANELS = f"WITH {_OPTIONS} {_panels('chosen')}"
 
+PANELS_OF_ALL_STATES = f"WITH {DERIVED} {_panels('derived')}"
+
 DASHBOARD_SUMMARY = f"""
 WITH {DERIVED}
 SELECT delivery_state, day_of_week, is_metro, is_rto, count(*) AS orders,

@@ -8,6 +8,7 @@ from returnrisk.features.history import with_prior_history
 from returnrisk.modeling.bundle import ModelBundle
 from returnrisk.plans.features import featurize_new_orders
 from returnrisk.plans.inputs import orders_awaiting_history
+from returnrisk.plans.training import saved_model
 from returnrisk.schemas import LABEL, MODEL_INPUTS
 from returnrisk.scoring import answers, requests
 from returnrisk.scoring.deployed import DeployedModel
@@ -16,6 +17,7 @@ from returnrisk.sources.workspace import Workspace
 
 __all__ = [
     "score_request_batches",
+    "score_with_trained_model",
     "batch_responses",
     "parse_requests",
     "validate_requests",
@@ -40,6 +42,14 @@ def score_request_batches(
     return Workspace(spark, settings.work_dir).save_json("answers", answered)
 
 
+def score_with_trained_model(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Answer the logged requests with the model trained in this workspace, before deploying it."""
+    model = saved_model(Workspace(spark, settings.work_dir), data_dir, settings)
+    return answers.answer_requests(_requests(spark, data_dir), model)
+
+
 def batch_responses(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Answer each request with one JSON document that holds its results in the order sent."""
     responses = answers.respond(_requests(spark, data_dir), scoring_model(spark, data_dir, settings))

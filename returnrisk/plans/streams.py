@@ -4,6 +4,8 @@ Each takes in the files that have arrived since its last run in the same ``work_
 its table as it then stands. With ``stream_interval`` set it keeps running instead.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from returnrisk.config import DEFAULTS, Settings
@@ -24,6 +26,8 @@ __all__ = [
     "pin_history_stream",
 ]
 
+log = logging.getLogger(__name__)
+
 
 def score_request_stream(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
@@ -69,7 +73,11 @@ def label_orders_stream(
 
     order_lines = _arrivals(spark, data_dir, settings, "order_lines")
     shipments = _arrivals(spark, data_dir, settings, "shipments")
-    stream.start(order_lines, shipments, settings.stream_interval, hot_keys).awaitTermination()
+    query = stream.start(order_lines, shipments, settings.stream_interval, hot_keys)
+    query.awaitTermination()
+    joins = [state for progress in query.recentProgress for state in progress["stateOperators"]]
+    if too_late := sum(state["numRowsDroppedByWatermark"] for state in joins):
+        log.warning("%d rows came too far out of load order to be paired", too_late)
     return stream.read()
 
 

@@ -118,10 +118,7 @@ def cross_validate_model(
     """
     workspace = Workspace(spark, settings.work_dir)
     features = inputs.saved_features(workspace, data_dir).select(*TRAINING_COLUMNS)
-    path = workspace.path(MODEL_FOLDER)
-    if read_metadata(spark, path) is None:
-        fit_logistic_bundle(features, settings).save(path)
-    bundle = ModelBundle.load(spark, path)
+    bundle = saved_model(workspace, data_dir, settings)
     matrix = bundle.encoder.apply(features)
     return selection.cross_validate(bundle.spec, matrix, bundle.scaler, settings.folds, settings.seed)
 
@@ -239,7 +236,7 @@ def model_bundle_reload(
     """Save the logistic model as a bundle, load it again, and score every order with both."""
     features = inputs.training_features(spark, data_dir)
     path = Workspace(spark, settings.work_dir).path("logistic_model")
-    fitted = fit_logistic_bundle(features, settings)
+    fitted = _fit_logistic_bundle(features, settings)
     fitted.save(path)
 
     scored = fitted.score(features.withColumn("inputs", F.struct(*MODEL_INPUTS)))
@@ -248,7 +245,16 @@ def model_bundle_reload(
     return rescored.withColumnRenamed(PROBABILITY, "reloaded_probability")
 
 
-def fit_logistic_bundle(features: DataFrame, settings: Settings) -> ModelBundle:
+def saved_model(workspace: Workspace, data_dir: str, settings: Settings) -> ModelBundle:
+    """The workspace's model. If no job has saved one, the logistic model is fitted and saved."""
+    path = workspace.path(MODEL_FOLDER)
+    if read_metadata(workspace.spark, path) is None:
+        features = inputs.saved_features(workspace, data_dir).select(*TRAINING_COLUMNS)
+        _fit_logistic_bundle(features, settings).save(path)
+    return ModelBundle.load(workspace.spark, path)
+
+
+def _fit_logistic_bundle(features: DataFrame, settings: Settings) -> ModelBundle:
     """The logistic model of all rows. Its recorded performance is on those same rows."""
     encoder = Encoder.fit(features)
     matrix = encoder.apply(features)

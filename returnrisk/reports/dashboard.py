@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from returnrisk.functions.dates import SATURDAY, day_name
 from returnrisk.operators.ordering import rank_all, rank_top
 from returnrisk.reports.rates import count_returns, riskiest_first
-from returnrisk.schemas import LABEL, ORDER_KEY
+from returnrisk.schemas import BIGINT, DOUBLE, INT, LABEL, ORDER_KEY, TEXT, schema
 
 STATE = "delivery_state"
 DEFAULT_STATE_COUNT = 5
@@ -24,6 +24,16 @@ SAMPLE_COLUMNS = (
     "state_rto_rate",
 )
 
+SUMMARY = schema(
+    delivery_state=TEXT,
+    day_of_week=INT,
+    is_metro=INT,
+    is_rto=INT,
+    orders=BIGINT,
+    priced_orders=BIGINT,
+    price_sum=DOUBLE,
+)
+
 _OPTION_ORDER = ("first_order", STATE)
 
 

@@ -42,6 +42,13 @@ def overview(orders: DataFrame) -> DataFrame:
     )
 
 
+def repeated_orders(orders: DataFrame) -> DataFrame:
+    """The sub-orders that have several labeled rows, and whether their labels disagree."""
+    counts = orders.groupBy(ORDER_KEY).agg(F.count("*").alias("rows"), F.sum(LABEL).alias("returns"))
+    disagree = F.col("returns").between(1, F.col("rows") - 1)
+    return counts.where(F.col("rows") > 1).withColumn("labels_disagree", disagree)
+
+
 def gaps(rows: DataFrame) -> DataFrame:
     """The columns that have nulls, with their number and percentage, worst first."""
     per_column = [

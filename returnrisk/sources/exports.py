@@ -1,17 +1,15 @@
 """CSV exports whose headers, column order and line ends differ from file to file.
 
-Spark's CSV reader applies one header to all files by position, so it cannot load these. Instead each
+Spark's CSV reader applies one header to all files by position, so it cannot load these. Instead a
 file is a row of ``file_id, file_name, feed, listed_at, content``, and built-in expressions cut it
-into records. Files are parsed in parallel and nothing is shuffled.
+into records, in parallel and without a shuffle. A large file comes as several such rows, each of
+which starts with the header.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from returnrisk.functions.text import strip
-from returnrisk.operators.joins import broadcast_if_small
-from returnrisk.operators.staging import estimated_bytes
-from returnrisk.schemas import TEXT, TIMESTAMP
 
 # The kinds of rows that parsing yields.
 HEADER, LOADED, REJECTED = "header", "loaded", "rejected"
@@ -19,8 +17,6 @@ HEADER, LOADED, REJECTED = "header", "loaded", "rejected"
 # Spellings of a missing value.
 NULL_WORDS = ("", "NA", "N/A", "null", "NULL", "None", "NaN", "nan")
 
-BYTES_PER_TASK = 64 << 20
-
 # A quote opens a field only at its start. Possessive quantifiers keep matching linear and off the
 # stack, however long a value is.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
@@ -28,40 +24,6 @@ _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\A\uFEFF|\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 
 
-def scan_export_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every ``<feed>/<name>.csv`` file of a folder, listed at the time it was last changed.
-
-    A name may start with ``<file id>_``, which lets a re-sent file lie beside its first version.
-    Other files get an id from their feed and name.
-    """
-    found = (
-        spark.read.format("binaryFile")
-        .options(recursiveFileLookup=True, pathGlobFilter="*.[cC][sS][vV]")
-        .load(folder)
-    )
-    feed = F.regexp_extract("path", r"([^/]+)/[^/]+\z", 1)
-    name = F.substring_index("path", "/", -1)
-    id_prefix = r"^(-?\d+)_"
-    file_id = F.regexp_extract(name, id_prefix, 1).try_cast("bigint")
-    # Spark charges megabytes for opening a file, which would give small files far too many tasks.
-    tasks = max(spark.sparkContext.defaultParallelism, estimated_bytes(found) // BYTES_PER_TASK)
-    return found.coalesce(tasks).select(
-        F.coalesce(file_id, F.xxhash64(feed, name)).alias("file_id"),
-        F.regexp_replace(name, id_prefix, "").alias("file_name"),
-        feed.alias("feed"),
-        F.col("modificationTime").cast(TIMESTAMP).alias("listed_at"),
-        F.col("content").cast(TEXT),
-    )
-
-
-def fetch_listed(listing: DataFrame, found: DataFrame) -> DataFrame:
-    """Every listed file with the content found for its id, or with null if it never came."""
-    listing = listing.select("file_id", "file_name", "feed", "listed_at")
-    arrived = found.select("file_id", "content").join(broadcast_if_small(listing), "file_id")
-    missing = listing.join(found.select("file_id"), "file_id", "left_anti")
-    return arrived.unionByName(missing, allowMissingColumns=True)
-
-
 def clean_header(name: Column) -> Column:
     """Strip and lower-case a column name and turn each space into ``_``; punctuation stays."""
     return F.translate(F.lower(strip(name)), " ", "_")
@@ -70,7 +32,7 @@ def clean_header(name: Column) -> Column:
 def parse_exports(files: DataFrame) -> DataFrame:
     """Cut each file's ``content`` into records, keeping the file's other columns.
 
-    Every file gives one row of ``kind`` header, even if it is empty or has not ``arrived``. Each
+    Every file gives a row of ``kind`` header, even if it is empty or has not ``arrived``. Each
     data record is loaded, with its ``values`` in the order of the cleaned ``header``, or rejected,
     with its ``text``, if it has more fields than the header.
     """

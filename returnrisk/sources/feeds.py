@@ -9,7 +9,7 @@ from pyspark.sql.types import DataType, StructType
 from returnrisk.functions.numbers import PLAIN_DECIMAL, parse_decimal, parse_whole
 from returnrisk.operators.joins import broadcast_if_small
 from returnrisk.operators.staging import checkpoint, spread, stage
-from returnrisk.schemas import BIGINT, BOOLEAN, DOUBLE, FEEDS, INT, TEXT, TIMESTAMP, schema
+from returnrisk.schemas import BIGINT, BOOLEAN, DOUBLE, FEEDS, TEXT, TIMESTAMP, schema
 from returnrisk.sources.exports import HEADER, LOADED, REJECTED, parse_exports, without_null_words
 from returnrisk.sources.loads import LoadFolder, folder_name
 
@@ -29,7 +29,7 @@ LOADED_FILES = schema(
     rows_loaded=BIGINT,
     rows_rejected=BIGINT,
 )
-REJECTED_RECORDS = schema(file_id=BIGINT, feed=TEXT, record=INT, text=TEXT)
+REJECTED_RECORDS = schema(file_id=BIGINT, feed=TEXT, text=TEXT)
 
 # What makes two files the same file.
 SAME_NAME = ("feed", "file_name")
@@ -70,7 +70,7 @@ def feed_rows(
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
-    """Records with more fields than their header: file, place in the file and text."""
+    """Records with more fields than their header, as they were written."""
     return records.where(F.col("kind") == REJECTED).select(*REJECTED_RECORDS.names)
 
 
@@ -79,14 +79,14 @@ def infer_columns(records: DataFrame) -> DataFrame:
     is_header = F.col("kind") == HEADER
     cells = records.select(
         "feed",
-        is_header.alias("is_header"),
+        F.when(is_header, F.col("file_id")).alias("header_of"),
         F.inline(F.when(F.col("kind") != REJECTED, F.arrays_zip("header", "values"))),
     )
-    value = F.when(~F.col("is_header"), without_null_words(F.col("values")))
+    value = F.when(F.col("header_of").isNull(), without_null_words(F.col("values")))
     shapes = cells.withColumn("value", value).select(
         "feed",
         F.col("header").alias("column_name"),
-        "is_header",
+        "header_of",
         F.when(F.col("value").rlike(r"^ *[+-]?\d{1,18} *\z"), "bigint")
         .when(F.col("value").rlike(rf"^ *{PLAIN_DECIMAL}(?:[eE][+-]?\d+)? *\z"), "double")
         .when(F.col("value").rlike(r"(?i)^ *(?:true|false) *\z"), "boolean")
@@ -94,7 +94,7 @@ def infer_columns(records: DataFrame) -> DataFrame:
         .alias("shape"),
     )
     counted = shapes.groupBy("feed", "column_name", "shape").agg(
-        F.count_if("is_header").alias("files"), F.count("shape").alias("filled_values")
+        F.count_distinct("header_of").alias("files"), F.count("shape").alias("filled_values")
     )
     seen = F.collect_set("shape")
     inferred = (
@@ -163,9 +163,11 @@ class FeedTables:
             for feed, columns in further.items()
         }
         tables["rejected"] = rejected_records(records)
-        tables["files"] = records.groupBy(*LOADED_FILES.names[:-2]).agg(
+        by_file = records.groupBy("file_id", "feed", "file_name", "listed_at", "arrived")
+        tables["files"] = by_file.agg(
             F.count_if(F.col("kind") == LOADED).alias("rows_loaded"),
             F.count_if(F.col("kind") == REJECTED).alias("rows_rejected"),
+            F.max("digest").alias("digest"),
         )
         self.folder.write(name, tables, replace)
         return list(further)
@@ -191,7 +193,7 @@ def manifest(loaded_files: DataFrame) -> DataFrame:
 def daily_growth(listing: DataFrame, loaded_files: DataFrame) -> DataFrame:
     """Per feed and day of listing: files loaded and skipped, rows added and the table's size."""
     day = F.to_date("listed_at").alias("load_date")
-    listed = listing.groupBy("feed", day).agg(F.count("*").alias("files_listed"))
+    listed = listing.groupBy("feed", day).agg(F.count_distinct("file_id").alias("files_listed"))
     loaded = loaded_files.groupBy("feed", day).agg(
         F.count_if("arrived").alias("files_loaded"), F.sum("rows_loaded").alias("rows_added")
     )

@@ -1,6 +1,7 @@
 """Paths, markers and small JSON documents on any file system that Spark can reach."""
 
 import json
+import uuid
 from contextlib import closing
 from typing import Any
 
@@ -29,16 +30,19 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = _resolve(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+    # Joined in the JVM, because fetching entries one by one costs a call each.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+    return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that is removed when the application ends."""
-    system, location = _resolve(spark, path)
-    if system.exists(location):
-        raise FileExistsError(path)
+def make_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Create a folder of a new name. It alone is removed when the application ends."""
+    folder = f"{parent}/returnrisk-{uuid.uuid4().hex}"
+    system, location = _resolve(spark, folder)
     system.mkdirs(location)
     system.deleteOnExit(location)
+    return folder
 
 
 def write_marker(spark: SparkSession, path: str) -> None:

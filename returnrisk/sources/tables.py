@@ -26,7 +26,8 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """A source table as a stream of its files, oldest first."""
-    reader = spark.readStream.schema(TABLES[name])
+    # By default Spark passes over a new file whose timestamp is a week behind the newest.
+    reader = spark.readStream.schema(TABLES[name]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A stream takes a plain path for a folder; a pattern matches a single file as well.

@@ -2,11 +2,12 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from returnrisk.features.labels import return_label
+from returnrisk.functions.dates import micros_since_epoch
 from returnrisk.functions.places import pad_pin
 from returnrisk.operators.joins import HotKey, broadcast_if_small, salt
 from returnrisk.operators.staging import checkpoint, stage
@@ -16,6 +17,7 @@ from returnrisk.sources.loads import KeyedTable
 from returnrisk.streaming.runner import start, start_loads
 
 MATCH_DAYS = 90
+MICROS_PER_DAY = 86_400_000_000
 # How far behind the newest ``loaded_at`` of both streams a row may arrive and still be paired.
 ARRIVAL_DELAY = "7 days"
 
@@ -63,13 +65,13 @@ class LabelStream:
             self._remembered(find_hot_keys),
             F.spark_partition_id(),
         )
-        gap = F.expr("timestampdiff(MICROSECOND, line_loaded_at, report_loaded_at)")
         # Days added to an event time follow the session's zone, so this range only bounds the
-        # state, with a day to spare, and the exact gap is checked on the zoneless values.
-        reach = F.expr(f"INTERVAL {MATCH_DAYS + 1} DAYS")
+        # state, with a day to spare. The exact gap is checked beside it.
+        line_time, reach = F.col("line_time"), F.expr(f"INTERVAL {MATCH_DAYS + 1} DAYS")
+        gap = F.abs(F.unix_micros("report_time") - F.unix_micros(line_time))
         pairs = lines.join(reports, [ORDER_KEY, *salts]).where(
-            F.col("report_time").between(F.col("line_time") - reach, F.col("line_time") + reach)
-            & (F.abs(gap) <= MATCH_DAYS * 86_400_000_000)
+            F.col("report_time").between(line_time - reach, line_time + reach)
+            & (gap <= MATCH_DAYS * MICROS_PER_DAY)
         )
         labeled = pairs.withColumns(
             {
@@ -91,7 +93,9 @@ class LabelStream:
         return [HotKey(*key) for key in storage.read_document(self.spark, path)]
 
     def _timed(self, rows: DataFrame, side: str) -> DataFrame:
-        timed = rows.withColumn(f"{side}_time", _as_event_time("loaded_at"))
+        """Add an event time and its watermark, for which ``loaded_at`` is read as UTC."""
+        instant = F.timestamp_micros(micros_since_epoch(F.col("loaded_at")))
+        timed = rows.withColumn(f"{side}_time", instant)
         renamed = timed.withColumnRenamed("loaded_at", f"{side}_loaded_at")
         return renamed.withWatermark(f"{side}_time", self.arrival_delay)
 
@@ -141,13 +145,6 @@ def _labeled_reports(shipments: DataFrame) -> DataFrame:
     return reports.where(F.col(LABEL).isNotNull())
 
 
-def _as_event_time(name: str) -> Column:
-    """A zoneless timestamp read as UTC, because a watermark needs an instant."""
-    return F.timestamp_micros(
-        F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', {name})")
-    )
-
-
 def _add_up_pins(totals: DataFrame) -> DataFrame:
     return totals.groupBy("pin").agg(
         F.sum("pin_order_count").alias("pin_order_count"),

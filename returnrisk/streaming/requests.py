@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from returnrisk.functions.dates import micros_since_epoch, start_of_hour
 from returnrisk.modeling.classifiers import PROBABILITY
 from returnrisk.schemas import BIGINT, DOUBLE, INT, TEXT, TIMESTAMP, schema
 from returnrisk.scoring.answers import ANSWER, RiskModel, answer_requests
@@ -20,9 +21,9 @@ _HOUR_KEYS = ("hour_start", "outcome")
 class AnswerStream:
     """Answers each request once, however late it or a copy of it comes.
 
-    A watermark would forget old requests, and state without one would grow for ever. So the table of
-    answers is itself the memory. Copies share their ``received_at``, and a batch therefore looks only
-    at the answers of its own time span, which Parquet's statistics find.
+    A watermark would forget old requests, and state without one would grow for ever. So the table
+    of answers is itself the memory. Copies share their ``received_at``; each load is therefore
+    named for the time span it covers, and a batch reads only the loads that overlap its own.
     """
 
     def __init__(self, spark: SparkSession, folder: str, model: RiskModel) -> None:
@@ -40,20 +41,22 @@ class AnswerStream:
 
     def answer(self, batch: DataFrame, name: str) -> DataFrame:
         """Store and return the answers to a batch's new requests; a replay finds them stored."""
-        load = self.tables.find(name) or self._store_answers(batch, name)
+        received = micros_since_epoch(F.col("received_at"))
+        first, last = (moment or 0 for moment in batch.agg(F.min(received), F.max(received)).first())
+        name = f"{name}_{first}_{last}"
+        load = self.tables.find(name)
+        if load is None:
+            answers = answer_requests(self._unanswered(batch, first, last), self.model)
+            load = self.tables.write(name, {"answers": answers.select(*ANSWERS.names)})
         return self.tables.read("answers", ANSWERS, [load])
 
-    def _store_answers(self, batch: DataFrame, name: str) -> Load:
+    def _unanswered(self, batch: DataFrame, first: int, last: int) -> DataFrame:
         requests = distinct_requests(batch)
-        if self.tables.loads():
-            span = batch.agg(F.min("received_at").cast(TEXT), F.max("received_at").cast(TEXT))
-            first, last = (F.lit(moment).cast(TIMESTAMP) for moment in span.first())
-            answered = self.read().where(
-                F.col("received_at").between(first, last) & (F.col("item_index") <= 0)
-            )
-            requests = requests.join(answered.select("request_id"), "request_id", "left_anti")
-        answers = answer_requests(requests, self.model).select(*ANSWERS.names)
-        return self.tables.write(name, {"answers": answers})
+        overlapping = [load for load in self.tables.loads() if _overlaps(load, first, last)]
+        if not overlapping:
+            return requests
+        first_answers = self.tables.read("answers", ANSWERS, overlapping).where("item_index <= 0")
+        return requests.join(first_answers, "request_id", "left_anti")
 
 
 class RiskCountStream:
@@ -76,10 +79,7 @@ class RiskCountStream:
     def count(self, batch: DataFrame, name: str) -> None:
         """Add a batch's new requests to the hours in which they were received."""
         outcomes = self.answers.answer(batch, name).select(
-            # ``date_trunc`` would pass through the session's time zone and its skipped hours.
-            F.expr(
-                "timestampadd(HOUR, hour(received_at), cast(date(received_at) AS timestamp_ntz))"
-            ).alias("hour_start"),
+            start_of_hour(F.col("received_at")).alias("hour_start"),
             F.coalesce("risk_level", "error").alias("outcome"),
             F.lit(1).alias("answers"),
             F.col(PROBABILITY).alias("probability_sum"),
@@ -87,6 +87,11 @@ class RiskCountStream:
         self.totals.merge(name, outcomes, _add_up_hours)
 
 
+def _overlaps(load: Load, first: int, last: int) -> bool:
+    load_first, load_last = map(int, load.name.split("_")[-2:])
+    return load_first <= last and first <= load_last
+
+
 def _add_up_hours(totals: DataFrame) -> DataFrame:
     sums = [F.sum(name).alias(name) for name in ("answers", "probability_sum")]
     return totals.groupBy(*_HOUR_KEYS).agg(*sums)

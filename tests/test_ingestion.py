@@ -14,13 +14,25 @@ from hypothesis import strategies as st
 from returnrisk.config import CleaningPolicy, Settings
 from returnrisk.plans import ingestion, ingestion_sql, labeling
 from returnrisk.schemas import TEXT, schema
-from returnrisk.sources import storage
+from returnrisk.sources import landing, storage
 from returnrisk.sources.exports import parse_exports
 from returnrisk.sources.feeds import FeedTables
 from returnrisk.sources.tables import literal_table
 from tests.helpers import Stop, assert_same_rows, read_rows, run_sql, stopping, tuples
 
 
+@pytest.fixture
+def files_in_parts(spark, monkeypatch):
+    """Make files of a few lines count as large, and spread each over several blocks."""
+    monkeypatch.setattr(landing, "WHOLE_FILE_BYTES", 60)
+    monkeypatch.setattr(landing, "LINES_PER_PART", 2)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    spark.conf.set("spark.sql.files.maxPartitionNum", "8")
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    spark.conf.unset("spark.sql.files.maxPartitionNum")
+
+
 def feed_tables(spark, settings) -> FeedTables:
     return FeedTables(spark, f"{settings.work_dir}/{ingestion.FEED_FOLDER}")
 
@@ -33,7 +45,7 @@ def parsed_values(spark, content: str) -> list[list[str]]:
 def write_export_folder(data_dir: str, folder: Path) -> str:
     for file in read_rows(data_dir, "csv_files"):
         if file["content"] is not None:
-            path = folder / file["feed"] / f"{file['file_id']}_{file['file_name']}"
+            path = folder / file["feed"] / f"{file['file_id']}__{file['file_name']}"
             path.parent.mkdir(parents=True, exist_ok=True)
             path.write_bytes(file["content"].encode() or b"\n")
     return str(folder)
@@ -95,6 +107,34 @@ def test_a_folder_of_files_loads_like_the_table(spark, awkward_data, settings, t
     assert tuples(rejected, "file_id") == [(98,), (98,), (99,), (99,)]
 
 
+@pytest.mark.parametrize("data", ["small_data", "awkward_data"])
+def test_large_files_are_read_in_parts_with_the_same_result(
+    spark, request, settings, tmp_path, files_in_parts, data
+):
+    data = request.getfixturevalue(data)
+    settings = replace(settings, exports_dir=write_export_folder(data, tmp_path / "in"))
+    for job, sql in (
+        (ingestion.ingest_manifest, ingestion_sql.MANIFEST),
+        (ingestion.read_order_files, ingestion_sql.EXPORTED_ORDERS),
+        (ingestion.infer_feed_schemas, ingestion_sql.FEED_COLUMNS),
+    ):
+        assert_same_rows(job(spark, data, settings), run_sql(data, sql))
+
+
+def test_a_value_may_span_many_parts_and_blocks(spark, tmp_path, files_in_parts):
+    records = [[str(n), 'a "quoted"\r\n\nline,' * (n % 3) + "plain\n" * (n % 7) ** 3] for n in range(40)]
+    path = tmp_path / "my feed" / "2025_a+b 100%.csv"
+    path.parent.mkdir()
+    with path.open("w", newline="") as file:
+        csv.writer(file).writerows([["n", "text"], *records])
+
+    parts = landing.scan_export_folder(spark, str(tmp_path))
+    assert parts.count() > 10
+    assert set(tuples(parts, "feed", "file_name")) == {("my feed", path.name)}
+    loaded = parse_exports(parts).where("kind = 'loaded'")
+    assert sorted(row["values"] for row in loaded.collect()) == sorted(records)
+
+
 def test_daily_appends_with_a_stop_and_repeats_equal_one_run(spark, awkward_data, settings):
     with stopping(storage, "write_marker"), pytest.raises(Stop):
         ingestion.append_new_files(spark, awkward_data, settings)

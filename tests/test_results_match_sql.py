@@ -29,6 +29,7 @@ SQL_OF_JOB = {
     ingestion.append_new_files: ingestion_sql.DAILY_GROWTH,
     ingestion.read_order_files: ingestion_sql.EXPORTED_ORDERS,
     ingestion.read_shipment_files: ingestion_sql.EXPORTED_SHIPMENTS,
+    ingestion.rejected_export_records: ingestion_sql.REJECTED_RECORDS,
     ingestion.infer_feed_schemas: ingestion_sql.FEED_COLUMNS,
     ingestion.table_info: ingestion_sql.TABLE_COLUMNS,
     ingestion.table_preview: ingestion_sql.FIRST_CONSIGNMENTS,
@@ -65,8 +66,10 @@ SQL_OF_JOB = {
     reports.price_by_outcome: reports_sql.MEAN_PRICES,
     reports.price_spread: reports_sql.PRICE_BOXES,
     reports.missing_profile: reports_sql.GAPS,
+    reports.duplicate_keys: reports_sql.REPEATED_ORDERS,
     reports.refresh_dashboard: reports_sql.DASHBOARD_PANELS,
     reports.dashboard_summary_table: reports_sql.DASHBOARD_SUMMARY,
+    reports.dashboard_from_summary: reports_sql.PANELS_OF_ALL_STATES,
     reports.state_options: reports_sql.STATE_OPTIONS,
     reports.state_scorecard: reports_sql.STATE_SCORECARD,
     reports.top_states: reports_sql.TOP_STATES,
@@ -75,10 +78,12 @@ SQL_OF_JOB = {
     preparation.feature_matrix: preparation_sql.MATRIX,
     preparation.standardize_features: preparation_sql.STANDARDIZED_MATRIX,
     preparation.class_weights: preparation_sql.CLASS_WEIGHTS,
+    preparation.split_summary: preparation_sql.SET_SIZES,
     evaluation.classification_metrics: evaluation_sql.DECISION_METRICS,
     evaluation.pr_curve: evaluation_sql.PRECISION_RECALL_POINTS,
     evaluation.curve_areas: evaluation_sql.CURVE_AREAS,
     evaluation.model_leaderboard: evaluation_sql.LEADERBOARD,
+    evaluation.best_model_confusion: evaluation_sql.WINNERS_CONFUSION,
     evaluation.run_log: evaluation_sql.RUN_LOG,
     evaluation.top_features: evaluation_sql.STRONGEST_FEATURES,
     scoring.score_request_batches: scoring_sql.ANSWERS,

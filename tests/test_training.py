@@ -5,6 +5,7 @@ from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from returnrisk.config import ModelSpec, Settings
 from returnrisk.modeling.bundle import ModelBundle
 from returnrisk.modeling.classifiers import load_classifier
 from returnrisk.modeling.runs import RunLog
-from returnrisk.plans import preparation, preparation_sql, scoring, stages, training
+from returnrisk.plans import preparation, preparation_sql, scoring, scoring_sql, stages, training
 from returnrisk.schemas import MATRIX_FEATURES
 from tests.helpers import Stop, read_rows, roc_area, run_sql, stopping, tuples, write_tables
 
@@ -191,6 +192,21 @@ def test_the_winner_is_saved_logged_and_able_to_score_requests(spark, small_data
     assert answers["error"].isna().mean() > 0.5
 
 
+def test_requests_are_scored_by_the_saved_coefficients_codes_and_scaler(spark, small_data, settings):
+    keys = ["request_id", "item_index"]
+    answers = scoring.score_with_trained_model(spark, small_data, settings).toPandas()
+    orders = run_sql(small_data, scoring_sql.REQUESTED_ORDERS).to_pandas().merge(answers, on=keys)
+    orders = orders[orders["error"] != "invalid"]
+
+    bundle = ModelBundle.load(spark, f"{settings.work_dir}/model")
+    for name, codes in bundle.encoder.codes.table.toPandas().groupby("feature"):
+        orders[f"{name}_encoded"] = orders[name].map(codes.set_index("category")["code"])
+    scaled = (orders[FEATURES] - pd.Series(bundle.scaler.means)) / pd.Series(bundle.scaler.deviations)
+    z = scaled.to_numpy() @ bundle.classifier.coefficients + bundle.classifier.intercept
+    assert np.allclose(orders["rto_probability"], (1 + np.tanh(z / 2)) / 2, equal_nan=True)
+    assert (np.isnan(z) == (orders["error"] == "unknown_category")).all()
+
+
 def test_a_half_replaced_bundle_is_refused(spark, small_data, settings):
     training.model_bundle_reload(spark, small_data, replace(settings, models=QUICK_MODELS))
     path = f"{settings.work_dir}/logistic_model"
