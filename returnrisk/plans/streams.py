@@ -9,9 +9,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from returnrisk.config import DEFAULTS, Settings
-from returnrisk.operators.joins import HotKey, find_hot_keys
 from returnrisk.plans.scoring import scoring_model
-from returnrisk.schemas import ORDER_KEY, SHIPMENT_KEY
 from returnrisk.sources.tables import read_table, stream_table
 from returnrisk.sources.workspace import Workspace
 from returnrisk.streaming.exports import ExportStream
@@ -66,14 +64,10 @@ def label_orders_stream(
 ) -> DataFrame:
     """Label orders as order lines and shipment reports arrive, whichever comes first."""
     stream = LabelStream(spark, _folder(spark, settings, "labels"))
-
-    def hot_keys() -> list[HotKey]:
-        reports = read_table(spark, data_dir, "shipments").withColumnRenamed(SHIPMENT_KEY, ORDER_KEY)
-        return find_hot_keys(read_table(spark, data_dir, "order_lines"), reports, ORDER_KEY)
-
-    order_lines = _arrivals(spark, data_dir, settings, "order_lines")
-    shipments = _arrivals(spark, data_dir, settings, "shipments")
-    query = stream.start(order_lines, shipments, settings.stream_interval, hot_keys)
+    tables = ("order_lines", "shipments")
+    stream.lay_out(*(read_table(spark, data_dir, name) for name in tables))
+    order_lines, shipments = (_arrivals(spark, data_dir, settings, name) for name in tables)
+    query = stream.start(order_lines, shipments, settings.stream_interval)
     query.awaitTermination()
     joins = [state for progress in query.recentProgress for state in progress["stateOperators"]]
     if too_late := sum(state["numRowsDroppedByWatermark"] for state in joins):

@@ -14,11 +14,6 @@ RECOMMENDED_OPTIONS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for each expression takes longer than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # The streaming label join keeps months of rows, which do not belong on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

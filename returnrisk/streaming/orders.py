@@ -1,7 +1,5 @@
 """Labeling orders, and keeping pin histories current, as shipment reports arrive."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,18 +7,32 @@ from pyspark.sql.streaming import StreamingQuery
 from returnrisk.features.labels import return_label
 from returnrisk.functions.dates import micros_since_epoch
 from returnrisk.functions.places import pad_pin
-from returnrisk.operators.joins import HotKey, broadcast_if_small, salt
-from returnrisk.operators.staging import checkpoint, stage
+from returnrisk.operators.joins import HotKey, broadcast_if_small, find_hot_keys, salt
+from returnrisk.operators.staging import checkpoint, estimated_bytes, stage
 from returnrisk.schemas import BIGINT, INT, LABEL, ORDER_KEY, SHIPMENT_KEY, TEXT, TIMESTAMP, schema
 from returnrisk.sources import storage
 from returnrisk.sources.loads import KeyedTable
-from returnrisk.streaming.runner import start, start_loads
+from returnrisk.streaming.runner import start, start_loads, stream_options
 
 MATCH_DAYS = 90
 MICROS_PER_DAY = 86_400_000_000
 # How far behind the newest ``loaded_at`` of both streams a row may arrive and still be paired.
 ARRIVAL_DELAY = "7 days"
 
+INPUT_BYTES_PER_STATE_PARTITION = 256 << 20
+
+_ROCKSDB = "spark.sql.streaming.stateStore.rocksdb"
+_JOIN_OPTIONS = {
+    # Months of rows do not belong on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    f"{_ROCKSDB}.changelogCheckpointing.enabled": "true",
+    f"{_ROCKSDB}.trackTotalNumberOfRows": "false",
+    # An inner join emits nothing without new rows, and old state can leave with the next of them.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+
 LABELED_PAIRS = schema(
     sub_order_no=TEXT,
     product_name=TEXT,
@@ -44,25 +56,37 @@ class LabelStream:
         self.spark = spark
         self.folder = folder
         self.arrival_delay = arrival_delay
+        self._layout_path = f"{folder}/layout.json"
 
-    def start(
-        self,
-        order_lines: DataFrame,
-        shipments: DataFrame,
-        interval: str | None = None,
-        find_hot_keys: Callable[[], list[HotKey]] = list,
-    ) -> StreamingQuery:
-        """Start appending labeled pairs to a table.
+    def lay_out(self, order_lines: DataFrame, shipments: DataFrame) -> None:
+        """Choose the number of state partitions and the keys to salt from the tables as they are.
 
-        ``find_hot_keys`` names keys whose rows are to be spread over several state partitions. Salts
-        are part of the stored state, so it is asked at the very first start only.
+        Both become part of the stored state, so a stream that has a layout keeps it.
         """
+        if storage.read_document(self.spark, self._layout_path) is not None:
+            return
+        size = estimated_bytes(order_lines) + estimated_bytes(shipments)
+        cores = self.spark.sparkContext.defaultParallelism
+        reports = shipments.withColumnRenamed(SHIPMENT_KEY, ORDER_KEY)
+        layout = {
+            "partitions": max(cores, size // INPUT_BYTES_PER_STATE_PARTITION),
+            "hot_keys": find_hot_keys(order_lines, reports, ORDER_KEY),
+        }
+        storage.write_document(self.spark, self._layout_path, layout)
+
+    def start(
+        self, order_lines: DataFrame, shipments: DataFrame, interval: str | None = None
+    ) -> StreamingQuery:
+        """Start appending labeled pairs to a table."""
+        layout = storage.read_document(self.spark, self._layout_path)
+        if layout is None:
+            raise RuntimeError("call lay_out before the first start")
         reports = _labeled_reports(shipments).withColumnRenamed(SHIPMENT_KEY, ORDER_KEY)
         lines, reports, salts = salt(
             self._timed(order_lines.select(ORDER_KEY, "product_name", "loaded_at"), "line"),
             self._timed(reports, "report"),
             [ORDER_KEY],
-            self._remembered(find_hot_keys),
+            [HotKey(*key) for key in layout["hot_keys"]],
             F.spark_partition_id(),
         )
         # Days added to an event time follow the session's zone, so this range only bounds the
@@ -80,18 +104,14 @@ class LabelStream:
             }
         ).select(*LABELED_PAIRS.names)
         writer = labeled.writeStream.format("parquet").option("path", f"{self.folder}/pairs")
-        return start(writer, self.folder, interval)
+        options = _JOIN_OPTIONS | {"spark.sql.shuffle.partitions": str(layout["partitions"])}
+        with stream_options(self.spark, options):
+            return start(writer, self.folder, interval)
 
     def read(self) -> DataFrame:
         """The pairs labeled so far."""
         return self.spark.read.schema(LABELED_PAIRS).parquet(f"{self.folder}/pairs")
 
-    def _remembered(self, find_hot_keys: Callable[[], list[HotKey]]) -> list[HotKey]:
-        path = f"{self.folder}/hot_keys.json"
-        if storage.read_document(self.spark, path) is None:
-            storage.write_document(self.spark, path, find_hot_keys())
-        return [HotKey(*key) for key in storage.read_document(self.spark, path)]
-
     def _timed(self, rows: DataFrame, side: str) -> DataFrame:
         """Add an event time and its watermark, for which ``loaded_at`` is read as UTC."""
         instant = F.timestamp_micros(micros_since_epoch(F.col("loaded_at")))

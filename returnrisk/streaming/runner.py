@@ -1,8 +1,9 @@
 """Starting streams whose progress is kept beside their output."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
@@ -22,3 +23,19 @@ def start_loads(
     """Call ``load`` with each batch and a name for it. A batch replayed after a stop keeps its name."""
     writer = rows.writeStream.foreachBatch(lambda batch, number: load(batch, f"batch-{number}"))
     return start(writer, folder, interval)
+
+
+@contextmanager
+def stream_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
+    """Set options for the streams started inside. A stream copies them; the session loses them."""
+    before = {name: spark.conf.get(name, None) for name in options}
+    for name, value in options.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

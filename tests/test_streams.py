@@ -3,6 +3,7 @@
 import os
 import random
 from dataclasses import replace
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from returnrisk.plans import streams, streams_sql
 from returnrisk.sources import storage
-from returnrisk.sources.tables import stream_table
+from returnrisk.sources.tables import read_table, stream_table
 from returnrisk.streaming.exports import ExportStream
 from returnrisk.streaming.orders import LabelStream
 from tests.helpers import assert_same_rows, read_rows, run_sql, stopping, write_rows
@@ -96,10 +97,22 @@ def test_pairs_are_labeled_once_across_restarts(
 
 def test_the_label_join_forgets_rows_that_are_too_old_to_match(spark, small_data, tmp_path):
     tables = ["order_lines", "shipments"]
-    data = Arrivals(small_data, tmp_path / "data", tables, in_order=True).deliver(*range(PARTS))
-    query = LabelStream(spark, str(tmp_path / "labels")).start(
-        *(stream_table(spark, data, name, files_per_batch=2) for name in tables)
-    )
+    arrivals = Arrivals(small_data, tmp_path / "data", tables, in_order=True)
+    data = arrivals.deliver(*range(PARTS))
+    stream = LabelStream(spark, str(tmp_path / "labels"))
+    stream.lay_out(*(read_table(spark, data, name) for name in tables))
+    query = stream.start(*(stream_table(spark, data, name, files_per_batch=1) for name in tables))
     query.awaitTermination()
-    rows_seen = sum(progress["numInputRows"] for progress in query.recentProgress)
-    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] < rows_seen / 2
+    states = [progress["stateOperators"][0] for progress in query.recentProgress]
+    stored, removed = (sum(s[name] for s in states) for name in ("numRowsUpdated", "numRowsRemoved"))
+
+    # The last batch starts three quarters into the year, and drops what is over 98 days older.
+    last_start = min(rows[len(rows) * 3 // PARTS - 1]["loaded_at"] for rows in arrivals.rows.values())
+    expired = [
+        row["loaded_at"] < last_start - timedelta(days=98)
+        for rows in arrivals.rows.values()
+        for row in rows
+    ]
+    assert removed / stored == pytest.approx(sum(expired) / len(expired), abs=0.02)
+    assert removed > 0
+    assert spark.conf.get("spark.sql.streaming.noDataMicroBatches.enabled") == "true"
