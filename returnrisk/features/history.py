@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from returnrisk.functions.counting import COPIES, copies, orders_and_returns
 from returnrisk.functions.randomness import draw_below
 from returnrisk.operators.joins import Lookup
 from returnrisk.schemas import BIGINT, LABEL, ORDER_KEY, TEXT, schema
@@ -52,11 +53,10 @@ def count_history(
 ) -> DataFrame:
     """Orders and returns of every non-null group and overall, in a single pass and shuffle."""
     keys = [F.col(dim.key).alias(dim.name) for dim in dimensions]
-    keyed = orders.select(LABEL, *by, *keys, F.lit(EVERY_ORDER).alias(OVERALL))
-    groups = keyed.unpivot([LABEL, *by], None, *GROUP).where(F.col("group_value").isNotNull())
-    return groups.groupBy(*GROUP, *by).agg(
-        F.count("*").alias("orders"), F.sum(LABEL).alias("returns")
-    )
+    keyed = orders.select(LABEL, copies(orders), *by, *keys, F.lit(EVERY_ORDER).alias(OVERALL))
+    cells = keyed.unpivot([LABEL, COPIES, *by], None, *GROUP)
+    groups = cells.where(F.col("group_value").isNotNull()).groupBy(*GROUP, *by)
+    return groups.agg(*orders_and_returns(cells))
 
 
 def add_up(histories: DataFrame) -> DataFrame:

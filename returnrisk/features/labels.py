@@ -1,10 +1,13 @@
 """Pairing order lines with shipment reports, and telling returned orders from delivered ones."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from returnrisk.functions.counting import count_class, count_rows, count_values
 from returnrisk.functions.numbers import nan_to_null
-from returnrisk.operators.joins import matching_join
+from returnrisk.operators.joins import counting_join, matching_join
 from returnrisk.schemas import (
     INT,
     LABEL,
@@ -47,14 +50,22 @@ def label(order_lines: DataFrame, shipments: DataFrame) -> DataFrame:
     return _pair(order_lines, _reports(shipments).where(F.col(LABEL).isNotNull()))
 
 
+def label_counted(order_lines: DataFrame, shipments: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Key, label and some more columns of the labeled orders, with ``copies``, for aggregation."""
+    reports = _reports(shipments).where(F.col(LABEL).isNotNull())
+    return _pair_counted(order_lines, reports, columns)
+
+
 def count_labels(order_lines: DataFrame, shipments: DataFrame) -> DataFrame:
     """One row that counts the returned, delivered and unlabeled among pairs with a status.
 
     ``returned_pct`` is a share of the labeled pairs, but ``delivered_pct`` of all of them.
     """
-    total, labeled = F.count("order_status"), F.count(LABEL)
-    returned, delivered = F.count_if(F.col(LABEL) == 1), F.count_if(F.col(LABEL) == 0)
-    return pair_orders(order_lines, shipments).agg(
+    reports = _reports(shipments).where(F.col("order_status").isNotNull())
+    pairs = _pair_counted(order_lines, reports, [])
+    total, labeled = count_rows(pairs), count_values(pairs, LABEL)
+    returned, delivered = count_class(pairs, 1), count_class(pairs, 0)
+    return pairs.agg(
         total.alias("total"),
         returned.alias("returned"),
         delivered.alias("delivered"),
@@ -88,3 +99,10 @@ def _reports(shipments: DataFrame) -> DataFrame:
 def _pair(order_lines: DataFrame, reports: DataFrame) -> DataFrame:
     pairs = matching_join(order_lines.select(*ORDER_FEED.names), reports, ORDER_KEY)
     return nan_to_null(pairs.select(*LABELED_ORDERS.names))
+
+
+def _pair_counted(order_lines: DataFrame, reports: DataFrame, columns: Sequence[str]) -> DataFrame:
+    wanted = {ORDER_KEY, LABEL, *columns}
+    lines = order_lines.select(*(name for name in ORDER_FEED.names if name in wanted))
+    reports = reports.select(*(name for name in reports.columns if name in wanted))
+    return nan_to_null(counting_join(lines, reports, ORDER_KEY))

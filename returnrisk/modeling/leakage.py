@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from returnrisk.features.history import DIMENSIONS, GROUP
+from returnrisk.functions.counting import COPIES, copies, count_class, count_rows
 from returnrisk.modeling.metrics import areas_from_counts
 from returnrisk.operators.staging import checkpoint
 from returnrisk.schemas import LABEL, ORDER_KEY
@@ -49,11 +50,12 @@ def audit_leakage(orders: DataFrame) -> DataFrame:
 def _rows_by_rates(orders: DataFrame) -> DataFrame:
     """Returned and delivered rows that share a group and both rates."""
     keys = [F.col(dim.key).alias(dim.name) for dim in DIMENSIONS]
-    keyed = orders.select(ORDER_KEY, LABEL, *keys).unpivot([ORDER_KEY, LABEL], None, *GROUP)
+    keyed = orders.select(ORDER_KEY, LABEL, copies(orders), *keys)
+    cells = keyed.unpivot([ORDER_KEY, LABEL, COPIES], None, *GROUP)
     sub_orders = (
-        keyed.where(F.col("group_value").isNotNull())
+        cells.where(F.col("group_value").isNotNull())
         .groupBy(*GROUP, ORDER_KEY)
-        .agg(F.count("*").alias("own_rows"), F.sum(LABEL).alias("own_returns"))
+        .agg(count_rows(cells).alias("own_rows"), count_class(cells, 1).alias("own_returns"))
     )
     # Sub-orders with equal counts have equal rates. Folding them leaves a handful of rows for even
     # the largest group, so its totals can come from a window.

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from returnrisk.config import FIXED_RETURN_WEIGHT, ModelSpec
+from returnrisk.functions.counting import count_class, count_rows
 from returnrisk.functions.randomness import draw_below, draw_fraction
 from returnrisk.modeling.splitting import class_sizes, shuffle_classes, take_evenly
 from returnrisk.operators.joins import Lookup
@@ -44,10 +45,10 @@ def balanced_weights(sizes: Mapping[int, int]) -> dict[int, float]:
 def weight_table(rows: DataFrame) -> DataFrame:
     """Each class's size and share, its balanced weight and its fixed weight."""
     sizes = [
-        F.struct(F.lit(label).alias(LABEL), F.count_if(F.col(LABEL) == label).alias("orders"))
+        F.struct(F.lit(label).alias(LABEL), count_class(rows, label).alias("orders"))
         for label in (0, 1)
     ]
-    counts = rows.agg(F.count("*").alias("total"), F.array(*sizes).alias("classes"))
+    counts = rows.agg(count_rows(rows).alias("total"), F.array(*sizes).alias("classes"))
     classes = counts.select("total", F.inline("classes")).where(F.col("orders") > 0)
     return classes.select(
         LABEL,

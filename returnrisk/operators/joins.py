@@ -15,6 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from returnrisk.functions.counting import COPIES
 from returnrisk.operators.staging import checkpoint, estimated_bytes
 from returnrisk.schemas import BIGINT, INT, schema
 from returnrisk.sources.tables import literal_table
@@ -101,9 +102,20 @@ def matching_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     inputs which a retried task reads in the same order, as files are.
     """
     hot = find_hot_keys(left, right, key)
-    left, right = (side.where(F.col(key).isNotNull()) for side in (left, right))
-    left, right, salts = salt(left, right, [key], hot, F.monotonically_increasing_id())
-    return left.join(right.hint("merge"), [key, *salts]).drop(*salts)
+    return _salted_join(left, right, key, hot, F.monotonically_increasing_id())
+
+
+def counting_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """The rows of :func:`matching_join` for an aggregation: each stands for ``copies`` matches.
+
+    Equal rows of a hot key are counted on each side before the join, so its matches multiply as
+    numbers and are never listed. The fewer columns the sides have, the more rows fold.
+    """
+    hot = find_hot_keys(left, right, key)
+    left, right = _fold(left, key, hot, "_left_copies"), _fold(right, key, hot, "_right_copies")
+    joined = _salted_join(left, right, key, hot, F.xxhash64("*"))
+    matches = F.col("_left_copies") * F.col("_right_copies")
+    return joined.withColumn(COPIES, matches).drop("_left_copies", "_right_copies")
 
 
 def find_hot_keys(left: DataFrame, right: DataFrame, key: str) -> list[HotKey]:
@@ -149,6 +161,24 @@ def salt(
     return left, right, names
 
 
+def _salted_join(
+    left: DataFrame, right: DataFrame, key: str, hot: Sequence[HotKey], dealer: Column
+) -> DataFrame:
+    left, right = (side.where(F.col(key).isNotNull()) for side in (left, right))
+    left, right, salts = salt(left, right, [key], hot, dealer)
+    # Both sides grow with the data, so neither may be broadcast on the strength of an estimate.
+    return left.join(right.hint("merge"), [key, *salts]).drop(*salts)
+
+
+def _fold(rows: DataFrame, key: str, hot: Sequence[HotKey], name: str) -> DataFrame:
+    """Count the equal rows of hot keys. Other keys hardly repeat and are not worth a shuffle."""
+    once = rows.withColumn(name, F.lit(1).cast(BIGINT))
+    if not hot:
+        return once
+    is_hot = F.xxhash64(key).isin([hot_key.key_hash for hot_key in hot])
+    return once.where(~is_hot).union(rows.where(is_hot).groupBy(*rows.columns).count())
+
+
 def _sampled_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     sample = rows.select(*keys).sample(SAMPLE_FRACTION, seed=0)
     return sample.select(F.xxhash64(*keys).alias("_key"))

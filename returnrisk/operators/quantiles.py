@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from returnrisk.functions.counting import COPIES, copies, count_rows
 from returnrisk.operators.ordering import running_totals
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -30,7 +31,8 @@ def column_at_place(columns: Sequence[str]) -> Column:
 
 def value_counts(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """How often (``n``) each numeric column (``measure``) has each ``value``, null included."""
-    counts = melt(rows, columns, by).groupBy(*by, "place", "value").agg(F.count("*").alias("n"))
+    cells = melt(rows.withColumn(COPIES, copies(rows)), columns, [*by, COPIES])
+    counts = cells.groupBy(*by, "place", "value").agg(count_rows(cells).alias("n"))
     return counts.select(column_at_place(columns).alias("measure"), *by, "value", "n")
 
 

@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from returnrisk.functions.counting import count_values
+
 MERGE_GROUPS = 256
 
 # 2**15 HyperLogLog registers give a standard error of about 0.6 percent.
@@ -24,7 +26,7 @@ def estimate_distinct(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         # Hashing first makes empty text count, which the sketch would skip.
         hashed = F.when(F.col(name).isNotNull(), F.xxhash64(name))
         partial.append(F.hll_sketch_agg(hashed, DISTINCT_SKETCH_BITS).alias(f"{name}_sketch"))
-        partial.append(F.count(name).alias(f"{name}_count"))
+        partial.append(count_values(rows, name).alias(f"{name}_count"))
         merged.append(
             F.struct(
                 F.lit(name).alias("column_name"),

@@ -1,5 +1,7 @@
 """Building order features and return histories."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -35,6 +37,8 @@ __all__ = [
     "featurize_new_orders",
 ]
 
+ORDER_FEEDS = ("orders", "shipments")
+
 
 def build_order_features(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
@@ -100,20 +104,21 @@ def merge_history_tables(
     file are counted. ``new_orders`` is what the latest merge added to a group.
     """
     table = inputs.saved_histories(Workspace(spark, settings.work_dir), data_dir)
-    files = inputs.export_files(spark, data_dir, settings)
-    lines, reports = _exported_orders(files)
-
-    merged_files = table.folder.read("merged_files", schema(file_id=BIGINT))
-    file_ids = lines.select("file_id").union(reports.select("file_id")).distinct()
-    new_files = checkpoint(file_ids.join(merged_files, "file_id", "left_anti"))
-    if not new_files.isEmpty():
-        new = broadcast_if_small(new_files)
-        orders = label(lines.join(new, "file_id", "left_semi"), reports).union(
-            label(lines.join(new, "file_id", "left_anti"), reports.join(new, "file_id", "left_semi"))
-        )
+    files = inputs.export_files(spark, data_dir, settings).where(
+        F.col("feed").isin(*ORDER_FEEDS) & F.col("content").isNotNull()
+    )
+    merged_ids = table.folder.read("merged_files", schema(file_id=BIGINT))
+    new_ids = checkpoint(files.select("file_id").subtract(merged_ids))
+    if not new_ids.isEmpty():
+        new = broadcast_if_small(new_ids)
+        lines, reports = _exported_orders(files.join(new, "file_id", "left_semi"))
+        orders = label(lines, reports)
+        if table.folder.loads_of("merged_files"):
+            old_lines, old_reports = _exported_orders(files.join(new, "file_id", "left_anti"))
+            orders = orders.union(label(lines, old_reports)).union(label(old_lines, reports))
         added = checkpoint(history.count_history(with_place(orders)))
         name = f"exports-{table.folder.next_number()}"
-        table.merge(name, added, history.add_up, {"merged_files": new_files, "added": added})
+        table.merge(name, added, history.add_up, {"merged_files": new_ids, "added": added})
 
     latest = table.folder.read("added", HISTORY, table.folder.loads_of("added")[-1:])
     new_orders = latest.select(*GROUP, F.col("orders").alias("new_orders"))
@@ -138,7 +143,7 @@ def prior_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much of each history's predictive power is the order's own label."""
-    return audit_leakage(with_place(inputs.labeled_orders(spark, data_dir)))
+    return audit_leakage(inputs.counted_history_keys(spark, data_dir))
 
 
 def featurize_new_orders(
@@ -166,7 +171,5 @@ def _feature_group(spark: SparkSession, data_dir: str, source: str, group: Struc
 
 def _exported_orders(files: DataFrame) -> list[DataFrame]:
     """The exports' order lines and shipment reports, parsed once and stored."""
-    return run_together(
-        files.sparkSession,
-        [lambda: stage(read_feed(files, "orders")), lambda: stage(read_feed(files, "shipments"))],
-    )
+    stagings = [partial(stage, read_feed(files, feed)) for feed in ORDER_FEEDS]
+    return run_together(files.sparkSession, stagings)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from returnrisk.config import DEFAULTS, Settings
 from returnrisk.features.cleaning import clean
-from returnrisk.operators.staging import checkpoint, spread
+from returnrisk.operators.staging import spread
 from returnrisk.plans.inputs import export_files
 from returnrisk.schemas import FEEDS
 from returnrisk.sources import feeds
@@ -103,9 +103,12 @@ def read_shipment_files(
     return read_feed_files(Workspace(spark, settings.work_dir), data_dir, settings, "shipments")
 
 
-def read_feed_files(workspace: Workspace, data_dir: str, settings: Settings, feed: str) -> DataFrame:
+def read_feed_files(
+    workspace: Workspace, data_dir: str, settings: Settings, feed: str
+) -> DataFrame:
     """A declared feed's typed rows. Its rejected records are saved as ``rejected/<feed>``."""
-    records = checkpoint(feeds.parse_feed(export_files(workspace.spark, data_dir, settings), feed))
+    # Parsing twice costs less than storing the parsed records, which outweigh the files.
+    records = feeds.parse_feed(export_files(workspace.spark, data_dir, settings), feed)
     workspace.save(f"rejected/{feed}", feeds.rejected_records(records))
     return feeds.feed_rows(records, FEEDS[feed])
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from returnrisk.config import Settings
 from returnrisk.features import history
-from returnrisk.features.labels import label
+from returnrisk.features.labels import label, label_counted
 from returnrisk.features.orders import order_features, with_place, with_row_features
 from returnrisk.modeling.preparation import Encoder
 from returnrisk.operators.joins import Lookup
@@ -46,9 +46,24 @@ def export_files(spark: SparkSession, data_dir: str, settings: Settings) -> Data
     return fetch_listed(read_table(spark, data_dir, "csv_files"), found)
 
 
+def order_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The order lines and the shipment reports."""
+    return read_table(spark, data_dir, "order_lines"), read_table(spark, data_dir, "shipments")
+
+
 def labeled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order lines paired with their shipments and labeled."""
-    return label(read_table(spark, data_dir, "order_lines"), read_table(spark, data_dir, "shipments"))
+    return label(*order_tables(spark, data_dir))
+
+
+def counted_orders(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Some columns of the labeled orders for a report, in which one row may stand for many."""
+    return label_counted(*order_tables(spark, data_dir), columns)
+
+
+def counted_history_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`counted_orders` with the padded pin, the cleaned state and the product."""
+    return with_place(counted_orders(spark, data_dir, "pin", "delivery_state", "product_name"))
 
 
 def orders_awaiting_history(
@@ -112,6 +127,6 @@ def saved_histories(workspace: Workspace, data_dir: str, rebuild: bool = False)
     path = workspace.path(HISTORY_TABLE)
     table = KeyedTable(workspace.spark, path, history.HISTORY, history.GROUP)
     if rebuild or not table.folder.loads():
-        orders = with_place(labeled_orders(workspace.spark, data_dir))
+        orders = counted_history_keys(workspace.spark, data_dir)
         table.replace("source-tables", history.count_history(orders))
     return table

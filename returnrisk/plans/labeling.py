@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from returnrisk.config import DEFAULTS, Settings
 from returnrisk.features.labels import SHIPMENT_STATUS, count_labels, latest_reports
 from returnrisk.operators.concurrency import run_together
-from returnrisk.plans.inputs import LABELED_TABLE, labeled_orders
+from returnrisk.plans.inputs import LABELED_TABLE, labeled_orders, order_tables
 from returnrisk.reports import rates
 from returnrisk.schemas import LABELED_ORDERS, SHIPMENT_KEY, TIMESTAMP
 from returnrisk.sources.csv import read_written_csv, write_csv
 from returnrisk.sources.loads import KeyedTable
-from returnrisk.sources.tables import literal_table, read_table
+from returnrisk.sources.tables import read_table
 from returnrisk.sources.workspace import Workspace
 
 __all__ = ["label_orders", "label_audit", "csv_round_trip", "upsert_shipment_status"]
@@ -46,8 +46,7 @@ def label_orders(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
 
 def label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count returned, delivered and ambiguous pairs before the ambiguous ones are dropped."""
-    order_lines = read_table(spark, data_dir, "order_lines")
-    return count_labels(order_lines, read_table(spark, data_dir, "shipments"))
+    return count_labels(*order_tables(spark, data_dir))
 
 
 def csv_round_trip(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -3,12 +3,11 @@
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from returnrisk.config import DEFAULTS, Settings
 from returnrisk.modeling import rebalancing, splitting
 from returnrisk.modeling.preparation import Scaler, category_codes, medians_and_gaps
-from returnrisk.plans.inputs import feature_columns, labeled_orders, training_matrix
+from returnrisk.plans.inputs import counted_orders, feature_columns, labeled_orders, training_matrix
 from returnrisk.schemas import (
     BIGINT,
     CATEGORY_INPUTS,
@@ -69,7 +68,7 @@ def standardize_features(
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the class balance and the row weights that offset it."""
-    return rebalancing.weight_table(labeled_orders(spark, data_dir))
+    return rebalancing.weight_table(counted_orders(spark, data_dir))
 
 
 def stratified_split(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -4,16 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from returnrisk.config import DEFAULTS, Settings
-from returnrisk.features.orders import with_row_features
+from returnrisk.features.orders import with_calendar, with_place
 from returnrisk.operators.sketches import estimate_distinct
 from returnrisk.plans.inputs import (
+    counted_orders,
     feature_columns,
-    labeled_orders,
     saved_features,
     saved_labeled_orders,
 )
 from returnrisk.reports import dashboard, profile, rates
-from returnrisk.schemas import LABEL, NUMERIC_INPUTS, ORDER_KEY
+from returnrisk.reports.dashboard import STATE
+from returnrisk.schemas import LABEL, LABELED_ORDERS, NUMERIC_INPUTS, ORDER_KEY
 from returnrisk.sources.tables import describe_tables, read_table
 from returnrisk.sources.workspace import Workspace
 
@@ -66,53 +67,53 @@ def explore_labeled_orders(
 
 def state_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank delivery states, as written, by the share of orders they send back."""
-    return rates.ranked_states(labeled_orders(spark, data_dir))
+    return rates.ranked_states(counted_orders(spark, data_dir, STATE))
 
 
 def product_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report order volume and return rate for every product."""
-    return rates.rates_by(labeled_orders(spark, data_dir), "product_name")
+    return rates.rates_by(counted_orders(spark, data_dir, "product_name"), "product_name")
 
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ten products with the highest return rate, whatever their volume."""
-    return rates.riskiest_products(labeled_orders(spark, data_dir), 10)
+    return rates.riskiest_products(counted_orders(spark, data_dir, "product_name"), 10)
 
 
 def top_supported_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the five products with the highest return rate among those ordered at least twice."""
-    return rates.riskiest_products(labeled_orders(spark, data_dir), 5, min_orders=2)
+    return rates.riskiest_products(counted_orders(spark, data_dir, "product_name"), 5, min_orders=2)
 
 
 def weekday_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report order volume and return rate for each day of the week."""
-    return rates.rates_by_weekday(labeled_orders(spark, data_dir))
+    return rates.rates_by_weekday(counted_orders(spark, data_dir, "order_date"))
 
 
 def price_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare mean prices and shipping charges of delivered and returned orders."""
-    return profile.means_by_outcome(labeled_orders(spark, data_dir))
+    return profile.means_by_outcome(counted_orders(spark, data_dir, *profile.PRICE_COLUMNS))
 
 
 def price_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give exact box statistics of final price and shipping charge by outcome."""
-    return profile.box_statistics(labeled_orders(spark, data_dir))
+    return profile.box_statistics(counted_orders(spark, data_dir, *profile.BOX_COLUMNS))
 
 
 def missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which columns of the labeled orders have gaps, worst first."""
-    return profile.gaps(labeled_orders(spark, data_dir))
+    return profile.gaps(counted_orders(spark, data_dir, *LABELED_ORDERS.names))
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the sub-orders that are labeled more than once, and those whose labels disagree."""
-    return profile.repeated_orders(labeled_orders(spark, data_dir))
+    return profile.repeated_orders(counted_orders(spark, data_dir))
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many different states, pins, products and sub-orders there are."""
     columns = ("delivery_state", "pin", "product_name", ORDER_KEY)
-    return estimate_distinct(labeled_orders(spark, data_dir), columns)
+    return estimate_distinct(counted_orders(spark, data_dir, *columns), columns)
 
 
 def approx_feature_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,7 +146,8 @@ def dashboard_summary_table(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Save the small summary from which the panels follow for any selection of states."""
-    summary = dashboard.summarize(with_row_features(labeled_orders(spark, data_dir)))
+    orders = counted_orders(spark, data_dir, STATE, "order_date", "pin", "final_price")
+    summary = dashboard.summarize(with_place(with_calendar(orders)))
     return Workspace(spark, settings.work_dir).save(SUMMARY_TABLE, summary)
 
 
@@ -163,18 +165,18 @@ def dashboard_from_summary(
 
 def state_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the states that the dashboard's filter offers, and its default selection."""
-    return dashboard.filter_options(labeled_orders(spark, data_dir))
+    return dashboard.filter_options(counted_orders(spark, data_dir, STATE))
 
 
 def state_scorecard(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show volume against return rate for the selected states."""
-    chosen = dashboard.select_states(labeled_orders(spark, data_dir), settings.states)
+    chosen = dashboard.select_states(counted_orders(spark, data_dir, STATE), settings.states)
     return dashboard.scorecard(chosen)
 
 
 def top_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the fifteen riskiest of all states, and name the top three in one line."""
-    return dashboard.riskiest_states(labeled_orders(spark, data_dir))
+    return dashboard.riskiest_states(counted_orders(spark, data_dir, STATE))
 
 
 def sample_orders(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

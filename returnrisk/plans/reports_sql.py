@@ -92,7 +92,7 @@ FROM shares"""
 
 REPEATED_ORDERS = f"""
 WITH {LABELED}
-SELECT sub_order_no, count(*) AS rows, sum(is_rto)::BIGINT AS returns,
+SELECT sub_order_no, count(*) AS orders, sum(is_rto)::BIGINT AS returns,
        min(is_rto) != max(is_rto) AS labels_disagree
 FROM labeled GROUP BY sub_order_no HAVING count(*) > 1"""
 

@@ -9,6 +9,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from returnrisk.config import DEFAULTS, Settings
+from returnrisk.plans.inputs import order_tables
 from returnrisk.plans.scoring import scoring_model
 from returnrisk.sources.tables import read_table, stream_table
 from returnrisk.sources.workspace import Workspace
@@ -64,9 +65,9 @@ def label_orders_stream(
 ) -> DataFrame:
     """Label orders as order lines and shipment reports arrive, whichever comes first."""
     stream = LabelStream(spark, _folder(spark, settings, "labels"))
-    tables = ("order_lines", "shipments")
-    stream.lay_out(*(read_table(spark, data_dir, name) for name in tables))
-    order_lines, shipments = (_arrivals(spark, data_dir, settings, name) for name in tables)
+    stream.lay_out(*order_tables(spark, data_dir))
+    order_lines = _arrivals(spark, data_dir, settings, "order_lines")
+    shipments = _arrivals(spark, data_dir, settings, "shipments")
     query = stream.start(order_lines, shipments, settings.stream_interval)
     query.awaitTermination()
     joins = [state for progress in query.recentProgress for state in progress["stateOperators"]]

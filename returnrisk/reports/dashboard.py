@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from returnrisk.functions.counting import count_rows, count_values, total
 from returnrisk.functions.dates import SATURDAY, day_name
 from returnrisk.operators.ordering import rank_all, rank_top
 from returnrisk.reports.rates import count_returns, riskiest_first
@@ -54,9 +55,9 @@ def select_states(orders: DataFrame, states: Sequence[str] | None) -> DataFrame:
 def summarize(features: DataFrame) -> DataFrame:
     """Additive totals by state, weekday, metro flag and outcome, from which every panel follows."""
     return features.groupBy(STATE, "day_of_week", "is_metro", LABEL).agg(
-        F.count("*").alias("orders"),
-        F.count("final_price").alias("priced_orders"),
-        F.coalesce(F.sum("final_price"), F.lit(0.0)).alias("price_sum"),
+        count_rows(features).alias("orders"),
+        count_values(features, "final_price").alias("priced_orders"),
+        F.coalesce(total(features, F.col("final_price")), F.lit(0.0)).alias("price_sum"),
     )
 
 

@@ -5,6 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from returnrisk.functions.counting import (
+    COPIES,
+    count_class,
+    count_rows,
+    count_values,
+    mean,
+    orders_and_returns,
+)
 from returnrisk.functions.numbers import round_half_even
 from returnrisk.operators.ordering import rank_top
 from returnrisk.operators.quantiles import QUARTILES, column_at_place, melt, quantiles, value_counts
@@ -22,9 +30,9 @@ FENCE_DISTANCE = 1.5
 def overview(orders: DataFrame) -> DataFrame:
     """One row: size, class balance, repeated keys, and the numbers of different states and pins."""
     counts = orders.agg(
-        F.count("*").alias("labeled_rows"),
-        F.count_if(F.col(LABEL) == 0).alias("delivered"),
-        F.count_if(F.col(LABEL) == 1).alias("returned"),
+        count_rows(orders).alias("labeled_rows"),
+        count_class(orders, 0).alias("delivered"),
+        count_class(orders, 1).alias("returned"),
         F.count_distinct(ORDER_KEY).alias("distinct_keys"),
         F.count_distinct("delivery_state").alias("distinct_states"),
         F.count_distinct("pin").alias("distinct_pins"),
@@ -44,18 +52,19 @@ def overview(orders: DataFrame) -> DataFrame:
 
 def repeated_orders(orders: DataFrame) -> DataFrame:
     """The sub-orders that have several labeled rows, and whether their labels disagree."""
-    counts = orders.groupBy(ORDER_KEY).agg(F.count("*").alias("rows"), F.sum(LABEL).alias("returns"))
-    disagree = F.col("returns").between(1, F.col("rows") - 1)
-    return counts.where(F.col("rows") > 1).withColumn("labels_disagree", disagree)
+    counts = orders.groupBy(ORDER_KEY).agg(*orders_and_returns(orders))
+    disagree = F.col("returns").between(1, F.col("orders") - 1)
+    return counts.where(F.col("orders") > 1).withColumn("labels_disagree", disagree)
 
 
 def gaps(rows: DataFrame) -> DataFrame:
     """The columns that have nulls, with their number and percentage, worst first."""
+    names = [name for name in rows.columns if name != COPIES]
     per_column = [
-        F.struct(F.lit(name).alias("column_name"), F.count(name).alias("filled"))
-        for name in rows.columns
+        F.struct(F.lit(name).alias("column_name"), count_values(rows, name).alias("filled"))
+        for name in names
     ]
-    counts = rows.agg(F.count("*").alias("total"), F.array(*per_column).alias("columns"))
+    counts = rows.agg(count_rows(rows).alias("total"), F.array(*per_column).alias("columns"))
     missing = F.col("total") - F.col("filled")
     profile = (
         counts.select("total", F.inline("columns"))
@@ -66,7 +75,7 @@ def gaps(rows: DataFrame) -> DataFrame:
             round_half_even(missing / F.col("total") * 100, 2).alias("missing_pct"),
         )
     )
-    ranked = rank_top(profile, [F.desc("missing_pct"), "column_name"], len(rows.columns))
+    ranked = rank_top(profile, [F.desc("missing_pct"), "column_name"], len(names))
     return ranked.select(*profile.columns, "rank")
 
 
@@ -75,8 +84,8 @@ def means_by_outcome(orders: DataFrame, columns: Sequence[str] = PRICE_COLUMNS)
     means = [
         F.struct(
             F.lit(name).alias("measure"),
-            F.avg(F.when(F.col(LABEL) == 0, F.col(name))).alias("delivered_mean"),
-            F.avg(F.when(F.col(LABEL) == 1, F.col(name))).alias("returned_mean"),
+            mean(orders, F.when(F.col(LABEL) == 0, F.col(name))).alias("delivered_mean"),
+            mean(orders, F.when(F.col(LABEL) == 1, F.col(name))).alias("returned_mean"),
         )
         for name in columns
         if name in orders.columns

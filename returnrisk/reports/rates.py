@@ -3,16 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from returnrisk.functions.counting import orders_and_returns
 from returnrisk.functions.dates import day_name, parse_date
 from returnrisk.functions.numbers import round_half_even
 from returnrisk.operators.ordering import rank_all, rank_top
-from returnrisk.schemas import LABEL
 
 
 def count_returns(orders: DataFrame, key: str) -> DataFrame:
     """``orders`` and ``returns`` for each non-null value of a column, taken as written."""
-    groups = orders.where(F.col(key).isNotNull()).groupBy(key)
-    return groups.agg(F.count("*").alias("orders"), F.sum(LABEL).alias("returns"))
+    return orders.where(F.col(key).isNotNull()).groupBy(key).agg(*orders_and_returns(orders))
 
 
 def rates_by(orders: DataFrame, key: str) -> DataFrame:
@@ -42,8 +41,9 @@ def rates_by_weekday(orders: DataFrame) -> DataFrame:
     days = count_returns(orders, "order_date").withColumn(
         "day_of_week", F.weekday(parse_date(F.col("order_date")))
     )
+    volume = F.sum("orders")
     return (
         days.where(F.col("day_of_week").isNotNull())
         .groupBy("day_of_week", day_name(F.col("day_of_week")).alias("day_name"))
-        .agg(F.sum("orders").alias("orders"), (F.sum("returns") / F.sum("orders")).alias("rto_rate"))
+        .agg(volume.alias("orders"), (F.sum("returns") / volume).alias("rto_rate"))
     )

@@ -12,6 +12,8 @@ RECOMMENDED_OPTIONS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A training job uses several hundred generated classes, and the default cache holds 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # HotSpot interprets longer methods, which is slower than not fusing the stage at all.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a Python call site for each expression takes longer than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

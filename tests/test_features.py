@@ -4,15 +4,7 @@ import numpy as np
 import pytest
 
 from returnrisk.features.history import DIMENSIONS
-from returnrisk.plans import (
-    courier,
-    courier_sql,
-    features,
-    features_sql,
-    labeling,
-    preparation,
-    preparation_sql,
-)
+from returnrisk.plans import features, features_sql, labeling
 from returnrisk.schemas import ORDER_FEATURES
 from returnrisk.sources import storage
 from returnrisk.sources.csv import read_written_csv
@@ -37,21 +29,6 @@ def test_out_of_fold_folds_are_even(spark, medium_data):
     assert sorted(shares.index) == list(range(5)) and np.allclose(shares, 0.2, atol=0.03)
 
 
-@pytest.mark.parametrize(
-    ("job", "sql"),
-    [
-        (features.build_order_features, features_sql.ORDER_FEATURES),
-        (features.prior_history_features, features_sql.PRIOR_HISTORY),
-        (features.featurize_new_orders, features_sql.NEW_ORDER_INPUTS),
-        (courier.courier_enriched_orders, courier_sql.ENRICHED_ORDERS),
-        (preparation.feature_matrix, preparation_sql.MATRIX),
-    ],
-    ids=lambda value: getattr(value, "__name__", "sql"),
-)
-def test_salted_joins_give_the_same_features(spark, awkward_data, every_key_hot, job, sql):
-    assert_same_rows(job(spark, awkward_data), run_sql(awkward_data, sql))
-
-
 def test_features_are_built_from_the_saved_labels_and_exported(
     spark, small_data, empty_data, settings
 ):

@@ -101,6 +101,16 @@ class TestJoins:
         assert fingerprint(joined) == fingerprint(left.join(right, "k"))
         assert largest_task_share(joined) < 0.25
 
+    def test_counting_never_lists_the_matches_of_a_key_that_is_hot_on_both_sides(
+        self, spark, as_if_large
+    ):
+        key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")).alias("k")
+        left = spark.range(300_000).select(key)
+        right = spark.range(300_000).select(key, (F.col("id") % 2).alias("v"))
+        joined = joins.counting_join(left, right, "k")
+        rows, matches = joined.agg(F.count("*"), F.sum("copies")).first()
+        assert (rows, matches) == (200_000 + 2, 200_000 + 100_000**2)
+
     def test_matching_multiplies_repeats_and_drops_null_keys(self, spark):
         rows = spark.createDataFrame([("a",), ("a",), (None,), ("b",)], "k string")
         assert_same_rows(joins.matching_join(rows, rows, "k"), rows.join(rows, "k"))

@@ -108,5 +108,9 @@ class TestResult:
     def test_on_awkward_rows(self, spark, awkward_data, job):
         assert_same_rows(job(spark, awkward_data), run_sql(awkward_data, SQL_OF_JOB[job]))
 
+    @pytest.mark.usefixtures("every_key_hot")
+    def test_with_every_key_hot(self, spark, awkward_data, job):
+        assert_same_rows(job(spark, awkward_data), run_sql(awkward_data, SQL_OF_JOB[job]))
+
     def test_on_empty_tables(self, spark, empty_data, job):
         assert_same_rows(job(spark, empty_data), run_sql(empty_data, SQL_OF_JOB[job]))
