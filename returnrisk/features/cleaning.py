@@ -27,7 +27,8 @@ def clean(rows: DataFrame, policy: CleaningPolicy, mark_filled: bool = False) ->
     kept = nan_to_null(rows).withColumns(dates | pins).dropna(subset=columns_to("drop"))
 
     numeric = columns_to("median")
-    fills = dict.fromkeys(columns_to("unknown"), UNKNOWN) | (medians(kept, numeric) if numeric else {})
+    fills = medians(kept, numeric) if numeric else {}
+    fills |= dict.fromkeys(columns_to("unknown"), UNKNOWN)
     changes = {name: F.coalesce(name, F.lit(value)) for name, value in fills.items()}
     if mark_filled:
         changes |= {f"{name}_missing": F.col(name).isNull() for name in numeric}

@@ -60,7 +60,8 @@ def failures_by_score(scored: DataFrame) -> DataFrame:
 def with_courier_experience(orders: DataFrame, pins: DataFrame, states: DataFrame) -> DataFrame:
     """Add the roll-ups' measures by ``pin`` and ``state_clean``; an unknown place gets nulls."""
     joined = orders
-    for key, rollup, names in (("pin", pins, PIN_MEASURES), ("state_clean", states, STATE_MEASURES)):
+    rollups = (("pin", pins, PIN_MEASURES), ("state_clean", states, STATE_MEASURES))
+    for key, rollup, names in rollups:
         measures = Lookup.of(rollup.select(key, *names).withColumnsRenamed(names))
         joined = measures.join_to(joined, [key], key_source=orders)
     return joined.select(*orders.columns, *PIN_MEASURES.values(), *STATE_MEASURES.values())

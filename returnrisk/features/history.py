@@ -1,6 +1,6 @@
 """Return rate and order volume by pin, state and product.
 
-A history is a table of counts per ``dimension`` and ``group_value``. It is aggregated first and then
+A history is a table of counts per ``dimension`` and ``group_value``. It is aggregated and then
 looked up, because a window over the key would put all orders of a popular product into one task.
 All functions take orders whose pin is padded and whose state is cleaned.
 """
@@ -104,7 +104,8 @@ def with_prior_history(orders: DataFrame) -> DataFrame:
     """Add the history of strictly earlier order dates. An undated order has none and is in none."""
     daily = count_history(orders, by=["order_date"]).where(F.col("order_date").isNotNull())
     # A group has one row per day here, however many orders it has.
-    past = Window.partitionBy(*GROUP).orderBy("order_date").rowsBetween(Window.unboundedPreceding, -1)
+    days = Window.partitionBy(*GROUP).orderBy("order_date")
+    past = days.rowsBetween(Window.unboundedPreceding, -1)
     earlier = daily.withColumns({name: F.sum(name).over(past) for name in ("orders", "returns")})
     return _look_up_by(orders, Lookup.of(earlier), "order_date")
 

@@ -50,7 +50,9 @@ def label(order_lines: DataFrame, shipments: DataFrame) -> DataFrame:
     return _pair(order_lines, _reports(shipments).where(F.col(LABEL).isNotNull()))
 
 
-def label_counted(order_lines: DataFrame, shipments: DataFrame, columns: Sequence[str]) -> DataFrame:
+def label_counted(
+    order_lines: DataFrame, shipments: DataFrame, columns: Sequence[str]
+) -> DataFrame:
     """Key, label and some more columns of the labeled orders, with ``copies``, for aggregation."""
     reports = _reports(shipments).where(F.col(LABEL).isNotNull())
     return _pair_counted(order_lines, reports, columns)

@@ -30,5 +30,5 @@ def micros_since_epoch(moment: Column) -> Column:
 
 
 def start_of_hour(moment: Column) -> Column:
-    """A zoneless timestamp cut to its hour. ``date_trunc`` would pass through the session's zone."""
+    """A zoneless timestamp cut to its hour. ``date_trunc`` would go through the session's zone."""
     return F.timestamp_add("HOUR", F.hour(moment), moment.cast("date").cast("timestamp_ntz"))

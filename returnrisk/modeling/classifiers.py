@@ -125,7 +125,8 @@ def load_classifier(spark: SparkSession, path: str) -> Classifier:
 def row_weights(spec: ModelSpec, sizes: Mapping[int, int]) -> dict[int, float]:
     """The weight of a row of each class under a model's settings."""
     base = balanced_weights(sizes) if spec.balanced else dict.fromkeys(sizes, 1.0)
-    return {label: weight * (spec.return_weight if label else 1.0) for label, weight in base.items()}
+    factors = {0: 1.0, 1: spec.return_weight}
+    return {label: weight * factors[label] for label, weight in base.items()}
 
 
 @dataclass(frozen=True)
@@ -154,7 +155,7 @@ class TrainingSet:
         return cls(scaler.apply(rows) if scaler else rows, sizes, seed)
 
     def fit(self, spec: ModelSpec) -> Classifier:
-        """Fit one model. With a class absent there is nothing to learn, and the model is constant."""
+        """Fit one model. With a class absent there is nothing to learn, and it is constant."""
         if len(self.sizes) < 2:
             log.warning("%s: the training rows lack a class, so it predicts one value", spec.name)
             intercept = _CERTAIN if 1 in self.sizes else -_CERTAIN
@@ -181,10 +182,12 @@ class TrainingSet:
 
     def _vectors(self, family: str, weights: Mapping[int, float]) -> DataFrame:
         """Weighted feature vectors, checkpointed so that MLlib can recover a lost cache quickly."""
-        size, cores = sum(self.sizes.values()), self.rows.sparkSession.sparkContext.defaultParallelism
+        size = sum(self.sizes.values())
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
         busy_cores = min(cores, math.ceil(size / MIN_ROWS_PER_TASK[family]))
         tasks = max(busy_cores, math.ceil(size / MAX_ROWS_PER_TASK))
-        columns = (_feature_vector().alias("features"), LABEL, _weight_column(weights).alias("weight"))
+        weight = _weight_column(weights).alias("weight")
+        columns = (_feature_vector().alias("features"), LABEL, weight)
         if family == "logistic":
             return checkpoint(self.rows.select(*columns)).coalesce(tasks)
         dealt = self.rows.repartition(tasks, POSITION).sortWithinPartitions(POSITION, LABEL)

@@ -28,7 +28,7 @@ def audit_leakage(orders: DataFrame) -> DataFrame:
 
     compared = rates.where(F.col("left_out").isNotNull())
     counts = (
-        compared.unpivot(["dimension", "returned", "delivered"], list(_RATES), "rate", "probability")
+        compared.unpivot(["dimension", "returned", "delivered"], _RATES, "rate", "probability")
         .groupBy("dimension", "rate", "probability")
         .agg(F.sum("returned").alias("returned"), F.sum("delivered").alias("delivered"))
     )

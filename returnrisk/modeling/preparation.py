@@ -82,7 +82,7 @@ class Encoder:
         return cls(codes, {name: middles.get(name, 0.0) for name in NUMERIC_INPUTS})
 
     def apply(self, features: DataFrame) -> DataFrame:
-        """Replace the 27 inputs by the matrix columns and keep the rest. Unseen categories get -1."""
+        """Replace the 27 inputs by the matrix columns, and keep the rest. Unseen values get -1."""
         joined = named = features.fillna(MISSING_CATEGORY, list(CATEGORY_INPUTS))
         for name, code in zip(CATEGORY_INPUTS, CATEGORY_CODES, strict=True):
             codes = self.codes.part(partial(_codes_of, name, code))
@@ -120,10 +120,10 @@ class Scaler:
         """Center and scale the matrix columns, and keep the rest."""
         # A product, unlike a division, needs no check for zero. That keeps the generated code short
         # enough for the JVM to compile it.
-        scaled = {
-            name: f"({name} - {sql_double(mean)}) * {sql_double(1 / self.deviations[name])} AS {name}"
-            for name, mean in self.means.items()
-        }
+        scaled = {}
+        for name, mean in self.means.items():
+            factor = sql_double(1 / self.deviations[name])
+            scaled[name] = f"({name} - {sql_double(mean)}) * {factor} AS {name}"
         return matrix.selectExpr(*(scaled.get(name, f"`{name}`") for name in matrix.columns))
 
 

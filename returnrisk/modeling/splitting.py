@@ -65,7 +65,7 @@ def take_evenly(shuffled: Numbered, quotas: Mapping[int, int]) -> Numbered:
 
 
 def split_stratified(rows: DataFrame, shares: Mapping[str, float], seed: int) -> DataFrame:
-    """Add ``split``. Each named set in turn takes its share of all rows, rounded up; the rest train."""
+    """Add ``split``. Each named set takes its share of all rows, rounded up, and the rest train."""
     left = shuffle_classes(rows, seed, "split")
     total = sum(left.sizes.values())
     split = F.lit(None)

@@ -131,10 +131,9 @@ def find_hot_keys(left: DataFrame, right: DataFrame, key: str) -> list[HotKey]:
         F.greatest((F.count_if(side) - 1) / SAMPLE_FRACTION, F.lit(1.0))
         for side in (F.col("left"), ~F.col("left"))
     )
+    load, deal_left = left_rows * right_rows, left_rows >= right_rows
     keys = left_keys.union(right_keys).groupBy("_key")
-    return _heaviest(
-        keys.agg((left_rows * right_rows).alias("load"), (left_rows >= right_rows).alias("deal_left"))
-    )
+    return _heaviest(keys.agg(load.alias("load"), deal_left.alias("deal_left")))
 
 
 def salt(

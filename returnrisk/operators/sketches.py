@@ -39,7 +39,11 @@ def estimate_distinct(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def estimate_quantiles(
-    rows: DataFrame, value: str, by: Sequence[str], shares: Sequence[float], also_by: str | None = None
+    rows: DataFrame,
+    value: str,
+    by: Sequence[str],
+    shares: Sequence[float],
+    also_by: str | None = None,
 ) -> DataFrame:
     """Per group with values: the exact ``value_count`` and an array of estimated ``quantiles``.
 

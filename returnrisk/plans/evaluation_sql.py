@@ -49,7 +49,8 @@ rank_sums AS (
 ),
 areas AS (
     SELECT rank_sums.*, if(roc_auc IS NULL, NULL, area) AS pr_auc
-    FROM rank_sums JOIN (SELECT run_id, sum(area) AS area FROM trapezoids GROUP BY ALL) USING (run_id)
+    FROM rank_sums
+    JOIN (SELECT run_id, sum(area) AS area FROM trapezoids GROUP BY ALL) USING (run_id)
 ),
 judged AS (FROM decisions JOIN areas USING (run_id))"""
 

@@ -91,7 +91,9 @@ def append_new_files(
     return feeds.daily_growth(files, tables.files())
 
 
-def read_order_files(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def read_order_files(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Read the order exports into typed rows, whatever their headers, quoting and line ends."""
     return read_feed_files(Workspace(spark, settings.work_dir), data_dir, settings, "orders")
 

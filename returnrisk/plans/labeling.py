@@ -24,7 +24,7 @@ LABELED_EXPORT = f"exports/{LABELED_TABLE}"
 def label_orders(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Pair order lines with shipments, label each pair, and save the labeled orders.
 
-    They are saved as Parquet for the next jobs and as CSV for other tools, with reports of the label
+    They are saved as Parquet for later jobs and as CSV for other tools, with reports of the label
     counts and of the return rates by state and for the ten riskiest products.
     """
     workspace = Workspace(spark, settings.work_dir)

@@ -7,7 +7,9 @@ from returnrisk.schemas import TEXT
 LABELED_ORDERS = f"WITH {LABELED} SELECT * FROM labeled"
 
 _EMPTY_AS_NULL = ", ".join(
-    f"nullif({field.name}, '') AS {field.name}" for field in LABELED_SCHEMA if field.dataType == TEXT
+    f"nullif({field.name}, '') AS {field.name}"
+    for field in LABELED_SCHEMA
+    if field.dataType == TEXT
 )
 
 LABELED_ORDERS_FROM_CSV = f"WITH {LABELED} SELECT * REPLACE ({_EMPTY_AS_NULL}) FROM labeled"

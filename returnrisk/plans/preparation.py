@@ -71,12 +71,16 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return rebalancing.weight_table(counted_orders(spark, data_dir))
 
 
-def stratified_split(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def stratified_split(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Split labeled orders into train and test sets with exact class shares, repeatably."""
     return _reported_split(spark, data_dir, settings, {splitting.TEST: settings.test_share})
 
 
-def validation_split(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def validation_split(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Split labeled orders into train, validation and test sets with exact class shares."""
     shares = {splitting.TEST: settings.test_share, splitting.VALIDATION: settings.validation_share}
     return _reported_split(spark, data_dir, settings, shares)
@@ -89,12 +93,16 @@ def split_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     return splitting.summarize_sets(rows)
 
 
-def stratified_folds(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def stratified_folds(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Deal labeled orders into shuffled folds that keep the class shares."""
     return splitting.deal_folds(_outcomes(spark, data_dir), settings.folds, settings.seed)
 
 
-def smote_oversample(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def smote_oversample(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Balance the matrix by adding synthetic rows between near neighbors of the smaller class."""
     matrix = training_matrix(spark, data_dir)
     balanced = rebalancing.oversample(matrix, settings.seed, settings.smote_ratio)

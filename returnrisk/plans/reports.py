@@ -46,14 +46,14 @@ SUMMARY_TABLE = "dashboard_summary"
 def explore_labeled_orders(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Write the exploratory reports on the saved labeled orders, and return the one-row overview."""
+    """Write the exploratory reports on the saved labeled orders, and return their overview."""
     workspace = Workspace(spark, settings.work_dir)
     orders = saved_labeled_orders(workspace, data_dir)
     parcels = read_table(spark, data_dir, "consignments")
-    parcel_count = parcels.agg(F.count("*")).scalar()
+    parcel_count = parcels.agg(F.count("*")).scalar().alias("consignment_rows")
     reports = workspace.report_all(
         {
-            "overview": lambda: profile.overview(orders).withColumn("consignment_rows", parcel_count),
+            "overview": lambda: profile.overview(orders).select("*", parcel_count),
             "columns": lambda: describe_tables({"labeled_orders": orders, "consignments": parcels}),
             "missing_profile": lambda: profile.gaps(orders),
             "weekday_rates": lambda: rates.rates_by_weekday(orders),

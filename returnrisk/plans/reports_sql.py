@@ -35,7 +35,8 @@ WITH {LABELED} SELECT * EXCLUDE (rank) FROM ({_ranked_rates("product_name", _TWO
 
 TOP_PRODUCTS = f"""
 WITH {LABELED}
-SELECT rank, * EXCLUDE (rank) FROM ({_ranked_rates("product_name", _TWO_PLACES)}) WHERE rank <= 10"""
+SELECT rank, * EXCLUDE (rank)
+FROM ({_ranked_rates("product_name", _TWO_PLACES)}) WHERE rank <= 10"""
 
 TOP_SUPPORTED_PRODUCTS = f"""
 WITH {LABELED}

@@ -52,7 +52,8 @@ def score_with_trained_model(
 
 def batch_responses(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Answer each request with one JSON document that holds its results in the order sent."""
-    responses = answers.respond(_requests(spark, data_dir), scoring_model(spark, data_dir, settings))
+    model = scoring_model(spark, data_dir, settings)
+    responses = answers.respond(_requests(spark, data_dir), model)
     return Workspace(spark, settings.work_dir).save_json("responses", responses)
 
 
@@ -66,7 +67,9 @@ def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.field_problems(_requested_orders(spark, data_dir))
 
 
-def score_new_orders(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def score_new_orders(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Score newly exported orders with the saved histories, and save the scores and errors."""
     features = featurize_new_orders(spark, data_dir, settings)
     model = scoring_model(spark, data_dir, settings)

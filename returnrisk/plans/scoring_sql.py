@@ -100,7 +100,8 @@ _TYPED_FIELDS = ", ".join(
 
 REQUESTED_ORDERS = f"""
 WITH {_REQUEST_FIELDS}
-SELECT request_id, item_index, {_TYPED_FIELDS} FROM request_fields GROUP BY request_id, item_index"""
+SELECT request_id, item_index, {_TYPED_FIELDS}
+FROM request_fields GROUP BY request_id, item_index"""
 
 FIELD_PROBLEMS = f"""
 WITH {_REQUEST_FIELDS}

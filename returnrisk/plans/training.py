@@ -119,8 +119,9 @@ def cross_validate_model(
     workspace = Workspace(spark, settings.work_dir)
     features = inputs.saved_features(workspace, data_dir).select(*TRAINING_COLUMNS)
     bundle = saved_model(workspace, data_dir, settings)
-    matrix = bundle.encoder.apply(features)
-    return selection.cross_validate(bundle.spec, matrix, bundle.scaler, settings.folds, settings.seed)
+    return selection.cross_validate(
+        bundle.spec, bundle.encoder.apply(features), bundle.scaler, settings.folds, settings.seed
+    )
 
 
 def train_logistic(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -240,7 +241,8 @@ def model_bundle_reload(
     fitted.save(path)
 
     scored = fitted.score(features.withColumn("inputs", F.struct(*MODEL_INPUTS)))
-    scored = scored.select(ORDER_KEY, LABEL, F.col(PROBABILITY).alias("fitted_probability"), "inputs.*")
+    fitted_probability = F.col(PROBABILITY).alias("fitted_probability")
+    scored = scored.select(ORDER_KEY, LABEL, fitted_probability, "inputs.*")
     rescored = ModelBundle.load(spark, path).score(scored)
     return rescored.withColumnRenamed(PROBABILITY, "reloaded_probability")
 
@@ -258,9 +260,9 @@ def _fit_logistic_bundle(features: DataFrame, settings: Settings) -> ModelBundle
     """The logistic model of all rows. Its recorded performance is on those same rows."""
     encoder = Encoder.fit(features)
     matrix = encoder.apply(features)
-    scaler = Scaler.fit(matrix)
-    (trial,) = selection.run_trials([settings.model(LOGISTIC)], matrix, matrix, scaler, settings.seed)
-    return ModelBundle(trial.spec, encoder, scaler, trial.classifier, trial.performance)
+    scaler, spec = Scaler.fit(matrix), settings.model(LOGISTIC)
+    (trial,) = selection.run_trials([spec], matrix, matrix, scaler, settings.seed)
+    return ModelBundle(spec, encoder, scaler, trial.classifier, trial.performance)
 
 
 def _split(matrix: DataFrame, settings: Settings) -> DataFrame:

@@ -44,9 +44,8 @@ class DeployedModel:
         return scored.drop(*MODEL_INPUTS)
 
     def _term(self, name: str) -> str:
-        weight, mean, scale = (
-            sql_double(self.terms[name][part]) for part in ("coefficient", "mean_value", "scale_value")
-        )
+        parts = ("coefficient", "mean_value", "scale_value")
+        weight, mean, scale = (sql_double(self.terms[name][part]) for part in parts)
         return f"{weight} * (({name} - {mean}) / {scale})"
 
 

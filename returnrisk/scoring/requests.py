@@ -122,7 +122,8 @@ def within_bounds(name: str, bounds: Bounds) -> str:
 def field_problems(orders: DataFrame, bounds: Bounds = REQUEST_BOUNDS) -> DataFrame:
     """A row for each missing, mistyped or out-of-range field of unpacked and typed orders."""
     findings = ", ".join(
-        f"if({within_bounds(name, bounds)}, NULL, struct('{name}' AS field, {name} IS NULL AS empty))"
+        f"if({within_bounds(name, bounds)}, NULL, "
+        f"struct('{name}' AS field, {name} IS NULL AS empty))"
         for name in MODEL_INPUTS
     )
     faulty = orders.selectExpr(

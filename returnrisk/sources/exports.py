@@ -45,12 +45,9 @@ def parse_exports(files: DataFrame) -> DataFrame:
         content.isNotNull().alias("arrived"),
         F.transform(_fields(first_record), clean_header).alias("header"),
     )
-    records = headed.select(
-        *carried,
-        "arrived",
-        "header",
-        F.posexplode_outer(F.regexp_extract_all(content, F.lit(_RECORD), 0)).alias("record", "text"),
-    ).withColumn("values", _fields(F.col("text")))
+    each_record = F.posexplode_outer(F.regexp_extract_all(content, F.lit(_RECORD), 0))
+    texts = headed.select(*carried, "arrived", "header", each_record.alias("record", "text"))
+    records = texts.withColumn("values", _fields(F.col("text")))
 
     is_data = F.col("record") > 0
     is_long = F.size("values") > F.size("header")

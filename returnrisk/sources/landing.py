@@ -61,7 +61,8 @@ def _cut_between_records(text: DataFrame) -> DataFrame:
     stretch of lines, and a stretch that starts inside a value cedes lines until that value closes.
     """
     block = F.col("_metadata.file_block_start").alias("block")
-    lines = stage(text.select(*_FILE, block, F.monotonically_increasing_id().alias("line"), "value"))
+    number = F.monotonically_increasing_id().alias("line")
+    lines = stage(text.select(*_FILE, block, number, "value"))
     lines = lines.withColumn("stretch", F.expr(f"line div {LINES_PER_PART}"))
     stretch = ["file_path", "block", "stretch"]
     line, place = F.col("line"), F.struct("block", "line")
@@ -75,7 +76,8 @@ def _cut_between_records(text: DataFrame) -> DataFrame:
     so_far = Window.partitionBy("file_path").orderBy("block", "stretch")
     starts_quoted = (F.sum("toggles").over(so_far) - F.col("toggles")) % 2 == 1
     cut = F.when(starts_quoted, F.col("after_toggle")).otherwise(F.col("first_line"))
-    cuts = counted.select(*stretch, cut.alias("cut")).withColumn("cuts", F.count("cut").over(so_far))
+    cuts = counted.select(*stretch, cut.alias("cut"))
+    cuts = cuts.withColumn("cuts", F.count("cut").over(so_far))
 
     parts = (
         Lookup.of(cuts)

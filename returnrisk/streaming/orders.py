@@ -52,7 +52,9 @@ class LabelStream:
     watermarks then let the join forget rows that can find no further partner.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, arrival_delay: str = ARRIVAL_DELAY) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, arrival_delay: str = ARRIVAL_DELAY
+    ) -> None:
         self.spark = spark
         self.folder = folder
         self.arrival_delay = arrival_delay
@@ -123,7 +125,7 @@ class LabelStream:
 class PinHistoryStream:
     """Adds each batch of shipment reports to the totals of the pins it touches.
 
-    Both sides are counted by key before they meet, so repeated keys multiply as numbers, not as rows.
+    Both sides are counted by key before they meet, so repeats multiply as numbers and not as rows.
     """
 
     def __init__(self, spark: SparkSession, folder: str, order_lines: DataFrame) -> None:
@@ -156,7 +158,8 @@ class PinHistoryStream:
     def read(self) -> DataFrame:
         """Each pin's volume, returns, rate and latest report so far."""
         rate = (F.col("returns") / F.col("pin_order_count")).alias("pin_rto_rate")
-        return self.totals.read().select("pin", "pin_order_count", "returns", rate, "last_loaded_at")
+        totals = self.totals.read()
+        return totals.select("pin", "pin_order_count", "returns", rate, "last_loaded_at")
 
 
 def _labeled_reports(shipments: DataFrame) -> DataFrame:

@@ -42,7 +42,7 @@ class AnswerStream:
     def answer(self, batch: DataFrame, name: str) -> DataFrame:
         """Store and return the answers to a batch's new requests; a replay finds them stored."""
         received = micros_since_epoch(F.col("received_at"))
-        first, last = (moment or 0 for moment in batch.agg(F.min(received), F.max(received)).first())
+        first, last = batch.agg(F.zeroifnull(F.min(received)), F.zeroifnull(F.max(received))).head()
         name = f"{name}_{first}_{last}"
         load = self.tables.find(name)
         if load is None:

@@ -20,7 +20,7 @@ def start(writer: DataStreamWriter, folder: str, interval: str | None) -> Stream
 def start_loads(
     rows: DataFrame, load: Callable[[DataFrame, str], None], folder: str, interval: str | None
 ) -> StreamingQuery:
-    """Call ``load`` with each batch and a name for it. A batch replayed after a stop keeps its name."""
+    """Call ``load`` with each batch and its name, which a replay after a stop keeps."""
     writer = rows.writeStream.foreachBatch(lambda batch, number: load(batch, f"batch-{number}"))
     return start(writer, folder, interval)
 

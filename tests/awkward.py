@@ -42,7 +42,10 @@ def request_body(**changes) -> str:
 
 def deployed_model() -> list[dict]:
     """A logistic model whose probabilities reach all three risk levels."""
-    categories = {"price_category": ["high", "low", "medium"], "state_clean": ["Élvarra", "Korvath"]}
+    categories = {
+        "price_category": ["high", "low", "medium"],
+        "state_clean": ["Élvarra", "Korvath"],
+    }
     return [
         {
             "feature": name,
@@ -120,8 +123,8 @@ def _shipments() -> list[dict]:
 def _consignments() -> list[dict]:
     addresses = [
         *("12/3 Mill ROAD, Green Colony, near the well, TANPUR 110001", "B12", "12B", "_12", ""),
-        *("garden", "1100012", "pin:110001.", "St. Ode (East)", "StX Ode East", "ÉLMORA\n४५", "Vik"),
-        None,
+        *("garden", "1100012", "pin:110001.", "St. Ode (East)", "StX Ode East", "ÉLMORA\n४५"),
+        *("Vik", None),
     ]
     return _mix(
         90,
@@ -140,7 +143,8 @@ def _consignments() -> list[dict]:
 
 def _csv_files() -> list[dict]:
     orders = (
-        "\ufeff\r\n Sub Order No ,QUANTITY,Product Name,Order Date,Supplier Listed Price (Net),Gift\r\n"
+        "﻿\r\n"
+        " Sub Order No ,QUANTITY,Product Name,Order Date,Supplier Listed Price (Net),Gift\r\n"
         'n1,2.00,"A ""big"", mug",2025-01-04, 12.5 ,yes\r\n'
         '\r\nn2,2.5,"two\r\nlines",2025-01-05,"1,250"\r\n'
         "n3,1,Mug,2025-01-06,1e3,no,surplus\r\n"
@@ -185,9 +189,11 @@ def _csv_files() -> list[dict]:
 def _score_requests() -> list[dict]:
     bodies = [
         request_body(),
-        f" [{request_body(final_price=900)}, 5, null, \"text\", [], {{}}, {request_body(month=13)}] ",
+        f' [{request_body(final_price=900)}, 5, null, "text", [], {{}}, {request_body(month=13)}] ',
         request_body(month=2.0, quantity="3", is_metro=True, list_price="2500.50", has_state=False),
-        request_body(month=2.5, quantity="2.0", list_price="1e3", final_price=" 1", is_metro="true"),
+        request_body(
+            month=2.5, quantity="2.0", list_price="1e3", final_price=" 1", is_metro="true"
+        ),
         request_body(pin_order_count=10**19, state_order_count=1e15, discount_amount=-0.5),
         request_body(state_clean=5, price_category=None, quantity=[1], list_price={"a": 1}),
         request_body(state_clean="korvath"),
@@ -208,8 +214,11 @@ def _score_requests() -> list[dict]:
 
 
 def _training_runs() -> list[dict]:
-    runs = [(1, 1, 9, "FINISHED"), (2, 1, 8, "FINISHED"), (3, 1, 7, "FAILED"), (4, 2, 7, "FINISHED")]
-    runs += [(5, 2, 7, "FINISHED"), (6, 3, 7, "FINISHED"), (7, 3, 7, "finished")]
+    runs = [
+        *((1, 1, 9, "FINISHED"), (2, 1, 8, "FINISHED"), (3, 1, 7, "FAILED")),
+        *((4, 2, 7, "FINISHED"), (5, 2, 7, "FINISHED")),
+        *((6, 3, 7, "FINISHED"), (7, 3, 7, "finished")),
+    ]
     return [
         {
             "run_id": run_id,

@@ -19,13 +19,15 @@ def in_test_session(spark, monkeypatch):
 
 def test_a_job_writes_its_result_with_the_given_options(spark, small_data, tmp_path):
     output = str(tmp_path / "result")
-    cli.main(["state_scorecard", "--data-dir", small_data, "--states", "Korvath", "--output", output])
+    options = ["--data-dir", small_data, "--states", "Korvath", "--output", output]
+    cli.main(["state_scorecard", *options])
     expected = reports.state_scorecard(spark, small_data, Settings(states=["Korvath"]))
     assert_same_rows(spark.read.parquet(output), expected)
 
 
 def test_a_result_is_shown_without_an_output_folder(small_data, capsys):
-    cli.main(["adhoc_sql", "--data-dir", small_data, "--sql", "SELECT 'seen' FROM shipments LIMIT 1"])
+    sql = "SELECT 'seen' FROM shipments LIMIT 1"
+    cli.main(["adhoc_sql", "--data-dir", small_data, "--sql", sql])
     assert "|seen|" in capsys.readouterr().out
 
 

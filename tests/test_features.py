@@ -20,7 +20,8 @@ def test_out_of_fold_history_equals_brute_force(spark, request, data):
         for dim in DIMENSIONS:
             alike = others.loc[others[dim.key] == row[dim.key], "is_rto"]
             assert row[dim.count] == len(alike)
-            assert row[dim.rate] == pytest.approx((alike if len(alike) else others["is_rto"]).mean())
+            labels = alike if len(alike) else others["is_rto"]
+            assert row[dim.rate] == pytest.approx(labels.mean())
 
 
 def test_out_of_fold_folds_are_even(spark, medium_data):
@@ -35,8 +36,8 @@ def test_features_are_built_from_the_saved_labels_and_exported(
     labeled = labeling.label_orders(spark, small_data, settings)
     built = features.build_order_features(spark, empty_data, settings)
     assert_same_rows(built, run_sql(small_data, features_sql.ORDER_FEATURES))
-    exported = read_written_csv(spark, f"{settings.work_dir}/exports/order_features", ORDER_FEATURES)
-    assert_same_rows(exported, built)
+    export = f"{settings.work_dir}/exports/order_features"
+    assert_same_rows(read_written_csv(spark, export, ORDER_FEATURES), built)
 
     def report(name):
         return spark.read.json(f"{settings.work_dir}/reports/{name}")

@@ -67,7 +67,9 @@ def test_a_huge_value_and_a_stray_quote_are_read(spark):
     assert parsed_values(spark, content)[1:] == [['12" pipe', "x"], ['y",\n' * 100_000, "z"]]
 
 
-def test_manifest_writes_typed_tables_and_a_rerun_replaces_them(spark, awkward_data, settings, caplog):
+def test_manifest_writes_typed_tables_and_a_rerun_replaces_them(
+    spark, awkward_data, settings, caplog
+):
     for _ in range(2):
         manifest = ingestion.ingest_manifest(spark, awkward_data, settings)
     tables = feed_tables(spark, settings)
@@ -88,7 +90,8 @@ def test_manifest_writes_typed_tables_and_a_rerun_replaces_them(spark, awkward_d
         (1, 2.0, True),
         (8, 3.0, None),
     ]
-    assert (99, "n3,1,Mug,2025-01-06,1e3,no,surplus") in tuples(tables.rejected(), "file_id", "text")
+    rejected = tuples(tables.rejected(), "file_id", "text")
+    assert (99, "n3,1,Mug,2025-01-06,1e3,no,surplus") in rejected
     assert "file 100 of feed orders never came" in caplog.text
     report = spark.read.json(f"{settings.work_dir}/reports/feed_tables")
     assert ("trips", "late", "boolean", 3) in tuples(
@@ -122,7 +125,9 @@ def test_large_files_are_read_in_parts_with_the_same_result(
 
 
 def test_a_value_may_span_many_parts_and_blocks(spark, tmp_path, files_in_parts):
-    records = [[str(n), 'a "quoted"\r\n\nline,' * (n % 3) + "plain\n" * (n % 7) ** 3] for n in range(40)]
+    records = [
+        [str(n), 'a "quoted"\r\n\nline,' * (n % 3) + "plain\n" * (n % 7) ** 3] for n in range(40)
+    ]
     path = tmp_path / "my feed" / "2025_a+b 100%.csv"
     path.parent.mkdir()
     with path.open("w", newline="") as file:
@@ -146,7 +151,9 @@ def test_daily_appends_with_a_stop_and_repeats_equal_one_run(spark, awkward_data
         assert feed_tables(spark, settings).table(feed).count() == sizes[feed]
 
 
-def test_exported_csv_is_standard_and_exporting_twice_leaves_one_copy(spark, awkward_data, settings):
+def test_exported_csv_is_standard_and_exporting_twice_leaves_one_copy(
+    spark, awkward_data, settings
+):
     for _ in range(2):
         read_back = labeling.csv_round_trip(spark, awkward_data, settings)
     names = []

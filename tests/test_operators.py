@@ -79,7 +79,8 @@ class TestJoins:
         assert "BroadcastHashJoin" in capsys.readouterr().out
 
     def test_few_long_texts_do_not_pass_for_small(self, spark):
-        assert not joins.fits_broadcast(spark.range(40).select(F.repeat(F.lit("x"), 1 << 20).alias("t")))
+        texts = spark.range(40).select(F.repeat(F.lit("x"), 1 << 20).alias("text"))
+        assert not joins.fits_broadcast(texts)
 
     @pytest.mark.parametrize("hot_key", [7, -1, None], ids=["known", "unknown", "null"])
     def test_lookup_spreads_a_hot_key(self, spark, as_if_large, hot_key):
@@ -93,8 +94,8 @@ class TestJoins:
     def test_matching_spreads_keys_that_are_hot_on_either_side_or_both(self, spark, as_if_large):
         def side(name: str, own_hot_key: int):
             key = F.when(F.col("id") < 500, -1).when(F.col("id") >= 20_000, own_hot_key)
-            rows = spark.range(0, 60_000, numPartitions=1)
-            return stage(rows.select(key.otherwise(F.col("id")).alias("k"), F.col("id").alias(name)))
+            rows = spark.range(0, 60_000, numPartitions=1).select(key.otherwise(F.col("id")), "id")
+            return stage(rows.toDF("k", name))
 
         left, right = side("a", 1000), side("b", 2000)
         joined = joins.matching_join(left, right, "k")
@@ -121,7 +122,7 @@ def _clouds() -> dict[str, np.ndarray]:
     spread = random.normal(size=(3000, 6))
     return {
         "six points": spread[:6],
-        "round cloud": spread,
+        "normal cloud": spread,
         "huge gaps and tiny details": spread * 0.01 + random.integers(0, 3, (3000, 6)) * 1e9,
         "heavy tails": np.exp(spread * 3),
         "mostly copies": np.where(random.random((3000, 1)) < 0.6, 1.0, spread.round()),

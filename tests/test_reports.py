@@ -32,7 +32,8 @@ def test_a_selection_narrows_every_dashboard_table(spark, small_data, settings):
     assert set(tables["scorecard"]["delivery_state"]) == {"Korvath", "Ashvaren"}
     assert set(tables["sample"]["delivery_state"]) <= {"Korvath", "Ashvaren"}
     assert len(tables["sample"]) == 7
-    assert panels.where("panel = 'overall'").first()["orders"] == tables["scorecard"]["orders"].sum()
+    overall = panels.where("panel = 'overall'").first()
+    assert overall["orders"] == tables["scorecard"]["orders"].sum()
 
 
 def test_an_empty_selection_keeps_every_state(spark, small_data):
@@ -59,7 +60,8 @@ def test_distinct_estimates_are_within_five_percent(spark, data):
 
 def test_estimated_quartiles_are_within_a_thousandth_of_the_rows(spark, data):
     table = run_sql(data, features_sql.ORDER_FEATURES).to_pandas()
-    outcomes = {"all": table, "delivered": table.query("is_rto == 0"), "returned": table.query("is_rto == 1")}
+    is_returned = table["is_rto"] == 1
+    outcomes = {"all": table, "delivered": table[~is_returned], "returned": table[is_returned]}
     estimates = reports.approx_feature_quartiles(spark, data).collect()
     assert len(estimates) == (3 * len(NUMERIC_INPUTS) if len(table) else 0)
     for feature, outcome, count, *quartiles in estimates:

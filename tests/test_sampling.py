@@ -80,8 +80,9 @@ def test_copies_of_a_dominant_order_are_shared_out_fairly(spark):
 
 def test_quotas_hold_for_a_trillion_rows(spark):
     size = 10**12
-    last_rows = spark.range(size - 1000, size).select(F.col("id").alias("position"), F.lit(0).alias("is_rto"))
-    assert take_evenly(Numbered(last_rows, {0: size}), {0: size // 5}).rows.where("taken").count() == 200
+    last_rows = spark.range(size - 1000, size).selectExpr("id AS position", "0 AS is_rto")
+    marked = take_evenly(Numbered(last_rows, {0: size}), {0: size // 5})
+    assert marked.rows.where("taken").count() == 200
 
 
 @pytest.mark.parametrize("data", ["medium_data", "awkward_data"])
@@ -157,6 +158,8 @@ def test_oversampling_reaches_its_target_and_never_shrinks(spark, sizes, ratio,
     assert (found[0,], found[1,]) == expected
 
 
-@pytest.mark.parametrize(("sizes", "kept"), [((30, 0), 30), ((8, 8), 16), ((3, 20), 6), ((0, 0), 0)])
+@pytest.mark.parametrize(
+    ("sizes", "kept"), [((30, 0), 30), ((8, 8), 16), ((3, 20), 6), ((0, 0), 0)]
+)
 def test_undersampling_needs_two_unequal_classes(spark, sizes, kept):
     assert undersample(orders(spark, *sizes), 42).rows.count() == kept

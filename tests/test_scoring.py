@@ -24,7 +24,8 @@ def requests_folder(folder, *bodies, model=None) -> str:
 def test_bad_orders_do_not_affect_the_good_one_beside_them(spark, tmp_path):
     body = f"[{request_body(state_clean='Atlantis')}, {request_body()}, {request_body(month=13)}]"
     answers = scoring.score_request_batches(spark, requests_folder(tmp_path, body))
-    assert tuples(answers, "item_index", "error") == [(0, "unknown_category"), (1, None), (2, "invalid")]
+    errors = tuples(answers, "item_index", "error")
+    assert errors == [(0, "unknown_category"), (1, None), (2, "invalid")]
 
     terms = {term["feature"]: term for term in deployed_model()}
     z = terms["intercept"]["coefficient"]
@@ -32,14 +33,16 @@ def test_bad_orders_do_not_affect_the_good_one_beside_them(spark, tmp_path):
         term, value = terms[name], VALID_ORDER[name]
         value = term["categories"].index(value) if term["categories"] else value
         z += term["coefficient"] * (value - term["mean_value"]) / term["scale_value"]
-    assert answers.where("item_index = 1").first()["rto_probability"] == pytest.approx(1 / (1 + math.exp(-z)))
+    probability = answers.where("item_index = 1").first()["rto_probability"]
+    assert probability == pytest.approx(1 / (1 + math.exp(-z)))
 
 
 def test_whole_numbers_are_exact_to_the_edge_of_their_range(spark, tmp_path):
     largest = 2**63 - 1
     bodies = [request_body(quantity=value) for value in (largest, str(largest), largest + 1, 1e30)]
     parsed = scoring.parse_requests(spark, requests_folder(tmp_path, *bodies))
-    assert tuples(parsed, "request_id", "quantity") == [(0, largest), (1, largest), (2, None), (3, None)]
+    quantities = tuples(parsed, "request_id", "quantity")
+    assert quantities == [(0, largest), (1, largest), (2, None), (3, None)]
 
 
 def test_an_incomplete_model_is_refused(spark, tmp_path):
@@ -55,7 +58,8 @@ def test_responses_hold_the_answers_in_order(spark, request, data):
     expected = defaultdict(list)
     for answer in run_sql(data, scoring_sql.ANSWERS).sort_by("item_index").to_pylist():
         del answer["item_index"]
-        expected[answer.pop("request_id")].append({k: v for k, v in answer.items() if v is not None})
+        filled = {name: value for name, value in answer.items() if value is not None}
+        expected[filled.pop("request_id")].append(filled)
 
     responses = scoring.batch_responses(spark, data).collect()
     assert sorted(row["request_id"] for row in responses) == sorted(bodies)

@@ -104,10 +104,13 @@ def test_the_label_join_forgets_rows_that_are_too_old_to_match(spark, small_data
     query = stream.start(*(stream_table(spark, data, name, files_per_batch=1) for name in tables))
     query.awaitTermination()
     states = [progress["stateOperators"][0] for progress in query.recentProgress]
-    stored, removed = (sum(s[name] for s in states) for name in ("numRowsUpdated", "numRowsRemoved"))
+    stored = sum(state["numRowsUpdated"] for state in states)
+    removed = sum(state["numRowsRemoved"] for state in states)
 
     # The last batch starts three quarters into the year, and drops what is over 98 days older.
-    last_start = min(rows[len(rows) * 3 // PARTS - 1]["loaded_at"] for rows in arrivals.rows.values())
+    last_start = min(
+        rows[len(rows) * 3 // PARTS - 1]["loaded_at"] for rows in arrivals.rows.values()
+    )
     expired = [
         row["loaded_at"] < last_start - timedelta(days=98)
         for rows in arrivals.rows.values()

@@ -50,8 +50,8 @@ class LogisticProblem:
         for _ in range(40):
             p = self.probabilities(terms)
             slope = self.rows.T @ (self.weights * (p - self.labels)) + self.penalty * terms
-            curvature = (self.rows.T * self.weights * p * (1 - p)) @ self.rows + np.diag(self.penalty)
-            terms -= np.linalg.solve(curvature, slope)
+            curvature = (self.rows.T * self.weights * p * (1 - p)) @ self.rows
+            terms -= np.linalg.solve(curvature + np.diag(self.penalty), slope)
         return terms
 
 
@@ -168,7 +168,9 @@ def test_a_forest_scores_in_a_session_that_has_observed_a_query(spark, small_dat
 
 
 def test_the_winner_is_saved_logged_and_able_to_score_requests(spark, small_data, settings):
-    settings = replace(settings, models=QUICK_MODELS[1:], test_share=0.25, rebalancing="undersample")
+    settings = replace(
+        settings, models=QUICK_MODELS[1:], test_share=0.25, rebalancing="undersample"
+    )
     results = training.train_and_select_model(spark, small_data, settings).toPandas()
     winner = results[results["is_best"]].squeeze()
     rows = run_sql(small_data, preparation_sql.MATRIX).num_rows
@@ -192,7 +194,9 @@ def test_the_winner_is_saved_logged_and_able_to_score_requests(spark, small_data
     assert answers["error"].isna().mean() > 0.5
 
 
-def test_requests_are_scored_by_the_saved_coefficients_codes_and_scaler(spark, small_data, settings):
+def test_requests_are_scored_by_the_saved_coefficients_codes_and_scaler(
+    spark, small_data, settings
+):
     keys = ["request_id", "item_index"]
     answers = scoring.score_with_trained_model(spark, small_data, settings).toPandas()
     orders = run_sql(small_data, scoring_sql.REQUESTED_ORDERS).to_pandas().merge(answers, on=keys)
@@ -201,7 +205,8 @@ def test_requests_are_scored_by_the_saved_coefficients_codes_and_scaler(spark, s
     bundle = ModelBundle.load(spark, f"{settings.work_dir}/model")
     for name, codes in bundle.encoder.codes.table.toPandas().groupby("feature"):
         orders[f"{name}_encoded"] = orders[name].map(codes.set_index("category")["code"])
-    scaled = (orders[FEATURES] - pd.Series(bundle.scaler.means)) / pd.Series(bundle.scaler.deviations)
+    centered = orders[FEATURES] - pd.Series(bundle.scaler.means)
+    scaled = centered / pd.Series(bundle.scaler.deviations)
     z = scaled.to_numpy() @ bundle.classifier.coefficients + bundle.classifier.intercept
     assert np.allclose(orders["rto_probability"], (1 + np.tanh(z / 2)) / 2, equal_nan=True)
     assert (np.isnan(z) == (orders["error"] == "unknown_category")).all()
@@ -268,7 +273,8 @@ def test_tree_models_rank_test_rows_and_are_calibrated(
 @pytest.mark.slow
 def test_five_models_compete_on_the_same_test_rows(spark, medium_data):
     results = training.train_and_select_model(spark, medium_data).toPandas()
-    sizes = preparation.stratified_split(spark, medium_data).toPandas().value_counts(["split", "is_rto"])
+    split = preparation.stratified_split(spark, medium_data).toPandas()
+    sizes = split.value_counts(["split", "is_rto"])
     assert results["declared_order"].tolist() == [1, 2, 3, 4, 5]
     assert (results["train_rows"] == 2 * sizes["train", 0]).all()
     assert (results["tn"] + results["fp"] == sizes["test", 0]).all()
