@@ -111,28 +111,30 @@ def weighted_for(strategy: str, spec: ModelSpec) -> ModelSpec:
 
 
 def _synthesize(minority: DataFrame, size: int, wanted: int, seed: int) -> DataFrame:
-    numbered = shuffle_classes(minority, seed, "smote").rows.withColumnRenamed(POSITION, "id")
-    points = numbered.select("id", F.array(*MATRIX_FEATURES).alias("point"))
+    points = shuffle_classes(minority, seed, "smote").rows.select(
+        F.col(POSITION).alias("id"), ORDER_KEY, F.array(*MATRIX_FEATURES).alias("point")
+    )
     nearest = Lookup.of(nearest_neighbors(points, size, NEIGHBORS).toDF("x_id", "neighbors"))
     draws = nearest.join_to(_draws(minority.sparkSession, size, wanted, seed), ["x_id"])
     pairs = joined = draws.select("x_id", F.get("neighbors", "choice").alias("y_id"), "step")
-
-    originals = Lookup.of_stored(numbered.drop(LABEL))
+    originals = Lookup.of_stored(points)
     for end in ("x", "y"):
         ends = originals.part(partial(_prefixed, end))
         joined = ends.join_to(joined, [f"{end}_id"], key_source=pairs)
 
-    def between(name: str) -> str:
-        value = f"x_{name} + step * (y_{name} - x_{name})"
-        is_whole = name in WHOLE_INPUTS + CATEGORY_CODES
-        return f"double(bigint({value})) AS {name}" if is_whole else f"{value} AS {name}"
-
-    return joined.selectExpr(
+    between = F.zip_with("x_point", "y_point", lambda x, y: x + F.col("step") * (y - x))
+    features = [
+        f"double(bigint(get(point, {place}))) AS {name}"
+        if name in WHOLE_INPUTS + CATEGORY_CODES
+        else f"get(point, {place}) AS {name}"
+        for place, name in enumerate(MATRIX_FEATURES)
+    ]
+    return joined.withColumn("point", between).selectExpr(
         f"x_{ORDER_KEY} AS {ORDER_KEY}",
         "true AS is_synthetic",
         f"y_{ORDER_KEY} AS neighbor_order_no",
         "step",
-        *map(between, MATRIX_FEATURES),
+        *features,
     )
 
 

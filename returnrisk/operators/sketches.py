@@ -12,7 +12,8 @@ from returnrisk.functions.counting import count_values
 
 MERGE_GROUPS = 256
 
-# 2**15 HyperLogLog registers give a standard error of about 0.6 percent.
+# A theta sketch keeps the 2**15 smallest hashes, for a standard error of about 0.6 percent. Unlike
+# Spark's HyperLogLog sketch, its estimate does not depend on the order or grouping of the rows.
 DISTINCT_SKETCH_BITS = 15
 # A KLL sketch (Karnin, Lang and Liberty, 2016) of this size misplaces a quantile by less than
 # 0.0002 of the rows in 99 of 100 cases, and by 0.001 practically never.
@@ -25,13 +26,14 @@ def estimate_distinct(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     for name in columns:
         # Hashing first makes empty text count, which the sketch would skip.
         hashed = F.when(F.col(name).isNotNull(), F.xxhash64(name))
-        partial.append(F.hll_sketch_agg(hashed, DISTINCT_SKETCH_BITS).alias(f"{name}_sketch"))
+        partial.append(F.theta_sketch_agg(hashed, DISTINCT_SKETCH_BITS).alias(f"{name}_sketch"))
         partial.append(count_values(rows, name).alias(f"{name}_count"))
+        union = F.theta_union_agg(f"{name}_sketch", DISTINCT_SKETCH_BITS)
         merged.append(
             F.struct(
                 F.lit(name).alias("column_name"),
                 F.coalesce(F.sum(f"{name}_count"), F.lit(0)).alias("filled_rows"),
-                F.hll_sketch_estimate(F.hll_union_agg(f"{name}_sketch")).alias("distinct_estimate"),
+                F.theta_sketch_estimate(union).alias("distinct_estimate"),
             )
         )
     sketches = rows.withColumn("_group", _merge_group()).groupBy("_group").agg(*partial)

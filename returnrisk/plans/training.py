@@ -240,9 +240,10 @@ def model_bundle_reload(
     fitted = _fit_logistic_bundle(features, settings)
     fitted.save(path)
 
-    scored = fitted.score(features.withColumn("inputs", F.struct(*MODEL_INPUTS)))
+    scored = fitted.score(features.withColumn("inputs", F.array(F.struct(*MODEL_INPUTS))))
     fitted_probability = F.col(PROBABILITY).alias("fitted_probability")
-    scored = scored.select(ORDER_KEY, LABEL, fitted_probability, "inputs.*")
+    # ``inline`` keeps the two models in separate generated methods; fused, they are not compiled.
+    scored = scored.select(ORDER_KEY, LABEL, fitted_probability, F.inline("inputs"))
     rescored = ModelBundle.load(spark, path).score(scored)
     return rescored.withColumnRenamed(PROBABILITY, "reloaded_probability")
 

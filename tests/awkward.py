@@ -143,7 +143,7 @@ def _consignments() -> list[dict]:
 
 def _csv_files() -> list[dict]:
     orders = (
-        "﻿\r\n"
+        "\ufeff\r\n"
         " Sub Order No ,QUANTITY,Product Name,Order Date,Supplier Listed Price (Net),Gift\r\n"
         'n1,2.00,"A ""big"", mug",2025-01-04, 12.5 ,yes\r\n'
         '\r\nn2,2.5,"two\r\nlines",2025-01-05,"1,250"\r\n'

@@ -16,7 +16,7 @@ from returnrisk.schemas import DOUBLE, TEXT, schema
 from returnrisk.scoring.answers import risk_level
 from returnrisk.sources.tables import literal_table
 
-LETTERS = string.ascii_letters + "éÉßñÑжЖ" + "ज़ो0189" + " \t\n\xa0 &'-._🙂"
+LETTERS = string.ascii_letters + "éÉßñÑжЖ" + "ज़ो0189" + " \t\n\xa0\u2003&'-._🙂"
 
 
 def applied(spark, function, values, kind=TEXT) -> list:

@@ -63,6 +63,7 @@ def test_parsing_undoes_a_standard_csv_writer(spark, records, quoting):
 
 
 def test_a_huge_value_and_a_stray_quote_are_read(spark):
+    # The misplaced quote is made up for this test.
     content = 'a,b\n12" pipe,x\n"' + 'y"",\n' * 100_000 + '",z\n'
     assert parsed_values(spark, content)[1:] == [['12" pipe', "x"], ['y",\n' * 100_000, "z"]]
 

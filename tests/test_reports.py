@@ -10,6 +10,7 @@ import pytest
 
 from returnrisk.config import Settings
 from returnrisk.modeling import metrics
+from returnrisk.operators.sketches import estimate_distinct
 from returnrisk.plans import evaluation, evaluation_sql, features_sql, reports
 from returnrisk.reports.dashboard import SAMPLE_COLUMNS
 from returnrisk.schemas import NUMERIC_INPUTS
@@ -58,6 +59,14 @@ def test_distinct_estimates_are_within_five_percent(spark, data):
         assert estimate == pytest.approx(labeled[name].nunique(), rel=0.05)
 
 
+def test_a_distinct_estimate_ignores_repeats_order_and_partitioning(spark):
+    rows = spark.range(0, 300_000, numPartitions=1).selectExpr("string(id) AS key")
+    layouts = (rows, rows.orderBy("key").coalesce(1), rows.union(rows).repartition(7))
+    estimates = {estimate_distinct(layout, ["key"]).first()[-1] for layout in layouts}
+    assert len(estimates) == 1
+    assert estimates.pop() == pytest.approx(300_000, rel=0.03)
+
+
 def test_estimated_quartiles_are_within_a_thousandth_of_the_rows(spark, data):
     table = run_sql(data, features_sql.ORDER_FEATURES).to_pandas()
     is_returned = table["is_rto"] == 1
