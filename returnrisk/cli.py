@@ -45,7 +45,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 
 # Options that override the settings, and options that go to the jobs which have such a parameter.
 _SETTING_OPTIONS = ("work_dir", "exports_dir", "model_dir", "states", "sample_size")
-_JOB_OPTIONS = ("stage", "sql", "table", "through")
+_JOB_OPTIONS = ("stage", "sql", "table", "since", "through")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -65,10 +65,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         settings = replace(settings, **_given(options, _SETTING_OPTIONS))
     except (OSError, TypeError, ValueError) as error:
         parser.error(f"bad settings: {error}")
-    if "settings" in parameters:
-        extras["settings"] = settings
 
-    result = job(build_session(), options.data_dir, **extras)
+    result = job(build_session(), options.data_dir, settings, **extras)
     if options.output is None:
         result.show(options.rows, truncate=60)
     elif options.format == "csv":
@@ -101,6 +99,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--stage", choices=stages.STAGES, help="run_all_stages: run this stage alone")
     add("--sql", help="adhoc_sql: the statement")
     add("--table", help="table_preview: the table")
+    add("--since", type=date.fromisoformat, help="append_new_files: the first day to load")
     add("--through", type=date.fromisoformat, help="append_new_files: the last day to load")
     add("--output", help="new folder for the whole result")
     add("--format", choices=("parquet", "csv", "json"), default="parquet", help="of --output")

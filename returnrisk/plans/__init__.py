@@ -1,7 +1,6 @@
 """Runnable jobs.
 
-Each job takes a session and the folder of the source tables and returns its result as a
-DataFrame. Jobs that can be tuned, or that save something, also take
-:class:`returnrisk.config.Settings`. A module's ``__all__`` lists its jobs, and the ``*_sql`` module
-beside it states the same results in DuckDB SQL for the tests.
+Each job takes a session, the folder of the source tables and optional
+:class:`returnrisk.config.Settings`, and returns its result as a DataFrame. A module's ``__all__``
+lists its jobs, and the ``*_sql`` module beside it states their results in SQL for the tests.
 """

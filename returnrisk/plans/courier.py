@@ -7,10 +7,9 @@ from returnrisk.features import courier
 from returnrisk.features.addresses import COMPONENT_POINTS, city_names, with_completeness
 from returnrisk.features.orders import with_place
 from returnrisk.operators.staging import checkpoint, spread
-from returnrisk.plans.inputs import labeled_orders
+from returnrisk.plans.inputs import Inputs
 from returnrisk.schemas import LABEL, ORDER_KEY
 from returnrisk.sources.csv import write_csv
-from returnrisk.sources.tables import read_table
 from returnrisk.sources.workspace import Workspace
 
 __all__ = [
@@ -22,46 +21,57 @@ __all__ = [
 ]
 
 
-def address_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+def address_completeness(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Score each parcel's free-text address by the components that it contains."""
-    parcels = _scored_parcels(spark, data_dir)
+    inputs = Inputs(spark, data_dir, settings)
+    parcels = _scored_parcels(inputs)
     return parcels.select("consignment_no", *COMPONENT_POINTS, "completeness", "address_length")
 
 
-def failure_by_address_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def failure_by_address_score(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Show whether parcels with less complete addresses fail more often."""
-    return courier.failures_by_score(_scored_parcels(spark, data_dir))
+    inputs = Inputs(spark, data_dir, settings)
+    return courier.failures_by_score(_scored_parcels(inputs))
 
 
 def courier_state_rollup(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Export the courier's volume, failure rate and delivery time per state as CSV."""
-    states = courier.roll_up_states(read_table(spark, data_dir, "consignments"))
-    return _exported(Workspace(spark, settings.work_dir), "courier_states", states)
+    inputs = Inputs(spark, data_dir, settings)
+    states = courier.roll_up_states(inputs.table("consignments"))
+    return _exported(inputs.workspace, "courier_states", states)
 
 
 def courier_pin_rollup(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Export failures, delivery time and address quality of pins with three parcels or more."""
-    pins = courier.roll_up_pins(_scored_parcels(spark, data_dir))
-    return _exported(Workspace(spark, settings.work_dir), "courier_pins", pins)
+    inputs = Inputs(spark, data_dir, settings)
+    pins = courier.roll_up_pins(_scored_parcels(inputs))
+    return _exported(inputs.workspace, "courier_pins", pins)
 
 
-def courier_enriched_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def courier_enriched_orders(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Add the courier's experience of each order's pin and state to the labeled orders."""
-    orders = with_place(labeled_orders(spark, data_dir))
+    inputs = Inputs(spark, data_dir, settings)
+    orders = with_place(inputs.labeled_orders())
     return courier.with_courier_experience(
         orders.select(ORDER_KEY, LABEL, "pin", "state_clean"),
-        courier.roll_up_pins(_scored_parcels(spark, data_dir)),
-        courier.roll_up_states(read_table(spark, data_dir, "consignments")),
+        courier.roll_up_pins(_scored_parcels(inputs)),
+        courier.roll_up_states(inputs.table("consignments")),
     )
 
 
-def _scored_parcels(spark: SparkSession, data_dir: str) -> DataFrame:
-    cities = city_names(read_table(spark, data_dir, "postal_districts"))
-    parcels = spread(read_table(spark, data_dir, "consignments"))
+def _scored_parcels(inputs: Inputs) -> DataFrame:
+    cities = city_names(inputs.table("postal_districts"))
+    parcels = spread(inputs.table("consignments"))
     return with_completeness(parcels, "receiver_address", cities)
 
 

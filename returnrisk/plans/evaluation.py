@@ -5,10 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from returnrisk.config import DEFAULTS, Settings
 from returnrisk.modeling import metrics
 from returnrisk.modeling.runs import RunLog, leaderboard, winners_confusion
-from returnrisk.plans.inputs import RUN_LOG_FOLDER
+from returnrisk.plans.inputs import RUN_LOG_FOLDER, Inputs
 from returnrisk.scoring.deployed import strongest_features
-from returnrisk.sources.tables import read_table
-from returnrisk.sources.workspace import Workspace
 
 __all__ = [
     "classification_metrics",
@@ -24,50 +22,66 @@ __all__ = [
 RUN = ["run_id"]
 
 
-def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def classification_metrics(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Compute each run's confusion matrix, accuracy, precision, recall and F1."""
-    return metrics.decision_metrics(_scores(spark, data_dir), RUN)
+    inputs = Inputs(spark, data_dir, settings)
+    return metrics.decision_metrics(_scores(inputs), RUN)
 
 
-def pr_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def pr_curve(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give each run's precision and recall at every possible decision threshold."""
-    return metrics.precision_recall_points(_scores(spark, data_dir), RUN)
+    inputs = Inputs(spark, data_dir, settings)
+    return metrics.precision_recall_points(_scores(inputs), RUN)
 
 
-def curve_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+def curve_areas(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Compute the exact areas under each run's ROC and precision-recall curves."""
-    return metrics.areas_from_counts(metrics.count_by_score(_scores(spark, data_dir), RUN), RUN)
+    inputs = Inputs(spark, data_dir, settings)
+    return metrics.areas_from_counts(metrics.count_by_score(_scores(inputs), RUN), RUN)
 
 
-def approx_curve_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_curve_areas(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Estimate both areas within a stated error, without sorting or shuffling the scores."""
-    return metrics.estimate_areas(_scores(spark, data_dir), RUN)
+    inputs = Inputs(spark, data_dir, settings)
+    return metrics.estimate_areas(_scores(inputs), RUN)
 
 
-def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_leaderboard(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Compare the finished runs of each session on six metrics, and mark the winner."""
-    runs = read_table(spark, data_dir, "training_runs")
-    return leaderboard(runs, metrics.evaluate(_scores(spark, data_dir), RUN))
+    inputs = Inputs(spark, data_dir, settings)
+    runs = inputs.table("training_runs")
+    return leaderboard(runs, metrics.evaluate(_scores(inputs), RUN))
 
 
-def best_model_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_model_confusion(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Lay out the confusion matrix of each session's winning model for the dashboard."""
-    runs = read_table(spark, data_dir, "training_runs")
-    return winners_confusion(runs, classification_metrics(spark, data_dir))
+    inputs = Inputs(spark, data_dir, settings)
+    runs = inputs.table("training_runs")
+    return winners_confusion(runs, classification_metrics(spark, data_dir, settings))
 
 
 def run_log(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Append the sessions that are not logged yet to the run log, and return the whole log."""
-    runs = read_table(spark, data_dir, "training_runs")
-    log = RunLog(spark, Workspace(spark, settings.work_dir).path(RUN_LOG_FOLDER))
-    log.append(runs.join(metrics.evaluate(_scores(spark, data_dir), RUN), RUN, "left"))
+    inputs = Inputs(spark, data_dir, settings)
+    runs = inputs.table("training_runs")
+    log = RunLog(spark, inputs.workspace.path(RUN_LOG_FOLDER))
+    log.append(runs.join(metrics.evaluate(_scores(inputs), RUN), RUN, "left"))
     return log.read()
 
 
-def top_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the deployed model's fifteen features of highest signed importance."""
-    return strongest_features(read_table(spark, data_dir, "deployed_model"), 15)
+    inputs = Inputs(spark, data_dir, settings)
+    return strongest_features(inputs.table("deployed_model"), 15)
 
 
-def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.usable_scores(read_table(spark, data_dir, "holdout_scores"))
+def _scores(inputs: Inputs) -> DataFrame:
+    return metrics.usable_scores(inputs.table("holdout_scores"))

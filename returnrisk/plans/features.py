@@ -16,11 +16,10 @@ from returnrisk.modeling.leakage import audit_leakage
 from returnrisk.operators.concurrency import run_together
 from returnrisk.operators.joins import Lookup, broadcast_if_small
 from returnrisk.operators.staging import checkpoint, stage
-from returnrisk.plans import inputs
+from returnrisk.plans.inputs import FEATURE_TABLE, Inputs
 from returnrisk.schemas import BIGINT, LABEL, MODEL_INPUTS, ORDER_KEY, schema
 from returnrisk.sources.csv import write_csv
 from returnrisk.sources.feeds import read_feed
-from returnrisk.sources.workspace import Workspace
 
 __all__ = [
     "build_order_features",
@@ -44,9 +43,9 @@ def build_order_features(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Add the 24 features to the saved labeled orders, and save them as Parquet and as CSV."""
-    workspace = Workspace(spark, settings.work_dir)
-    labeled = inputs.saved_labeled_orders(workspace, data_dir)
-    features = workspace.save(inputs.FEATURE_TABLE, order_features(labeled))
+    inputs = Inputs(spark, data_dir, settings)
+    labeled = inputs.saved_labeled_orders()
+    features = inputs.workspace.save(FEATURE_TABLE, order_features(labeled))
     shape = features.agg(
         labeled.agg(F.count("*")).scalar().alias("input_rows"),
         F.lit(len(labeled.columns)).alias("input_columns"),
@@ -57,41 +56,53 @@ def build_order_features(
     run_together(
         spark,
         [
-            lambda: write_csv(features, workspace.path(f"exports/{inputs.FEATURE_TABLE}")),
-            lambda: workspace.report("feature_table", shape),
+            lambda: write_csv(features, inputs.workspace.path(f"exports/{FEATURE_TABLE}")),
+            lambda: inputs.workspace.report("feature_table", shape),
         ],
     )
     return features
 
 
-def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def calendar_features(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Parse order dates and derive weekday, day, month and the weekend and month-edge flags."""
-    return _feature_group(spark, data_dir, "order_date", schemas.CALENDAR_FEATURES)
+    inputs = Inputs(spark, data_dir, settings)
+    return _feature_group(inputs, "order_date", schemas.CALENDAR_FEATURES)
 
 
-def place_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def place_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Clean pins and states, flag metro areas, and add each pin's and state's rate and volume."""
-    return _feature_group(spark, data_dir, "pin", schemas.PLACE_FEATURES)
+    inputs = Inputs(spark, data_dir, settings)
+    return _feature_group(inputs, "pin", schemas.PLACE_FEATURES)
 
 
-def price_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Derive each order's unit price, discount, shipping ratio and price band."""
-    return _feature_group(spark, data_dir, "final_price", schemas.PRICE_FEATURES)
+    inputs = Inputs(spark, data_dir, settings)
+    return _feature_group(inputs, "final_price", schemas.PRICE_FEATURES)
 
 
-def address_quality_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def address_quality_features(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Score how usable each order's delivery place is, from its pin and state."""
-    return _feature_group(spark, data_dir, "pin", schemas.ADDRESS_FEATURES)
+    inputs = Inputs(spark, data_dir, settings)
+    return _feature_group(inputs, "pin", schemas.ADDRESS_FEATURES)
 
 
-def product_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_features(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Add each product's return rate, order volume and name length to its orders."""
-    return _feature_group(spark, data_dir, "product_name", schemas.PRODUCT_FEATURES)
+    inputs = Inputs(spark, data_dir, settings)
+    return _feature_group(inputs, "product_name", schemas.PRODUCT_FEATURES)
 
 
 def history_tables(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Save rate and volume per pin, state and product, for scoring later orders."""
-    table = inputs.saved_histories(Workspace(spark, settings.work_dir), data_dir, rebuild=True)
+    inputs = Inputs(spark, data_dir, settings)
+    table = inputs.saved_histories(rebuild=True)
     return history.with_rate(table.read())
 
 
@@ -103,8 +114,9 @@ def merge_history_tables(
     The merged files are recorded in the same load as the counts, and only pairs that involve a new
     file are counted. ``new_orders`` is what the latest merge added to a group.
     """
-    table = inputs.saved_histories(Workspace(spark, settings.work_dir), data_dir)
-    files = inputs.export_files(spark, data_dir, settings).where(
+    inputs = Inputs(spark, data_dir, settings)
+    table = inputs.saved_histories()
+    files = inputs.export_files().where(
         F.col("feed").isin(*ORDER_FEEDS) & F.col("content").isNotNull()
     )
     merged_ids = table.folder.read("merged_files", schema(file_id=BIGINT))
@@ -129,21 +141,28 @@ def out_of_fold_history(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Give each order the pin, state and product histories of the folds it is not in."""
-    orders = inputs.orders_awaiting_history(spark, data_dir, [ORDER_KEY, LABEL])
+    inputs = Inputs(spark, data_dir, settings)
+    orders = inputs.orders_awaiting_history([ORDER_KEY, LABEL])
     with_history = history.with_out_of_fold_history(orders, settings.folds, settings.seed)
     return with_history.select(*orders.columns, "fold", *HISTORY_FEATURES)
 
 
-def prior_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def prior_history_features(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Give each order the pin, state and product histories of earlier order dates only."""
+    inputs = Inputs(spark, data_dir, settings)
     columns = (ORDER_KEY, "order_date", LABEL)
-    orders = inputs.orders_awaiting_history(spark, data_dir, columns)
+    orders = inputs.orders_awaiting_history(columns)
     return history.with_prior_history(orders).select(*columns, *HISTORY_FEATURES)
 
 
-def history_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_leakage_audit(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Measure how much of each history's predictive power is the order's own label."""
-    return audit_leakage(inputs.counted_history_keys(spark, data_dir))
+    inputs = Inputs(spark, data_dir, settings)
+    return audit_leakage(inputs.counted_history_keys())
 
 
 def featurize_new_orders(
@@ -153,20 +172,20 @@ def featurize_new_orders(
 
     The new orders' own statuses play no part, and no new order affects another.
     """
-    workspace = Workspace(spark, settings.work_dir)
+    inputs = Inputs(spark, data_dir, settings)
     histories, (lines, reports) = run_together(
         spark,
         [
-            lambda: Lookup.of(inputs.saved_histories(workspace, data_dir).read()),
-            lambda: _exported_orders(inputs.export_files(spark, data_dir, settings)),
+            lambda: Lookup.of(inputs.saved_histories().read()),
+            lambda: _exported_orders(inputs.export_files()),
         ],
     )
     orders = with_row_features(pair_orders(lines, reports))
     return history.with_known_history(orders, histories).select(ORDER_KEY, *MODEL_INPUTS)
 
 
-def _feature_group(spark: SparkSession, data_dir: str, source: str, group: StructType) -> DataFrame:
-    return inputs.feature_columns(spark, data_dir, [ORDER_KEY, source, *group.names])
+def _feature_group(inputs: Inputs, source: str, group: StructType) -> DataFrame:
+    return inputs.feature_columns([ORDER_KEY, source, *group.names])
 
 
 def _exported_orders(files: DataFrame) -> list[DataFrame]:

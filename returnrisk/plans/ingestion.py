@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 from returnrisk.config import DEFAULTS, Settings
 from returnrisk.features.cleaning import clean
 from returnrisk.operators.staging import spread
-from returnrisk.plans.inputs import export_files
-from returnrisk.schemas import FEEDS
+from returnrisk.plans.inputs import Inputs
+from returnrisk.schemas import FEED_OF_TABLE, FEEDS
 from returnrisk.sources import feeds
 from returnrisk.sources.exports import parse_exports
-from returnrisk.sources.tables import describe_tables, read_as_stored, read_table
-from returnrisk.sources.workspace import Workspace
+from returnrisk.sources.tables import describe_tables
 
 __all__ = [
     "ingest_manifest",
@@ -33,8 +32,6 @@ __all__ = [
 
 log = logging.getLogger(__name__)
 
-LOADED_TABLES = ("order_lines", "shipments", "consignments")
-FEED_FOLDER = "ingested"
 PREVIEW_ROWS = 5
 
 RETURNS_BESIDE_COURIER_FAILURES = """
@@ -63,31 +60,36 @@ def ingest_manifest(spark: SparkSession, data_dir: str, settings: Settings = DEF
     A missing file is warned about and skipped, records with too many fields are set aside, and a
     rerun replaces the tables.
     """
-    workspace = Workspace(spark, settings.work_dir)
-    tables = feeds.FeedTables(spark, workspace.path(FEED_FOLDER))
-    loaded_feeds = tables.replace(export_files(spark, data_dir, settings))
+    inputs = Inputs(spark, data_dir, settings)
+    tables = inputs.feed_tables()
+    loaded_feeds = tables.replace(inputs.export_files())
 
     missing = tables.files().where(~F.col("arrived")).select("file_id", "feed", "file_name")
     for file in missing.toLocalIterator(prefetchPartitions=True):
         log.warning("file %d of feed %s never came and is skipped: %s", *file)
     if loaded_feeds:
-        workspace.report("feed_tables", describe_tables({f: tables.table(f) for f in loaded_feeds}))
+        columns = describe_tables({feed: tables.table(feed) for feed in loaded_feeds})
+        inputs.workspace.report("feed_tables", columns)
     return feeds.manifest(tables.files())
 
 
 def append_new_files(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, through: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    since: date | None = None,
+    through: date | None = None,
 ) -> DataFrame:
     """Append the exports whose names are not loaded yet, and report each day's totals.
 
-    A daily run passes its day as ``through``. Days that were missed are caught up in the same pass.
+    A daily run gives its day as ``since`` and ``through``, and so leaves older contents unread.
+    Without them, all days that are outstanding are caught up in one pass.
     """
-    workspace = Workspace(spark, settings.work_dir)
-    tables = feeds.FeedTables(spark, workspace.path(FEED_FOLDER))
-    files = export_files(spark, data_dir, settings)
-    if through is not None:
-        files = files.where(F.to_date("listed_at") <= through)
-    tables.append(f"through-{through or 'latest'}", files, feeds.SAME_NAME)
+    inputs = Inputs(spark, data_dir, settings)
+    tables, files, day = inputs.feed_tables(), inputs.export_files(), F.to_date("listed_at")
+    files = files.where(day <= through) if through else files
+    recent = files.where(day >= since) if since else files
+    tables.append(f"through-{through or 'latest'}", recent, feeds.SAME_NAME)
     return feeds.daily_growth(files, tables.files())
 
 
@@ -95,23 +97,23 @@ def read_order_files(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Read the order exports into typed rows, whatever their headers, quoting and line ends."""
-    return read_feed_files(Workspace(spark, settings.work_dir), data_dir, settings, "orders")
+    inputs = Inputs(spark, data_dir, settings)
+    return read_feed_files(inputs, "orders")
 
 
 def read_shipment_files(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Read the shipment reports into typed rows; pins stay text and keep their leading zeros."""
-    return read_feed_files(Workspace(spark, settings.work_dir), data_dir, settings, "shipments")
+    inputs = Inputs(spark, data_dir, settings)
+    return read_feed_files(inputs, "shipments")
 
 
-def read_feed_files(
-    workspace: Workspace, data_dir: str, settings: Settings, feed: str
-) -> DataFrame:
+def read_feed_files(inputs: Inputs, feed: str) -> DataFrame:
     """A declared feed's typed rows. Its rejected records are saved as ``rejected/<feed>``."""
     # Parsing twice costs less than storing the parsed records, which outweigh the files.
-    records = feeds.parse_feed(export_files(workspace.spark, data_dir, settings), feed)
-    workspace.save(f"rejected/{feed}", feeds.rejected_records(records))
+    records = feeds.parse_feed(inputs.export_files(), feed)
+    inputs.workspace.save(f"rejected/{feed}", feeds.rejected_records(records))
     return feeds.feed_rows(records, FEEDS[feed])
 
 
@@ -119,48 +121,62 @@ def rejected_export_records(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """List the records that loading sets aside, so that their senders can be asked to mend them."""
-    return feeds.rejected_records(_all_records(spark, data_dir, settings))
+    inputs = Inputs(spark, data_dir, settings)
+    return feeds.rejected_records(_all_records(inputs))
 
 
 def infer_feed_schemas(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Infer the type of every feed's every column from all its files."""
-    return feeds.infer_columns(_all_records(spark, data_dir, settings))
+    inputs = Inputs(spark, data_dir, settings)
+    return feeds.infer_columns(_all_records(inputs))
 
 
-def table_info(spark: SparkSession, data_dir: str) -> DataFrame:
+def table_info(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the columns, types and row counts of the order, shipment and courier tables."""
-    return describe_tables({name: read_as_stored(spark, data_dir, name) for name in LOADED_TABLES})
+    inputs = Inputs(spark, data_dir, settings)
+    return describe_tables({name: inputs.table_as_stored(name) for name in FEED_OF_TABLE})
 
 
-def table_preview(spark: SparkSession, data_dir: str, table: str = "consignments") -> DataFrame:
+def table_preview(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, table: str = "consignments"
+) -> DataFrame:
     """Show a table's first five rows, in the order of its columns from left to right."""
-    rows = read_table(spark, data_dir, table)
+    inputs = Inputs(spark, data_dir, settings)
+    rows = inputs.table(table)
     return rows.orderBy(*map(F.asc_nulls_last, rows.columns)).limit(PREVIEW_ROWS)
 
 
-def status_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def status_distribution(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Count shipment rows by their status as written, the first check after loading."""
-    shipments = read_table(spark, data_dir, "shipments")
+    inputs = Inputs(spark, data_dir, settings)
+    shipments = inputs.table("shipments")
     return shipments.groupBy("order_status").agg(F.count("*").alias("shipment_rows"))
 
 
 def adhoc_sql(
-    spark: SparkSession, data_dir: str, sql: str = RETURNS_BESIDE_COURIER_FAILURES
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    sql: str = RETURNS_BESIDE_COURIER_FAILURES,
 ) -> DataFrame:
     """Run Spark SQL over ``order_lines``, ``shipments`` and ``consignments``.
 
     The default statement sets each state's returns beside the courier's failures there.
     """
-    for name in LOADED_TABLES:
-        read_table(spark, data_dir, name).createOrReplaceTempView(name)
+    inputs = Inputs(spark, data_dir, settings)
+    for name in FEED_OF_TABLE:
+        inputs.table(name).createOrReplaceTempView(name)
     return spark.sql(sql)
 
 
 def clean_shipments(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Apply the cleaning policy to shipments, marking the values that were filled in."""
-    shipments = read_table(spark, data_dir, "shipments").drop("loaded_at")
+    inputs = Inputs(spark, data_dir, settings)
+    shipments = inputs.table("shipments").drop("loaded_at")
     return clean(shipments, settings.cleaning, mark_filled=True)
 
 
@@ -168,9 +184,10 @@ def clean_consignments(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Apply the cleaning policy to courier parcels: typed dates, padded pins and filled gaps."""
-    return clean(read_table(spark, data_dir, "consignments"), settings.cleaning)
+    inputs = Inputs(spark, data_dir, settings)
+    return clean(inputs.table("consignments"), settings.cleaning)
 
 
-def _all_records(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    files = export_files(spark, data_dir, settings).select("file_id", "feed", "content")
+def _all_records(inputs: Inputs) -> DataFrame:
+    files = inputs.export_files().select("file_id", "feed", "content")
     return parse_exports(spread(files))

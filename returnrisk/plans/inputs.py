@@ -1,8 +1,4 @@
-"""Inputs that many jobs share.
-
-A ``saved_*`` function reads what an earlier job left in the workspace, and makes it first if no job
-has. The others compute from the source tables.
-"""
+"""Where a job's inputs come from."""
 
 from collections.abc import Sequence
 
@@ -15,14 +11,23 @@ from returnrisk.features.orders import order_features, with_place, with_row_feat
 from returnrisk.modeling.preparation import Encoder
 from returnrisk.operators.joins import Lookup
 from returnrisk.operators.staging import stage
-from returnrisk.schemas import LABEL, LABELED_ORDERS, MODEL_INPUTS, ORDER_FEATURES, ORDER_KEY
-from returnrisk.sources import storage
-from returnrisk.sources.landing import fetch_listed, scan_export_folder
+from returnrisk.schemas import (
+    FEED_OF_TABLE,
+    LABEL,
+    LABELED_ORDERS,
+    MODEL_INPUTS,
+    ORDER_FEATURES,
+    ORDER_KEY,
+    TABLES,
+)
+from returnrisk.sources import landing, storage
+from returnrisk.sources.feeds import FeedTables
 from returnrisk.sources.loads import KeyedTable
-from returnrisk.sources.tables import read_table
+from returnrisk.sources.tables import read_table, stream_table
 from returnrisk.sources.workspace import Workspace
 
 # Names in the workspace.
+FEED_FOLDER = "ingested"
 LABELED_TABLE = "labeled_orders"
 FEATURE_TABLE = "order_features"
 HISTORY_TABLE = "histories"
@@ -32,101 +37,144 @@ RUN_LOG_FOLDER = "run_log"
 TRAINING_COLUMNS = (ORDER_KEY, *MODEL_INPUTS, LABEL)
 
 
-def export_files(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    """The CSV exports with their content.
-
-    The ``csv_files`` table lists them. Their content comes from ``exports_dir`` if that is set, and
-    else from the table. With a folder and no table, every file in the folder counts as listed.
-    """
-    if settings.exports_dir is None:
-        return read_table(spark, data_dir, "csv_files")
-    found = scan_export_folder(spark, settings.exports_dir)
-    if not storage.exists(spark, f"{data_dir}/csv_files.parquet"):
-        return found
-    return fetch_listed(read_table(spark, data_dir, "csv_files"), found)
-
-
-def order_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The order lines and the shipment reports."""
-    return read_table(spark, data_dir, "order_lines"), read_table(spark, data_dir, "shipments")
-
-
-def labeled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order lines paired with their shipments and labeled."""
-    return label(*order_tables(spark, data_dir))
-
-
-def counted_orders(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """Some columns of the labeled orders for a report, in which one row may stand for many."""
-    return label_counted(*order_tables(spark, data_dir), columns)
-
-
-def counted_history_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`counted_orders` with the padded pin, the cleaned state and the product."""
-    return with_place(counted_orders(spark, data_dir, "pin", "delivery_state", "product_name"))
-
-
-def orders_awaiting_history(
-    spark: SparkSession,
-    data_dir: str,
-    columns: Sequence[str],
-    dimensions: Sequence[history.Dimension] = history.DIMENSIONS,
-) -> DataFrame:
-    """Feature columns with label and history keys in place of any history among them.
+class Inputs:
+    """The tables that a job starts from.
 
-    Histories need two passes, so these rows are stored and the source tables are joined only once.
+    Labeled orders and features are read from the work folder if an earlier job saved them there,
+    so the large join is paid for once. If not, a ``saved_*`` method makes and saves them, and any
+    other method computes just what is asked from the source tables.
     """
-    wanted = dict.fromkeys([*columns, LABEL, *(dim.key for dim in dimensions)])
-    own = [name for name in wanted if name not in history.HISTORY_FEATURES]
-    return stage(with_row_features(labeled_orders(spark, data_dir)).select(*own))
-
-
-def feature_columns(
-    spark: SparkSession, data_dir: str, columns: Sequence[str], read_often: bool = False
-) -> DataFrame:
-    """Some columns of the feature table; only the histories among them are computed.
-
-    With ``read_often``, a result that would repeat a shuffle join on every read is stored.
-    """
-    needed = [dim for dim in history.DIMENSIONS if dim.rate in columns or dim.count in columns]
-    if not needed:
-        return with_row_features(labeled_orders(spark, data_dir)).select(*columns)
-    orders = orders_awaiting_history(spark, data_dir, columns, needed)
-    counts = Lookup.of(history.count_history(orders, needed))
-    features = history.with_history(orders, counts, needed).select(*columns)
-    return stage(features) if read_often and not counts.is_small else features
-
-
-def training_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Key, model inputs and label of every labeled order, cheap to read in a fit's many passes."""
-    return feature_columns(spark, data_dir, TRAINING_COLUMNS, read_often=True)
-
-
-def training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Key, label and the 27 matrix columns, with codes and medians taken from all rows."""
-    features = training_features(spark, data_dir)
-    return Encoder.fit(features).apply(features)
-
-
-def saved_labeled_orders(workspace: Workspace, data_dir: str) -> DataFrame:
-    """The saved labeled orders."""
-    if workspace.has(LABELED_TABLE):
-        return workspace.load(LABELED_TABLE, LABELED_ORDERS)
-    return workspace.save(LABELED_TABLE, labeled_orders(workspace.spark, data_dir))
-
-
-def saved_features(workspace: Workspace, data_dir: str) -> DataFrame:
-    """The saved feature table."""
-    if workspace.has(FEATURE_TABLE):
-        return workspace.load(FEATURE_TABLE, ORDER_FEATURES)
-    return workspace.save(FEATURE_TABLE, order_features(saved_labeled_orders(workspace, data_dir)))
-
 
-def saved_histories(workspace: Workspace, data_dir: str, rebuild: bool = False) -> KeyedTable:
-    """The saved pin, state and product histories."""
-    path = workspace.path(HISTORY_TABLE)
-    table = KeyedTable(workspace.spark, path, history.HISTORY, history.GROUP)
-    if rebuild or not table.folder.loads():
-        orders = counted_history_keys(workspace.spark, data_dir)
-        table.replace("source-tables", history.count_history(orders))
-    return table
+    def __init__(self, spark: SparkSession, data_dir: str, settings: Settings) -> None:
+        self.spark = spark
+        self.data_dir = data_dir
+        self.settings = settings
+        self.workspace = Workspace(spark, settings.work_dir)
+
+    def is_saved(self, name: str) -> bool:
+        """Whether the workspace has a table, and the orders have not been labeled anew since."""
+        return self.workspace.has(name, not_before=LABELED_TABLE)
+
+    def table(self, name: str) -> DataFrame:
+        """A table of the data folder, or else the table that ingesting its feed has built."""
+        if self._is_ingested(name):
+            return self.table_as_stored(name).select(*TABLES[name].names)
+        return read_table(self.spark, self.data_dir, name)
+
+    def table_as_stored(self, name: str) -> DataFrame:
+        """:meth:`table` with the columns and types of its files in place of the declared ones."""
+        if self._is_ingested(name):
+            return self.feed_tables().table(FEED_OF_TABLE[name])
+        return self.spark.read.parquet(self._source_path(name))
+
+    def feed_tables(self) -> FeedTables:
+        """The tables into which exports are ingested."""
+        return FeedTables(self.spark, self.workspace.path(FEED_FOLDER))
+
+    def arrivals(self, name: str) -> DataFrame:
+        """A source table as a stream."""
+        return stream_table(self.spark, self.data_dir, name, self.settings.files_per_batch)
+
+    def export_files(self) -> DataFrame:
+        """The CSV exports with their content.
+
+        The ``csv_files`` table lists them. Their content comes from ``exports_dir`` if that is set,
+        and else from the table. With a folder and no table, every file there counts as listed.
+        """
+        if self.settings.exports_dir is None:
+            return self.table("csv_files")
+        found = landing.scan_export_folder(self.spark, self.settings.exports_dir)
+        if not storage.exists(self.spark, self._source_path("csv_files")):
+            return found
+        return landing.fetch_listed(self.table("csv_files"), found)
+
+    def arriving_export_files(self) -> DataFrame:
+        """The CSV exports as a stream: those of ``exports_dir`` if that is set, else the table."""
+        folder, limit = self.settings.exports_dir, self.settings.files_per_batch
+        if folder is None:
+            return self.arrivals("csv_files")
+        return landing.stream_export_folder(self.spark, folder, limit)
+
+    def order_tables(self) -> tuple[DataFrame, DataFrame]:
+        """The order lines and the shipment reports."""
+        return self.table("order_lines"), self.table("shipments")
+
+    def labeled_orders(self) -> DataFrame:
+        """The order lines paired with their shipments and labeled."""
+        if self.is_saved(LABELED_TABLE):
+            return self.workspace.load(LABELED_TABLE, LABELED_ORDERS)
+        return label(*self.order_tables())
+
+    def counted_orders(self, *columns: str) -> DataFrame:
+        """Labeled orders for a report: key, label and these columns; a row may stand for many."""
+        if self.is_saved(LABELED_TABLE):
+            return self.labeled_orders()
+        return label_counted(*self.order_tables(), columns)
+
+    def counted_history_keys(self) -> DataFrame:
+        """:meth:`counted_orders` with the padded pin, the cleaned state and the product."""
+        return with_place(self.counted_orders("pin", "delivery_state", "product_name"))
+
+    def orders_awaiting_history(
+        self, columns: Sequence[str], dimensions: Sequence[history.Dimension] = history.DIMENSIONS
+    ) -> DataFrame:
+        """Feature columns with label and history keys in place of any history among them.
+
+        Histories need two passes, so these rows are stored and the sources are joined only once.
+        """
+        wanted = dict.fromkeys([*columns, LABEL, *(dim.key for dim in dimensions)])
+        own = [name for name in wanted if name not in history.HISTORY_FEATURES]
+        orders = with_row_features(self.labeled_orders()).select(*own)
+        return orders if self.is_saved(LABELED_TABLE) else stage(orders)
+
+    def feature_columns(self, columns: Sequence[str], read_often: bool = False) -> DataFrame:
+        """Some columns of the feature table; only the histories among them are computed.
+
+        With ``read_often``, a result that would repeat a shuffle join on every read is stored.
+        """
+        if self.is_saved(FEATURE_TABLE):
+            return self.saved_features().select(*columns)
+        needed = [dim for dim in history.DIMENSIONS if dim.rate in columns or dim.count in columns]
+        if not needed:
+            return with_row_features(self.labeled_orders()).select(*columns)
+        orders = self.orders_awaiting_history(columns, needed)
+        counts = Lookup.of(history.count_history(orders, needed))
+        features = history.with_history(orders, counts, needed).select(*columns)
+        return stage(features) if read_often and not counts.is_small else features
+
+    def training_features(self) -> DataFrame:
+        """Key, model inputs and label of every order, cheap to read in a fit's many passes."""
+        return self.feature_columns(TRAINING_COLUMNS, read_often=True)
+
+    def training_matrix(self) -> DataFrame:
+        """Key, label and the 27 matrix columns, with codes and medians taken from all rows."""
+        features = self.training_features()
+        return Encoder.fit(features).apply(features)
+
+    def saved_labeled_orders(self) -> DataFrame:
+        """The saved labeled orders."""
+        if not self.is_saved(LABELED_TABLE):
+            self.workspace.save(LABELED_TABLE, label(*self.order_tables()))
+        return self.workspace.load(LABELED_TABLE, LABELED_ORDERS)
+
+    def saved_features(self) -> DataFrame:
+        """The saved feature table."""
+        if not self.is_saved(FEATURE_TABLE):
+            self.workspace.save(FEATURE_TABLE, order_features(self.saved_labeled_orders()))
+        return self.workspace.load(FEATURE_TABLE, ORDER_FEATURES)
+
+    def saved_histories(self, rebuild: bool = False) -> KeyedTable:
+        """The saved pin, state and product histories."""
+        path = self.workspace.path(HISTORY_TABLE)
+        table = KeyedTable(self.spark, path, history.HISTORY, history.GROUP)
+        if rebuild or not table.folder.loads():
+            table.replace("labeled-orders", history.count_history(self.counted_history_keys()))
+        return table
+
+    def _source_path(self, name: str) -> str:
+        return f"{self.data_dir}/{name}.parquet"
+
+    def _is_ingested(self, name: str) -> bool:
+        if name not in FEED_OF_TABLE or storage.exists(self.spark, self._source_path(name)):
+            return False
+        return self.feed_tables().has(FEED_OF_TABLE[name])

@@ -6,15 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from returnrisk.config import DEFAULTS, Settings
-from returnrisk.features.labels import SHIPMENT_STATUS, count_labels, latest_reports
+from returnrisk.features.labels import SHIPMENT_STATUS, count_labels, label, latest_reports
 from returnrisk.operators.concurrency import run_together
-from returnrisk.plans.inputs import LABELED_TABLE, labeled_orders, order_tables
+from returnrisk.plans.inputs import LABELED_TABLE, Inputs
 from returnrisk.reports import rates
 from returnrisk.schemas import LABELED_ORDERS, SHIPMENT_KEY, TIMESTAMP
 from returnrisk.sources.csv import read_written_csv, write_csv
 from returnrisk.sources.loads import KeyedTable
-from returnrisk.sources.tables import read_table
-from returnrisk.sources.workspace import Workspace
 
 __all__ = ["label_orders", "label_audit", "csv_round_trip", "upsert_shipment_status"]
 
@@ -27,32 +25,34 @@ def label_orders(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     They are saved as Parquet for later jobs and as CSV for other tools, with reports of the label
     counts and of the return rates by state and for the ten riskiest products.
     """
-    workspace = Workspace(spark, settings.work_dir)
-    labeled = workspace.save(LABELED_TABLE, labeled_orders(spark, data_dir))
+    inputs = Inputs(spark, data_dir, settings)
+    labeled = inputs.workspace.save(LABELED_TABLE, label(*inputs.order_tables()))
     reports = {
-        "label_audit": lambda: label_audit(spark, data_dir),
+        "label_audit": lambda: label_audit(spark, data_dir, settings),
         "state_rates": lambda: rates.ranked_states(labeled),
         "top_products": lambda: rates.riskiest_products(labeled, 10),
     }
     run_together(
         spark,
         [
-            lambda: write_csv(labeled, workspace.path(LABELED_EXPORT)),
-            lambda: workspace.report_all(reports),
+            lambda: write_csv(labeled, inputs.workspace.path(LABELED_EXPORT)),
+            lambda: inputs.workspace.report_all(reports),
         ],
     )
     return labeled
 
 
-def label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count returned, delivered and ambiguous pairs before the ambiguous ones are dropped."""
-    return count_labels(*order_tables(spark, data_dir))
+    inputs = Inputs(spark, data_dir, settings)
+    return count_labels(*inputs.order_tables())
 
 
 def csv_round_trip(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Export the labeled orders as CSV and return what reading the files gives back."""
-    path = Workspace(spark, settings.work_dir).path(LABELED_EXPORT)
-    write_csv(labeled_orders(spark, data_dir), path)
+    inputs = Inputs(spark, data_dir, settings)
+    path = inputs.workspace.path(LABELED_EXPORT)
+    write_csv(inputs.labeled_orders(), path)
     return read_written_csv(spark, path, LABELED_ORDERS)
 
 
@@ -63,9 +63,10 @@ def upsert_shipment_status(
 
     A period whose reports are in already is skipped, so a stopped backfill goes on where it was.
     """
-    path = Workspace(spark, settings.work_dir).path("shipment_status")
+    inputs = Inputs(spark, data_dir, settings)
+    path = inputs.workspace.path("shipment_status")
     table = KeyedTable(spark, path, SHIPMENT_STATUS, [SHIPMENT_KEY])
-    shipments = read_table(spark, data_dir, "shipments")
+    shipments = inputs.table("shipments")
 
     period = F.floor((F.year("loaded_at") * 12 + F.month("loaded_at") - 1) / months_per_load)
     for number, size in sorted(shipments.groupBy(period).count().collect()):

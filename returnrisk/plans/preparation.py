@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from returnrisk.config import DEFAULTS, Settings
 from returnrisk.modeling import rebalancing, splitting
 from returnrisk.modeling.preparation import Scaler, category_codes, medians_and_gaps
-from returnrisk.plans.inputs import counted_orders, feature_columns, labeled_orders, training_matrix
+from returnrisk.plans.inputs import Inputs
 from returnrisk.schemas import (
     BIGINT,
     CATEGORY_INPUTS,
@@ -41,55 +41,63 @@ def encode_categories(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Give price bands and cleaned states their integer codes, and save the codes."""
-    codes = category_codes(feature_columns(spark, data_dir, CATEGORY_INPUTS))
-    return Workspace(spark, settings.work_dir).save("category_codes", codes)
+    inputs = Inputs(spark, data_dir, settings)
+    codes = category_codes(inputs.feature_columns(CATEGORY_INPUTS))
+    return inputs.workspace.save("category_codes", codes)
 
 
-def impute_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+def impute_medians(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Find each numeric feature's exact median and the number of gaps that it fills."""
-    return medians_and_gaps(feature_columns(spark, data_dir, NUMERIC_INPUTS))
+    inputs = Inputs(spark, data_dir, settings)
+    return medians_and_gaps(inputs.feature_columns(NUMERIC_INPUTS))
 
 
-def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_matrix(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Produce the training matrix: 27 numbers without gaps for each order, and its label."""
-    return training_matrix(spark, data_dir).select(ORDER_KEY, *MATRIX_FEATURES, LABEL)
+    inputs = Inputs(spark, data_dir, settings)
+    return inputs.training_matrix().select(ORDER_KEY, *MATRIX_FEATURES, LABEL)
 
 
 def standardize_features(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Bring every feature of the matrix to mean 0 and deviation 1, and save the scaler."""
-    matrix = feature_matrix(spark, data_dir)
+    inputs = Inputs(spark, data_dir, settings)
+    matrix = feature_matrix(spark, data_dir, settings)
     scaler = Scaler.fit(matrix)
-    path = Workspace(spark, settings.work_dir).path("scaler.json")
+    path = inputs.workspace.path("scaler.json")
     storage.write_document(spark, path, asdict(scaler))
     return scaler.apply(matrix)
 
 
-def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+def class_weights(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Report the class balance and the row weights that offset it."""
-    return rebalancing.weight_table(counted_orders(spark, data_dir))
+    inputs = Inputs(spark, data_dir, settings)
+    return rebalancing.weight_table(inputs.counted_orders())
 
 
 def stratified_split(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Split labeled orders into train and test sets with exact class shares, repeatably."""
-    return _reported_split(spark, data_dir, settings, {splitting.TEST: settings.test_share})
+    inputs = Inputs(spark, data_dir, settings)
+    return _reported_split(inputs, {splitting.TEST: settings.test_share})
 
 
 def validation_split(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Split labeled orders into train, validation and test sets with exact class shares."""
+    inputs = Inputs(spark, data_dir, settings)
     shares = {splitting.TEST: settings.test_share, splitting.VALIDATION: settings.validation_share}
-    return _reported_split(spark, data_dir, settings, shares)
+    return _reported_split(inputs, shares)
 
 
 def split_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Report the size, class counts and return rate of the train and the test set."""
+    inputs = Inputs(spark, data_dir, settings)
     shares = {splitting.TEST: settings.test_share}
-    rows = splitting.split_stratified(_outcomes(spark, data_dir), shares, settings.seed)
+    rows = splitting.split_stratified(_outcomes(inputs), shares, settings.seed)
     return splitting.summarize_sets(rows)
 
 
@@ -97,35 +105,36 @@ def stratified_folds(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Deal labeled orders into shuffled folds that keep the class shares."""
-    return splitting.deal_folds(_outcomes(spark, data_dir), settings.folds, settings.seed)
+    inputs = Inputs(spark, data_dir, settings)
+    return splitting.deal_folds(_outcomes(inputs), settings.folds, settings.seed)
 
 
 def smote_oversample(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Balance the matrix by adding synthetic rows between near neighbors of the smaller class."""
-    matrix = training_matrix(spark, data_dir)
+    inputs = Inputs(spark, data_dir, settings)
+    matrix = inputs.training_matrix()
     balanced = rebalancing.oversample(matrix, settings.seed, settings.smote_ratio)
-    return _reported_balance(Workspace(spark, settings.work_dir), "oversampling", balanced)
+    return _reported_balance(inputs.workspace, "oversampling", balanced)
 
 
 def undersample_majority(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Balance labeled orders by keeping a random part of the larger class."""
-    balanced = rebalancing.undersample(_outcomes(spark, data_dir), settings.seed)
-    return _reported_balance(Workspace(spark, settings.work_dir), "undersampling", balanced)
+    inputs = Inputs(spark, data_dir, settings)
+    balanced = rebalancing.undersample(_outcomes(inputs), settings.seed)
+    return _reported_balance(inputs.workspace, "undersampling", balanced)
 
 
-def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return labeled_orders(spark, data_dir).select(ORDER_KEY, LABEL)
+def _outcomes(inputs: Inputs) -> DataFrame:
+    return inputs.labeled_orders().select(ORDER_KEY, LABEL)
 
 
-def _reported_split(
-    spark: SparkSession, data_dir: str, settings: Settings, shares: dict[str, float]
-) -> DataFrame:
-    rows = splitting.split_stratified(_outcomes(spark, data_dir), shares, settings.seed)
-    Workspace(spark, settings.work_dir).report("split_sizes", splitting.summarize_sets(rows))
+def _reported_split(inputs: Inputs, shares: dict[str, float]) -> DataFrame:
+    rows = splitting.split_stratified(_outcomes(inputs), shares, inputs.settings.seed)
+    inputs.workspace.report("split_sizes", splitting.summarize_sets(rows))
     return rows
 
 

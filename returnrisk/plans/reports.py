@@ -6,17 +6,11 @@ from pyspark.sql import functions as F
 from returnrisk.config import DEFAULTS, Settings
 from returnrisk.features.orders import with_calendar, with_place
 from returnrisk.operators.sketches import estimate_distinct
-from returnrisk.plans.inputs import (
-    counted_orders,
-    feature_columns,
-    saved_features,
-    saved_labeled_orders,
-)
+from returnrisk.plans.inputs import Inputs
 from returnrisk.reports import dashboard, profile, rates
 from returnrisk.reports.dashboard import STATE
 from returnrisk.schemas import LABEL, LABELED_ORDERS, NUMERIC_INPUTS, ORDER_KEY
-from returnrisk.sources.tables import describe_tables, read_table
-from returnrisk.sources.workspace import Workspace
+from returnrisk.sources.tables import describe_tables
 
 __all__ = [
     "explore_labeled_orders",
@@ -47,11 +41,11 @@ def explore_labeled_orders(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Write the exploratory reports on the saved labeled orders, and return their overview."""
-    workspace = Workspace(spark, settings.work_dir)
-    orders = saved_labeled_orders(workspace, data_dir)
-    parcels = read_table(spark, data_dir, "consignments")
+    inputs = Inputs(spark, data_dir, settings)
+    orders = inputs.saved_labeled_orders()
+    parcels = inputs.table("consignments")
     parcel_count = parcels.agg(F.count("*")).scalar().alias("consignment_rows")
-    reports = workspace.report_all(
+    reports = inputs.workspace.report_all(
         {
             "overview": lambda: profile.overview(orders).select("*", parcel_count),
             "columns": lambda: describe_tables({"labeled_orders": orders, "consignments": parcels}),
@@ -65,60 +59,79 @@ def explore_labeled_orders(
     return reports["overview"]
 
 
-def state_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_rates(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Rank delivery states, as written, by the share of orders they send back."""
-    return rates.ranked_states(counted_orders(spark, data_dir, STATE))
+    inputs = Inputs(spark, data_dir, settings)
+    return rates.ranked_states(inputs.counted_orders(STATE))
 
 
-def product_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_rates(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Report order volume and return rate for every product."""
-    return rates.rates_by(counted_orders(spark, data_dir, "product_name"), "product_name")
+    inputs = Inputs(spark, data_dir, settings)
+    return rates.rates_by(inputs.counted_orders("product_name"), "product_name")
 
 
-def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_products(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the ten products with the highest return rate, whatever their volume."""
-    return rates.riskiest_products(counted_orders(spark, data_dir, "product_name"), 10)
+    inputs = Inputs(spark, data_dir, settings)
+    return rates.riskiest_products(inputs.counted_orders("product_name"), 10)
 
 
-def top_supported_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_supported_products(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """List the five products with the highest return rate among those ordered at least twice."""
-    return rates.riskiest_products(counted_orders(spark, data_dir, "product_name"), 5, min_orders=2)
+    inputs = Inputs(spark, data_dir, settings)
+    return rates.riskiest_products(inputs.counted_orders("product_name"), 5, min_orders=2)
 
 
-def weekday_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekday_rates(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Report order volume and return rate for each day of the week."""
-    return rates.rates_by_weekday(counted_orders(spark, data_dir, "order_date"))
+    inputs = Inputs(spark, data_dir, settings)
+    return rates.rates_by_weekday(inputs.counted_orders("order_date"))
 
 
-def price_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_by_outcome(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Compare mean prices and shipping charges of delivered and returned orders."""
-    return profile.means_by_outcome(counted_orders(spark, data_dir, *profile.PRICE_COLUMNS))
+    inputs = Inputs(spark, data_dir, settings)
+    return profile.means_by_outcome(inputs.counted_orders(*profile.PRICE_COLUMNS))
 
 
-def price_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_spread(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give exact box statistics of final price and shipping charge by outcome."""
-    return profile.box_statistics(counted_orders(spark, data_dir, *profile.BOX_COLUMNS))
+    inputs = Inputs(spark, data_dir, settings)
+    return profile.box_statistics(inputs.counted_orders(*profile.BOX_COLUMNS))
 
 
-def missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_profile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show which columns of the labeled orders have gaps, worst first."""
-    return profile.gaps(counted_orders(spark, data_dir, *LABELED_ORDERS.names))
+    inputs = Inputs(spark, data_dir, settings)
+    return profile.gaps(inputs.counted_orders(*LABELED_ORDERS.names))
 
 
-def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_keys(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the sub-orders that are labeled more than once, and those whose labels disagree."""
-    return profile.repeated_orders(counted_orders(spark, data_dir))
+    inputs = Inputs(spark, data_dir, settings)
+    return profile.repeated_orders(inputs.counted_orders())
 
 
-def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_counts(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Estimate how many different states, pins, products and sub-orders there are."""
+    inputs = Inputs(spark, data_dir, settings)
     columns = ("delivery_state", "pin", "product_name", ORDER_KEY)
-    return estimate_distinct(counted_orders(spark, data_dir, *columns), columns)
+    return estimate_distinct(inputs.counted_orders(*columns), columns)
 
 
-def approx_feature_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_feature_quartiles(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Estimate the quartiles of every numeric feature by outcome, to a thousandth of the rows."""
-    features = feature_columns(spark, data_dir, [*NUMERIC_INPUTS, LABEL])
+    inputs = Inputs(spark, data_dir, settings)
+    features = inputs.feature_columns([*NUMERIC_INPUTS, LABEL])
     return profile.estimate_quartiles(features, NUMERIC_INPUTS)
 
 
@@ -126,9 +139,9 @@ def refresh_dashboard(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Write the dashboard's tables for the selected states, and return its panels."""
-    workspace = Workspace(spark, settings.work_dir)
-    chosen = dashboard.select_states(saved_features(workspace, data_dir), settings.states)
-    reports = workspace.report_all(
+    inputs = Inputs(spark, data_dir, settings)
+    chosen = dashboard.select_states(inputs.saved_features(), settings.states)
+    reports = inputs.workspace.report_all(
         {
             "dashboard/panels": lambda: dashboard.panels(dashboard.summarize(chosen)),
             "dashboard/scorecard": lambda: dashboard.scorecard(chosen),
@@ -146,40 +159,45 @@ def dashboard_summary_table(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Save the small summary from which the panels follow for any selection of states."""
-    orders = counted_orders(spark, data_dir, STATE, "order_date", "pin", "final_price")
+    inputs = Inputs(spark, data_dir, settings)
+    orders = inputs.counted_orders(STATE, "order_date", "pin", "final_price")
     summary = dashboard.summarize(with_place(with_calendar(orders)))
-    return Workspace(spark, settings.work_dir).save(SUMMARY_TABLE, summary)
+    return inputs.workspace.save(SUMMARY_TABLE, summary)
 
 
 def dashboard_from_summary(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Compute the panels from the saved summary alone: for the states named, or else for all."""
-    workspace = Workspace(spark, settings.work_dir)
-    if workspace.has(SUMMARY_TABLE):
-        summary = workspace.load(SUMMARY_TABLE, dashboard.SUMMARY)
+    inputs = Inputs(spark, data_dir, settings)
+    if inputs.is_saved(SUMMARY_TABLE):
+        summary = inputs.workspace.load(SUMMARY_TABLE, dashboard.SUMMARY)
     else:
         summary = dashboard_summary_table(spark, data_dir, settings)
     return dashboard.panels(dashboard.select_states(summary, settings.states or ()))
 
 
-def state_options(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_options(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the states that the dashboard's filter offers, and its default selection."""
-    return dashboard.filter_options(counted_orders(spark, data_dir, STATE))
+    inputs = Inputs(spark, data_dir, settings)
+    return dashboard.filter_options(inputs.counted_orders(STATE))
 
 
 def state_scorecard(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show volume against return rate for the selected states."""
-    chosen = dashboard.select_states(counted_orders(spark, data_dir, STATE), settings.states)
+    inputs = Inputs(spark, data_dir, settings)
+    chosen = dashboard.select_states(inputs.counted_orders(STATE), settings.states)
     return dashboard.scorecard(chosen)
 
 
-def top_states(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_states(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the fifteen riskiest of all states, and name the top three in one line."""
-    return dashboard.riskiest_states(counted_orders(spark, data_dir, STATE))
+    inputs = Inputs(spark, data_dir, settings)
+    return dashboard.riskiest_states(inputs.counted_orders(STATE))
 
 
 def sample_orders(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Draw a few random orders, with the place rates of the whole table, for display."""
-    features = feature_columns(spark, data_dir, dashboard.SAMPLE_COLUMNS)
+    inputs = Inputs(spark, data_dir, settings)
+    features = inputs.feature_columns(dashboard.SAMPLE_COLUMNS)
     return dashboard.draw_sample(features, settings.sample_size, settings.seed)

@@ -7,13 +7,11 @@ from returnrisk.config import DEFAULTS, Settings
 from returnrisk.features.history import with_prior_history
 from returnrisk.modeling.bundle import ModelBundle
 from returnrisk.plans.features import featurize_new_orders
-from returnrisk.plans.inputs import orders_awaiting_history
+from returnrisk.plans.inputs import Inputs
 from returnrisk.plans.training import saved_model
 from returnrisk.schemas import LABEL, MODEL_INPUTS
 from returnrisk.scoring import answers, requests
 from returnrisk.scoring.deployed import DeployedModel
-from returnrisk.sources.tables import read_table
-from returnrisk.sources.workspace import Workspace
 
 __all__ = [
     "score_request_batches",
@@ -26,72 +24,81 @@ __all__ = [
 ]
 
 
-def scoring_model(spark: SparkSession, data_dir: str, settings: Settings) -> answers.RiskModel:
+def scoring_model(inputs: Inputs) -> answers.RiskModel:
     """The bundle in ``model_dir`` if that is set, and else the ``deployed_model`` table."""
-    if settings.model_dir:
-        return ModelBundle.load(spark, settings.model_dir)
-    return DeployedModel.from_table(read_table(spark, data_dir, "deployed_model"))
+    if inputs.settings.model_dir:
+        return ModelBundle.load(inputs.spark, inputs.settings.model_dir)
+    return DeployedModel.from_table(inputs.table("deployed_model"))
 
 
 def score_request_batches(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Validate and score every requested order, and save the answers and errors as JSON."""
-    model = scoring_model(spark, data_dir, settings)
-    answered = answers.answer_requests(_requests(spark, data_dir), model)
-    return Workspace(spark, settings.work_dir).save_json("answers", answered)
+    inputs = Inputs(spark, data_dir, settings)
+    model = scoring_model(inputs)
+    answered = answers.answer_requests(_requests(inputs), model)
+    return inputs.workspace.save_json("answers", answered)
 
 
 def score_with_trained_model(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Answer the logged requests with the model trained in this workspace, before deploying it."""
-    model = saved_model(Workspace(spark, settings.work_dir), data_dir, settings)
-    return answers.answer_requests(_requests(spark, data_dir), model)
+    inputs = Inputs(spark, data_dir, settings)
+    model = saved_model(inputs)
+    return answers.answer_requests(_requests(inputs), model)
 
 
 def batch_responses(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Answer each request with one JSON document that holds its results in the order sent."""
-    model = scoring_model(spark, data_dir, settings)
-    responses = answers.respond(_requests(spark, data_dir), model)
-    return Workspace(spark, settings.work_dir).save_json("responses", responses)
+    inputs = Inputs(spark, data_dir, settings)
+    model = scoring_model(inputs)
+    responses = answers.respond(_requests(inputs), model)
+    return inputs.workspace.save_json("responses", responses)
 
 
-def parse_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_requests(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Unpack JSON requests, single orders or lists, into one typed row per order."""
-    return _requested_orders(spark, data_dir).select("request_id", "item_index", *MODEL_INPUTS)
+    inputs = Inputs(spark, data_dir, settings)
+    return _requested_orders(inputs).select("request_id", "item_index", *MODEL_INPUTS)
 
 
-def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_requests(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """List every missing, mistyped or out-of-range field of the orders sent for scoring."""
-    return requests.field_problems(_requested_orders(spark, data_dir))
+    inputs = Inputs(spark, data_dir, settings)
+    return requests.field_problems(_requested_orders(inputs))
 
 
 def score_new_orders(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Score newly exported orders with the saved histories, and save the scores and errors."""
+    inputs = Inputs(spark, data_dir, settings)
     features = featurize_new_orders(spark, data_dir, settings)
-    model = scoring_model(spark, data_dir, settings)
+    model = scoring_model(inputs)
     scores = answers.answer_orders(features, model, requests.ORDER_BOUNDS)
-    return Workspace(spark, settings.work_dir).save("order_scores", scores)
+    return inputs.workspace.save("order_scores", scores)
 
 
 def backtest_risk_bands(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Check month by month whether risk levels matched real returns, using earlier history only."""
-    orders = orders_awaiting_history(spark, data_dir, ["order_date", LABEL, *MODEL_INPUTS])
+    inputs = Inputs(spark, data_dir, settings)
+    orders = inputs.orders_awaiting_history(["order_date", LABEL, *MODEL_INPUTS])
     dated = with_prior_history(orders.where(F.col("order_date").isNotNull()))
-    model = scoring_model(spark, data_dir, settings)
+    model = scoring_model(inputs)
     return answers.backtest(answers.answer_orders(dated, model, requests.ORDER_BOUNDS))
 
 
-def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    logged = read_table(spark, data_dir, "score_requests").select("request_id", "body")
+def _requests(inputs: Inputs) -> DataFrame:
+    logged = inputs.table("score_requests").select("request_id", "body")
     return requests.distinct_requests(logged)
 
 
-def _requested_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    orders = requests.unpack(_requests(spark, data_dir))
+def _requested_orders(inputs: Inputs) -> DataFrame:
+    orders = requests.unpack(_requests(inputs))
     return requests.with_typed_fields(orders.where(F.col("item_index") != requests.MALFORMED_INDEX))

@@ -9,10 +9,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from returnrisk.config import DEFAULTS, Settings
-from returnrisk.plans.inputs import order_tables
+from returnrisk.plans.inputs import Inputs
 from returnrisk.plans.scoring import scoring_model
-from returnrisk.sources.tables import read_table, stream_table
-from returnrisk.sources.workspace import Workspace
 from returnrisk.streaming.exports import ExportStream
 from returnrisk.streaming.orders import LabelStream, PinHistoryStream
 from returnrisk.streaming.requests import AnswerStream, RiskCountStream
@@ -32,9 +30,10 @@ def score_request_stream(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Score requests as they arrive against a model loaded once, answering each order once."""
-    model = scoring_model(spark, data_dir, settings)
-    stream = AnswerStream(spark, _folder(spark, settings, "answers"), model)
-    requests = _arrivals(spark, data_dir, settings, "score_requests")
+    inputs = Inputs(spark, data_dir, settings)
+    model = scoring_model(inputs)
+    stream = AnswerStream(spark, inputs.workspace.path("streams/answers"), model)
+    requests = inputs.arrivals("score_requests")
     stream.start(requests, settings.stream_interval).awaitTermination()
     return stream.read()
 
@@ -43,9 +42,10 @@ def risk_counts_stream(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Keep hourly counts of risk levels and errors up to date as requests arrive."""
-    model = scoring_model(spark, data_dir, settings)
-    stream = RiskCountStream(spark, _folder(spark, settings, "risk_counts"), model)
-    requests = _arrivals(spark, data_dir, settings, "score_requests")
+    inputs = Inputs(spark, data_dir, settings)
+    model = scoring_model(inputs)
+    stream = RiskCountStream(spark, inputs.workspace.path("streams/risk_counts"), model)
+    requests = inputs.arrivals("score_requests")
     stream.start(requests, settings.stream_interval).awaitTermination()
     return stream.read()
 
@@ -54,8 +54,9 @@ def ingest_files_stream(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Load export files as they land, each once, and report every feed's totals."""
-    stream = ExportStream(spark, _folder(spark, settings, "exports"))
-    files = _arrivals(spark, data_dir, settings, "csv_files")
+    inputs = Inputs(spark, data_dir, settings)
+    stream = ExportStream(spark, inputs.workspace.path("streams/exports"))
+    files = inputs.arriving_export_files()
     stream.start(files, settings.stream_interval).awaitTermination()
     return stream.read()
 
@@ -64,10 +65,11 @@ def label_orders_stream(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Label orders as order lines and shipment reports arrive, whichever comes first."""
-    stream = LabelStream(spark, _folder(spark, settings, "labels"))
-    stream.lay_out(*order_tables(spark, data_dir))
-    order_lines = _arrivals(spark, data_dir, settings, "order_lines")
-    shipments = _arrivals(spark, data_dir, settings, "shipments")
+    inputs = Inputs(spark, data_dir, settings)
+    stream = LabelStream(spark, inputs.workspace.path("streams/labels"))
+    stream.lay_out(*inputs.order_tables())
+    order_lines = inputs.arrivals("order_lines")
+    shipments = inputs.arrivals("shipments")
     query = stream.start(order_lines, shipments, settings.stream_interval)
     query.awaitTermination()
     joins = [state for progress in query.recentProgress for state in progress["stateOperators"]]
@@ -80,16 +82,9 @@ def pin_history_stream(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Keep every pin's return rate and volume current as shipment reports arrive."""
-    order_lines = read_table(spark, data_dir, "order_lines")
-    stream = PinHistoryStream(spark, _folder(spark, settings, "pin_history"), order_lines)
-    shipments = _arrivals(spark, data_dir, settings, "shipments")
+    inputs = Inputs(spark, data_dir, settings)
+    order_lines = inputs.table("order_lines")
+    stream = PinHistoryStream(spark, inputs.workspace.path("streams/pin_history"), order_lines)
+    shipments = inputs.arrivals("shipments")
     stream.start(shipments, settings.stream_interval).awaitTermination()
     return stream.read()
-
-
-def _folder(spark: SparkSession, settings: Settings, name: str) -> str:
-    return Workspace(spark, settings.work_dir).path(f"streams/{name}")
-
-
-def _arrivals(spark: SparkSession, data_dir: str, settings: Settings, table: str) -> DataFrame:
-    return stream_table(spark, data_dir, table, settings.files_per_batch)

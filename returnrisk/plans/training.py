@@ -26,8 +26,7 @@ from returnrisk.modeling.splitting import (
 from returnrisk.operators.concurrency import run_together
 from returnrisk.operators.joins import Lookup
 from returnrisk.operators.staging import stage
-from returnrisk.plans import inputs
-from returnrisk.plans.inputs import MODEL_FOLDER, RUN_LOG_FOLDER, TRAINING_COLUMNS
+from returnrisk.plans.inputs import MODEL_FOLDER, RUN_LOG_FOLDER, TRAINING_COLUMNS, Inputs
 from returnrisk.schemas import (
     BIGINT,
     BOOLEAN,
@@ -41,7 +40,6 @@ from returnrisk.schemas import (
     schema,
 )
 from returnrisk.sources.tables import literal_table
-from returnrisk.sources.workspace import Workspace
 
 __all__ = [
     "train_and_select_model",
@@ -70,8 +68,8 @@ def train_and_select_model(
     Every run goes into the run log with its model. The histories in the feature table include each
     order's own label, so these metrics flatter; ``train_without_leakage`` gives an honest estimate.
     """
-    workspace = Workspace(spark, settings.work_dir)
-    trials = select_model(workspace, inputs.saved_features(workspace, data_dir), settings)
+    inputs = Inputs(spark, data_dir, settings)
+    trials = select_model(inputs)
     best = selection.best_trial(trials)
     rows = [
         (trial.spec.name, place, sum(trial.train_sizes.values()), trial.test_rows)
@@ -83,11 +81,10 @@ def train_and_select_model(
     return literal_table(spark, rows, schema(sizes, PERFORMANCE, is_best=BOOLEAN))
 
 
-def select_model(
-    workspace: Workspace, features: DataFrame, settings: Settings
-) -> list[selection.Trial]:
+def select_model(inputs: Inputs) -> list[selection.Trial]:
     """Prepare, split, rebalance, scale, fit and judge; then log the runs and save the winner."""
-    features = features.select(*TRAINING_COLUMNS)
+    workspace, settings = inputs.workspace, inputs.settings
+    features = inputs.saved_features().select(*TRAINING_COLUMNS)
     encoder = Encoder.fit(features)
     rows = _split(encoder.apply(features), settings)
     workspace.report("split_sizes", summarize_sets(rows))
@@ -116,9 +113,13 @@ def cross_validate_model(
     The saved settings, codes and scaler are used. A workspace without a model first gets the
     logistic one.
     """
-    workspace = Workspace(spark, settings.work_dir)
-    features = inputs.saved_features(workspace, data_dir).select(*TRAINING_COLUMNS)
-    bundle = saved_model(workspace, data_dir, settings)
+    return validate_saved_model(Inputs(spark, data_dir, settings))
+
+
+def validate_saved_model(inputs: Inputs) -> DataFrame:
+    """Cross-validate the workspace's model on the workspace's features."""
+    features = inputs.saved_features().select(*TRAINING_COLUMNS)
+    bundle, settings = saved_model(inputs), inputs.settings
     return selection.cross_validate(
         bundle.spec, bundle.encoder.apply(features), bundle.scaler, settings.folds, settings.seed
     )
@@ -126,8 +127,9 @@ def cross_validate_model(
 
 def train_logistic(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Fit the balanced, regularized logistic model on all rows, and report its coefficients."""
+    inputs = Inputs(spark, data_dir, settings)
     columns = schema(term=TEXT, coefficient=DOUBLE, objective=DOUBLE)
-    spec, matrix = settings.model(LOGISTIC), inputs.training_matrix(spark, data_dir)
+    spec, matrix = settings.model(LOGISTIC), inputs.training_matrix()
     scaler = Scaler.fit(matrix)
     training = TrainingSet.of(matrix, [spec], settings.seed, scaler)
     if len(training.sizes) < 2:
@@ -140,26 +142,30 @@ def train_logistic(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
 def train_forest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Train the class-balanced random forest, and score train and test orders."""
-    return _fit_and_score(spark, data_dir, settings, "random_forest")
+    inputs = Inputs(spark, data_dir, settings)
+    return _fit_and_score(inputs, "random_forest")
 
 
 def train_boosted(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Train unweighted gradient-boosted trees, and score train and test orders."""
-    return _fit_and_score(spark, data_dir, settings, "gradient_boosting")
+    inputs = Inputs(spark, data_dir, settings)
+    return _fit_and_score(inputs, "gradient_boosting")
 
 
 def train_boosted_weighted(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Train boosted trees in which returned orders weigh more, and score train and test orders."""
-    return _fit_and_score(spark, data_dir, settings, "boosted_weighted")
+    inputs = Inputs(spark, data_dir, settings)
+    return _fit_and_score(inputs, "boosted_weighted")
 
 
 def train_boosted_balanced(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Train boosted trees on classes of equal weight, and score train and test orders."""
-    return _fit_and_score(spark, data_dir, settings, "boosted_balanced")
+    inputs = Inputs(spark, data_dir, settings)
+    return _fit_and_score(inputs, "boosted_balanced")
 
 
 def train_without_leakage(
@@ -170,7 +176,8 @@ def train_without_leakage(
     Sub-orders are split first. Train rows get out-of-fold histories, test rows those of all train
     rows, and everything that is fitted sees train rows only.
     """
-    orders = inputs.orders_awaiting_history(spark, data_dir, TRAINING_COLUMNS)
+    inputs = Inputs(spark, data_dir, settings)
+    orders = inputs.orders_awaiting_history(TRAINING_COLUMNS)
     orders = split_by_order(orders, settings.test_share, settings.seed)
     train, test = (orders.where(F.col("split") == name) for name in (TRAIN, TEST))
     sets = run_together(
@@ -193,7 +200,8 @@ def compare_rebalancing(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Compare the four answers to class imbalance by the test quality of the logistic model."""
-    rows = _split(inputs.training_matrix(spark, data_dir), settings)
+    inputs = Inputs(spark, data_dir, settings)
+    rows = _split(inputs.training_matrix(), settings)
     trials = selection.try_strategies(
         settings.model(LOGISTIC), part(rows, TRAIN), part(rows, TEST), settings.seed
     )
@@ -212,7 +220,8 @@ def feature_importance(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Rank the features by how much they matter to the logistic, forest and boosted models."""
-    matrix = inputs.training_matrix(spark, data_dir)
+    inputs = Inputs(spark, data_dir, settings)
+    matrix = inputs.training_matrix()
     linear = settings.model(LOGISTIC)
     trees = [settings.model("random_forest"), settings.model("gradient_boosting")]
     all_rows = TrainingSet.of(matrix, [linear], settings.seed, Scaler.fit(matrix))
@@ -235,8 +244,9 @@ def model_bundle_reload(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Save the logistic model as a bundle, load it again, and score every order with both."""
-    features = inputs.training_features(spark, data_dir)
-    path = Workspace(spark, settings.work_dir).path("logistic_model")
+    inputs = Inputs(spark, data_dir, settings)
+    features = inputs.training_features()
+    path = inputs.workspace.path("logistic_model")
     fitted = _fit_logistic_bundle(features, settings)
     fitted.save(path)
 
@@ -248,13 +258,12 @@ def model_bundle_reload(
     return rescored.withColumnRenamed(PROBABILITY, "reloaded_probability")
 
 
-def saved_model(workspace: Workspace, data_dir: str, settings: Settings) -> ModelBundle:
+def saved_model(inputs: Inputs) -> ModelBundle:
     """The workspace's model. If no job has saved one, the logistic model is fitted and saved."""
-    path = workspace.path(MODEL_FOLDER)
-    if read_metadata(workspace.spark, path) is None:
-        features = inputs.saved_features(workspace, data_dir).select(*TRAINING_COLUMNS)
-        _fit_logistic_bundle(features, settings).save(path)
-    return ModelBundle.load(workspace.spark, path)
+    path = inputs.workspace.path(MODEL_FOLDER)
+    if read_metadata(inputs.spark, path) is None:
+        _fit_logistic_bundle(inputs.training_features(), inputs.settings).save(path)
+    return ModelBundle.load(inputs.spark, path)
 
 
 def _fit_logistic_bundle(features: DataFrame, settings: Settings) -> ModelBundle:
@@ -270,9 +279,9 @@ def _split(matrix: DataFrame, settings: Settings) -> DataFrame:
     return split_stratified(matrix, {TEST: settings.test_share}, settings.seed)
 
 
-def _fit_and_score(spark: SparkSession, data_dir: str, settings: Settings, name: str) -> DataFrame:
-    rows, spec = _split(inputs.training_matrix(spark, data_dir), settings), settings.model(name)
-    model = TrainingSet.of(part(rows, TRAIN), [spec], settings.seed).fit(spec)
+def _fit_and_score(inputs: Inputs, name: str) -> DataFrame:
+    rows, spec = _split(inputs.training_matrix(), inputs.settings), inputs.settings.model(name)
+    model = TrainingSet.of(part(rows, TRAIN), [spec], inputs.settings.seed).fit(spec)
     return _predictions(model.score(rows))
 
 

@@ -61,6 +61,7 @@ CONSIGNMENT_FEED = schema(
 
 # Feeds of CSV exports with a declared schema. Other feeds have their types inferred.
 FEEDS = {"orders": ORDER_FEED, "shipments": SHIPMENT_FEED, "consignments": CONSIGNMENT_FEED}
+FEED_OF_TABLE = {"order_lines": "orders", "shipments": "shipments", "consignments": "consignments"}
 
 TABLES = {
     "order_lines": schema(ORDER_FEED, loaded_at=TIMESTAMP),

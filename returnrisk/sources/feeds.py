@@ -48,9 +48,12 @@ def parse_feed(files: DataFrame, feed: str) -> DataFrame:
 
 
 def feed_rows(
-    records: DataFrame, declared: StructType, further: Sequence[tuple[str, str]] = ()
+    records: DataFrame,
+    declared: StructType,
+    further: Sequence[tuple[str, str]] = (),
+    kept: Sequence[str] = ("file_id",),
 ) -> DataFrame:
-    """Loaded records as ``file_id``, the declared columns and ``further`` (name, type) columns.
+    """Loaded records as some ``kept`` columns, the declared ones and ``further`` (name, type) ones.
 
     Columns are found by header name. Absent columns and unreadable numbers are null.
     """
@@ -58,15 +61,15 @@ def feed_rows(
     # Exploding zero or one value drops the other records. A filter would be pushed below the
     # parser, which would then split every record twice.
     wanted = F.when(F.col("kind") == LOADED, F.array("values"))
-    loaded = records.select("file_id", "header", F.explode(wanted).alias("values"))
-    texts = loaded.select("file_id", *(_field(name).alias(f"_{i}") for i, name in enumerate(names)))
-    values = [without_null_words(F.col(f"_{i}")) for i in range(len(names))]
-    typed = [_parse(value, field.dataType) for value, field in zip(values, declared, strict=False)]
-    typed += [
-        value.try_cast(kind)
-        for value, (_, kind) in zip(values[len(declared) :], further, strict=True)
-    ]
-    return texts.select("file_id", *typed).toDF("file_id", *map(_column_name, names))
+    loaded = records.select(*kept, "header", F.explode(wanted).alias("values"))
+    texts = loaded.select(*kept, *(_field(name).alias(f"_{i}") for i, name in enumerate(names)))
+
+    values = {name: without_null_words(F.col(f"_{i}")) for i, name in enumerate(names)}
+    typed = [_parse(values[field.name], field.dataType).alias(field.name) for field in declared]
+    for name, kind in further:
+        is_free = name and name not in kept
+        typed.append(values[name].try_cast(kind).alias(name if is_free else f"{name} (exported)"))
+    return texts.select(*kept, *typed)
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
@@ -115,8 +118,12 @@ class FeedTables:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.folder = LoadFolder(spark, path)
 
+    def has(self, feed: str) -> bool:
+        """Whether any file of a feed has been loaded."""
+        return bool(self.folder.loads_of(self._table_name(feed)))
+
     def table(self, feed: str) -> DataFrame:
-        """All rows loaded for a feed."""
+        """All rows loaded for a feed, each with its ``file_id`` and its file's ``loaded_at``."""
         return self.folder.read(self._table_name(feed))
 
     def files(self) -> DataFrame:
@@ -156,12 +163,11 @@ class FeedTables:
     def _load(self, name: str, files: DataFrame, replace: bool) -> list[str]:
         records = stage(parse_exports(files), partition_by="feed")
         further = _undeclared_columns(records, infer_types=replace)
-        tables = {
-            self._table_name(feed): feed_rows(
-                records.where(F.col("feed") == feed), FEEDS.get(feed, schema()), columns
-            )
-            for feed, columns in further.items()
-        }
+        tables = {}
+        for feed, columns in further.items():
+            own = records.where(F.col("feed") == feed).withColumnRenamed("listed_at", "loaded_at")
+            rows = feed_rows(own, FEEDS.get(feed, schema()), columns, ("file_id", "loaded_at"))
+            tables[self._table_name(feed)] = rows
         tables["rejected"] = rejected_records(records)
         by_file = records.groupBy("file_id", "feed", "file_name", "listed_at", "arrived")
         tables["files"] = by_file.agg(
@@ -222,11 +228,6 @@ def _field(name: str) -> Column:
     return F.get("values", place.cast("int") - 1)
 
 
-def _column_name(header: str) -> str:
-    """The header itself, unless it is blank or taken by the column that names a row's file."""
-    return {"": "(blank header)", "file_id": "file_id (exported)"}.get(header, header)
-
-
 def _parse(text: Column, kind: DataType) -> Column:
     if kind == DOUBLE:
         return parse_decimal(text)

@@ -2,16 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, TimestampType
 
 from returnrisk.functions.numbers import flag
 from returnrisk.operators.joins import Lookup, broadcast_if_small
 from returnrisk.operators.staging import estimated_bytes, stage
-from returnrisk.schemas import TEXT, TIMESTAMP
+from returnrisk.schemas import BIGINT, TEXT, TIMESTAMP, schema
+from returnrisk.sources.tables import file_stream_reader
 
 # A file up to this size is read whole, and a larger one in parts of about so many lines.
 WHOLE_FILE_BYTES = 32 << 20
 LINES_PER_PART = 50_000
 
+_BINARY_FILE = schema(
+    path=TEXT, modificationTime=TimestampType(), length=BIGINT, content=BinaryType()
+)
 _FILE_OPTIONS = {"recursiveFileLookup": True, "pathGlobFilter": "*.[cC][sS][vV]"}
 _FILE = ("_metadata.file_path", "_metadata.file_modification_time")
 _ID_PREFIX = r"^(-?\d+)__"
@@ -32,7 +37,27 @@ def scan_export_folder(spark: SparkSession, folder: str) -> DataFrame:
     if total_bytes > WHOLE_FILE_BYTES and not files.where(is_large).isEmpty():
         lines = spark.read.options(**_FILE_OPTIONS).text(folder, lineSep="\n").where(is_large)
         found = found.union(_cut_between_records(lines))
+    return _identified(found)
 
+
+def stream_export_folder(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """The files of :func:`scan_export_folder` as they land. Each is read whole, up to 2 GB."""
+    reader = file_stream_reader(spark, _BINARY_FILE, files_per_batch).options(**_FILE_OPTIONS)
+    files = reader.load(folder, "binaryFile")
+    return _identified(files.select(*_FILE, F.col("content").cast(TEXT)))
+
+
+def fetch_listed(listing: DataFrame, found: DataFrame) -> DataFrame:
+    """Every listed file with the content found for its id, or with null if it never came."""
+    listing = listing.select("file_id", "file_name", "feed", "listed_at")
+    arrived = found.select("file_id", "content").join(broadcast_if_small(listing), "file_id")
+    missing = listing.join(found.select("file_id"), "file_id", "left_anti")
+    return arrived.unionByName(missing, allowMissingColumns=True)
+
+
+def _identified(found: DataFrame) -> DataFrame:
     path = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
     feed, name = (F.split_part(path, F.lit("/"), F.lit(place)) for place in (-2, -1))
     file_id = F.regexp_extract(name, _ID_PREFIX, 1).try_cast("bigint")
@@ -45,14 +70,6 @@ def scan_export_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def fetch_listed(listing: DataFrame, found: DataFrame) -> DataFrame:
-    """Every listed file with the content found for its id, or with null if it never came."""
-    listing = listing.select("file_id", "file_name", "feed", "listed_at")
-    arrived = found.select("file_id", "content").join(broadcast_if_small(listing), "file_id")
-    missing = listing.join(found.select("file_id"), "file_id", "left_anti")
-    return arrived.unionByName(missing, allowMissingColumns=True)
-
-
 def _cut_between_records(text: DataFrame) -> DataFrame:
     """Regroup the lines of large files into parts that hold the header and whole records.
 

@@ -25,6 +25,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def modified_at(spark: SparkSession, path: str) -> int | None:
+    """When a file was last changed, in milliseconds; ``None`` if it is absent."""
+    system, location = _resolve(spark, path)
+    return system.getFileStatus(location).getModificationTime() if system.exists(location) else None
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of a folder's entries; none if the folder is absent."""
     system, location = _resolve(spark, folder)

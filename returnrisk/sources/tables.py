@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from returnrisk.schemas import TABLES
@@ -17,21 +18,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table with the columns and types that its files have."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A source table as a stream of its files, oldest first."""
-    # By default Spark passes over a new file whose timestamp is a week behind the newest.
-    reader = spark.readStream.schema(TABLES[name]).option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    """A source table as a stream of its files."""
     # A stream takes a plain path for a folder; a pattern matches a single file as well.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    pattern = f"{data_dir}/{{{name}.parquet}}"
+    return file_stream_reader(spark, TABLES[name], files_per_batch).parquet(pattern)
+
+
+def file_stream_reader(
+    spark: SparkSession, schema: StructType, files_per_batch: int | None
+) -> DataStreamReader:
+    """A reader that takes in every new file, oldest first."""
+    # By default Spark passes over a new file whose timestamp is a week behind the newest.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable, Mapping
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -21,15 +22,29 @@ class Workspace:
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
-        self.root = (root or scratch_folder(spark)).rstrip("/")
+        self._root = root and root.rstrip("/")
+        self._lock = Lock()
+
+    @property
+    def root(self) -> str:
+        """The folder of all outputs. A scratch folder is made only when it is first needed."""
+        with self._lock:
+            self._root = self._root or scratch_folder(self.spark)
+            return self._root
 
     def path(self, name: str) -> str:
         """Where the output of that name lies."""
         return f"{self.root}/{name}"
 
-    def has(self, name: str) -> bool:
-        """Whether a table of that name was written to its end."""
-        return storage.exists(self.spark, self.path(f"{name}/_SUCCESS"))
+    def has(self, name: str, not_before: str) -> bool:
+        """Whether a table was written to its end, and no earlier than the one it derives from."""
+        if not self._root:
+            return False
+        finished, source_finished = (
+            storage.modified_at(self.spark, self.path(f"{table}/_SUCCESS"))
+            for table in (name, not_before)
+        )
+        return finished is not None and finished >= (source_finished or 0)
 
     def load(self, name: str, schema: StructType) -> DataFrame:
         """A saved Parquet table."""

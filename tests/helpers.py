@@ -54,6 +54,16 @@ def read_rows(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
 
+def write_export_folder(data_dir: str, folder: Path) -> str:
+    """Write the exports of a data folder as files."""
+    for file in read_rows(data_dir, "csv_files"):
+        if file["content"] is not None:
+            path = folder / file["feed"] / f"{file['file_id']}__{file['file_name']}"
+            path.parent.mkdir(parents=True, exist_ok=True)
+            path.write_bytes(file["content"].encode() or b"\n")
+    return str(folder)
+
+
 def order_line(key: str | None, **values) -> dict:
     """An ordinary order line, with some values changed."""
     usual = {"order_date": "2024-02-28", "product_name": "Mug", "quantity": 1}

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from returnrisk.features.history import DIMENSIONS
-from returnrisk.plans import features, features_sql, labeling
+from returnrisk.plans import features, features_sql, labeling, reports, reports_sql
 from returnrisk.schemas import ORDER_FEATURES
 from returnrisk.sources import storage
 from returnrisk.sources.csv import read_written_csv
@@ -49,6 +49,22 @@ def test_features_are_built_from_the_saved_labels_and_exported(
     assert report("top_products").count() == 10 and report("state_rates").count() > 10
 
 
+def test_jobs_use_saved_tables_until_the_orders_are_labeled_anew(
+    spark, small_data, awkward_data, empty_data, settings
+):
+    features.build_order_features(spark, small_data, settings)
+    for data in (small_data, awkward_data):
+        for job, sql in (
+            (features.place_features, features_sql.PLACE_FEATURES),
+            (features.prior_history_features, features_sql.PRIOR_HISTORY),
+            (features.history_tables, features_sql.HISTORIES),
+            (reports.missing_profile, reports_sql.GAPS),
+            (reports.dashboard_from_summary, reports_sql.PANELS_OF_ALL_STATES),
+        ):
+            assert_same_rows(job(spark, empty_data, settings), run_sql(data, sql))
+        labeling.label_orders(spark, awkward_data, settings)
+
+
 def test_merging_in_steps_with_a_stop_and_a_repeat_counts_each_pair_once(
     spark, small_data, settings, tmp_path
 ):

@@ -13,12 +13,22 @@ from hypothesis import strategies as st
 
 from returnrisk.config import CleaningPolicy, Settings
 from returnrisk.plans import ingestion, ingestion_sql, labeling
+from returnrisk.plans.inputs import FEED_FOLDER
+from returnrisk.plans.inputs_sql import NEW_ORDERS
 from returnrisk.schemas import TEXT, schema
 from returnrisk.sources import landing, storage
 from returnrisk.sources.exports import parse_exports
 from returnrisk.sources.feeds import FeedTables
 from returnrisk.sources.tables import literal_table
-from tests.helpers import Stop, assert_same_rows, read_rows, run_sql, stopping, tuples
+from tests.helpers import (
+    Stop,
+    assert_same_rows,
+    read_rows,
+    run_sql,
+    stopping,
+    tuples,
+    write_export_folder,
+)
 
 
 @pytest.fixture
@@ -34,7 +44,7 @@ def files_in_parts(spark, monkeypatch):
 
 
 def feed_tables(spark, settings) -> FeedTables:
-    return FeedTables(spark, f"{settings.work_dir}/{ingestion.FEED_FOLDER}")
+    return FeedTables(spark, f"{settings.work_dir}/{FEED_FOLDER}")
 
 
 def parsed_values(spark, content: str) -> list[list[str]]:
@@ -42,15 +52,6 @@ def parsed_values(spark, content: str) -> list[list[str]]:
     return [row["values"] for row in records.collect()]
 
 
-def write_export_folder(data_dir: str, folder: Path) -> str:
-    for file in read_rows(data_dir, "csv_files"):
-        if file["content"] is not None:
-            path = folder / file["feed"] / f"{file['file_id']}__{file['file_name']}"
-            path.parent.mkdir(parents=True, exist_ok=True)
-            path.write_bytes(file["content"].encode() or b"\n")
-    return str(folder)
-
-
 @hypothesis_settings(max_examples=30, deadline=None, database=None)
 @given(
     st.lists(st.lists(st.text('a ,"\r\n\\é🙂'), min_size=1), min_size=1),
@@ -79,6 +80,7 @@ def test_manifest_writes_typed_tables_and_a_rerun_replaces_them(
         assert tables.table(feed).count() == sizes[feed] > 0
     assert dict(tables.table("trips").dtypes) == {
         "file_id": "bigint",
+        "loaded_at": "timestamp_ntz",
         "big": "double",
         "km.": "double",
         "late": "boolean",
@@ -144,8 +146,9 @@ def test_a_value_may_span_many_parts_and_blocks(spark, tmp_path, files_in_parts)
 def test_daily_appends_with_a_stop_and_repeats_equal_one_run(spark, awkward_data, settings):
     with stopping(storage, "write_marker"), pytest.raises(Stop):
         ingestion.append_new_files(spark, awkward_data, settings)
-    for day in (1, 2, 2, 5, 5):
-        growth = ingestion.append_new_files(spark, awkward_data, settings, date(2025, 2, day))
+    for days in ((1, 1), (2, 2), (2, 2), (3, 5), (1, 5)):
+        since, through = (date(2025, 2, day) for day in days)
+        growth = ingestion.append_new_files(spark, awkward_data, settings, since, through)
     assert_same_rows(growth, run_sql(awkward_data, ingestion_sql.DAILY_GROWTH))
     sizes = dict(tuples(growth, "feed", "table_rows"))
     for feed in ("orders", "shipments", "trips"):
@@ -164,8 +167,18 @@ def test_exported_csv_is_standard_and_exporting_twice_leaves_one_copy(
     assert sorted(names) == sorted(name or "" for (name,) in tuples(read_back, "product_name"))
 
 
+def test_ingested_feeds_stand_in_for_absent_source_tables(spark, small_data, settings, tmp_path):
+    settings = replace(settings, exports_dir=write_export_folder(small_data, tmp_path / "in"))
+    no_tables = str(tmp_path / "no tables")
+    ingestion.ingest_manifest(spark, no_tables, settings)
+    expected = run_sql(small_data, f"WITH {NEW_ORDERS} FROM new_pairs WHERE is_rto IS NOT NULL")
+    assert_same_rows(labeling.label_orders(spark, no_tables, settings), expected)
+    statuses = labeling.upsert_shipment_status(spark, no_tables, settings)
+    assert set(expected["sub_order_no"].to_pylist()) <= {row[0] for row in statuses.collect()}
+
+
 def test_own_sql_sees_the_tables_by_name(spark, small_data):
-    result = ingestion.adhoc_sql(spark, small_data, "SELECT count(*) FROM consignments")
+    result = ingestion.adhoc_sql(spark, small_data, sql="SELECT count(*) FROM consignments")
     assert result.first()[0] == len(read_rows(small_data, "consignments"))
 
 

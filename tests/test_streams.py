@@ -14,7 +14,14 @@ from returnrisk.sources import storage
 from returnrisk.sources.tables import read_table, stream_table
 from returnrisk.streaming.exports import ExportStream
 from returnrisk.streaming.orders import LabelStream
-from tests.helpers import assert_same_rows, read_rows, run_sql, stopping, write_rows
+from tests.helpers import (
+    assert_same_rows,
+    read_rows,
+    run_sql,
+    stopping,
+    write_export_folder,
+    write_rows,
+)
 
 PARTS = 4
 
@@ -73,6 +80,13 @@ def test_shuffled_arrivals_with_stops_give_the_batch_result(
     assert_same_rows(job(spark, arrivals.deliver(3), settings), run_sql(awkward_data, sql))
 
 
+def test_files_landing_in_a_folder_are_loaded_once(spark, awkward_data, settings, tmp_path):
+    settings = replace(settings, exports_dir=write_export_folder(awkward_data, tmp_path / "in"))
+    for _ in range(2):
+        totals = streams.ingest_files_stream(spark, "unused", replace(settings, files_per_batch=5))
+    assert_same_rows(totals, run_sql(awkward_data, streams_sql.DISTINCT_FILE_TOTALS))
+
+
 def test_streamed_feed_tables_hold_the_rows_that_are_reported(spark, awkward_data, settings):
     totals = streams.ingest_files_stream(spark, awkward_data, settings).collect()
     tables = ExportStream(spark, f"{settings.work_dir}/streams/exports").tables
