@@ -34,8 +34,8 @@ log = logging.getLogger(__name__)
 PROBABILITY = "rto_probability"
 
 # Logistic and boosted fits are hundreds of short jobs, whose tasks need enough rows to repay their
-# start. A forest is a few long ones.
-MIN_ROWS_PER_TASK = {"logistic": 30_000, "boosted": 25_000, "forest": 5_000}
+# start. A forest is a few long jobs and can use more tasks, unless they would hold up other fits.
+MIN_ROWS_PER_TASK, MIN_ROWS_PER_LONE_FOREST_TASK = 35_000, 5_000
 MAX_ROWS_PER_TASK = 1_000_000
 
 LOGISTIC_TOLERANCE = 1e-8
@@ -136,6 +136,7 @@ class TrainingSet:
     rows: DataFrame
     sizes: Mapping[int, int]
     seed: int
+    min_rows_per_task: int
 
     @classmethod
     def of(
@@ -152,7 +153,9 @@ class TrainingSet:
         else:
             shuffled = shuffle_classes(rows, seed, "training")
             rows, sizes = shuffled.rows, shuffled.sizes
-        return cls(scaler.apply(rows) if scaler else rows, sizes, seed)
+        is_lone_forest = [spec.family for spec in specs] == ["forest"]
+        min_rows = MIN_ROWS_PER_LONE_FOREST_TASK if is_lone_forest else MIN_ROWS_PER_TASK
+        return cls(scaler.apply(rows) if scaler else rows, sizes, seed, min_rows)
 
     def fit(self, spec: ModelSpec) -> Classifier:
         """Fit one model. With a class absent there is nothing to learn, and it is constant."""
@@ -184,7 +187,7 @@ class TrainingSet:
         """Weighted feature vectors, checkpointed so that MLlib can recover a lost cache quickly."""
         size = sum(self.sizes.values())
         cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        busy_cores = min(cores, math.ceil(size / MIN_ROWS_PER_TASK[family]))
+        busy_cores = min(cores, math.ceil(size / self.min_rows_per_task))
         tasks = max(busy_cores, math.ceil(size / MAX_ROWS_PER_TASK))
         weight = _weight_column(weights).alias("weight")
         columns = (_feature_vector().alias("features"), LABEL, weight)

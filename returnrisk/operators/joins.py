@@ -21,9 +21,8 @@ from returnrisk.schemas import BIGINT, INT, schema
 from returnrisk.sources.tables import literal_table
 
 BROADCAST_BYTES = 32 << 20
-# Below this input size, looking for hot keys takes longer than joining them unsplit.
-UNSAMPLED_BYTES = 8 << 20
-SAMPLE_FRACTION = 0.01
+# A sample covers about this much of an input, and at least this share of a large one.
+SAMPLE_BYTES, MIN_SAMPLE_FRACTION = 256 << 10, 0.01
 ROWS_PER_SALT = 20_000
 # The heaviest keys are salted. Any other has under a thousandth of the work and joins as usual.
 MAX_HOT_KEYS = 1000
@@ -87,7 +86,7 @@ class Lookup:
         if self.is_small:
             return rows.join(F.broadcast(self.table), list(keys), "left")
         sample = _sampled_keys(rows if key_source is None else key_source, keys)
-        loads = sample.groupBy("_key").agg((F.count("*") / SAMPLE_FRACTION).alias("load"))
+        loads = sample.groupBy("_key").agg(_estimated_rows("weight").alias("load"))
         hot = _heaviest(loads.withColumn("deal_left", F.lit(True)))
         # A retried task has the same partition id, whatever order its rows come in.
         left, right, salts = salt(rows, self.table, keys, hot, F.spark_partition_id())
@@ -119,21 +118,16 @@ def counting_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
 
 
 def find_hot_keys(left: DataFrame, right: DataFrame, key: str) -> list[HotKey]:
-    """The keys with the most rows or matches in an inner join, each dealt on its larger side."""
-    if estimated_bytes(left) + estimated_bytes(right) < UNSAMPLED_BYTES:
-        return []
-    left_keys, right_keys = (
-        _sampled_keys(side.where(F.col(key).isNotNull()), [key]).withColumn("left", F.lit(is_left))
-        for side, is_left in ((left, True), (right, False))
-    )
-    # Any key may be drawn once by chance, so only further sightings speak for a large group.
-    left_rows, right_rows = (
-        F.greatest((F.count_if(side) - 1) / SAMPLE_FRACTION, F.lit(1.0))
-        for side in (F.col("left"), ~F.col("left"))
-    )
+    """The keys with the most rows or matches in an inner join, each dealt on its larger side.
+
+    Small files are sampled too: repeated rows compress to almost nothing, yet multiply.
+    """
+    left_keys = _sampled_keys(left.dropna(subset=key), [key]).toDF("_key", "left_weight")
+    right_keys = _sampled_keys(right.dropna(subset=key), [key]).toDF("_key", "right_weight")
+    sample = left_keys.unionByName(right_keys, allowMissingColumns=True)
+    left_rows, right_rows = _estimated_rows("left_weight"), _estimated_rows("right_weight")
     load, deal_left = left_rows * right_rows, left_rows >= right_rows
-    keys = left_keys.union(right_keys).groupBy("_key")
-    return _heaviest(keys.agg(load.alias("load"), deal_left.alias("deal_left")))
+    return _heaviest(sample.groupBy("_key").agg(load.alias("load"), deal_left.alias("deal_left")))
 
 
 def salt(
@@ -179,8 +173,16 @@ def _fold(rows: DataFrame, key: str, hot: Sequence[HotKey], name: str) -> DataFr
 
 
 def _sampled_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    sample = rows.select(*keys).sample(SAMPLE_FRACTION, seed=0)
-    return sample.select(F.xxhash64(*keys).alias("_key"))
+    """Hashed keys of sampled rows, each with the ``weight`` of rows that it stands for."""
+    fraction = max(SAMPLE_BYTES / max(estimated_bytes(rows), SAMPLE_BYTES), MIN_SAMPLE_FRACTION)
+    # PySpark ignores the seed unless the fraction is passed by name too.
+    sample = rows.select(*keys).sample(fraction=fraction, seed=0)
+    return sample.select(F.xxhash64(*keys).alias("_key"), F.lit(1 / fraction).alias("weight"))
+
+
+def _estimated_rows(weight: str) -> Column:
+    """A key's rows. Any key may be drawn once by chance, so its first sighting counts as one."""
+    return F.expr(f"1 + zeroifnull(sum({weight}) - max({weight}))")
 
 
 def _heaviest(loads: DataFrame) -> list[HotKey]:

@@ -40,9 +40,9 @@ def many_partitions(spark):
 @pytest.fixture
 def every_key_hot(monkeypatch):
     """Make joins of tiny tables take the salted shuffle that large ones take."""
-    for name in ("BROADCAST_BYTES", "UNSAMPLED_BYTES", "ROWS_PER_SALT"):
-        monkeypatch.setattr(joins, name, 1)
-    monkeypatch.setattr(joins, "SAMPLE_FRACTION", 0.9)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 0.5)
+    monkeypatch.setattr(joins, "MIN_SAMPLE_FRACTION", 1.0)
 
 
 @pytest.fixture

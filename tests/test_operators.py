@@ -70,7 +70,6 @@ class TestJoins:
     @pytest.fixture
     def as_if_large(self, monkeypatch):
         monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
-        monkeypatch.setattr(joins, "UNSAMPLED_BYTES", 0)
         monkeypatch.setattr(joins, "ROWS_PER_SALT", 1000)
 
     def test_a_small_table_is_broadcast(self, spark, capsys):

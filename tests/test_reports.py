@@ -14,7 +14,7 @@ from returnrisk.operators.sketches import estimate_distinct
 from returnrisk.plans import evaluation, evaluation_sql, features_sql, reports
 from returnrisk.reports.dashboard import SAMPLE_COLUMNS
 from returnrisk.schemas import NUMERIC_INPUTS
-from tests.helpers import run_sql, tuples
+from tests.helpers import order_line, run_sql, shipment, tuples, write_tables
 
 
 @pytest.fixture(params=["medium_data", "awkward_data", "empty_data"])
@@ -37,6 +37,17 @@ def test_a_selection_narrows_every_dashboard_table(spark, small_data, settings):
     assert overall["orders"] == tables["scorecard"]["orders"].sum()
 
 
+def test_a_report_counts_billions_of_pairs_from_small_files(spark, tmp_path):
+    copies = 60_000
+    data = write_tables(
+        tmp_path,
+        order_lines=[order_line("hot")] * copies + [order_line("other")],
+        shipments=[shipment("hot"), shipment("hot", "rto")] * copies + [shipment("other")],
+    )
+    rates = reports.state_rates(spark, data)
+    assert tuples(rates, "orders", "returns") == [(2 * copies**2 + 1, copies**2)]
+
+
 def test_an_empty_selection_keeps_every_state(spark, small_data):
     scorecard = reports.state_scorecard(spark, small_data, Settings(states=[]))
     columns = ("delivery_state", "orders", "returns")
