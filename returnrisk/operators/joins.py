@@ -1,8 +1,8 @@
 """Equi-joins that split hot keys, and broadcast only what they have measured.
 
-Hot keys are found on a sample and then salted: one side's rows of such a key are dealt over several
-tasks, and the other side's are repeated for each. The sample decides only how work is divided, and
-never which rows match.
+Hot keys are found on a sample and then salted: each side's rows of such a key are dealt into parts,
+and every part meets every part of the other side in a task of its own. The sample decides only how
+work is divided, and never which rows match.
 """
 
 from __future__ import annotations
@@ -24,16 +24,18 @@ BROADCAST_BYTES = 32 << 20
 # A sample covers about this much of an input, and at least this share of a large one.
 SAMPLE_BYTES, MIN_SAMPLE_FRACTION = 256 << 10, 0.01
 ROWS_PER_SALT = 20_000
+# Several salts for each shuffle partition even out the collisions of their hashes.
+SALTS_PER_PARTITION = 8
 # The heaviest keys are salted. Any other has under a thousandth of the work and joins as usual.
 MAX_HOT_KEYS = 1000
 
 
 class HotKey(NamedTuple):
-    """A key's hash, into how many parts its rows are dealt, and on which side of the join."""
+    """A key's hash, and into how many parts its rows are dealt on each side of the join."""
 
     key_hash: int
-    salts: int
-    deal_left: bool
+    left_parts: int
+    right_parts: int
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -86,8 +88,9 @@ class Lookup:
         if self.is_small:
             return rows.join(F.broadcast(self.table), list(keys), "left")
         sample = _sampled_keys(rows if key_source is None else key_source, keys)
-        loads = sample.groupBy("_key").agg(_estimated_rows("weight").alias("load"))
-        hot = _heaviest(loads.withColumn("deal_left", F.lit(True)))
+        heaviest = _heaviest(sample, _estimated_rows("weight"), F.lit(1.0))
+        # Only the rows are dealt. Repeating them would repeat the unmatched ones in the result.
+        hot = [key._replace(right_parts=1) for key in heaviest]
         # A retried task has the same partition id, whatever order its rows come in.
         left, right, salts = salt(rows, self.table, keys, hot, F.spark_partition_id())
         return left.join(right.hint("merge"), [*keys, *salts], "left").drop(*salts)
@@ -125,9 +128,7 @@ def find_hot_keys(left: DataFrame, right: DataFrame, key: str) -> list[HotKey]:
     left_keys = _sampled_keys(left.dropna(subset=key), [key]).toDF("_key", "left_weight")
     right_keys = _sampled_keys(right.dropna(subset=key), [key]).toDF("_key", "right_weight")
     sample = left_keys.unionByName(right_keys, allowMissingColumns=True)
-    left_rows, right_rows = _estimated_rows("left_weight"), _estimated_rows("right_weight")
-    load, deal_left = left_rows * right_rows, left_rows >= right_rows
-    return _heaviest(sample.groupBy("_key").agg(load.alias("load"), deal_left.alias("deal_left")))
+    return _heaviest(sample, _estimated_rows("left_weight"), _estimated_rows("right_weight"))
 
 
 def salt(
@@ -135,23 +136,23 @@ def salt(
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Both sides with salts for their hot keys, and the names of the salt columns to join on.
 
-    ``dealer`` is a whole number that decides into which part a dealt row goes.
+    ``dealer`` is a whole number that decides into which part a row goes.
     """
-    names = []
-    for deal_left, name in ((True, "_left_salt"), (False, "_right_salt")):
-        counts = [(key.key_hash, key.salts) for key in hot if key.deal_left == deal_left]
-        if not counts:
-            continue
-        one_salt = F.pmod(dealer, F.col("_salts")).cast("int")
-        every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
-        left, right = (
-            _with_salt_count(side, keys, counts)
-            .withColumn(name, one_salt if is_dealt else every_salt)
-            .drop("_salts")
-            for side, is_dealt in ((left, deal_left), (right, not deal_left))
+    if not hot:
+        return left, right, []
+    parts = literal_table(left.sparkSession, hot, schema(_key=BIGINT, _left=INT, _right=INT))
+
+    def salted(rows: DataFrame, own: str, other: str) -> DataFrame:
+        own_parts, other_parts = (F.coalesce(side, F.lit(1)) for side in (own, other))
+        dealt = rows.withColumn("_dealer", dealer)
+        return dealt.join(F.broadcast(parts), F.xxhash64(*keys) == F.col("_key"), "left").select(
+            *rows.columns,
+            F.pmod("_dealer", own_parts).cast("int").alias(f"{own}_salt"),
+            F.explode(F.sequence(F.lit(0), other_parts - 1)).alias(f"{other}_salt"),
         )
-        names.append(name)
-    return left, right, names
+
+    names = ["_left_salt", "_right_salt"]
+    return salted(left, "_left", "_right"), salted(right, "_right", "_left"), names
 
 
 def _salted_join(
@@ -185,19 +186,19 @@ def _estimated_rows(weight: str) -> Column:
     return F.expr(f"1 + zeroifnull(sum({weight}) - max({weight}))")
 
 
-def _heaviest(loads: DataFrame) -> list[HotKey]:
-    # Several salts per shuffle partition even out the collisions of their hashes.
-    most_salts = 8 * int(loads.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    heavy = loads.where(F.col("load") > ROWS_PER_SALT).orderBy(F.desc("load")).limit(MAX_HOT_KEYS)
-    return [
-        HotKey(key_hash, min(math.ceil(load / ROWS_PER_SALT), most_salts), deal_left)
-        for key_hash, load, deal_left in heavy.collect()
-    ]
-
-
-def _with_salt_count(
-    rows: DataFrame, keys: Sequence[str], counts: Sequence[tuple[int, int]]
-) -> DataFrame:
-    table = literal_table(rows.sparkSession, counts, schema(_key=BIGINT, _salts=INT))
-    joined = rows.join(F.broadcast(table), F.xxhash64(*keys) == F.col("_key"), "left")
-    return joined.withColumn("_salts", F.coalesce("_salts", F.lit(1))).drop("_key")
+def _heaviest(sample: DataFrame, left_rows: Column, right_rows: Column) -> list[HotKey]:
+    """The keys with the most matches, each with its share of the salts."""
+    sizes = sample.groupBy("_key").agg(left_rows.alias("left"), right_rows.alias("right"))
+    matches = F.col("left") * F.col("right")
+    heavy = sizes.where(matches > ROWS_PER_SALT).orderBy(matches.desc()).take(MAX_HOT_KEYS)
+
+    partitions = int(sample.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    all_matches = sum(left * right for _, left, right in heavy)
+    per_salt = max(ROWS_PER_SALT, all_matches / (SALTS_PER_PARTITION * partitions))
+    hot = []
+    for key_hash, left, right in heavy:
+        # Parts of equal size on both sides repeat the fewest rows. A side too small for that stays
+        # whole, and the other's parts grow.
+        part_size = per_salt / min(left, right, math.sqrt(per_salt))
+        hot.append(HotKey(key_hash, math.ceil(left / part_size), math.ceil(right / part_size)))
+    return hot

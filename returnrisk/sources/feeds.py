@@ -124,7 +124,16 @@ class FeedTables:
 
     def table(self, feed: str) -> DataFrame:
         """All rows loaded for a feed, each with its ``file_id`` and its file's ``loaded_at``."""
-        return self.folder.read(self._table_name(feed))
+        name = self._table_name(feed)
+        first, *later = self.folder.loads_of(name)
+        rows = self.folder.read(name, loads=[first])
+        if not later:
+            return rows
+        # Only the first load can have inferred types. They give way to the text of later ones.
+        appended = self.folder.read(name, loads=later)
+        return rows.to(schema(rows.schema, appended.schema)).unionByName(
+            appended, allowMissingColumns=True
+        )
 
     def files(self) -> DataFrame:
         """The files taken in, with their numbers of loaded and rejected records."""

@@ -155,6 +155,18 @@ def test_daily_appends_with_a_stop_and_repeats_equal_one_run(spark, awkward_data
         assert feed_tables(spark, settings).table(feed).count() == sizes[feed]
 
 
+def test_an_append_may_contradict_the_types_that_a_full_load_inferred(spark, settings, tmp_path):
+    folder = tmp_path / "in" / "trips"
+    folder.mkdir(parents=True)
+    settings = replace(settings, exports_dir=str(folder.parent))
+    (folder / "first.csv").write_text("Trip No.,Km\n1,2.5\n")
+    ingestion.ingest_manifest(spark, "no tables", settings)
+    (folder / "second.csv").write_text("Trip No.,Hub\nT-2,North\n")
+    ingestion.append_new_files(spark, "no tables", settings)
+    trips = feed_tables(spark, settings).table("trips")
+    assert tuples(trips, "`trip_no.`", "km", "hub") == [("1", 2.5, None), ("T-2", None, "North")]
+
+
 def test_exported_csv_is_standard_and_exporting_twice_leaves_one_copy(
     spark, awkward_data, settings
 ):
