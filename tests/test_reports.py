@@ -10,7 +10,7 @@ import pytest
 
 from returnrisk.config import Settings
 from returnrisk.modeling import metrics
-from returnrisk.operators.sketches import estimate_distinct
+from returnrisk.operators.sketches import estimate_distinct, estimate_quantiles
 from returnrisk.plans import evaluation, evaluation_sql, features_sql, reports
 from returnrisk.reports.dashboard import SAMPLE_COLUMNS
 from returnrisk.schemas import NUMERIC_INPUTS
@@ -92,6 +92,14 @@ def test_estimated_quartiles_are_within_a_thousandth_of_the_rows(spark, data):
             assert (values <= estimate).sum() >= (share - 0.001) * count - 1
 
 
+def test_estimated_quantiles_hold_when_sketches_overflow_and_merge(spark):
+    size, shares = 3_000_000, [0.25, 0.5, 0.75]
+    rows = spark.range(0, size, numPartitions=12).selectExpr("double(id) AS value")
+    count, estimates = estimate_quantiles(rows, "value", [], shares).first()
+    assert count == size
+    assert np.allclose(np.array(estimates) / size, shares, rtol=0, atol=0.001)
+
+
 def assert_areas_close(estimated: pd.DataFrame, exact: pd.DataFrame) -> None:
     estimated, exact = (table.set_index("run_id").sort_index() for table in (estimated, exact))
     assert estimated["scored_rows"].to_dict() == (exact["returned"] + exact["delivered"]).to_dict()
