@@ -10,10 +10,11 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
 from returnrisk.functions.counting import COPIES
 from returnrisk.operators.staging import checkpoint, estimated_bytes
@@ -39,17 +40,26 @@ class HotKey(NamedTuple):
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure whether a table of numbers, text and arrays of numbers can go to every executor."""
-    row_bytes = [f"{8 * (len(table.columns) + 1)}L"]
-    for name, kind in table.dtypes:
-        if kind == "string":
-            row_bytes.append(f"nvl(octet_length(`{name}`), 0)")
-        elif kind.startswith("array"):
-            row_bytes.append(f"8 * nvl(array_size(`{name}`), 0)")
+    """Measure whether a table without maps can go to every executor."""
+    row_bytes = ["8L", *(_bytes_of(f"`{field.name}`", field.dataType) for field in table.schema)]
     size = table.selectExpr(f"sum({' + '.join(row_bytes)})").first()[0]
     return (size or 0) <= BROADCAST_BYTES
 
 
+def _bytes_of(value: str, kind: DataType) -> str:
+    """SQL for the memory that a value takes in a row."""
+    if isinstance(kind, StringType | BinaryType):
+        return f"8 + nvl(octet_length({value}), 0)"
+    if isinstance(kind, StructType):
+        return " + ".join(["16", *(_bytes_of(f"{value}.`{f.name}`", f.dataType) for f in kind)])
+    if isinstance(kind, ArrayType):
+        if isinstance(kind.elementType, NumericType):
+            return f"8 + 8L * nvl(array_size({value}), 0)"
+        item_bytes = _bytes_of("item", kind.elementType)
+        return f"nvl(aggregate({value}, 8L, (total, item) -> total + {item_bytes}), 8)"
+    return "8"
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark a stored table for broadcast if its measured size allows it, else for a sorted join."""
     return F.broadcast(table) if fits_broadcast(table) else table.hint("merge")
@@ -78,22 +88,26 @@ class Lookup:
         return Lookup(table, self.is_small or fits_broadcast(table))
 
     def join_to(
-        self, rows: DataFrame, keys: Sequence[str], key_source: DataFrame | None = None
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        key_source: DataFrame | None = None,
+        how: Literal["left", "inner", "semi", "anti"] = "left",
     ) -> DataFrame:
-        """Left-join the table to rows: by broadcast if it is small, else by a salted shuffle.
+        """Join the table to rows: by broadcast if it is small, else by a salted shuffle.
 
         Null counts as a key that may be hot. ``key_source`` may hold the same keys as ``rows`` at a
         lower cost to sample.
         """
         if self.is_small:
-            return rows.join(F.broadcast(self.table), list(keys), "left")
+            return rows.join(F.broadcast(self.table), list(keys), how)
         sample = _sampled_keys(rows if key_source is None else key_source, keys)
         heaviest = _heaviest(sample, _estimated_rows("weight"), F.lit(1.0))
         # Only the rows are dealt. Repeating them would repeat the unmatched ones in the result.
         hot = [key._replace(right_parts=1) for key in heaviest]
         # A retried task has the same partition id, whatever order its rows come in.
         left, right, salts = salt(rows, self.table, keys, hot, F.spark_partition_id())
-        return left.join(right.hint("merge"), [*keys, *salts], "left").drop(*salts)
+        return left.join(right.hint("merge"), [*keys, *salts], how).drop(*salts)
 
 
 def matching_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:

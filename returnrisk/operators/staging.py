@@ -40,7 +40,7 @@ def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute rows once into Parquet. Suits large results whose readers pick columns or rows."""
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path, partitionBy=partition_by)
+    rows.write.parquet(path, partitionBy=partition_by, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -57,11 +57,16 @@ def write_marker(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
-def write_document(spark: SparkSession, path: str, document: Any) -> None:
-    """Write a small JSON document in place of any earlier one."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file in place of any earlier one."""
     system, location = _resolve(spark, path)
     with closing(system.create(location, True)) as stream:
-        stream.write(bytearray(json.dumps(document, indent=2), "utf-8"))
+        stream.write(bytearray(content))
+
+
+def write_document(spark: SparkSession, path: str, document: Any) -> None:
+    """Write a small JSON document in place of any earlier one."""
+    write_bytes(spark, path, json.dumps(document, indent=2).encode())
 
 
 def read_document(spark: SparkSession, path: str) -> Any | None:
