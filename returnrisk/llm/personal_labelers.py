@@ -202,7 +202,7 @@ class Labeler(NamedTuple):
 LABELERS = (
     Labeler("regex_typical", _typical_form, 0.75),
     Labeler("regex_valid", _valid_form, 0.85),
-    Labeler("regex_placeholder", _placeholder, 0.95),
+    Labeler("regex_placeholder", _placeholder, 0.99),
     Labeler("gazetteer_listed", _listed, 0.7),
     Labeler("gazetteer_impersonal", _listed_as_impersonal, 0.85),
     Labeler("context_cue", _cue, 0.9),

@@ -29,7 +29,7 @@ BASE_PATTERNS = {
 }
 MIN_ASSIGNED_LENGTH = 6
 
-MIN_CANDIDATE_LENGTH, MIN_BYTES_PER_CHARACTER = 16, 0.7
+MIN_CANDIDATE_LENGTH, MIN_BYTES_PER_CHARACTER = 16, 0.8
 # How many characters may lie between a sensitive word and a candidate, and how many on each side of
 # a candidate are compressed with it.
 CUE_REACH, SURROUNDINGS = 40, 400
@@ -55,8 +55,7 @@ _COMMON_WORDS = """
     response secret security server service session settings signing source storage store string
     system table timeout token update user validation value variable version with your
 """
-_LOWER_CASE = "_".join(_COMMON_WORDS.split())
-_PRIMER = f"{_LOWER_CASE}\n"
+_PRIMER = "_".join(_COMMON_WORDS.split())
 
 
 class Finding(NamedTuple):
@@ -82,11 +81,11 @@ def scan_secrets(
     """
     words = common_identifiers(docs) if identifiers is None else identifiers
     # Near matches are the cheapest, so the most common words go last.
-    dictionary = "_".join([_LOWER_CASE.upper(), *reversed(words)]).encode()
+    dictionary = "_".join([_PRIMER.upper(), *reversed(words)]).encode()
 
     def scan(texts: pa.Array) -> list[list[Finding]]:
         primed = zstandard.ZstdCompressionDict(dictionary, zstandard.DICT_TYPE_RAWCONTENT)
-        compressor = zstandard.ZstdCompressor(level=9, dict_data=primed, write_content_size=False)
+        compressor = zstandard.ZstdCompressor(level=13, dict_data=primed, write_content_size=False)
         return [_findings(text, compressor, min_novelty) if text else [] for text in _to_read(texts)]
 
     spans = "array<struct<kind: string, start: int, end: int, novelty: double>>"
@@ -130,7 +129,7 @@ def _findings(text: str, compressor: zstandard.ZstdCompressor, min_novelty: floa
 
     for match in _candidates(text):
         if covered.find(0, *match.span()) >= 0:
-            known = f"{_PRIMER}{_surroundings(text, match)}\n".encode()
+            known = f"{_PRIMER}\n{_surroundings(text, match)}\n".encode()
             sizes = [len(compressor.compress(known + more)) for more in (match[0].encode(), b"")]
             if (novelty := (sizes[0] - sizes[1]) / len(match[0])) >= min_novelty:
                 findings.append(Finding("novel", *match.span(), novelty))
