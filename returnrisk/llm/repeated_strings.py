@@ -149,7 +149,8 @@ def _plan_slab(
 
     is_echo = np.zeros(len(starts), bool)
     alike = (np.diff(starts) == sizes[1:] - min_bytes + 1) & (np.diff(sizes) == 0)
-    for piece in np.flatnonzero(alike).tolist():
+    in_one_text = np.diff(bounds.searchsorted(starts, "right")) == 0
+    for piece in np.flatnonzero(alike & in_one_text).tolist():
         own, following = (data[start : start + sizes[piece]] for start in starts[piece : piece + 2])
         is_echo[piece + 1] = own.tobytes() == following.tobytes()
     leaders = np.flatnonzero(~is_echo)
