@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from returnrisk.operators.joins import Lookup
-from returnrisk.operators.staging import checkpoint
+from returnrisk.operators.staging import checkpoint, stage
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -16,9 +16,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     first, second = links.columns
     edges = links.select(F.greatest(first, second).alias("node"), F.least(first, second).alias("root"))
-    edges = checkpoint(edges.where(F.col("node") != F.col("root")).distinct())
+    edges = stage(edges.where(F.col("node") != F.col("root")).distinct())
     while not _are_stars(edges):
-        edges = checkpoint(_large_star(checkpoint(_small_star(edges))))
+        # A checkpoint would hand on its size estimate, whose digits multiply with every join.
+        edges = stage(_large_star(checkpoint(_small_star(edges))))
     return edges
 
 
