@@ -52,7 +52,7 @@ def chunks(batch: Batch) -> Iterator[Batch]:
 
 def structs(**columns: Any) -> pa.StructArray:
     """An Arrow array of structs with these fields."""
-    return pa.StructArray.from_arrays([pa.array(values) for values in columns.values()], list(columns))
+    return pa.StructArray.from_arrays(list(map(pa.array, columns.values())), list(columns))
 
 
 def lists(owners: np.ndarray, count: int, items: pa.Array) -> pa.ListArray:

@@ -75,7 +75,7 @@ class Vocabulary:
         return np.frombuffer(b"".join(map(self._packed_ids, SPLIT_PATTERN.findall(text))), "<i4")
 
     def splice(self, ids: list[int], start: int, end: int, replacement: str) -> list[int]:
-        """The ids after replacing bytes ``start`` to ``end``. Only the words near by are encoded."""
+        """The ids after replacing bytes ``start`` to ``end``. Only nearby words are encoded."""
         tokens = [self.tokens[token_id] for token_id in ids]
         offsets = [0, *accumulate(map(len, tokens))]
         start = min(max(start, 0), offsets[-1])
@@ -83,7 +83,9 @@ class Vocabulary:
 
         def is_firm(cut: int) -> bool:
             """No piece reaches or looks across a space that follows a visible character."""
-            return cut in (0, len(ids)) or (0x20 < tokens[cut - 1][-1] < 0x7F and tokens[cut][0] == 0x20)
+            if cut in (0, len(ids)):
+                return True
+            return 0x20 < tokens[cut - 1][-1] < 0x7F and tokens[cut][0] == 0x20
 
         first = next(filter(is_firm, range(max(bisect_left(offsets, start) - 1, 0), -1, -1)))
         last = next(filter(is_firm, range(min(bisect_right(offsets, end), len(ids)), len(ids) + 1)))
@@ -157,7 +159,8 @@ class Tokenizer:
             ids = rows.flatten().fill_null(-1).to_numpy().astype(np.uint32)
             tokens = spellings.take(np.minimum(ids, len(spellings) - 1))
             bounds = bounds_of(rows.value_lengths().fill_null(0).to_numpy())
-            return pc.binary_join(pa.ListArray.from_arrays(bounds, tokens, mask=rows.is_null()), b"")
+            spelled = pa.ListArray.from_arrays(bounds, tokens, mask=rows.is_null())
+            return pc.binary_join(spelled, b"")
 
         return in_chunks(compute, ids, "binary")
 

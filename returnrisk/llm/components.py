@@ -15,7 +15,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     neighbors in one task.
     """
     first, second = links.columns
-    edges = links.select(F.greatest(first, second).alias("node"), F.least(first, second).alias("root"))
+    edges = links.select(F.greatest(first, second), F.least(first, second)).toDF("node", "root")
     edges = stage(edges.where(F.col("node") != F.col("root")).distinct())
     while not _are_stars(edges):
         # A checkpoint would hand on its size estimate, whose digits multiply with every join.

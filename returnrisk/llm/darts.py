@@ -16,11 +16,11 @@ from returnrisk.llm.words import SHINGLE_BITS, ShingleSets
 
 _POISSON_SHARES = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(10)])
 # Turns 16 even bits into the number of darts in a unit square.
-_DARTS_IN_SQUARE = _POISSON_SHARES.searchsorted((np.arange(1 << 16) + 0.5) / (1 << 16)).astype(np.int8)
+_DARTS_IN_SQUARE = np.int8(_POISSON_SHARES.searchsorted((np.arange(1 << 16) + 0.5) / (1 << 16)))
 
 
 def signatures(sets: ShingleSets, coordinates: int) -> np.ndarray:
-    """For each set, the rank of the earliest dart in every coordinate; infinite for an empty set."""
+    """For each set, the rank of the earliest dart in every coordinate; infinite if it is empty."""
     earliest = np.full((len(sets.totals), coordinates), np.inf)
     wanted_darts = coordinates * (math.log(coordinates) + 1)
     depths = np.ceil(wanted_darts / np.maximum(sets.totals, 1)).astype(np.int64)

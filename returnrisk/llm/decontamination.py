@@ -3,7 +3,7 @@
 A window of each item size slides over every document, and its words give a 64-bit SimHash. Sizes
 are rounded down to a few binary digits, so that their number grows with the logarithm of the
 longest item; an item is indexed by all of its windows of its rounded size. The index cuts
-fingerprints into four blocks. If two differ in at most r bits, some block differs in at most r // 4,
+fingerprints into four blocks. If two differ in at most r bits, a block differs in at most r // 4,
 so probing those block values finds every fingerprint within the radius (Norouzi et al., 2012). Each
 candidate is then widened to the item's full length and verified on weighted shingles.
 
@@ -56,7 +56,7 @@ DEFAULT_MATCHING = Matching()
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = DEFAULT_MATCHING
 ) -> DataFrame:
-    """``doc_id``, ``contaminated``, the sorted ``item_ids`` and the top ``similarity`` of every row.
+    """``doc_id``, ``contaminated``, sorted ``item_ids`` and the top ``similarity`` of every row.
 
     ``benchmark`` has ``item_id`` and ``text``. Whole texts are searched, without regard to case or
     punctuation. Documents and items without words, such as empty and null ones, match nothing, and
@@ -96,7 +96,8 @@ def with_line_fragments(benchmark: DataFrame, min_words: int = MIN_FRAGMENT_WORD
         F.when(F.size(lines) > 1, F.array_append(lines, ends)).otherwise(F.array()),
         lambda fragment: F.regexp_count(fragment, F.lit(r"(?U)\w+")) >= min_words,
     )
-    return benchmark.select("item_id", F.explode(F.array_append(fragments, F.col("text"))).alias("text"))
+    texts = F.explode(F.array_append(fragments, F.col("text")))
+    return benchmark.select("item_id", texts.alias("text"))
 
 
 def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
@@ -122,7 +123,8 @@ def _search(docs: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
         return lists(owners, len(chunk), found)
 
     fields = f"array<struct<item_id: {items.dtypes[0][1]}, similarity: double>>"
-    searched = docs.select("doc_id", "text", in_chunks(compute, whole_text(), fields).alias("found"))
+    found = in_chunks(compute, whole_text(), fields)
+    searched = docs.select("doc_id", "text", found.alias("found"))
     return searched.where(F.size("found") > 0).select(row_key().alias("row_key"), F.inline("found"))
 
 
@@ -159,7 +161,8 @@ class HammingIndex:
         firsts = self._bounds[slots[hits]]
         owners, places = expand(self._bounds[slots[hits] + 1] - firsts)
         given, stored = hits[owners] // BLOCKS, self._entries[firsts[owners] + places]
-        is_close = np.bitwise_count(fingerprints[given] ^ self._fingerprints[stored]) <= self._radius
+        distances = np.bitwise_count(fingerprints[given] ^ self._fingerprints[stored])
+        is_close = distances <= self._radius
         return given[is_close], stored[is_close]
 
     @staticmethod
@@ -191,7 +194,7 @@ class ItemIndex:
             self._by_size[size] = HammingIndex(fingerprints, matching.radius), items, offsets
 
     def search(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The numbers of texts and of the items they quote, in order, with the best similarities."""
+        """The numbers of texts and of the items they quote, in order, and the best similarities."""
         words = Words.normalized(texts)
         hashes, best = words.hashes(), {}
         for owners, items, starts in self._candidates(words, hashes):
@@ -212,7 +215,8 @@ class ItemIndex:
             counts = bit_counts(hashes[first : first + SLAB_WINDOWS + self._longest], self._longest)
             found = [np.empty((3, 0), np.int64)]
             for size, (index, items, offsets) in self._by_size.items():
-                windows, entries = index.within_radius(window_fingerprints(counts, size)[:SLAB_WINDOWS])
+                fingerprints = window_fingerprints(counts, size)[:SLAB_WINDOWS]
+                windows, entries = index.within_radius(fingerprints)
                 if len(windows):
                     windows += first
                     owners = words.bounds.searchsorted(windows, "right") - 1
@@ -230,5 +234,6 @@ class ItemIndex:
         sets = ShingleSets.of_words(quoted, ends - starts, self._matching.shingle_words)
         wanted = ShingleSets.keys(items[sets.owners], sets.shingles)
         entries = np.minimum(self._keys.searchsorted(wanted), len(self._keys) - 1)
-        common = np.minimum(sets.weights, self._sets.weights[entries]) * (self._keys[entries] == wanted)
+        in_item = self._sets.weights[entries] * (self._keys[entries] == wanted)
+        common = np.minimum(sets.weights, in_item)
         return np.bincount(sets.owners, common, len(items)) / self._sets.totals[items]

@@ -39,7 +39,7 @@ def audit_replicas(replicas: Mapping[str, DataFrame]) -> DataFrame:
 
     Gives ``replica``, ``archive``, ``offset``, a ``problem`` and, of the record that belongs there,
     ``length``, ``record_id``, ``target_uri`` and the replica to ``repair_from``. That record is the
-    sound version that most replicas hold. Problems are ``corrupt`` for unreadable bytes, ``missing``
+    sound version that most replicas hold. A problem is ``corrupt`` for damaged bytes, ``missing``
     if nothing starts at the offset, and ``altered`` for a sound record that is outvoted. On a tie
     each version is ``disputed`` and none is named for repair. Repeated rows count once, and records
     and archives may be of any length. Damage that all replicas share is no difference between them:
@@ -87,7 +87,8 @@ def _findings(leaves: DataFrame, names: list[str]) -> DataFrame:
 
     def ranked(held: Column) -> Column:
         votes = F.size(F.filter("versions", lambda other: other["digest"] == held["digest"]))
-        return F.struct(F.when(held["intact"], -votes).otherwise(0).alias("rank"), held.alias("held"))
+        rank = F.when(held["intact"], -votes).otherwise(0)
+        return F.struct(rank.alias("rank"), held.alias("held"))
 
     places = places.withColumn("versions", F.sort_array(F.transform("versions", ranked)))
     top, versions = F.col("versions")[0], F.col("versions")

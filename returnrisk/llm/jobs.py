@@ -18,7 +18,9 @@ from returnrisk.llm.repeated_strings import remove_repeated_strings
 from returnrisk.llm.toxicity import ToxicityModel
 
 
-def token_round_trip(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
+def token_round_trip(
+    spark: SparkSession, data_dir: str, ranks_path: str | None = None
+) -> DataFrame:
     """Encode every document and decode it again: its token count, and digests of ids and bytes."""
 
     def hash_ids(rows: pa.Array) -> list[str]:

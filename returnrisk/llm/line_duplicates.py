@@ -33,7 +33,7 @@ _INVERSE_BASE = np.uint64(pow(int(GOLDEN), -1, 1 << 64))
 
 
 def find_duplicate_lines(docs: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
-    """``doc_id``, ``n_lines``, ``n_removed``, ``removed_lines`` and the remaining ``text`` of every row.
+    """Per row: ``doc_id``, ``n_lines``, ``n_removed``, ``removed_lines`` and the ``text`` left.
 
     Lines of any length end at ``\\n`` and count from 0. One goes if any earlier line, kept or not,
     is within ``max_edits`` insertions, deletions and substitutions of characters. Lines are ordered
@@ -85,7 +85,8 @@ def _with_remaining_text(docs: DataFrame, max_edits: int) -> DataFrame:
 
 def _removed_lines(docs: DataFrame, max_edits: int) -> DataFrame:
     """``row_key`` and the numbers of the ``removed`` lines, for documents that lose any."""
-    lines = docs.select("doc_id", "row_key", F.posexplode(F.split("text", "\n")).alias("number", "line"))
+    numbered = F.posexplode(F.split("text", "\n")).alias("number", "line")
+    lines = docs.select("doc_id", "row_key", numbered)
     lines = stage(
         lines.where(_has_content(F.col("line")))
         .withColumn("length", F.length("line"))
@@ -129,7 +130,7 @@ def _segment_keys(line: Column, length: Column, max_edits: int) -> Column:
 
 
 def _suspects(docs: DataFrame, distinct: DataFrame) -> DataFrame:
-    """The ``line``, first ``place`` and a ``line_id`` of each distinct line that shares a segment."""
+    """``line``, first ``place`` and a ``line_id`` of each distinct line that shares a segment."""
     segments = distinct.select("first.*", "segments").withColumn("segment", F.explode("segments"))
     wanted = with_repeated(segments, "segment").groupBy("row_key")
     wanted = Lookup.of(wanted.agg(F.collect_set("number").alias("numbers")))
@@ -178,7 +179,7 @@ def _near_repeats(suspects: DataFrame, max_edits: int) -> DataFrame:
     pairs = earliest.join_to(shared, ["variant"]).where(partner["place"] < F.col("place"))
     pairs = checkpoint(pairs.select("line_id", partner["line_id"].alias("earlier_id")).distinct())
 
-    earlier = lines.part(lambda table: table.select("line_id", "line").toDF("earlier_id", "earlier"))
+    earlier = lines.part(lambda table: table.selectExpr("line_id earlier_id", "line earlier"))
     pairs = earlier.join_to(lines.join_to(pairs, ["line_id"]), ["earlier_id"], pairs)
     pairs = pairs.withColumn("is_close", in_chunks(verify, F.struct("line", "earlier"), "boolean"))
     return pairs.where("is_close").select("place")
@@ -197,7 +198,9 @@ def _variant_keys(line: str, max_edits: int) -> np.ndarray:
     return np.unique(np.concatenate(codes)).view(np.int64)
 
 
-def _variants(characters: np.ndarray, edits: int, gaps: tuple) -> Iterator[tuple[np.ndarray, tuple]]:
+def _variants(
+    characters: np.ndarray, edits: int, gaps: tuple
+) -> Iterator[tuple[np.ndarray, tuple]]:
     """Polynomial hashes of what up to ``edits`` more deletions leave, with the deletions' gaps.
 
     Deletions go from left to right. The last of them is made at all places at once.

@@ -40,7 +40,7 @@ def find_personal_data(
 ) -> DataFrame:
     """``doc_id`` and the ``spans`` of personal data for every row, repeated ones included.
 
-    Spans have a ``probability`` and are ordered by start, then as the finders are listed, base kinds
+    Spans have a ``probability`` and go by start, then as the finders are listed, with base kinds
     first. Valid emails, addresses on the internet, cards and international phone numbers are always
     reported; other candidates if the classifier accepts them and they lie in no other span. Texts
     are read whole, and empty and null ones have no spans.
@@ -121,7 +121,7 @@ def _logit(shares: np.ndarray) -> np.ndarray:
 
 
 def _candidates(text: Column, finders: Sequence[Finder]) -> Column:
-    """Every finder's matches with their votes and traits, in the order in which spans are listed."""
+    """Every finder's matches with their votes and traits, in the order of the final spans."""
     needs = list(dict.fromkeys(finder.needs for finder in finders))
 
     def of_finder(place: int, finder: Finder, has: Column) -> Column:

@@ -40,8 +40,9 @@ _MAIL_CUES = "contact|e-?mail|from|mail|reach|write"
 class Finder(NamedTuple):
     """A source of candidate spans, and what its labelers know.
 
-    A match that ``is_base`` is always reported, as ``base_kind``. Any other that fits ``worth_a_vote``
-    is reported as ``kind`` if the classifier accepts it. Texts that lack ``needs`` are not searched.
+    A match that ``is_base`` is always reported, as ``base_kind``. Any other that fits
+    ``worth_a_vote`` is reported as ``kind`` if the classifier accepts it. Texts that lack ``needs``
+    are not searched.
     """
 
     kind: str
@@ -113,7 +114,10 @@ DEFAULT_FINDERS = (
     ),
     Finder(
         kind="local_phone",
-        pattern=r"[(0-9](?<![0-9+].)[0-9]{2,4}\)?[\x20./-][0-9]{3,4}[\x20.-][0-9]{3,4}(?![\x20.-]?[0-9])",
+        pattern=(
+            r"[(0-9](?<![0-9+].)[0-9]{2,4}\)?[\x20./-]"
+            r"[0-9]{3,4}[\x20.-][0-9]{3,4}(?![\x20.-]?[0-9])"
+        ),
         needs="[0-9]",
         cues=_PHONE_CUES,
         typical=r"^(?:\([0-9]{3}\)\x20|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}$",
@@ -127,7 +131,10 @@ DEFAULT_FINDERS = (
     ),
     Finder(
         kind="spelled_email",
-        pattern=rf"(?<!{_MAILBOX}){_MAILBOX}++ ?[(\[]at[)\]] ?[\w-]++(?:(?:\.| ?[(\[]dot[)\]] ?)[\w-]++)++",
+        pattern=(
+            rf"(?<!{_MAILBOX}){_MAILBOX}++ ?[(\[]at[)\]] ?"
+            r"[\w-]++(?:(?:\.| ?[(\[]dot[)\]] ?)[\w-]++)++"
+        ),
         needs=r"[(\[]at[)\]]",
         cues=_MAIL_CUES,
         typical=r"[(\[]dot[)\]]",
@@ -142,7 +149,10 @@ DEFAULT_FINDERS = (
     ),
     Finder(
         kind="name",
-        pattern=rf"{_CAPITALIZED} (?:\p{{Lu}}\. )?{_CAPITALIZED}(?:-{_CAPITALIZED})?+(?! \p{{Lu}}\p{{Ll}})",
+        pattern=(
+            rf"{_CAPITALIZED} (?:\p{{Lu}}\. )?{_CAPITALIZED}(?:-{_CAPITALIZED})?+"
+            r"(?! \p{Lu}\p{Ll})"
+        ),
         needs="",
         cues=f"{_TITLES}|customer|name|patient|regards|signed|sincerely",
         typical=r" \p{Lu}\. ",

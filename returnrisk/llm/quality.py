@@ -142,7 +142,7 @@ def plan_cascade(
 
 
 def _sample_outcomes(docs: DataFrame, rules: Sequence[Rule], sample_rows: int) -> DataFrame:
-    """Each combination of verdicts in the sample, with its documents and the rules' time on them."""
+    """Each combination of verdicts in the sample, with its documents and the rules' times."""
 
     def try_rules(texts: pa.Array) -> dict:
         statistics = _statistics(texts)

@@ -59,7 +59,7 @@ _PRIMER = "_".join(_COMMON_WORDS.split())
 
 
 class Finding(NamedTuple):
-    """A span in code points, end exclusive. Only kind ``novel`` has compressed bytes per character."""
+    """A span in code points, end exclusive; if ``novel``, with compressed bytes per character."""
 
     kind: str
     start: int
@@ -86,7 +86,8 @@ def scan_secrets(
     def scan(texts: pa.Array) -> list[list[Finding]]:
         primed = zstandard.ZstdCompressionDict(dictionary, zstandard.DICT_TYPE_RAWCONTENT)
         compressor = zstandard.ZstdCompressor(level=13, dict_data=primed, write_content_size=False)
-        return [_findings(text, compressor, min_novelty) if text else [] for text in _to_read(texts)]
+        suspects = _to_read(texts)
+        return [_findings(text, compressor, min_novelty) if text else [] for text in suspects]
 
     spans = "array<struct<kind: string, start: int, end: int, novelty: double>>"
     return docs.select("doc_id", in_chunks(scan, whole_text(), spans).alias("spans"))
@@ -143,6 +144,6 @@ def _candidates(text: str) -> Iterator[re.Match]:
 
 
 def _surroundings(text: str, candidate: re.Match) -> str:
-    """The text around a candidate without any copy of it: a key that is used twice is still a key."""
+    """The text around a candidate without any copy of it: a key used twice is still a key."""
     stretch = text[max(candidate.start() - SURROUNDINGS, 0) : candidate.end() + SURROUNDINGS]
     return re.sub(r"[\w+/~.-]{8,}", lambda run: "" if run[0] in candidate[0] else run[0], stretch)

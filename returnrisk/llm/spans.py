@@ -46,7 +46,7 @@ def reaches(spans: Column) -> Column:
 
 
 def redacted(text: Column, spans: Column) -> Column:
-    """The text with ``<kind>`` for each span. Spans are ordered by start, and overlapping ones join."""
+    """The text with ``<kind>`` for each span. Spans go by start, and overlapping ones join."""
 
     def rebuilt(wide: Column, bound: Column, reach: Column) -> Column:
         def between(start: Column, end: Column) -> Column:

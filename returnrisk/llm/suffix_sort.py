@@ -16,7 +16,7 @@ MODULUS = (1 << 31) - 1
 
 
 class Suffixes:
-    """Suffixes of ``data`` that stop after their ``lengths``, as those of a document stop at its end."""
+    """Suffixes of ``data`` that stop after their ``lengths``, as a document's stop at its end."""
 
     def __init__(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, base: int):
         owners, places = expand(lengths)
@@ -91,8 +91,10 @@ def _mergesort(suffixes: Suffixes, group_sizes: np.ndarray) -> np.ndarray:
         low, high = np.zeros(len(movers), np.int64), np.full(len(movers), width)
         while len(seeking := np.flatnonzero(low < high)):
             middle = (low[seeking] + high[seeking]) >> 1
-            is_after = suffixes.compare(order[movers[seeking]], order[run_starts[seeking] + middle]) >= 0
-            low[seeking[is_after]], high[seeking[~is_after]] = middle[is_after] + 1, middle[~is_after]
+            rivals = order[run_starts[seeking] + middle]
+            is_after = suffixes.compare(order[movers[seeking]], rivals) >= 0
+            low[seeking[is_after]] = middle[is_after] + 1
+            high[seeking[~is_after]] = middle[~is_after]
         # Each mover goes just ahead of the first greater suffix of the earlier run.
         positions = 2 * np.arange(len(order)) + 1
         positions[movers] = 2 * (run_starts + low)

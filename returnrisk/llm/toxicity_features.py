@@ -66,7 +66,8 @@ class Lexicon(NamedTuple):
     def learn(cls, examples: DataFrame, max_terms: int = MAX_LEXICON_TERMS) -> Lexicon:
         """The heaviest terms of a stored table with ``text``, ``toxic`` and ``fold``."""
         cell = (2 * F.col("fold") + F.col("toxic")).alias("cell")
-        counts = F.array(*(F.count_if(F.col("cell") == n) for n in range(2 * FOLDS))).alias("counts")
+        by_cell = (F.count_if(F.col("cell") == number) for number in range(2 * FOLDS))
+        counts = F.array(*by_cell).alias("counts")
         documents = F.lit(examples.select(cell).agg(counts).first()[0])
 
         def outside(cells: Column, fold: int, toxic: int) -> Column:
@@ -76,9 +77,11 @@ class Lexicon(NamedTuple):
             clean, toxic = (outside(F.col("counts"), fold, label) for label in (0, 1))
             all_clean, all_toxic = (outside(documents, fold, label) + 1 for label in (0, 1))
             lift = F.log(toxic / all_toxic) - F.log((clean + 1) / all_clean)
-            return F.when((toxic >= MIN_TOXIC_DOCUMENTS) & (lift >= MIN_WEIGHT), lift).otherwise(0.0)
+            is_telling = (toxic >= MIN_TOXIC_DOCUMENTS) & (lift >= MIN_WEIGHT)
+            return F.when(is_telling, lift).otherwise(0.0)
 
-        terms = examples.select(cell, in_chunks(_terms, F.col("text"), "array<long>").alias("terms"))
+        listed = in_chunks(_terms, F.col("text"), "array<long>")
+        terms = examples.select(cell, listed.alias("terms"))
         heaviest = (
             terms.select("cell", F.explode("terms").alias("term"))
             .groupBy("term")
@@ -100,7 +103,8 @@ class Lexicon(NamedTuple):
         likely = np.flatnonzero(self.sieve[terms & (len(self.sieve) - 1)])
         places = np.minimum(self.terms.searchsorted(terms[likely]), len(self.terms) - 1)
         weights = np.zeros(len(terms))
-        weights[likely] = self.weights[places, folds[likely]] * (self.terms[places] == terms[likely])
+        is_known = self.terms[places] == terms[likely]
+        weights[likely] = self.weights[places, folds[likely]] * is_known
         return weights
 
 
@@ -127,7 +131,8 @@ def dense_features(lexicon: Lexicon, texts: pa.Array, folds: np.ndarray) -> np.n
     first = np.maximum(insults - NEAR_WORDS, words.bounds[owners[insults]])
     end = np.minimum(insults + NEAR_WORDS + 1, words.bounds[owners[insults] + 1])
     addresses_before = bounds_of(addresses)
-    aimed = np.bincount(owners[insults], addresses_before[end] > addresses_before[first], len(texts))
+    is_aimed = addresses_before[end] > addresses_before[first]
+    aimed = np.bincount(owners[insults], is_aimed, len(texts))
 
     is_letter = _IS_LETTER.take(typed.data)
     disguises = _IS_DISGUISE.take(typed.data) & np.roll(is_letter, -1)

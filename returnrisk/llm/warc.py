@@ -30,7 +30,7 @@ from returnrisk.sources import storage
 READ_BYTES, HEADER_BYTES, BATCH_RECORDS = 8 << 10, 64 << 10, 4096
 
 _GZIP_MAGIC = b"\x1f\x8b\x08"
-_NAMING_FIELD = re.compile(rb"^WARC-(Record-ID|Target-URI): *([^\r\n]*)", re.IGNORECASE | re.MULTILINE)
+_NAMING_FIELD = re.compile(rb"(?im)^WARC-(Record-ID|Target-URI): *([^\r\n]*)")
 _RECORDS = pa.schema(
     [
         ("archive", pa.string()),
@@ -55,7 +55,9 @@ class Record(NamedTuple):
     target_uri: str | None
 
 
-def resource_record(page_id: int | None, url: str | None, html: str | None, date: datetime) -> bytes:
+def resource_record(
+    page_id: int | None, url: str | None, html: str | None, date: datetime
+) -> bytes:
     """A page as a WARC record. A null page is empty, and a null address is ``about:blank``."""
     block = (html or "").encode()
     address = quote(url or "about:blank", safe="%/:?#[]@!$&'()*+,;=")
@@ -75,7 +77,7 @@ def resource_record(page_id: int | None, url: str | None, html: str | None, date
 
 
 def write_archives(pages: DataFrame, folder: str, archives: int, date: datetime) -> DataFrame:
-    """Deal pages into WARC files by their id; gives each file's ``archive``, ``records`` and ``bytes``.
+    """Deal pages into WARC files by hash; gives each file's ``archive``, ``records`` and ``bytes``.
 
     ``pages`` has ``page_id``, ``url`` and ``html``, and ``date`` is their time of capture in UTC.
     Repeated rows become one record, since record ids are unique, and an empty table writes no file.
@@ -92,7 +94,8 @@ def write_archives(pages: DataFrame, folder: str, archives: int, date: datetime)
             name, records = f"pages-{number:05}.warc.gz", 0
             files, place = open_store(folder)
             files.create_dir(place)
-            with files.open_output_stream(draft := f"{place}/_{uuid.uuid4().hex}", None, 1 << 20) as out:
+            draft = f"{place}/_{uuid.uuid4().hex}"
+            with files.open_output_stream(draft, compression=None, buffer_size=1 << 20) as out:
                 for page in members:
                     out.write(gzip.compress(resource_record(**page, date=date), 3, mtime=0))
                     records += 1
@@ -125,7 +128,8 @@ def list_records(spark: SparkSession, folder: str) -> DataFrame:
                 while rows := [(archive, *record) for record in islice(records, BATCH_RECORDS)]:
                     yield pa.record_batch(list(zip(*rows, strict=True)), schema=_RECORDS)
 
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.warc.gz")
+    options = {"recursiveFileLookup": True, "pathGlobFilter": "*.warc.gz"}
+    reader = spark.read.format("binaryFile").options(**options)
     paths = reader.load([folder] if storage.exists(spark, folder) else []).select("path")
     return paths.mapInArrow(scan, from_arrow_schema(_RECORDS))
 

@@ -60,7 +60,8 @@ class Words(NamedTuple):
     def _of_mask(cls, data: np.ndarray, byte_bounds: np.ndarray, in_word: np.ndarray) -> Words:
         edges = np.flatnonzero(np.diff(in_word[: byte_bounds[-1]], prepend=False))
         starts = edges[0::2].copy()
-        return cls(data, byte_bounds, starts, edges[1::2] - starts, starts.searchsorted(byte_bounds))
+        lengths, bounds = edges[1::2] - starts, starts.searchsorted(byte_bounds)
+        return cls(data, byte_bounds, starts, lengths, bounds)
 
     def counts(self) -> np.ndarray:
         """The number of words in each text."""
