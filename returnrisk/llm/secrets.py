@@ -129,14 +129,20 @@ def _findings(text: str, compressor: zstandard.ZstdCompressor, min_novelty: floa
                 covered[match.start() : match.end()] = b"\1" * len(match[0])
 
     for match in _candidates(text):
-        if covered.find(0, *match.span()) >= 0:
-            known = f"{_PRIMER}\n{_surroundings(text, match)}\n".encode()
-            sizes = [len(compressor.compress(known + more)) for more in (match[0].encode(), b"")]
-            if (novelty := (sizes[0] - sizes[1]) / len(match[0])) >= min_novelty:
-                findings.append(Finding("novel", *match.span(), novelty))
+        is_new = covered.find(0, *match.span()) >= 0
+        if is_new and (novelty := _novelty(text, match, compressor)) >= min_novelty:
+            findings.append(Finding("novel", *match.span(), novelty))
     return sorted(findings, key=lambda finding: finding.start)
 
 
+def _novelty(text: str, candidate: re.Match, compressor: zstandard.ZstdCompressor) -> float:
+    """The compressed bytes that each character adds. Capitals do not count against a constant."""
+    known, value = f"{_PRIMER}\n{_surroundings(text, candidate)}\n", candidate[0]
+    value = value.lower() if re.fullmatch("[A-Z]+_[A-Z_]+", value) else value
+    without, with_it = (len(compressor.compress(part.encode())) for part in (known, known + value))
+    return (with_it - without) / len(value)
+
+
 def _candidates(text: str) -> Iterator[re.Match]:
     for match in _CANDIDATE.finditer(text):
         if _SENSITIVE.search(text, max(match.start() - CUE_REACH, 0), match.start()):
