@@ -22,17 +22,11 @@ COMPONENT_POINTS = {
     "has_city": 10,
 }
 
-# City names are compiled into one pattern. A directory by three-digit prefix has at most 1,000.
-MAX_CITIES = 50_000
-
 
 def city_names(postal_districts: DataFrame) -> list[str]:
-    """The lower-cased cities of the pin directory."""
+    """The lower-cased cities of the pin directory, which has a row per three-digit prefix."""
     cities = postal_districts.select(F.lower("city")).dropna().distinct()
-    found = cities.limit(MAX_CITIES + 1).collect()
-    if len(found) > MAX_CITIES:
-        raise ValueError(f"the pin directory names more than {MAX_CITIES} cities")
-    return [row[0] for row in found]
+    return [row[0] for row in cities.collect()]
 
 
 def with_completeness(rows: DataFrame, column: str, cities: Sequence[str]) -> DataFrame:

@@ -108,12 +108,12 @@ class Scaler:
     def fit(cls, matrix: DataFrame) -> Scaler:
         """Learn from matrix rows. A constant feature is scaled to exactly 0."""
         columns = melt(matrix, MATRIX_FEATURES).groupBy("place")
-        summary = columns.agg(F.avg("value"), F.stddev_pop("value"), F.min("value"))
+        summary = columns.agg(F.avg("value"), F.stddev_pop("value"), F.min("value"), F.max("value"))
         means, deviations = dict.fromkeys(MATRIX_FEATURES, 0.0), dict.fromkeys(MATRIX_FEATURES, 1.0)
-        for place, mean, deviation, lowest in summary.collect():
-            name = MATRIX_FEATURES[place]
-            # Summing loses digits, so the mean of a constant may differ from it in the last place.
-            means[name], deviations[name] = (mean, deviation) if deviation else (lowest, 1.0)
+        for place, mean, deviation, lowest, highest in summary.collect():
+            # Summing loses digits, so neither mean nor deviation shows that a feature is constant.
+            name, varies = MATRIX_FEATURES[place], lowest < highest and deviation > 0
+            means[name], deviations[name] = (mean, deviation) if varies else (lowest, 1.0)
         return cls(means, deviations)
 
     def apply(self, matrix: DataFrame) -> DataFrame:

@@ -42,7 +42,10 @@ _AS_WHOLE = rf"""
     CASE schema_of_variant(v)
         WHEN 'BIGINT' THEN try_cast(v AS bigint)
         WHEN 'STRING' THEN try_cast(regexp_extract(string(v), r'^{WHOLE_DECIMAL}\z') AS bigint)
-        ELSE if(try_cast(v AS bigint) = try_cast(v AS double), try_cast(v AS bigint), NULL)
+        WHEN 'BOOLEAN' THEN try_cast(v AS bigint)
+        WHEN 'DOUBLE' THEN
+            if(double(v) % 1 = 0 AND double(v) < power(2, 63), try_cast(v AS bigint), NULL)
+        ELSE try_cast(regexp_extract(to_json(v), r'^{WHOLE_DECIMAL}\z') AS bigint)
     END"""
 _AS_DOUBLE = rf"""
     if(schema_of_variant(v) != 'STRING' OR string(v) RLIKE r'^{PLAIN_DECIMAL}\z',

@@ -45,6 +45,16 @@ def test_whole_numbers_are_exact_to_the_edge_of_their_range(spark, tmp_path):
     assert quantities == [(0, largest), (1, largest), (2, None), (3, None)]
 
 
+def test_numbers_that_are_only_nearly_whole_or_just_too_large_are_refused(spark, tmp_path):
+    refused = ["2.00000000000000000001", "9007199254740992.5", "9.223372036854775808e18", "25e-1"]
+    accepted = {"2.000": 2, "9007199254740993.0": 2**53 + 1, "3e2": 300, "100.0": 100, "true": 1}
+    body = request_body(quantity="HERE")
+    bodies = [body.replace('"HERE"', number) for number in (*refused, *accepted)]
+    parsed = scoring.parse_requests(spark, requests_folder(tmp_path, *bodies))
+    quantities = [quantity for _, quantity in tuples(parsed, "request_id", "quantity")]
+    assert quantities == [*[None] * len(refused), *accepted.values()]
+
+
 def test_an_incomplete_model_is_refused(spark, tmp_path):
     data = requests_folder(tmp_path, request_body(), model=deployed_model()[1:])
     with pytest.raises(ValueError, match="one row for each input"):
