@@ -128,8 +128,13 @@ def _clouds() -> dict[str, np.ndarray]:
     }
 
 
-@pytest.mark.parametrize("name", _clouds())
-def test_nearest_neighbors_equal_brute_force(spark, name):
+@pytest.mark.parametrize(
+    ("name", "overfull"), [*((name, False) for name in _clouds()), ("heavy tails", True)]
+)
+def test_nearest_neighbors_equal_brute_force(spark, monkeypatch, name, overfull):
+    if overfull:
+        monkeypatch.setattr("returnrisk.operators.neighbors.MAX_CELLS", 4)
+        monkeypatch.setattr("returnrisk.operators.neighbors.POINTS_PER_CELL", 250)
     cloud = _clouds()[name]
     points = spark.createDataFrame(list(enumerate(cloud.tolist())), "id long, point array<double>")
     found = nearest_neighbors(points, len(cloud), 5).collect()
