@@ -11,16 +11,18 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from returnrisk.functions.counting import COPIES, count_class, count_rows, mean
 from returnrisk.functions.randomness import draw_bits, draw_fraction
 from returnrisk.operators.ordering import POSITION, Numbered, number_rows
-from returnrisk.schemas import LABEL, ORDER_KEY
+from returnrisk.schemas import BIGINT, INT, LABEL, ORDER_KEY, TEXT, schema
+from returnrisk.sources.tables import literal_table
 
 TRAIN, VALIDATION, TEST = "train", "validation", "test"
 
 
 def class_sizes(rows: DataFrame) -> dict[int, int]:
     """The number of rows of each label that occurs."""
-    return dict(rows.groupBy(LABEL).count().collect())
+    return dict(rows.groupBy(LABEL).agg(count_rows(rows)).collect())
 
 
 def shuffle_classes(rows: DataFrame, seed: int, purpose: str) -> Numbered:
@@ -46,6 +48,11 @@ def apportion(count: int, sizes: Mapping[int, int]) -> dict[int, int]:
     return shares
 
 
+def share_of(total: int, share: float) -> int:
+    """A share of so many rows, rounded up. The share counts as the decimal it is written as."""
+    return math.ceil(total * Fraction(str(share)))
+
+
 def take_evenly(shuffled: Numbered, quotas: Mapping[int, int]) -> Numbered:
     """Mark each class's quota of rows as ``taken``, and renumber the other rows from 0.
 
@@ -70,7 +77,7 @@ def split_stratified(rows: DataFrame, shares: Mapping[str, float], seed: int) ->
     total = sum(left.sizes.values())
     split = F.lit(None)
     for name, share in shares.items():
-        count = min(math.ceil(total * Fraction(str(share))), sum(left.sizes.values()))
+        count = min(share_of(total, share), sum(left.sizes.values()))
         left = take_evenly(left, apportion(count, left.sizes))
         marked = left.rows.withColumn("split", F.coalesce(split, F.when(F.col("taken"), name)))
         left, split = Numbered(marked, left.sizes), F.col("split")
@@ -99,12 +106,22 @@ def part(rows: DataFrame, name: str) -> DataFrame:
 def summarize_sets(rows: DataFrame, by: str = "split") -> DataFrame:
     """Size, class counts and return rate of each set."""
     return rows.groupBy(by).agg(
-        F.count("*").alias("orders"),
-        F.count_if(F.col(LABEL) == 0).alias("delivered"),
-        F.count_if(F.col(LABEL) == 1).alias("returned"),
-        F.avg(LABEL).alias("rto_rate"),
+        count_rows(rows).alias("orders"),
+        count_class(rows, 0).alias("delivered"),
+        count_class(rows, 1).alias("returned"),
+        mean(rows, F.col(LABEL)).alias("rto_rate"),
     )
 
 
+def summarize_planned_split(rows: DataFrame, test_share: float) -> DataFrame:
+    """:func:`summarize_sets` of a stratified split, which follows from the class sizes alone."""
+    sizes = class_sizes(rows)
+    tested = apportion(share_of(sum(sizes.values()), test_share), sizes)
+    cells = [(TEST, label, tested[label]) for label in sizes]
+    cells += [(TRAIN, label, size - tested[label]) for label, size in sizes.items()]
+    counted = literal_table(rows.sparkSession, cells, schema(split=TEXT, is_rto=INT, copies=BIGINT))
+    return summarize_sets(counted.where(F.col(COPIES) > 0))
+
+
 def _by_class(values: Mapping[int, int]) -> Column:
     return F.when(F.col(LABEL) == 1, values.get(1, 0)).otherwise(values.get(0, 0)).cast("bigint")

@@ -96,9 +96,7 @@ def validation_split(
 def split_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Report the size, class counts and return rate of the train and the test set."""
     inputs = Inputs(spark, data_dir, settings)
-    shares = {splitting.TEST: settings.test_share}
-    rows = splitting.split_stratified(_outcomes(inputs), shares, settings.seed)
-    return splitting.summarize_sets(rows)
+    return splitting.summarize_planned_split(inputs.counted_orders(), settings.test_share)
 
 
 def stratified_folds(
