@@ -45,7 +45,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 
 # Options that override the settings, and options that go to the jobs which have such a parameter.
 _SETTING_OPTIONS = ("work_dir", "exports_dir", "model_dir", "states", "sample_size")
-_JOB_OPTIONS = ("stage", "sql", "table", "since", "through")
+_JOB_OPTIONS = ("stage", "sql", "table", "tables", "since", "through")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -97,8 +97,9 @@ def _parser() -> argparse.ArgumentParser:
     add("--states", nargs="*", help="the dashboard's selection; none at all keeps every state")
     add("--sample-size", type=int, help="orders to display, 5 to 20")
     add("--stage", choices=stages.STAGES, help="run_all_stages: run this stage alone")
-    add("--sql", help="adhoc_sql: the statement")
-    add("--table", help="table_preview: the table")
+    add("--sql", help="adhoc_sql, explore_loaded_feeds: the statement")
+    add("--table", help="table_preview: the table or ingested feed")
+    add("--tables", nargs="+", help="table_info: the tables or ingested feeds")
     add("--since", type=date.fromisoformat, help="append_new_files: the first day to load")
     add("--through", type=date.fromisoformat, help="append_new_files: the last day to load")
     add("--output", help="new folder for the whole result")

@@ -45,6 +45,11 @@ def pair_orders(order_lines: DataFrame, shipments: DataFrame) -> DataFrame:
     return _pair(order_lines, _reports(shipments))
 
 
+def pairs_with_status(order_lines: DataFrame, shipments: DataFrame) -> DataFrame:
+    """The pairs whose report has any status; ``is_rto`` is null where that settles nothing."""
+    return _pair(order_lines, _reports(shipments).where(F.col("order_status").isNotNull()))
+
+
 def label(order_lines: DataFrame, shipments: DataFrame) -> DataFrame:
     """The labeled orders: the pairs whose status says returned or delivered."""
     return _pair(order_lines, _reports(shipments).where(F.col(LABEL).isNotNull()))
@@ -59,12 +64,16 @@ def label_counted(
 
 
 def count_labels(order_lines: DataFrame, shipments: DataFrame) -> DataFrame:
+    """:func:`tally_labels` straight from the two tables, without listing their pairs."""
+    reports = _reports(shipments).where(F.col("order_status").isNotNull())
+    return tally_labels(_pair_counted(order_lines, reports, []))
+
+
+def tally_labels(pairs: DataFrame) -> DataFrame:
     """One row that counts the returned, delivered and unlabeled among pairs with a status.
 
     ``returned_pct`` is a share of the labeled pairs, but ``delivered_pct`` of all of them.
     """
-    reports = _reports(shipments).where(F.col("order_status").isNotNull())
-    pairs = _pair_counted(order_lines, reports, [])
     total, labeled = count_rows(pairs), count_values(pairs, LABEL)
     returned, delivered = count_class(pairs, 1), count_class(pairs, 0)
     return pairs.agg(

@@ -45,3 +45,10 @@ def total(rows: DataFrame, value: Column) -> Column:
 def mean(rows: DataFrame, value: Column) -> Column:
     """The mean of a value where it is not null."""
     return F.try_divide(total(rows, value), count_rows(rows, value.isNotNull()))
+
+
+def checksum(*columns: str) -> Column:
+    """A number that changes with any value in these columns, but not with the order of the rows."""
+    # Hashes pass over nulls, so which values are null goes in as well.
+    hashes = F.xxhash64(*columns, *map(F.isnull, columns))
+    return F.sum(hashes.cast("decimal(20,0)"))

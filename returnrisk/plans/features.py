@@ -45,7 +45,7 @@ def build_order_features(
     """Add the 24 features to the saved labeled orders, and save them as Parquet and as CSV."""
     inputs = Inputs(spark, data_dir, settings)
     labeled = inputs.saved_labeled_orders()
-    features = inputs.workspace.save(FEATURE_TABLE, order_features(labeled))
+    features = inputs.save(FEATURE_TABLE, order_features(labeled))
     shape = features.agg(
         labeled.agg(F.count("*")).scalar().alias("input_rows"),
         F.lit(len(labeled.columns)).alias("input_columns"),
@@ -130,7 +130,7 @@ def merge_history_tables(
             orders = orders.union(label(lines, old_reports)).union(label(old_lines, reports))
         added = checkpoint(history.count_history(with_place(orders)))
         name = f"exports-{table.folder.next_number()}"
-        table.merge(name, added, history.add_up, {"merged_files": new_ids, "added": added})
+        table.merge(name, added, {"merged_files": new_ids, "added": added})
 
     latest = table.folder.read("added", HISTORY, table.folder.loads_of("added")[-1:])
     new_orders = latest.select(*GROUP, F.col("orders").alias("new_orders"))
@@ -172,16 +172,20 @@ def featurize_new_orders(
 
     The new orders' own statuses play no part, and no new order affects another.
     """
-    inputs = Inputs(spark, data_dir, settings)
+    return new_order_features(Inputs(spark, data_dir, settings)).drop(LABEL)
+
+
+def new_order_features(inputs: Inputs) -> DataFrame:
+    """Key and model inputs of the newly exported orders, and their label where it is known."""
     histories, (lines, reports) = run_together(
-        spark,
+        inputs.spark,
         [
             lambda: Lookup.of(inputs.saved_histories().read()),
             lambda: _exported_orders(inputs.export_files()),
         ],
     )
     orders = with_row_features(pair_orders(lines, reports))
-    return history.with_known_history(orders, histories).select(ORDER_KEY, *MODEL_INPUTS)
+    return history.with_known_history(orders, histories).select(ORDER_KEY, *MODEL_INPUTS, LABEL)
 
 
 def _feature_group(inputs: Inputs, source: str, group: StructType) -> DataFrame:

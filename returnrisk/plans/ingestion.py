@@ -1,19 +1,20 @@
 """Loading CSV exports, and looking at and cleaning the loaded tables."""
 
 import logging
+from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from returnrisk.config import DEFAULTS, Settings
 from returnrisk.features.cleaning import clean
 from returnrisk.operators.staging import spread
 from returnrisk.plans.inputs import Inputs
-from returnrisk.schemas import FEED_OF_TABLE, FEEDS
+from returnrisk.schemas import BIGINT, DOUBLE, FEED_OF_TABLE, FEEDS, INT, TEXT, schema
 from returnrisk.sources import feeds
 from returnrisk.sources.exports import parse_exports
-from returnrisk.sources.tables import describe_tables
+from returnrisk.sources.tables import describe_tables, first_rows, literal_table, union_all
 
 __all__ = [
     "ingest_manifest",
@@ -22,6 +23,7 @@ __all__ = [
     "read_shipment_files",
     "rejected_export_records",
     "infer_feed_schemas",
+    "explore_loaded_feeds",
     "table_info",
     "table_preview",
     "status_distribution",
@@ -33,14 +35,36 @@ __all__ = [
 log = logging.getLogger(__name__)
 
 PREVIEW_ROWS = 5
-
+LOGGED_MISSING_FILES = 100
+
+FEED_PREVIEW = schema(
+    feed=TEXT,
+    column_name=TEXT,
+    preview_row=INT,
+    column_type=TEXT,
+    column_count=INT,
+    row_count=BIGINT,
+    number_value=DOUBLE,
+    text_value=TEXT,
+)
+
+# Each side is counted by key before the join, so a key that repeats on both multiplies as numbers.
 RETURNS_BESIDE_COURIER_FAILURES = """
-    WITH marketplace AS (
-        SELECT lower(s.state) AS state,
+    WITH line_counts AS (
+        SELECT sub_order_no, count(*) AS copies FROM order_lines GROUP BY 1
+    ), report_counts AS (
+        SELECT sub_order_num,
+               lower(state) AS state,
                count(*) AS reports,
-               count(CASE WHEN lower(s.order_status) IN ('return', 'rto', 'cancelled') THEN 1 END)
+               count(CASE WHEN lower(order_status) IN ('return', 'rto', 'cancelled') THEN 1 END)
                    AS returns
-        FROM order_lines o JOIN shipments s ON o.sub_order_no = s.sub_order_num
+        FROM shipments
+        GROUP BY 1, 2
+    ), marketplace AS (
+        SELECT /*+ MERGE(line_counts) */ state,
+               CAST(sum(copies * reports) AS BIGINT) AS reports,
+               CAST(sum(copies * returns) AS BIGINT) AS returns
+        FROM line_counts JOIN report_counts ON sub_order_no = sub_order_num
         GROUP BY 1
     ), courier AS (
         SELECT lower(receiver_state) AS state,
@@ -57,22 +81,34 @@ RETURNS_BESIDE_COURIER_FAILURES = """
 def ingest_manifest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Load every listed export into its feed's table, and report what each file added.
 
-    A missing file is warned about and skipped, records with too many fields are set aside, and a
+    Missing files are warned about and skipped, records with too many fields are set aside, and a
     rerun replaces the tables.
     """
     inputs = Inputs(spark, data_dir, settings)
     tables = inputs.feed_tables()
-    loaded_feeds = tables.replace(inputs.export_files())
-
-    missing = tables.files().where(~F.col("arrived")).select("file_id", "feed", "file_name")
-    for file in missing.toLocalIterator(prefetchPartitions=True):
-        log.warning("file %d of feed %s never came and is skipped: %s", *file)
-    if loaded_feeds:
-        columns = describe_tables({feed: tables.table(feed) for feed in loaded_feeds})
-        inputs.workspace.report("feed_tables", columns)
+    if loaded := _load_listed(inputs, tables):
+        inputs.workspace.report("feed_tables", describe_tables(loaded))
     return feeds.manifest(tables.files())
 
 
+def explore_loaded_feeds(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, sql: str | None = None
+) -> DataFrame:
+    """Load every feed as its files have it, and show its columns, types, size and first five rows.
+
+    No schema is assumed: a feed's table has its files' cleaned headers, typed by their values. The
+    result has a row for each value shown, or for each column of a table without records. With
+    ``sql`` it is instead that statement's result over the tables, which go by their feeds' names.
+    """
+    inputs = Inputs(spark, data_dir, settings)
+    stored = feeds.FeedTables(spark, inputs.workspace.path("feeds_as_exported"), declared={})
+    tables = {feed: rows.drop(*feeds.ORIGIN) for feed, rows in _load_listed(inputs, stored).items()}
+    if sql is not None:
+        return _run_sql(spark, sql, tables)
+    previews = (_preview_cells(feed, rows) for feed, rows in tables.items())
+    return union_all([literal_table(spark, [], FEED_PREVIEW), *previews])
+
+
 def append_new_files(
     spark: SparkSession,
     data_dir: str,
@@ -133,19 +169,26 @@ def infer_feed_schemas(
     return feeds.infer_columns(_all_records(inputs))
 
 
-def table_info(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """List the columns, types and row counts of the order, shipment and courier tables."""
+def table_info(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    tables: Sequence[str] = tuple(FEED_OF_TABLE),
+) -> DataFrame:
+    """List the columns, types and row counts of the order, shipment and courier tables.
+
+    ``tables`` may name others, of the data folder or of any ingested feed.
+    """
     inputs = Inputs(spark, data_dir, settings)
-    return describe_tables({name: inputs.table_as_stored(name) for name in FEED_OF_TABLE})
+    return describe_tables({name: inputs.table_as_stored(name) for name in tables})
 
 
 def table_preview(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, table: str = "consignments"
 ) -> DataFrame:
-    """Show a table's first five rows, in the order of its columns from left to right."""
+    """Show the first five rows of a table or ingested feed, by its columns from left to right."""
     inputs = Inputs(spark, data_dir, settings)
-    rows = inputs.table(table)
-    return rows.orderBy(*map(F.asc_nulls_last, rows.columns)).limit(PREVIEW_ROWS)
+    return first_rows(inputs.table(table), PREVIEW_ROWS)
 
 
 def status_distribution(
@@ -163,14 +206,13 @@ def adhoc_sql(
     settings: Settings = DEFAULTS,
     sql: str = RETURNS_BESIDE_COURIER_FAILURES,
 ) -> DataFrame:
-    """Run Spark SQL over ``order_lines``, ``shipments`` and ``consignments``.
+    """Run Spark SQL over ``order_lines``, ``shipments``, ``consignments`` and any ingested feed.
 
     The default statement sets each state's returns beside the courier's failures there.
     """
     inputs = Inputs(spark, data_dir, settings)
-    for name in FEED_OF_TABLE:
-        inputs.table(name).createOrReplaceTempView(name)
-    return spark.sql(sql)
+    names = {*FEED_OF_TABLE, *inputs.feed_tables().names()}
+    return _run_sql(spark, sql, {name: inputs.table(name) for name in names if inputs.has(name)})
 
 
 def clean_shipments(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -191,3 +233,52 @@ def clean_consignments(
 def _all_records(inputs: Inputs) -> DataFrame:
     files = inputs.export_files().select("file_id", "feed", "content")
     return parse_exports(spread(files))
+
+
+def _load_listed(inputs: Inputs, tables: feeds.FeedTables) -> dict[str, DataFrame]:
+    """Load all exports anew. Each missing file gets a warning in ``reports/missing_files``."""
+    loaded_feeds = tables.replace(inputs.export_files())
+    file = ("file_id", "feed", "file_name")
+    warning = F.format_string("file %d of feed %s never came and is skipped: %s", *file)
+    missing = tables.files().where(~F.col("arrived")).select(*file, warning.alias("warning"))
+    saved = inputs.workspace.save_json("reports/missing_files", missing)
+    if shown := [row["warning"] for row in saved.orderBy("file_id").take(LOGGED_MISSING_FILES)]:
+        where = inputs.workspace.path("reports/missing_files")
+        log.warning("files are missing, and %s lists them all:\n  %s", where, "\n  ".join(shown))
+    return {feed: tables.table(feed) for feed in loaded_feeds}
+
+
+def _run_sql(spark: SparkSession, sql: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+    for name, rows in tables.items():
+        rows.createOrReplaceTempView(f"`{name.replace('`', '``')}`")
+    return spark.sql(sql)
+
+
+def _preview_cells(feed: str, table: DataFrame) -> DataFrame:
+    """A row for each value of a table's first records, taking its columns in name order."""
+    columns = sorted(
+        (name.removesuffix(feeds.RENAMED), kind, f"_{place}")
+        for place, (name, kind) in enumerate(table.dtypes)
+    )
+    plain = table.toDF(*(f"_{place}" for place in range(len(columns))))
+    first = first_rows(plain.select(*(alias for *_, alias in columns)), PREVIEW_ROWS)
+    place = F.row_number().over(Window.orderBy(*map(F.asc_nulls_last, first.columns)))
+    shown = first.withColumns({"feed": F.lit(feed), "preview_row": place})
+    size = table.agg(F.lit(feed).alias("feed"), F.count("*").alias("row_count"))
+
+    def cell(name: str, kind: str, alias: str) -> Column:
+        is_number = kind in ("bigint", "double")
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(kind).alias("column_type"),
+            (F.col(alias) if is_number else F.lit(None)).cast(DOUBLE).alias("number_value"),
+            (F.lit(None) if is_number else F.col(alias)).cast(TEXT).alias("text_value"),
+        )
+
+    return size.join(shown, "feed", "left").select(
+        "feed",
+        "row_count",
+        F.zeroifnull("preview_row").alias("preview_row"),
+        F.lit(len(columns)).alias("column_count"),
+        F.inline(F.array(*(cell(*column) for column in columns))),
+    )

@@ -1,6 +1,7 @@
 """Where a job's inputs come from."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,7 +23,7 @@ from returnrisk.schemas import (
 )
 from returnrisk.sources import landing, storage
 from returnrisk.sources.feeds import FeedTables
-from returnrisk.sources.loads import KeyedTable
+from returnrisk.sources.loads import CompactTable, LoadFolder
 from returnrisk.sources.tables import read_table, stream_table
 from returnrisk.sources.workspace import Workspace
 
@@ -40,9 +41,9 @@ TRAINING_COLUMNS = (ORDER_KEY, *MODEL_INPUTS, LABEL)
 class Inputs:
     """The tables that a job starts from.
 
-    Labeled orders and features are read from the work folder if an earlier job saved them there,
-    so the large join is paid for once. If not, a ``saved_*`` method makes and saves them, and any
-    other method computes just what is asked from the source tables.
+    Labeled orders and features are read from the work folder if an earlier job saved them there
+    from the same source files, so the large join is paid for once. If not, a ``saved_*`` method
+    makes and saves them, and any other method computes just what is asked from the source tables.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, settings: Settings) -> None:
@@ -51,20 +52,50 @@ class Inputs:
         self.settings = settings
         self.workspace = Workspace(spark, settings.work_dir)
 
+    @cached_property
+    def order_source(self) -> str:
+        """A fingerprint of the files behind the order lines and the shipment reports."""
+        if self.settings.work_dir is None:
+            return "this run"
+        ingested = self.workspace.path(FEED_FOLDER)
+        names = ("order_lines", "shipments")
+        paths = {ingested if self._feed_of(name) else self._source_path(name) for name in names}
+        return storage.fingerprint(self.spark, *paths)
+
+    @cached_property
+    def export_source(self) -> str:
+        """A fingerprint of the CSV exports and of their list."""
+        paths = filter(None, [self.settings.exports_dir, self._source_path("csv_files")])
+        return storage.fingerprint(self.spark, *paths)
+
     def is_saved(self, name: str) -> bool:
-        """Whether the workspace has a table, and the orders have not been labeled anew since."""
-        return self.workspace.has(name, not_before=LABELED_TABLE)
+        """Whether the workspace has an output that was made from the orders as they are now."""
+        source = self.workspace.source_of(name)
+        return source is not None and source == self.order_source
+
+    def save(self, name: str, rows: DataFrame) -> DataFrame:
+        """Save a table that derives from the orders for later jobs, and read it back."""
+        source = self.order_source
+        saved = self.workspace.save(name, rows)
+        self.workspace.record_source(name, source)
+        return saved
+
+    def has(self, name: str) -> bool:
+        """Whether the data folder or an ingested feed provides a table."""
+        return storage.exists(self.spark, self._source_path(name)) or bool(self._feed_of(name))
 
     def table(self, name: str) -> DataFrame:
-        """A table of the data folder, or else the table that ingesting its feed has built."""
-        if self._is_ingested(name):
+        """A table of the data folder, or else the table that ingesting a feed has built."""
+        if name not in TABLES:
+            return self.table_as_stored(name)
+        if self._feed_of(name):
             return self.table_as_stored(name).select(*TABLES[name].names)
         return read_table(self.spark, self.data_dir, name)
 
     def table_as_stored(self, name: str) -> DataFrame:
         """:meth:`table` with the columns and types of its files in place of the declared ones."""
-        if self._is_ingested(name):
-            return self.feed_tables().table(FEED_OF_TABLE[name])
+        if feed := self._feed_of(name):
+            return self.feed_tables().table(feed)
         return self.spark.read.parquet(self._source_path(name))
 
     def feed_tables(self) -> FeedTables:
@@ -83,17 +114,9 @@ class Inputs:
         """
         if self.settings.exports_dir is None:
             return self.table("csv_files")
-        found = landing.scan_export_folder(self.spark, self.settings.exports_dir)
         if not storage.exists(self.spark, self._source_path("csv_files")):
-            return found
-        return landing.fetch_listed(self.table("csv_files"), found)
-
-    def arriving_export_files(self) -> DataFrame:
-        """The CSV exports as a stream: those of ``exports_dir`` if that is set, else the table."""
-        folder, limit = self.settings.exports_dir, self.settings.files_per_batch
-        if folder is None:
-            return self.arrivals("csv_files")
-        return landing.stream_export_folder(self.spark, folder, limit)
+            return landing.scan_export_folder(self.spark, self.settings.exports_dir)
+        return landing.fetch_listed(self.table("csv_files"), self.settings.exports_dir)
 
     def order_tables(self) -> tuple[DataFrame, DataFrame]:
         """The order lines and the shipment reports."""
@@ -154,27 +177,29 @@ class Inputs:
     def saved_labeled_orders(self) -> DataFrame:
         """The saved labeled orders."""
         if not self.is_saved(LABELED_TABLE):
-            self.workspace.save(LABELED_TABLE, label(*self.order_tables()))
+            self.save(LABELED_TABLE, label(*self.order_tables()))
         return self.workspace.load(LABELED_TABLE, LABELED_ORDERS)
 
     def saved_features(self) -> DataFrame:
         """The saved feature table."""
         if not self.is_saved(FEATURE_TABLE):
-            self.workspace.save(FEATURE_TABLE, order_features(self.saved_labeled_orders()))
+            self.save(FEATURE_TABLE, order_features(self.saved_labeled_orders()))
         return self.workspace.load(FEATURE_TABLE, ORDER_FEATURES)
 
-    def saved_histories(self, rebuild: bool = False) -> KeyedTable:
+    def saved_histories(self, rebuild: bool = False) -> CompactTable:
         """The saved pin, state and product histories."""
-        path = self.workspace.path(HISTORY_TABLE)
-        table = KeyedTable(self.spark, path, history.HISTORY, history.GROUP)
-        if rebuild or not table.folder.loads():
+        folder = LoadFolder(self.spark, self.workspace.path(HISTORY_TABLE))
+        table = CompactTable(folder, "counts", history.HISTORY, history.add_up)
+        if rebuild or not folder.loads():
             table.replace("labeled-orders", history.count_history(self.counted_history_keys()))
         return table
 
     def _source_path(self, name: str) -> str:
         return f"{self.data_dir}/{name}.parquet"
 
-    def _is_ingested(self, name: str) -> bool:
-        if name not in FEED_OF_TABLE or storage.exists(self.spark, self._source_path(name)):
-            return False
-        return self.feed_tables().has(FEED_OF_TABLE[name])
+    def _feed_of(self, name: str) -> str | None:
+        """The ingested feed that a table's name stands for, if the data folder lacks that table."""
+        if storage.exists(self.spark, self._source_path(name)):
+            return None
+        feed = FEED_OF_TABLE.get(name, name)
+        return feed if self.feed_tables().has(feed) else None

@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from returnrisk.config import DEFAULTS, Settings
-from returnrisk.features.labels import SHIPMENT_STATUS, count_labels, label, latest_reports
+from returnrisk.features import labels
+from returnrisk.functions.counting import checksum
 from returnrisk.operators.concurrency import run_together
+from returnrisk.operators.staging import stage
 from returnrisk.plans.inputs import LABELED_TABLE, Inputs
 from returnrisk.reports import rates
-from returnrisk.schemas import LABELED_ORDERS, SHIPMENT_KEY, TIMESTAMP
+from returnrisk.schemas import LABEL, LABELED_ORDERS, SHIPMENT_KEY, TABLES, TIMESTAMP
 from returnrisk.sources.csv import read_written_csv, write_csv
-from returnrisk.sources.loads import KeyedTable
+from returnrisk.sources.loads import CompactTable, LoadFolder
 
 __all__ = ["label_orders", "label_audit", "csv_round_trip", "upsert_shipment_status"]
 
@@ -26,26 +28,28 @@ def label_orders(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     counts and of the return rates by state and for the ten riskiest products.
     """
     inputs = Inputs(spark, data_dir, settings)
-    labeled = inputs.workspace.save(LABELED_TABLE, label(*inputs.order_tables()))
+    pairs = stage(labels.pairs_with_status(*inputs.order_tables()))
+    labeled = pairs.where(F.col(LABEL).isNotNull())
     reports = {
-        "label_audit": lambda: label_audit(spark, data_dir, settings),
+        "label_audit": lambda: labels.tally_labels(pairs),
         "state_rates": lambda: rates.ranked_states(labeled),
         "top_products": lambda: rates.riskiest_products(labeled, 10),
     }
-    run_together(
+    saved, *_ = run_together(
         spark,
         [
+            lambda: inputs.save(LABELED_TABLE, labeled),
             lambda: write_csv(labeled, inputs.workspace.path(LABELED_EXPORT)),
             lambda: inputs.workspace.report_all(reports),
         ],
     )
-    return labeled
+    return saved
 
 
 def label_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count returned, delivered and ambiguous pairs before the ambiguous ones are dropped."""
     inputs = Inputs(spark, data_dir, settings)
-    return count_labels(*inputs.order_tables())
+    return labels.count_labels(*inputs.order_tables())
 
 
 def csv_round_trip(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -61,28 +65,39 @@ def upsert_shipment_status(
 ) -> DataFrame:
     """Merge shipment reports, period by period, into a table of each sub-order's current status.
 
-    A period whose reports are in already is skipped, so a stopped backfill goes on where it was.
+    A load is named for its content. A period is skipped only if these very reports are in already,
+    so a stopped backfill goes on where it was and any change is merged.
     """
     inputs = Inputs(spark, data_dir, settings)
-    path = inputs.workspace.path("shipment_status")
-    table = KeyedTable(spark, path, SHIPMENT_STATUS, [SHIPMENT_KEY])
+    statuses = ShipmentStatuses(spark, inputs.workspace.path("shipment_status"))
     shipments = inputs.table("shipments")
 
     period = F.floor((F.year("loaded_at") * 12 + F.month("loaded_at") - 1) / months_per_load)
-    for number, size in sorted(shipments.groupBy(period).count().collect()):
+    contents = shipments.groupBy(period).agg(checksum(*shipments.columns))
+    for number, content in sorted(contents.collect()):
         first, after = (_month_start((number + step) * months_per_load) for step in (0, 1))
         loaded_at = F.col("loaded_at")
         reports = shipments.where(
             (loaded_at >= F.lit(first).cast(TIMESTAMP)) & (loaded_at < F.lit(after).cast(TIMESTAMP))
         )
-        merge_reports(table, f"{first}-{size}-reports", reports)
-    return table.read()
+        statuses.merge(f"{first}-{content}", reports)
+    return statuses.current.read()
 
 
-def merge_reports(table: KeyedTable, name: str, reports: DataFrame) -> None:
-    """Merge one load of reports. Those without a key are set aside in ``keyless``."""
-    has_key = F.col(SHIPMENT_KEY).isNotNull()
-    table.merge(name, reports.where(has_key), latest_reports, {"keyless": reports.where(~has_key)})
+class ShipmentStatuses:
+    """The ``current`` report of each sub-order, and the ``keyless`` reports that were set aside."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        folder = LoadFolder(spark, path)
+        columns, combine = labels.SHIPMENT_STATUS, labels.latest_reports
+        self.current = CompactTable(folder, "current", columns, combine)
+        self.keyless = CompactTable(folder, "keyless", TABLES["shipments"])
+
+    def merge(self, name: str, reports: DataFrame) -> None:
+        """Merge one load. Reports that an earlier load brought change nothing, keyless or not."""
+        has_key = F.col(SHIPMENT_KEY).isNotNull()
+        set_aside = self.keyless.adding(reports.where(~has_key).exceptAll(self.keyless.read()))
+        self.current.merge(name, reports.where(has_key), set_aside)
 
 
 def _month_start(months_since_year_zero: int) -> date:

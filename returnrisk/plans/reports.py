@@ -162,7 +162,7 @@ def dashboard_summary_table(
     inputs = Inputs(spark, data_dir, settings)
     orders = inputs.counted_orders(STATE, "order_date", "pin", "final_price")
     summary = dashboard.summarize(with_place(with_calendar(orders)))
-    return inputs.workspace.save(SUMMARY_TABLE, summary)
+    return inputs.save(SUMMARY_TABLE, summary)
 
 
 def dashboard_from_summary(

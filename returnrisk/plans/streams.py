@@ -4,8 +4,6 @@ Each takes in the files that have arrived since its last run in the same ``work_
 its table as it then stands. With ``stream_interval`` set it keeps running instead.
 """
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from returnrisk.config import DEFAULTS, Settings
@@ -23,8 +21,6 @@ __all__ = [
     "pin_history_stream",
 ]
 
-log = logging.getLogger(__name__)
-
 
 def score_request_stream(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
@@ -56,8 +52,11 @@ def ingest_files_stream(
     """Load export files as they land, each once, and report every feed's totals."""
     inputs = Inputs(spark, data_dir, settings)
     stream = ExportStream(spark, inputs.workspace.path("streams/exports"))
-    files = inputs.arriving_export_files()
-    stream.start(files, settings.stream_interval).awaitTermination()
+    interval = settings.stream_interval
+    if settings.exports_dir is None:
+        stream.start(inputs.arrivals("csv_files"), interval).awaitTermination()
+    else:
+        stream.follow(settings.exports_dir, settings.files_per_batch, interval).awaitTermination()
     return stream.read()
 
 
@@ -67,14 +66,8 @@ def label_orders_stream(
     """Label orders as order lines and shipment reports arrive, whichever comes first."""
     inputs = Inputs(spark, data_dir, settings)
     stream = LabelStream(spark, inputs.workspace.path("streams/labels"))
-    stream.lay_out(*inputs.order_tables())
-    order_lines = inputs.arrivals("order_lines")
-    shipments = inputs.arrivals("shipments")
-    query = stream.start(order_lines, shipments, settings.stream_interval)
-    query.awaitTermination()
-    joins = [state for progress in query.recentProgress for state in progress["stateOperators"]]
-    if too_late := sum(state["numRowsDroppedByWatermark"] for state in joins):
-        log.warning("%d rows came too far out of load order to be paired", too_late)
+    order_lines, shipments = inputs.arrivals("order_lines"), inputs.arrivals("shipments")
+    stream.start(order_lines, shipments, settings.stream_interval).awaitTermination()
     return stream.read()
 
 

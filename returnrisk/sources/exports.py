@@ -19,7 +19,10 @@ NULL_WORDS = ("", "NA", "N/A", "null", "NULL", "None", "NaN", "nan")
 
 # A quote opens a field only at its start. Possessive quantifiers keep matching linear and off the
 # stack, however long a value is.
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
+_QUOTED_TEXT, _PLAIN_TEXT = r'(?:[^"]++|"")*+', r"(?:[^,\r\n]++|\r(?!\n))*+"
+_FIELD = f'(?:"{_QUOTED_TEXT}")?+{_PLAIN_TEXT}'
+# Whole fields, and then one whose quotes are still open at the end.
+_OPEN_FIELDS = rf'(?:(?:"{_QUOTED_TEXT}"|(?!")){_PLAIN_TEXT},)*+"{_QUOTED_TEXT}\z'
 # A record starts anywhere but on a leading byte-order mark or an empty line.
 _RECORD = rf"(?!\A\uFEFF|\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 
@@ -29,6 +32,23 @@ def clean_header(name: Column) -> Column:
     return F.translate(F.lower(strip(name)), " ", "_")
 
 
+def first_record(content: Column) -> Column:
+    """The text of a file's header; null if it has no record."""
+    return F.regexp_substr(content, F.lit(_RECORD))
+
+
+def closes_quotes(line: Column) -> Column:
+    """Whether a quoted value that reaches into a line ends in it."""
+    return line.rlike(f'^{_QUOTED_TEXT}"')
+
+
+def ends_inside_quotes(line: Column, starts_inside: bool) -> Column:
+    """Whether a line's break lies in a quoted value, given whether its start does."""
+    if starts_inside:
+        return line.rlike(rf'^{_QUOTED_TEXT}(?:\z|"{_PLAIN_TEXT},{_OPEN_FIELDS})')
+    return line.rlike(f"^{_OPEN_FIELDS}")
+
+
 def parse_exports(files: DataFrame) -> DataFrame:
     """Cut each file's ``content`` into records, keeping the file's other columns.
 
@@ -38,12 +58,11 @@ def parse_exports(files: DataFrame) -> DataFrame:
     """
     carried = [name for name in files.columns if name != "content"]
     content = F.col("content")
-    first_record = F.regexp_substr(content, F.lit(_RECORD))
     headed = files.select(
         *carried,
         content,
         content.isNotNull().alias("arrived"),
-        F.transform(_fields(first_record), clean_header).alias("header"),
+        F.transform(_fields(first_record(content)), clean_header).alias("header"),
     )
     each_record = F.posexplode_outer(F.regexp_extract_all(content, F.lit(_RECORD), 0))
     texts = headed.select(*carried, "arrived", "header", each_record.alias("record", "text"))

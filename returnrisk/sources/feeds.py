@@ -1,6 +1,7 @@
 """From parsed exports to typed rows, and to one table for each feed."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,14 +11,20 @@ from returnrisk.functions.numbers import PLAIN_DECIMAL, parse_decimal, parse_who
 from returnrisk.operators.joins import broadcast_if_small
 from returnrisk.operators.staging import checkpoint, spread, stage
 from returnrisk.schemas import BIGINT, BOOLEAN, DOUBLE, FEEDS, TEXT, TIMESTAMP, schema
+from returnrisk.sources import storage
 from returnrisk.sources.exports import HEADER, LOADED, REJECTED, parse_exports, without_null_words
-from returnrisk.sources.loads import LoadFolder, folder_name
+from returnrisk.sources.loads import CompactTable, LoadFolder, folder_name
+from returnrisk.sources.tables import literal_table
 
 # Sellers add remarks to these headers, so they are recognized by how they start.
 PREFIXED_HEADERS = ("supplier_listed_price", "supplier_discounted_price")
 
-# Column names become table schemas. More than this means that files lack their header line.
-MAX_FEED_COLUMNS = 10_000
+# Files that lack their header line bring ever new names. A feed's most widespread names become
+# columns, and the values under any others are kept as a list of names and values.
+MAX_FEED_COLUMNS = 1000
+OTHER_VALUES = "other values"
+# Marks a header that cannot name a column as it is. No cleaned header has a space.
+RENAMED = " (exported)"
 
 LOADED_FILES = schema(
     file_id=BIGINT,
@@ -31,6 +38,9 @@ LOADED_FILES = schema(
 )
 REJECTED_RECORDS = schema(file_id=BIGINT, feed=TEXT, text=TEXT)
 
+# The columns that say where a row of a feed's table came from.
+ORIGIN = ("file_id", "loaded_at")
+
 # What makes two files the same file.
 SAME_NAME = ("feed", "file_name")
 SAME_NAME_AND_CONTENT = ("feed", "file_name", "digest")
@@ -52,24 +62,30 @@ def feed_rows(
     declared: StructType,
     further: Sequence[tuple[str, str]] = (),
     kept: Sequence[str] = ("file_id",),
+    keep_others: bool = False,
 ) -> DataFrame:
     """Loaded records as some ``kept`` columns, the declared ones and ``further`` (name, type) ones.
 
-    Columns are found by header name. Absent columns and unreadable numbers are null.
+    Columns are found by header name. Absent columns and unreadable numbers are null. Values under
+    any other header are dropped, or with ``keep_others`` listed in a last column.
     """
     names = [*declared.names, *(name for name, _ in further)]
     # Exploding zero or one value drops the other records. A filter would be pushed below the
     # parser, which would then split every record twice.
     wanted = F.when(F.col("kind") == LOADED, F.array("values"))
     loaded = records.select(*kept, "header", F.explode(wanted).alias("values"))
-    texts = loaded.select(*kept, *(_field(name).alias(f"_{i}") for i, name in enumerate(names)))
+    cells = F.arrays_zip("header", "values").cast("array<struct<name: string, value: string>>")
+    others = F.filter(cells, lambda cell: ~F.array_contains(F.lit(names), cell["name"]))
+    last = [others.alias(OTHER_VALUES)] if keep_others else []
+    fields = (_field(name, name in declared.names).alias(f"_{i}") for i, name in enumerate(names))
+    texts = loaded.select(*kept, *fields, *last)
 
     values = {name: without_null_words(F.col(f"_{i}")) for i, name in enumerate(names)}
     typed = [_parse(values[field.name], field.dataType).alias(field.name) for field in declared]
     for name, kind in further:
         is_free = name and name not in kept
-        typed.append(values[name].try_cast(kind).alias(name if is_free else f"{name} (exported)"))
-    return texts.select(*kept, *typed)
+        typed.append(values[name].try_cast(kind).alias(name if is_free else name + RENAMED))
+    return texts.select(*kept, *typed, *([OTHER_VALUES] if keep_others else []))
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
@@ -113,10 +129,23 @@ def infer_columns(records: DataFrame) -> DataFrame:
 
 
 class FeedTables:
-    """A table for each feed, the rejected records, and the record of which files are in."""
+    """A table for each feed, the rejected records, and the record of which files are in.
+
+    A feed's table has its ``declared`` columns, if any, and whichever others its files name.
+    """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, declared: Mapping[str, StructType] = FEEDS
+    ) -> None:
         self.folder = LoadFolder(spark, path)
+        self.declared = declared
+        self._files = CompactTable(self.folder, "files", LOADED_FILES)
+
+    def names(self) -> list[str]:
+        """The feeds that have a table."""
+        folders = storage.list_names(self.folder.spark, f"{self.folder.path}/feeds")
+        feeds = (unquote(folder.removeprefix("feed-")).strip("\0") for folder in folders)
+        return [feed for feed in feeds if self.has(feed)]
 
     def has(self, feed: str) -> bool:
         """Whether any file of a feed has been loaded."""
@@ -137,7 +166,7 @@ class FeedTables:
 
     def files(self) -> DataFrame:
         """The files taken in, with their numbers of loaded and rejected records."""
-        return self.folder.read("files", LOADED_FILES)
+        return self._files.read()
 
     def rejected(self) -> DataFrame:
         """The records set aside."""
@@ -171,19 +200,23 @@ class FeedTables:
 
     def _load(self, name: str, files: DataFrame, replace: bool) -> list[str]:
         records = stage(parse_exports(files), partition_by="feed")
-        further = _undeclared_columns(records, infer_types=replace)
+        further = _undeclared_columns(records, self.declared, infer_types=replace)
         tables = {}
         for feed, columns in further.items():
-            own = records.where(F.col("feed") == feed).withColumnRenamed("listed_at", "loaded_at")
-            rows = feed_rows(own, FEEDS.get(feed, schema()), columns, ("file_id", "loaded_at"))
-            tables[self._table_name(feed)] = rows
+            tables[self._table_name(feed)] = feed_rows(
+                records.where(F.col("feed") == feed).withColumnRenamed("listed_at", "loaded_at"),
+                self.declared.get(feed, schema()),
+                sorted(columns[:MAX_FEED_COLUMNS]),
+                ORIGIN,
+                keep_others=len(columns) > MAX_FEED_COLUMNS,
+            )
         tables["rejected"] = rejected_records(records)
-        by_file = records.groupBy("file_id", "feed", "file_name", "listed_at", "arrived")
-        tables["files"] = by_file.agg(
+        loaded = records.groupBy("file_id", "feed", "file_name", "listed_at", "arrived").agg(
             F.count_if(F.col("kind") == LOADED).alias("rows_loaded"),
             F.count_if(F.col("kind") == REJECTED).alias("rows_rejected"),
             F.max("digest").alias("digest"),
         )
+        tables |= {self._files.name: loaded} if replace else self._files.adding(loaded)
         self.folder.write(name, tables, replace)
         return list(further)
 
@@ -225,12 +258,15 @@ def daily_growth(listing: DataFrame, loaded_files: DataFrame) -> DataFrame:
 
 
 def _with_digest(files: DataFrame) -> DataFrame:
-    return files.withColumn("digest", F.sha2("content", 256))
+    """Add the ``digest`` of each content, unless the reader has given that of the whole file."""
+    own = F.sha2("content", 256)
+    digest = F.coalesce("digest", own) if "digest" in files.columns else own
+    return files.withColumn("digest", digest)
 
 
-def _field(name: str) -> Column:
+def _field(name: str, is_declared: bool) -> Column:
     header = F.col("header")
-    if name in PREFIXED_HEADERS:
+    if is_declared and name in PREFIXED_HEADERS:
         place = F.array_position(F.transform(header, lambda found: found.startswith(name)), True)
     else:
         place = F.array_position(header, name)
@@ -245,24 +281,34 @@ def _parse(text: Column, kind: DataType) -> Column:
     return text.try_cast(kind)
 
 
-def _undeclared_columns(records: DataFrame, infer_types: bool) -> dict[str, list[tuple[str, str]]]:
-    """For every feed with a header, the names and types of the columns that no schema declares."""
-    headers = records.where(F.col("kind") == HEADER).select("feed", F.explode("header"))
-    found = headers.distinct().limit(MAX_FEED_COLUMNS + 1).collect()
-    if len(found) > MAX_FEED_COLUMNS:
-        raise ValueError(f"the exports name more than {MAX_FEED_COLUMNS} different columns")
+def _undeclared_columns(
+    records: DataFrame, declared: Mapping[str, StructType], infer_types: bool
+) -> dict[str, list[tuple[str, str]]]:
+    """For every feed with a header, the names and types of the columns that no schema declares.
 
-    names: dict[str, list[str]] = {feed: [] for feed, _ in sorted(found)}
-    for feed, header in sorted(found):
-        known_as = next((name for name in PREFIXED_HEADERS if header.startswith(name)), header)
-        if known_as not in FEEDS.get(feed, schema()).names:
-            names[feed].append(header)
+    The names in the most files come first, and the list ends one after ``MAX_FEED_COLUMNS``.
+    """
+    name = F.col("column_name")
+    known_as = F.regexp_replace(name, f"(?s)^({'|'.join(PREFIXED_HEADERS)}).*", "$1")
+    is_declared = F.lit(False)
+    for feed, columns in declared.items():
+        is_declared |= (F.col("feed") == feed) & known_as.isin(columns.names)
+
+    headers = records.where(F.col("kind") == HEADER).withColumn("column_name", F.explode("header"))
+    counts = headers.groupBy("feed", F.when(~is_declared, name).alias("column_name")).count()
+    by_spread = Window.partitionBy("feed").orderBy(name.isNull(), F.desc("count"), name)
+    ranked = counts.select("feed", F.row_number().over(by_spread).alias("rank"), name)
+    found = sorted(ranked.where(F.col("rank") <= MAX_FEED_COLUMNS + 1).collect())
+    undeclared = [(feed, header) for feed, _, header in found if header is not None]
 
     types = {}
-    if infer_types and (open_feeds := [feed for feed in names if names[feed]]):
-        inferred = infer_columns(records.where(F.col("feed").isin(open_feeds))).collect()
-        types = {(row["feed"], row["column_name"]): row["inferred_type"] for row in inferred}
-    return {
-        feed: [(name, types.get((feed, name), "string")) for name in columns]
-        for feed, columns in names.items()
-    }
+    if infer_types and undeclared:
+        keys = schema(feed=TEXT, column_name=TEXT)
+        wanted = literal_table(records.sparkSession, undeclared, keys)
+        inferred = infer_columns(records.where(F.col("feed").isin(list(dict(undeclared)))))
+        rows = inferred.join(wanted, wanted.columns, "left_semi").collect()
+        types = {(row["feed"], row["column_name"]): row["inferred_type"] for row in rows}
+    further: dict[str, list[tuple[str, str]]] = {feed: [] for feed, *_ in found}
+    for feed, header in undeclared:
+        further[feed].append((header, types.get((feed, header), "string")))
+    return further

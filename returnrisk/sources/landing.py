@@ -1,113 +1,201 @@
-"""Reading the folder in which CSV exports land, as rows that :mod:`.exports` can parse."""
+"""Reading the folder in which CSV exports land, as rows that :mod:`.exports` can parse.
 
-from pyspark.sql import DataFrame, SparkSession, Window
+The folder has a subfolder for each feed. A file may have any name that Spark does not hide, which
+it does with those that start with ``_`` or ``.``. A name may be led by ``<file id>__``, which lets
+a re-sent file lie beside its first version.
+"""
+
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, TimestampType
 
+from returnrisk.functions.counting import checksum
 from returnrisk.functions.numbers import flag
 from returnrisk.operators.joins import Lookup, broadcast_if_small
-from returnrisk.operators.staging import estimated_bytes, stage
+from returnrisk.operators.staging import checkpoint, estimated_bytes, stage
 from returnrisk.schemas import BIGINT, TEXT, TIMESTAMP, schema
-from returnrisk.sources.tables import file_stream_reader
+from returnrisk.sources import exports, storage
+from returnrisk.sources.tables import file_stream_reader, literal_table
 
-# A file up to this size is read whole, and a larger one in parts of about so many lines.
+# A file up to this size is read whole, and a larger one in parts of about so many lines. The
+# records are the same either way.
 WHOLE_FILE_BYTES = 32 << 20
 LINES_PER_PART = 50_000
 
 _BINARY_FILE = schema(
     path=TEXT, modificationTime=TimestampType(), length=BIGINT, content=BinaryType()
 )
-_FILE_OPTIONS = {"recursiveFileLookup": True, "pathGlobFilter": "*.[cC][sS][vV]"}
-_FILE = ("_metadata.file_path", "_metadata.file_modification_time")
+_LISTED = ("file_id", "file_name", "feed", "listed_at")
 _ID_PREFIX = r"^(-?\d+)__"
 
 
-def scan_export_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every ``<feed>/<name>.csv`` file of a folder, listed at the time it was last changed.
+def scan_export_folder(
+    spark: SparkSession, folder: str, paths: Sequence[str] | None = None
+) -> DataFrame:
+    """A folder's files that have any bytes, or those at ``paths``, listed when they last changed.
+
+    A file whose name carries no id gets one from its feed and name. The parts of a large file
+    share a ``digest`` of its lines, which is null for the others.
+    """
+    found = _read_contents(spark, folder, [folder] if paths is None else paths)
+    feed, name = F.substring_index("location", "/", 1), _stored_name()
+    return found.where(F.col("location").contains("/")).select(
+        F.coalesce(_carried_id(), F.xxhash64(feed, name)).alias("file_id"),
+        F.regexp_replace(name, _ID_PREFIX, "").alias("file_name"),
+        feed.alias("feed"),
+        F.col("changed_at").cast(TIMESTAMP).alias("listed_at"),
+        "content",
+        "digest",
+    )
+
+
+def stream_export_paths(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """The ``path`` of each file as it lands, for :func:`scan_export_folder` to read."""
+    reader = file_stream_reader(spark, _BINARY_FILE, files_per_batch)
+    return reader.load(folder, "binaryFile", recursiveFileLookup=True).select("path")
+
+
+def fetch_listed(listing: DataFrame, folder: str) -> DataFrame:
+    """Every listed file with its content, which is null if the file never came.
 
-    A name may start with ``<file id>__``, which lets a re-sent file lie beside its first version.
-    Other files get an id from their feed and name.
+    A listed file is the one that carries its id, or else the one of its name in its feed's folder.
+    Names are matched before any content is read.
     """
-    files = spark.read.format("binaryFile").options(**_FILE_OPTIONS).load(folder)
+    spark, listing = listing.sparkSession, listing.select(*_LISTED)
+    # A scan passes over empty files, but the listing behind it has them.
+    paths = literal_table(spark, zip(_files(spark, [folder]).inputFiles()), schema(path=TEXT))
+    stored = paths.select(_location(spark, folder, F.col("path")))
+    named = listing.withColumn("location", F.concat_ws("/", "feed", "file_name"))
+    by_id = (
+        stored.join(named, "location", "left_anti")
+        .groupBy(_carried_id().alias("file_id"))
+        .agg(F.min("location").alias("by_id"))
+    )
+    located = checkpoint(
+        named.join(stored.withColumn("by_name", F.col("location")), "location", "left")
+        .join(by_id, "file_id", "left")
+        .select(*_LISTED, F.coalesce("by_id", "by_name").alias("location"))
+    )
+
+    filled = _read_contents(spark, folder, [folder]).join(broadcast_if_small(located), "location")
+    with_bytes = _files(spark, [folder]).where(F.col("length") > 0).select(*_origin(spark, folder))
+    others = located.join(with_bytes, "location", "left_anti")
+    no_content = F.when(F.col("location").isNotNull(), "")
+    return filled.select(*_LISTED, "content").union(others.select(*_LISTED, no_content))
+
+
+def _files(spark: SparkSession, paths: Sequence[str], kind: str = "binaryFile") -> DataFrame:
+    literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
+    return spark.read.load(literal_paths, kind, recursiveFileLookup=True, lineSep="\n")
+
+
+def _location(spark: SparkSession, folder: str, uri: Column) -> Column:
+    """A file's ``<feed>/<name>`` within the folder."""
+    depth = len(re.findall("[^/]+", storage.qualified(spark, folder)))
+    inside = F.regexp_replace(uri, f"^(?:[^/]+/+){{{depth}}}", "")
+    return F.url_decode(F.replace(inside, F.lit("+"), F.lit("%2B"))).alias("location")
+
+
+def _origin(spark: SparkSession, folder: str) -> list[Column]:
+    changed_at = F.col("_metadata.file_modification_time").alias("changed_at")
+    return [_location(spark, folder, F.col("_metadata.file_path")), changed_at]
+
+
+def _stored_name() -> Column:
+    return F.regexp_replace("location", "^[^/]*/", "")
+
+
+def _carried_id() -> Column:
+    return F.regexp_extract(_stored_name(), _ID_PREFIX, 1).try_cast("bigint")
+
+
+def _read_contents(spark: SparkSession, folder: str, paths: Sequence[str]) -> DataFrame:
+    """``location``, ``changed_at``, ``content`` and ``digest`` of small files and of parts."""
+    files, origin = _files(spark, paths), _origin(spark, folder)
     total_bytes = estimated_bytes(files)
     # Spark charges megabytes for opening a file, which would give small files far too many tasks.
     tasks = max(spark.sparkContext.defaultParallelism, total_bytes // WHOLE_FILE_BYTES)
     is_large = F.col("_metadata.file_size") > WHOLE_FILE_BYTES
-    found = files.where(~is_large).select(*_FILE, F.col("content").cast(TEXT)).coalesce(tasks)
+    found = files.where(~is_large).select(*origin, F.col("content").cast(TEXT)).coalesce(tasks)
+    found = found.withColumn("digest", F.lit(None).cast(TEXT))
     if total_bytes > WHOLE_FILE_BYTES and not files.where(is_large).isEmpty():
-        lines = spark.read.options(**_FILE_OPTIONS).text(folder, lineSep="\n").where(is_large)
-        found = found.union(_cut_between_records(lines))
-    return _identified(found)
+        block = F.col("_metadata.file_block_start").alias("block")
+        line = F.monotonically_increasing_id().alias("line")
+        lines = _files(spark, paths, "text").where(is_large).select(*origin, block, line, "value")
+        found = found.union(_cut_between_records(stage(lines)))
+    return found
 
 
-def stream_export_folder(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """The files of :func:`scan_export_folder` as they land. Each is read whole, up to 2 GB."""
-    reader = file_stream_reader(spark, _BINARY_FILE, files_per_batch).options(**_FILE_OPTIONS)
-    files = reader.load(folder, "binaryFile")
-    return _identified(files.select(*_FILE, F.col("content").cast(TEXT)))
-
-
-def fetch_listed(listing: DataFrame, found: DataFrame) -> DataFrame:
-    """Every listed file with the content found for its id, or with null if it never came."""
-    listing = listing.select("file_id", "file_name", "feed", "listed_at")
-    arrived = found.select("file_id", "content").join(broadcast_if_small(listing), "file_id")
-    missing = listing.join(found.select("file_id"), "file_id", "left_anti")
-    return arrived.unionByName(missing, allowMissingColumns=True)
-
-
-def _identified(found: DataFrame) -> DataFrame:
-    path = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
-    feed, name = (F.split_part(path, F.lit("/"), F.lit(place)) for place in (-2, -1))
-    file_id = F.regexp_extract(name, _ID_PREFIX, 1).try_cast("bigint")
-    return found.select(
-        F.coalesce(file_id, F.xxhash64(feed, name)).alias("file_id"),
-        F.regexp_replace(name, _ID_PREFIX, "").alias("file_name"),
-        feed.alias("feed"),
-        F.col("file_modification_time").cast(TIMESTAMP).alias("listed_at"),
-        "content",
+def _cut_between_records(lines: DataFrame) -> DataFrame:
+    """Regroup the lines of large files into parts that hold the header and whole records."""
+    lines = lines.withColumn("stretch", F.expr(f"line div {LINES_PER_PART}"))
+    ordered = F.sort_array(F.collect_list(F.struct("block", "line", "value")))
+    parts = stage(
+        Lookup.of(_cuts(lines))
+        .join_to(lines, ["location", "block", "stretch"])
+        .withColumn("part", F.col("cuts") - flag(F.col("line") < F.col("cut")))
+        .groupBy("location", "changed_at", "part")
+        .agg(
+            F.concat_ws("\n", ordered["value"], F.lit("")).alias("content"),
+            checksum("value").alias("checksum"),
+        )
+    )
+    firsts = parts.withColumn("header", exports.first_record(F.col("content")))
+    files = firsts.groupBy("location").agg(
+        F.min(F.when(F.col("header").isNotNull(), F.struct("part", "header"))).alias("first"),
+        F.sum("checksum").cast(TEXT).alias("digest"),
     )
+    header = F.when(F.col("part") > F.col("first.part"), F.col("first.header"))
+    headed = Lookup.of(files).join_to(parts, ["location"])
+    return headed.select("location", "changed_at", F.concat_ws("\n", header, "content"), "digest")
 
 
-def _cut_between_records(text: DataFrame) -> DataFrame:
-    """Regroup the lines of large files into parts that hold the header and whole records.
+def _cuts(lines: DataFrame) -> DataFrame:
+    """For each stretch of lines: its first line that starts a record, and the cuts up to there.
 
-    Many tasks read one file, each a block of it. A line break may lie inside a quoted value, and
-    does so exactly when an odd number of quotes precede it. Quotes are therefore counted for each
-    stretch of lines, and a stretch that starts inside a value cedes lines until that value closes.
+    Many tasks read one file, and none knows whether its lines start inside a quoted value. So each
+    line is followed from both states by the parser's own grammar, these moves are composed for
+    each stretch, and the few stretches of a file then settle one another's state.
     """
-    block = F.col("_metadata.file_block_start").alias("block")
-    number = F.monotonically_increasing_id().alias("line")
-    lines = stage(text.select(*_FILE, block, number, "value"))
-    lines = lines.withColumn("stretch", F.expr(f"line div {LINES_PER_PART}"))
-    stretch = ["file_path", "block", "stretch"]
-    line, place = F.col("line"), F.struct("block", "line")
-
-    toggles = F.regexp_count("value", F.lit('"')) % 2 == 1
-    counted = lines.groupBy(*stretch).agg(
-        F.count_if(toggles).alias("toggles"),
-        F.min(line).alias("first_line"),
-        F.min(F.when(toggles, line + 1)).alias("after_toggle"),
+    value = F.col("value")
+    move = F.struct(
+        "line",
+        exports.ends_inside_quotes(value, starts_inside=False).alias("from_outside"),
+        exports.ends_inside_quotes(value, starts_inside=True).alias("from_inside"),
     )
-    so_far = Window.partitionBy("file_path").orderBy("block", "stretch")
-    starts_quoted = (F.sum("toggles").over(so_far) - F.col("toggles")) % 2 == 1
-    cut = F.when(starts_quoted, F.col("after_toggle")).otherwise(F.col("first_line"))
-    cuts = counted.select(*stretch, cut.alias("cut"))
-    cuts = cuts.withColumn("cuts", F.count("cut").over(so_far))
-
-    parts = (
-        Lookup.of(cuts)
-        .join_to(lines, stretch)
-        .withColumn("part", F.col("cuts") - flag(line < F.col("cut")))
-        .groupBy("file_path", "file_modification_time", "part")
-        .agg(F.sort_array(F.collect_list(F.struct(place.alias("place"), "value"))).alias("lines"))
+    moved = lines.withColumn("move", F.when(value.contains('"'), move))
+    matters = F.col("move.from_outside") | ~F.col("move.from_inside")
+    stretches = moved.groupBy("location", "block", "stretch").agg(
+        F.sort_array(F.collect_list(F.when(matters, F.col("move")))).alias("moves"),
+        F.min("line").alias("first_line"),
+        F.min(F.when(~F.col("move.from_inside"), F.col("line") + 1)).alias("after_closing"),
+        F.bool_or(exports.closes_quotes(value)).alias("closes"),
     )
-    filled = lines.where(~F.col("value").isin("", "\r"))
-    headers = filled.groupBy("file_path").agg(
-        F.min(place).alias("header_place"), F.min_by("value", place).alias("header")
+
+    def ends_inside(starts_inside: bool) -> Column:
+        def follow(inside: Column, step: Column) -> Column:
+            return F.when(inside, step["from_inside"]).otherwise(step["from_outside"])
+
+        return F.aggregate("moves", F.lit(starts_inside), follow)
+
+    # A stretch keeps the state, swaps it, or ends in one state whatever it starts in.
+    so_far = Window.partitionBy("location").orderBy("block", "stretch")
+    onward = Window.partitionBy("location").orderBy(F.desc("block"), F.desc("stretch"))
+    from_outside, from_inside = ends_inside(False), ends_inside(True)
+    swapped = F.count_if(from_outside & ~from_inside).over(so_far) % 2 == 1
+    settled = F.when(from_outside == from_inside, from_outside != F.col("swapped"))
+    last_settled = F.ifnull(F.last(settled, ignorenulls=True).over(so_far), F.lit(False))
+    # A quote that nothing ever closes is an ordinary character.
+    starts_inside = F.lag("ends_inside").over(so_far) & F.bool_or("closes").over(onward)
+    cut = F.when(starts_inside, F.col("after_closing")).otherwise(F.col("first_line"))
+    return (
+        stretches.withColumn("swapped", swapped)
+        .withColumn("ends_inside", last_settled != F.col("swapped"))
+        .select("location", "block", "stretch", cut.alias("cut"))
+        .withColumn("cuts", F.count("cut").over(so_far))
     )
-    header = F.when(F.col("lines")[0]["place"] > F.col("header_place"), F.col("header"))
-    content = F.concat_ws("\n", header, "lines.value", F.lit("")).alias("content")
-    headed = Lookup.of(headers).join_to(parts, ["file_path"])
-    return headed.select("file_path", "file_modification_time", content)

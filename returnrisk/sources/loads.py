@@ -9,22 +9,19 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from returnrisk.operators.concurrency import run_together
-from returnrisk.operators.joins import broadcast_if_small
-from returnrisk.operators.staging import checkpoint
-from returnrisk.schemas import BIGINT, schema
 from returnrisk.sources import storage
 from returnrisk.sources.tables import literal_table
 
-LOAD_NUMBER = "load_number"
+FOLDED_LOADS = 4
 
 
 def folder_name(name: str) -> str:
@@ -60,9 +57,13 @@ class LoadFolder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
+        # Once it has written, this object is the one writer and need not list the markers again.
+        self._own_view: list[Load] | None = None
 
     def loads(self) -> list[Load]:
         """The finished loads since the tables were last replaced, oldest first."""
+        if self._own_view is not None:
+            return self._own_view
         markers = storage.list_names(self.spark, f"{self.path}/_loads")
         loads = [Load.from_marker(marker) for marker in markers]
         start = max((i for i, load in enumerate(loads) if load.mode == "replace"), default=0)
@@ -70,7 +71,8 @@ class LoadFolder:
 
     def find(self, name: str) -> Load | None:
         """The finished load of that name, if any."""
-        return next((load for load in self.loads() if load.name == folder_name(name)), None)
+        name = folder_name(name)
+        return next((load for load in self.loads() if load.name == name), None)
 
     def next_number(self) -> int:
         """The number that the next load gets."""
@@ -80,6 +82,8 @@ class LoadFolder:
         """Add rows to several tables as one load, or with ``replace`` start all tables anew."""
         mode = "replace" if replace else "append"
         load = Load(self.next_number(), uuid.uuid4().hex[:12], mode, folder_name(name))
+        loads = [load] if replace else [*self.loads(), load]
+        self._own_view = None
         run_together(
             self.spark,
             [
@@ -88,6 +92,7 @@ class LoadFolder:
             ],
         )
         storage.write_marker(self.spark, f"{self.path}/_loads/{load.marker}")
+        self._own_view = loads
         return load
 
     def loads_of(self, table: str) -> list[Load]:
@@ -108,82 +113,59 @@ class LoadFolder:
         return self.spark.read.schema(columns).parquet(*paths)
 
 
-class KeyedTable:
-    """A table with one current row per key, which loads insert and update.
+@dataclass(frozen=True)
+class CompactTable:
+    """A table that every load of a folder adds to, and that stays cheap to read.
 
-    A load writes only the keys it touches, so its cost follows its own size and not the table's;
-    reading takes each key's newest row. After ``snapshot_after`` loads the whole table is written
-    once more, which limits how many versions of a key a reader meets.
+    Every fourth load also holds the rows of the three before it, every sixteenth those of the
+    fifteen before it, and so on. After a million loads a reader opens at most 30 folders, and a row
+    has been written ten times. ``combine`` may reduce rows to one per key; it must not mind their
+    order or grouping.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        columns: StructType,
-        keys: Sequence[str],
-        snapshot_after: int = 24,
+    folder: LoadFolder
+    name: str
+    columns: StructType
+    combine: Callable[[DataFrame], DataFrame] | None = None
+
+    def read(self, is_wanted: Callable[[Load], bool] = bool) -> DataFrame:
+        """The current rows, or at least those that the wanted loads added."""
+        holders = [run[-1] for run in _runs(self.folder.loads()) if any(map(is_wanted, run))]
+        rows = self.folder.read(self.name, self.columns, holders)
+        return self._combined(rows) if len(holders) > 1 else rows
+
+    def adding(self, rows: DataFrame) -> dict[str, DataFrame]:
+        """What the folder's next load must write to add these rows."""
+        loads, rows = self.folder.loads(), self._combined(rows)
+        if absorbed := loads[len(loads) + 1 - _run_length(len(loads) + 1) :]:
+            holders = [run[-1] for run in _runs(absorbed)]
+            earlier = self.folder.read(self.name, self.columns, holders)
+            rows = self._combined(rows.unionByName(earlier))
+        return {self.name: rows}
+
+    def merge(
+        self, name: str, rows: DataFrame, alongside: Mapping[str, DataFrame] | None = None
     ) -> None:
-        self.folder = LoadFolder(spark, path)
-        self.columns = columns
-        self.keys = list(keys)
-        self.snapshot_after = snapshot_after
-
-    def read(self) -> DataFrame:
-        """The current rows."""
-        snapshots, changes = self._live_loads()
-        versions = self._versions(snapshots, changes)
-        current = self._newest(versions) if len(snapshots) + len(changes) > 1 else versions
-        return current.drop(LOAD_NUMBER)
+        """Add rows, and the tables ``alongside``, unless a load of that name is in already."""
+        if self.folder.find(name) is None:
+            self.folder.write(name, {**self.adding(rows), **(alongside or {})})
 
     def replace(self, name: str, rows: DataFrame) -> None:
-        """Start the table anew with these rows."""
-        self.folder.write(name, {"snapshots": self._stamped(rows)}, replace=True)
+        """Start the table anew with rows that need no combining."""
+        self.folder.write(name, {self.name: rows.select(*self.columns.names)}, replace=True)
 
-    def merge(
-        self,
-        name: str,
-        rows: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        alongside: Mapping[str, DataFrame] | None = None,
-    ) -> None:
-        """Merge rows in, unless a load of that name is in already.
-
-        ``combine`` reduces rows to one per key, and must not mind their order or grouping. Tables
-        in ``alongside`` are appended in the same load.
-        """
-        if self.folder.find(name):
-            return
-        snapshots, changes = self._live_loads()
-        versions = self._versions(snapshots, changes)
-        merged = combine(rows)
-        if snapshots or changes:
-            incoming = checkpoint(merged)
-            touched = broadcast_if_small(incoming.select(*self.keys))
-            stored = self._newest(versions.join(touched, self.keys, "left_semi"))
-            merged = combine(incoming.unionByName(stored.drop(LOAD_NUMBER)))
-
-        if len(changes) < self.snapshot_after:
-            written = {"changes": self._stamped(merged)}
-        else:
-            written = {"snapshots": self._newest(versions.unionByName(self._stamped(merged)))}
-        self.folder.write(name, {**written, **(alongside or {})})
-
-    def _live_loads(self) -> tuple[list[Load], list[Load]]:
-        """The latest snapshot, if any, and the loads of changes after it."""
-        snapshots = self.folder.loads_of("snapshots")[-1:]
-        since = snapshots[0].number if snapshots else 0
-        return snapshots, [load for load in self.folder.loads_of("changes") if load.number > since]
-
-    def _versions(self, snapshots: Sequence[Load], changes: Sequence[Load]) -> DataFrame:
-        columns = schema(self.columns, **{LOAD_NUMBER: BIGINT})
-        snapshot = self.folder.read("snapshots", columns, snapshots)
-        return snapshot.unionByName(self.folder.read("changes", columns, changes))
-
-    def _stamped(self, rows: DataFrame) -> DataFrame:
-        number = F.lit(self.folder.next_number()).cast(BIGINT).alias(LOAD_NUMBER)
-        return rows.select(*self.columns.names, number)
-
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(LOAD_NUMBER)))
-        return versions.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        return (self.combine(rows) if self.combine else rows).select(*self.columns.names)
+
+
+def _run_length(place: int) -> int:
+    """The rows of how many loads the one at this place, counted from 1, holds."""
+    return 1 if place % FOLDED_LOADS else FOLDED_LOADS * _run_length(place // FOLDED_LOADS)
+
+
+def _runs(loads: Sequence[Load]) -> list[Sequence[Load]]:
+    """Cut loads into runs whose last load holds the rows of the whole run."""
+    if not loads:
+        return []
+    start = len(loads) - _run_length(len(loads))
+    return [*_runs(loads[:start]), loads[start:]]

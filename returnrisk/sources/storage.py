@@ -7,6 +7,8 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+from returnrisk.functions.counting import checksum
+
 
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -25,10 +27,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def modified_at(spark: SparkSession, path: str) -> int | None:
-    """When a file was last changed, in milliseconds; ``None`` if it is absent."""
-    system, location = _resolve(spark, path)
-    return system.getFileStatus(location).getModificationTime() if system.exists(location) else None
+def fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A text that changes when a file under the paths is added, removed or written again."""
+    present = [path for path in paths if exists(spark, path)]
+    files = spark.read.load(present, "binaryFile", recursiveFileLookup=True)
+    return str(files.agg(checksum("path", "length", "modificationTime")).first()[0])
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

@@ -47,6 +47,13 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
+def first_rows(table: DataFrame, count: int) -> DataFrame:
+    """The first rows in the order of the columns from left to right, nulls last."""
+    # Exported names may hold dots and quotes, so columns are addressed by their places.
+    plain = table.toDF(*(f"_{place}" for place in range(len(table.columns))))
+    return plain.orderBy(*map(F.asc_nulls_last, plain.columns)).limit(count).toDF(*table.columns)
+
+
 def describe_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     """A row for each column of each table: its place and type, and the table's size."""
     return union_all(_describe(name, table) for name, table in tables.items())

@@ -15,6 +15,7 @@ from returnrisk.sources import storage
 log = logging.getLogger(__name__)
 
 LOGGED_REPORT_ROWS = 25
+SOURCE_FILE = "_source.json"
 
 
 class Workspace:
@@ -36,15 +37,15 @@ class Workspace:
         """Where the output of that name lies."""
         return f"{self.root}/{name}"
 
-    def has(self, name: str, not_before: str) -> bool:
-        """Whether a table was written to its end, and no earlier than the one it derives from."""
+    def source_of(self, name: str) -> str | None:
+        """What a saved output was made from; ``None`` if it is absent or was never finished."""
         if not self._root:
-            return False
-        finished, source_finished = (
-            storage.modified_at(self.spark, self.path(f"{table}/_SUCCESS"))
-            for table in (name, not_before)
-        )
-        return finished is not None and finished >= (source_finished or 0)
+            return None
+        return storage.read_document(self.spark, self.path(f"{name}/{SOURCE_FILE}"))
+
+    def record_source(self, name: str, source: str | None) -> None:
+        """Note beside a finished output what it was made from."""
+        storage.write_document(self.spark, self.path(f"{name}/{SOURCE_FILE}"), source)
 
     def load(self, name: str, schema: StructType) -> DataFrame:
         """A saved Parquet table."""

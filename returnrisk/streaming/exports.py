@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from returnrisk.sources import landing
 from returnrisk.sources.feeds import SAME_NAME_AND_CONTENT, FeedTables
 from returnrisk.streaming.runner import start_loads
 
@@ -22,6 +23,19 @@ class ExportStream:
         """Start loading a stream of export files."""
         return start_loads(files, self.load, self.folder, interval)
 
+    def follow(
+        self, exports_dir: str, files_per_batch: int | None = None, interval: str | None = None
+    ) -> StreamingQuery:
+        """Start loading the files that land in a folder; large ones are read in parts."""
+
+        def load_paths(batch: DataFrame, name: str) -> None:
+            # The stream has just listed these names in this process, and no content is among them.
+            paths = [row["path"] for row in batch.collect()]
+            self.load(landing.scan_export_folder(batch.sparkSession, exports_dir, paths), name)
+
+        paths = landing.stream_export_paths(self.tables.folder.spark, exports_dir, files_per_batch)
+        return start_loads(paths, load_paths, self.folder, interval)
+
     def load(self, batch: DataFrame, name: str) -> None:
         """Load a batch's new files. The same name with other content is a new file."""
         self.tables.append(name, batch, SAME_NAME_AND_CONTENT)

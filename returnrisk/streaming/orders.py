@@ -7,32 +7,25 @@ from pyspark.sql.streaming import StreamingQuery
 from returnrisk.features.labels import return_label
 from returnrisk.functions.dates import micros_since_epoch
 from returnrisk.functions.places import pad_pin
-from returnrisk.operators.joins import HotKey, broadcast_if_small, find_hot_keys, salt
-from returnrisk.operators.staging import checkpoint, estimated_bytes, stage
+from returnrisk.operators.joins import broadcast_if_small, matching_join
+from returnrisk.operators.staging import checkpoint, stage
 from returnrisk.schemas import BIGINT, INT, LABEL, ORDER_KEY, SHIPMENT_KEY, TEXT, TIMESTAMP, schema
-from returnrisk.sources import storage
-from returnrisk.sources.loads import KeyedTable
-from returnrisk.streaming.runner import start, start_loads, stream_options
+from returnrisk.sources.loads import CompactTable, LoadFolder
+from returnrisk.streaming.runner import TimeSpan, start_loads
 
 MATCH_DAYS = 90
-MICROS_PER_DAY = 86_400_000_000
-# How far behind the newest ``loaded_at`` of both streams a row may arrive and still be paired.
-ARRIVAL_DELAY = "7 days"
-
-INPUT_BYTES_PER_STATE_PARTITION = 256 << 20
-
-_ROCKSDB = "spark.sql.streaming.stateStore.rocksdb"
-_JOIN_OPTIONS = {
-    # Months of rows do not belong on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    f"{_ROCKSDB}.changelogCheckpointing.enabled": "true",
-    f"{_ROCKSDB}.trackTotalNumberOfRows": "false",
-    # An inner join emits nothing without new rows, and old state can leave with the next of them.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
+MATCH_MICROS = MATCH_DAYS * 86_400_000_000
 
+# An order line, or a report if it has a label.
+ARRIVALS = schema(
+    sub_order_no=TEXT,
+    loaded_at=TIMESTAMP,
+    product_name=TEXT,
+    order_status=TEXT,
+    pin=TEXT,
+    state=TEXT,
+    is_rto=INT,
+)
 LABELED_PAIRS = schema(
     sub_order_no=TEXT,
     product_name=TEXT,
@@ -48,91 +41,57 @@ PIN_TOTALS = schema(pin=TEXT, pin_order_count=BIGINT, returns=BIGINT, last_loade
 class LabelStream:
     """Pairs order lines and shipment reports loaded at most 90 days apart, whichever comes first.
 
-    Both streams must arrive in order of ``loaded_at``, give or take ``arrival_delay``. Their
-    watermarks then let the join forget rows that can find no further partner.
+    Rows may arrive in any order and however late. A watermark would drop the late ones, so a stored
+    table of arrivals is the memory, and a batch reads the part within 90 days of its own rows.
+    Hot keys are found and salted anew in every batch.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, arrival_delay: str = ARRIVAL_DELAY
-    ) -> None:
-        self.spark = spark
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         self.folder = folder
-        self.arrival_delay = arrival_delay
-        self._layout_path = f"{folder}/layout.json"
-
-    def lay_out(self, order_lines: DataFrame, shipments: DataFrame) -> None:
-        """Choose the number of state partitions and the keys to salt from the tables as they are.
-
-        Both become part of the stored state, so a stream that has a layout keeps it.
-        """
-        if storage.read_document(self.spark, self._layout_path) is not None:
-            return
-        size = estimated_bytes(order_lines) + estimated_bytes(shipments)
-        cores = self.spark.sparkContext.defaultParallelism
-        reports = shipments.withColumnRenamed(SHIPMENT_KEY, ORDER_KEY)
-        layout = {
-            "partitions": max(cores, size // INPUT_BYTES_PER_STATE_PARTITION),
-            "hot_keys": find_hot_keys(order_lines, reports, ORDER_KEY),
-        }
-        storage.write_document(self.spark, self._layout_path, layout)
+        self.tables = LoadFolder(spark, folder)
+        self.arrivals = CompactTable(self.tables, "arrivals", ARRIVALS)
 
     def start(
         self, order_lines: DataFrame, shipments: DataFrame, interval: str | None = None
     ) -> StreamingQuery:
         """Start appending labeled pairs to a table."""
-        layout = storage.read_document(self.spark, self._layout_path)
-        if layout is None:
-            raise RuntimeError("call lay_out before the first start")
+        lines = order_lines.select(ORDER_KEY, "loaded_at", "product_name")
         reports = _labeled_reports(shipments).withColumnRenamed(SHIPMENT_KEY, ORDER_KEY)
-        lines, reports, salts = salt(
-            self._timed(order_lines.select(ORDER_KEY, "product_name", "loaded_at"), "line"),
-            self._timed(reports, "report"),
-            [ORDER_KEY],
-            [HotKey(*key) for key in layout["hot_keys"]],
-            F.spark_partition_id(),
-        )
-        # Days added to an event time follow the session's zone, so this range only bounds the
-        # state, with a day to spare. The exact gap is checked beside it.
-        line_time, reach = F.col("line_time"), F.expr(f"INTERVAL {MATCH_DAYS + 1} DAYS")
-        gap = F.abs(F.unix_micros("report_time") - F.unix_micros(line_time))
-        pairs = lines.join(reports, [ORDER_KEY, *salts]).where(
-            F.col("report_time").between(line_time - reach, line_time + reach)
-            & (gap <= MATCH_DAYS * MICROS_PER_DAY)
-        )
-        labeled = pairs.withColumns(
-            {
-                "delivery_state": F.col("state"),
-                "labeled_at": F.greatest("line_loaded_at", "report_loaded_at"),
-            }
-        ).select(*LABELED_PAIRS.names)
-        writer = labeled.writeStream.format("parquet").option("path", f"{self.folder}/pairs")
-        options = _JOIN_OPTIONS | {"spark.sql.shuffle.partitions": str(layout["partitions"])}
-        with stream_options(self.spark, options):
-            return start(writer, self.folder, interval)
+        both = lines.unionByName(reports, allowMissingColumns=True).dropna(subset=ORDER_KEY)
+        return start_loads(both, self.pair, self.folder, interval)
+
+    def pair(self, batch: DataFrame, name: str) -> None:
+        """Store a batch's rows with the pairs that they complete, unless it is stored already."""
+        new = stage(batch)
+        span = TimeSpan.of(new, "loaded_at")
+        if self.tables.find(span.naming(name)):
+            return
+        is_in_reach = span.widened(MATCH_MICROS).overlaps
+        if any(map(is_in_reach, self.tables.loads())):
+            old = self.arrivals.read(is_in_reach)
+            pairs = _timely_pairs(new, old.unionByName(new)).union(_timely_pairs(old, new))
+        else:
+            pairs = _timely_pairs(new, new)
+        self.arrivals.merge(span.naming(name), new, {"pairs": pairs})
 
     def read(self) -> DataFrame:
         """The pairs labeled so far."""
-        return self.spark.read.schema(LABELED_PAIRS).parquet(f"{self.folder}/pairs")
-
-    def _timed(self, rows: DataFrame, side: str) -> DataFrame:
-        """Add an event time and its watermark, for which ``loaded_at`` is read as UTC."""
-        instant = F.timestamp_micros(micros_since_epoch(F.col("loaded_at")))
-        timed = rows.withColumn(f"{side}_time", instant)
-        renamed = timed.withColumnRenamed("loaded_at", f"{side}_loaded_at")
-        return renamed.withWatermark(f"{side}_time", self.arrival_delay)
+        return self.tables.read("pairs", LABELED_PAIRS)
 
 
 class PinHistoryStream:
     """Adds each batch of shipment reports to the totals of the pins it touches.
 
     Both sides are counted by key before they meet, so repeats multiply as numbers and not as rows.
+    The line counts are stored in key order, so that a batch skips those outside its own key range.
     """
 
     def __init__(self, spark: SparkSession, folder: str, order_lines: DataFrame) -> None:
         self.folder = folder
-        self.totals = KeyedTable(spark, folder, PIN_TOTALS, ["pin"])
+        self.totals = CompactTable(LoadFolder(spark, folder), "totals", PIN_TOTALS, _add_up_pins)
         keys = order_lines.select(F.col(ORDER_KEY).alias(SHIPMENT_KEY)).dropna()
-        self.line_counts = stage(keys.groupBy(SHIPMENT_KEY).agg(F.count("*").alias("lines")))
+        counts = keys.groupBy(SHIPMENT_KEY).agg(F.count("*").alias("lines"))
+        self.line_counts = stage(counts.orderBy(SHIPMENT_KEY))
 
     def start(self, shipments: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start following a stream of shipment reports."""
@@ -147,13 +106,15 @@ class PinHistoryStream:
             .agg(F.count("*").alias("reports"), F.max("loaded_at").alias("last_loaded_at"))
         )
         pairs = F.col("lines") * F.col("reports")
-        changes = self.line_counts.join(broadcast_if_small(reports), SHIPMENT_KEY).select(
+        lowest, highest = reports.agg(F.min(SHIPMENT_KEY), F.max(SHIPMENT_KEY)).head()
+        in_range = self.line_counts.where(F.col(SHIPMENT_KEY).between(lowest, highest))
+        changes = in_range.join(broadcast_if_small(reports), SHIPMENT_KEY).select(
             pad_pin(F.col("pin")).alias("pin"),
             pairs.alias("pin_order_count"),
             (pairs * F.col(LABEL)).alias("returns"),
             "last_loaded_at",
         )
-        self.totals.merge(name, changes, _add_up_pins)
+        self.totals.merge(name, changes)
 
     def read(self) -> DataFrame:
         """Each pin's volume, returns, rate and latest report so far."""
@@ -162,6 +123,18 @@ class PinHistoryStream:
         return totals.select("pin", "pin_order_count", "returns", rate, "last_loaded_at")
 
 
+def _timely_pairs(with_lines: DataFrame, with_reports: DataFrame) -> DataFrame:
+    """Pair the order lines among some arrivals with the reports among others."""
+    is_line = F.col(LABEL).isNull()
+    line_time, report_time = F.col("line_loaded_at"), F.col("loaded_at")
+    lines = with_lines.where(is_line).withColumnRenamed("loaded_at", "line_loaded_at")
+    reports = with_reports.where(~is_line).drop("product_name")
+    pairs = matching_join(lines.select(ORDER_KEY, "product_name", line_time), reports, ORDER_KEY)
+    gap = F.abs(micros_since_epoch(line_time) - micros_since_epoch(report_time))
+    added = {"delivery_state": F.col("state"), "labeled_at": F.greatest(line_time, report_time)}
+    return pairs.where(gap <= MATCH_MICROS).withColumns(added).select(*LABELED_PAIRS.names)
+
+
 def _labeled_reports(shipments: DataFrame) -> DataFrame:
     label = return_label(F.col("order_status")).alias(LABEL)
     reports = shipments.select(SHIPMENT_KEY, "order_status", "pin", "state", "loaded_at", label)

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from returnrisk.functions.dates import micros_since_epoch, start_of_hour
+from returnrisk.functions.dates import start_of_hour
 from returnrisk.modeling.classifiers import PROBABILITY
 from returnrisk.schemas import BIGINT, DOUBLE, INT, TEXT, TIMESTAMP, schema
 from returnrisk.scoring.answers import ANSWER, RiskModel, answer_requests
 from returnrisk.scoring.requests import distinct_requests
-from returnrisk.sources.loads import KeyedTable, Load, LoadFolder
-from returnrisk.streaming.runner import start_loads
+from returnrisk.sources.loads import CompactTable, LoadFolder
+from returnrisk.streaming.runner import TimeSpan, start_loads
 
 ANSWERS = schema(schema(request_id=BIGINT, item_index=INT, received_at=TIMESTAMP), ANSWER)
 HOURLY_TOTALS = schema(hour_start=TIMESTAMP, outcome=TEXT, answers=BIGINT, probability_sum=DOUBLE)
@@ -21,15 +21,16 @@ _HOUR_KEYS = ("hour_start", "outcome")
 class AnswerStream:
     """Answers each request once, however late it or a copy of it comes.
 
-    A watermark would forget old requests, and state without one would grow for ever. So the table
-    of answers is itself the memory. Copies share their ``received_at``; each load is therefore
-    named for the time span it covers, and a batch reads only the loads that overlap its own.
+    A watermark would forget old requests, and state without one would grow for ever. So a stored
+    table of answered ids is the memory. Copies share their ``received_at``; each load is therefore
+    named for the time span it covers, and a batch reads only the folders that overlap its own.
     """
 
     def __init__(self, spark: SparkSession, folder: str, model: RiskModel) -> None:
         self.folder = folder
         self.model = model
         self.tables = LoadFolder(spark, folder)
+        self.answered = CompactTable(self.tables, "answered", schema(request_id=BIGINT))
 
     def start(self, requests: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start answering a stream of requests."""
@@ -41,23 +42,16 @@ class AnswerStream:
 
     def answer(self, batch: DataFrame, name: str) -> DataFrame:
         """Store and return the answers to a batch's new requests; a replay finds them stored."""
-        received = micros_since_epoch(F.col("received_at"))
-        first, last = batch.agg(F.zeroifnull(F.min(received)), F.zeroifnull(F.max(received))).head()
-        name = f"{name}_{first}_{last}"
-        load = self.tables.find(name)
+        span = TimeSpan.of(batch, "received_at")
+        load = self.tables.find(span.naming(name))
         if load is None:
-            answers = answer_requests(self._unanswered(batch, first, last), self.model)
-            load = self.tables.write(name, {"answers": answers.select(*ANSWERS.names)})
+            known = self.answered.read(span.overlaps)
+            new = distinct_requests(batch).join(known, "request_id", "left_anti")
+            answers = answer_requests(new, self.model).select(*ANSWERS.names)
+            written = {"answers": answers, **self.answered.adding(new)}
+            load = self.tables.write(span.naming(name), written)
         return self.tables.read("answers", ANSWERS, [load])
 
-    def _unanswered(self, batch: DataFrame, first: int, last: int) -> DataFrame:
-        requests = distinct_requests(batch)
-        overlapping = [load for load in self.tables.loads() if _overlaps(load, first, last)]
-        if not overlapping:
-            return requests
-        first_answers = self.tables.read("answers", ANSWERS, overlapping).where("item_index <= 0")
-        return requests.join(first_answers, "request_id", "left_anti")
-
 
 class RiskCountStream:
     """Keeps hourly counts of risk levels and errors. A batch rewrites only the hours it touches."""
@@ -65,7 +59,8 @@ class RiskCountStream:
     def __init__(self, spark: SparkSession, folder: str, model: RiskModel) -> None:
         self.folder = folder
         self.answers = AnswerStream(spark, f"{folder}/answered", model)
-        self.totals = KeyedTable(spark, f"{folder}/hourly", HOURLY_TOTALS, _HOUR_KEYS)
+        hourly = LoadFolder(spark, f"{folder}/hourly")
+        self.totals = CompactTable(hourly, "totals", HOURLY_TOTALS, _add_up_hours)
 
     def start(self, requests: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start counting the outcomes of a stream of requests."""
@@ -84,12 +79,7 @@ class RiskCountStream:
             F.lit(1).alias("answers"),
             F.col(PROBABILITY).alias("probability_sum"),
         )
-        self.totals.merge(name, outcomes, _add_up_hours)
-
-
-def _overlaps(load: Load, first: int, last: int) -> bool:
-    load_first, load_last = map(int, load.name.split("_")[-2:])
-    return load_first <= last and first <= load_last
+        self.totals.merge(name, outcomes)
 
 
 def _add_up_hours(totals: DataFrame) -> DataFrame:

@@ -1,41 +1,52 @@
 """Starting streams whose progress is kept beside their output."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from collections.abc import Callable
+from typing import NamedTuple
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-def start(writer: DataStreamWriter, folder: str, interval: str | None) -> StreamingQuery:
-    """Start a stream that resumes from ``<folder>/checkpoint``.
-
-    With an ``interval`` such as ``"1 minute"`` it runs until stopped. Without one it takes in what
-    has arrived and ends.
-    """
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
+from returnrisk.functions.dates import micros_since_epoch
+from returnrisk.sources.loads import Load
 
 
 def start_loads(
     rows: DataFrame, load: Callable[[DataFrame, str], None], folder: str, interval: str | None
 ) -> StreamingQuery:
-    """Call ``load`` with each batch and its name, which a replay after a stop keeps."""
+    """Call ``load`` with each batch and its name, which a replay after a stop keeps.
+
+    The stream resumes from ``<folder>/checkpoint``. With an ``interval`` such as ``"1 minute"`` it
+    runs until stopped. Without one it takes in what has arrived and ends.
+    """
     writer = rows.writeStream.foreachBatch(lambda batch, number: load(batch, f"batch-{number}"))
-    return start(writer, folder, interval)
-
-
-@contextmanager
-def stream_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
-    """Set options for the streams started inside. A stream copies them; the session loses them."""
-    before = {name: spark.conf.get(name, None) for name in options}
-    for name, value in options.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
+
+
+class TimeSpan(NamedTuple):
+    """The first and last microsecond of a batch. In a load's name it tells who need not read it."""
+
+    first: int
+    last: int
+
+    @classmethod
+    def of(cls, batch: DataFrame, column: str) -> TimeSpan:
+        """The span of a column of times."""
+        micros = micros_since_epoch(F.col(column))
+        return cls(*batch.agg(F.zeroifnull(F.min(micros)), F.zeroifnull(F.max(micros))).head())
+
+    def naming(self, batch_name: str) -> str:
+        """A name for the batch's load."""
+        return f"{batch_name}_{self.first}_{self.last}"
+
+    def widened(self, micros: int) -> TimeSpan:
+        """The span with this much more at both ends."""
+        return TimeSpan(self.first - micros, self.last + micros)
+
+    def overlaps(self, load: Load) -> bool:
+        """Whether a load that was named for its span has any time in common with this one."""
+        first, last = map(int, load.name.split("_")[-2:])
+        return first <= self.last and self.first <= last

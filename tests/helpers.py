@@ -60,7 +60,7 @@ def write_export_folder(data_dir: str, folder: Path) -> str:
         if file["content"] is not None:
             path = folder / file["feed"] / f"{file['file_id']}__{file['file_name']}"
             path.parent.mkdir(parents=True, exist_ok=True)
-            path.write_bytes(file["content"].encode() or b"\n")
+            path.write_bytes(file["content"].encode())
     return str(folder)
 
 

@@ -2,8 +2,9 @@
 
 import csv
 import io
+import random
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -12,11 +13,11 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
 from returnrisk.config import CleaningPolicy, Settings
-from returnrisk.plans import ingestion, ingestion_sql, labeling
+from returnrisk.plans import ingestion, ingestion_sql, labeling, streams
 from returnrisk.plans.inputs import FEED_FOLDER
 from returnrisk.plans.inputs_sql import NEW_ORDERS
 from returnrisk.schemas import TEXT, schema
-from returnrisk.sources import landing, storage
+from returnrisk.sources import feeds, landing, storage
 from returnrisk.sources.exports import parse_exports
 from returnrisk.sources.feeds import FeedTables
 from returnrisk.sources.tables import literal_table
@@ -28,6 +29,7 @@ from tests.helpers import (
     stopping,
     tuples,
     write_export_folder,
+    write_tables,
 )
 
 
@@ -47,6 +49,22 @@ def feed_tables(spark, settings) -> FeedTables:
     return FeedTables(spark, f"{settings.work_dir}/{FEED_FOLDER}")
 
 
+def write_exports(folder: Path, contents: dict[str, str]) -> str:
+    for location, content in contents.items():
+        (folder / location).parent.mkdir(parents=True, exist_ok=True)
+        (folder / location).write_bytes(content.encode())
+    return str(folder)
+
+
+def write_listing(folder: Path, locations: list[str]) -> str:
+    names = (location.split("/", 1) for location in locations)
+    rows = [
+        {"file_id": number, "feed": feed, "file_name": name, "listed_at": datetime(2025, 2, 1)}
+        for number, (feed, name) in enumerate(names)
+    ]
+    return write_tables(folder, csv_files=rows)
+
+
 def parsed_values(spark, content: str) -> list[list[str]]:
     records = parse_exports(literal_table(spark, [(content,)], schema(content=TEXT)))
     return [row["values"] for row in records.collect()]
@@ -143,6 +161,93 @@ def test_a_value_may_span_many_parts_and_blocks(spark, tmp_path, files_in_parts)
     assert sorted(row["values"] for row in loaded.collect()) == sorted(records)
 
 
+def test_any_quoting_gives_the_same_records_whole_and_in_parts(spark, tmp_path, files_in_parts):
+    # The broken quoting is made up for this test.
+    chance, bits = random.Random(0), ['"', '""', ",", ",", "\n", "\n", "\r\n", "a", '12" pipe']
+    contents = {
+        f"feed/{n}.csv": '\n"two\nlines",b,c\n' + "".join(chance.choices(bits, k=150)) + "\n"
+        for n in range(40)
+    }
+    parts = landing.scan_export_folder(spark, write_exports(tmp_path, contents))
+    named = [(location.removeprefix("feed/"), text) for location, text in contents.items()]
+    whole = literal_table(spark, named, schema(file_name=TEXT, content=TEXT))
+    found, expected = (
+        tuples(parse_exports(files).where("kind != 'header'"), "file_name", "header", "values")
+        for files in (parts, whole)
+    )
+    assert found == expected and parts.count() > 10 * len(contents)
+
+
+def test_stray_quotes_leave_a_large_file_in_small_parts_in_batch_and_stream(
+    spark, settings, tmp_path, files_in_parts
+):
+    content = 'a,b\n12" pipe,x\n' + '"one\ntwo",y\n' * 30 + '"never closed,z\n' + "plain,w\n" * 60
+    folder = write_exports(tmp_path / "in", {"trips/1__[a]": content, "trips/2__[a]": content})
+    parts = landing.scan_export_folder(spark, folder).collect()
+    assert max(len(part["content"]) for part in parts) < 60
+    totals = streams.ingest_files_stream(spark, "unused", replace(settings, exports_dir=folder))
+    assert tuples(totals) == [("trips", 1, 92, 0)]
+
+
+def test_files_load_under_their_listed_names_even_if_empty(spark, settings, tmp_path):
+    contents = {
+        "trips/Jan 1+2 100%.txt": "km\n1\n2\n",
+        "trips/empty.csv": "",
+        "trips/4__looks like an id": "km\n3\n",
+        "trips/2025/in a folder.csv": "km\n4\n",
+    }
+    data = write_listing(tmp_path / "data", [*contents, "trips/absent.csv", "orders/empty.csv"])
+    settings = replace(settings, exports_dir=write_exports(tmp_path / "in box", contents))
+    manifest = ingestion.ingest_manifest(spark, data, settings)
+    outcomes = [row[1:] for row in tuples(manifest, "file_id", "status", "rows_loaded")]
+    assert outcomes == [*(("loaded", rows) for rows in (2, 0, 1, 1)), *[("missing", 0)] * 2]
+    warnings = spark.read.json(f"{settings.work_dir}/reports/missing_files")
+    assert tuples(warnings, "file_id") == [(4,), (5,)]
+
+
+def test_files_without_a_header_stop_no_others(spark, settings, tmp_path, monkeypatch):
+    monkeypatch.setattr(feeds, "MAX_FEED_COLUMNS", 2)
+    contents = {f"trips/good{n}": f"hub,km\nNorth,{n}\n" for n in range(2)}
+    contents |= {"trips/bad": "South,7\nEast,8\n", "orders/fine": "sub_order_no\nA\n"}
+    settings = replace(settings, exports_dir=write_exports(tmp_path / "in", contents))
+    ingestion.ingest_manifest(spark, "no tables", settings)
+    trips = feed_tables(spark, settings).table("trips").orderBy("km").collect()
+    assert [(row["km"], row[feeds.OTHER_VALUES]) for row in trips] == [
+        (None, [("south", "East"), ("7", "8")]),
+        (0, []),
+        (1, []),
+    ]
+    assert feed_tables(spark, settings).table("orders").count() == 1
+
+
+def test_every_feed_is_shown_as_its_files_have_it(spark, settings, tmp_path):
+    contents = {
+        "trips/a.txt": "Late,Km.,File Id\ntrue,2.5, x\nFALSE,,y\n,1,y\n",
+        "orders/b": "Quantity,\n",
+        "shipments/c": "",
+    }
+    data = write_listing(tmp_path / "data", [*contents, "trips/a.txt", "trips/absent"])
+    settings = replace(settings, exports_dir=write_exports(tmp_path / "in", contents))
+    records = [(" x", 2.5, "true")] * 2 + [("y", 1.0, None)] * 2 + [("y", None, "false")]
+    expected = {("orders", name, 0, "double", 2, 0, None, None) for name in ("", "quantity")}
+    for place, (file_id, km, late) in enumerate(records, start=1):
+        expected.add(("trips", "file_id", place, "string", 3, 6, None, file_id))
+        expected.add(("trips", "km.", place, "double", 3, 6, km, None))
+        expected.add(("trips", "late", place, "boolean", 3, 6, None, late))
+    shown = ingestion.explore_loaded_feeds(spark, data, settings)
+    assert_same_rows(shown, literal_table(spark, expected, ingestion.FEED_PREVIEW))
+    total = ingestion.explore_loaded_feeds(spark, data, settings, "SELECT sum(`km.`) FROM trips")
+    assert total.first()[0] == 7.0
+
+
+def test_sql_info_and_preview_reach_any_ingested_feed(spark, awkward_data, settings):
+    ingestion.ingest_manifest(spark, awkward_data, settings)
+    given = spark, awkward_data, settings
+    assert ingestion.adhoc_sql(*given, sql="SELECT max(trip__no) FROM trips").first()[0] == 8
+    assert set(tuples(ingestion.table_info(*given, tables=["trips"]), "row_count")) == {(3,)}
+    assert ingestion.table_preview(*given, table="trips").count() == 3
+
+
 def test_daily_appends_with_a_stop_and_repeats_equal_one_run(spark, awkward_data, settings):
     with stopping(storage, "write_marker"), pytest.raises(Stop):
         ingestion.append_new_files(spark, awkward_data, settings)

@@ -1,15 +1,16 @@
 """Tables that grow by loads survive stops and repeats."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
-from returnrisk.features.labels import SHIPMENT_STATUS
 from returnrisk.plans import labeling, labeling_sql
 from returnrisk.schemas import BIGINT, SHIPMENT_KEY, TEXT, schema
 from returnrisk.sources import storage
-from returnrisk.sources.loads import KeyedTable, LoadFolder
+from returnrisk.sources.loads import CompactTable, LoadFolder
 from returnrisk.sources.tables import literal_table, read_table
-from tests.helpers import Stop, assert_same_rows, run_sql, stopping, tuples
+from tests.helpers import Stop, assert_same_rows, run_sql, shipment, stopping, tuples, write_tables
 
 COUNTS = schema(key=TEXT, n=BIGINT)
 
@@ -38,29 +39,55 @@ def test_a_load_name_cannot_leave_the_folder(spark, tmp_path):
     assert [path.name for path in tmp_path.iterdir()] == ["table"]
 
 
-def test_merges_insert_update_and_count_once_across_snapshots(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), COUNTS, ["key"], snapshot_after=2)
-    for load in (0, 1, 1, 2, 3, 0, 4):
-        table.merge(f"load {load}", counts(spark, shared=1, **{f"own{load}": load}), add_up)
-    assert tuples(table.read()) == [*((f"own{load}", load) for load in range(5)), ("shared", 5)]
-    assert len(table.folder.loads_of("snapshots")) == 1
+def test_merges_count_once_and_a_reader_opens_few_folders(spark, tmp_path):
+    table, opened = CompactTable(LoadFolder(spark, str(tmp_path)), "counts", COUNTS, add_up), []
+    for load in (0, 1, 1, 2, 3, 0, *range(4, 17)):
+        table.merge(f"load {load}", counts(spark, shared=1, **{f"own{load:02}": load}))
+        opened.append(len({path.rpartition("/")[0] for path in table.read().inputFiles()}))
+    expected = [*((f"own{load:02}", load) for load in range(17)), ("shared", 17)]
+    reader = CompactTable(LoadFolder(spark, str(tmp_path)), "counts", COUNTS, add_up)
+    assert tuples(table.read()) == tuples(reader.read()) == expected
+    assert max(opened) == 6 and opened[-1] == 2
+
+
+def test_a_writer_stops_listing_markers(spark, tmp_path):
+    table = CompactTable(LoadFolder(spark, str(tmp_path)), "counts", COUNTS, add_up)
+    table.merge("first", counts(spark, a=1))
+    with stopping(storage, "list_names"):
+        table.merge("second", counts(spark, a=1))
+        assert tuples(table.read()) == [("a", 2)]
 
 
 def test_replacing_forgets_rows_and_load_names(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), COUNTS, ["key"])
-    table.merge("load", counts(spark, a=1, b=1), add_up)
+    table = CompactTable(LoadFolder(spark, str(tmp_path)), "counts", COUNTS, add_up)
+    table.merge("load", counts(spark, a=1, b=1))
     table.replace("anew", counts(spark, a=10))
-    table.merge("load", counts(spark, a=1), add_up)
+    table.merge("load", counts(spark, a=1))
     assert tuples(table.read()) == [("a", 11)]
 
 
 def test_current_status_does_not_depend_on_how_reports_are_cut_or_ordered(
     spark, awkward_data, tmp_path
 ):
-    table = KeyedTable(spark, str(tmp_path), SHIPMENT_STATUS, [SHIPMENT_KEY])
+    statuses = labeling.ShipmentStatuses(spark, str(tmp_path))
     shipments = read_table(spark, awkward_data, "shipments")
-    for name, share in (("c", 2), ("a", 0), ("b", 1), ("a again", 0)):
+    for name, share in (("c", 2), ("a", 0), ("b", 1), ("a again", 0), ("b again", 1)):
         reports = shipments.where(F.pmod(F.hash(*shipments.columns), F.lit(3)) == share)
-        labeling.merge_reports(table, name, reports)
-    assert_same_rows(table.read(), run_sql(awkward_data, labeling_sql.CURRENT_STATUS))
-    assert table.folder.read("keyless").distinct().count() == 1
+        statuses.merge(name, reports)
+    assert_same_rows(statuses.current.read(), run_sql(awkward_data, labeling_sql.CURRENT_STATUS))
+    assert_same_rows(statuses.keyless.read(), shipments.where(F.col(SHIPMENT_KEY).isNull()))
+
+
+def test_different_loads_of_equal_size_in_one_period_both_count(spark, settings, tmp_path):
+    later = {"loaded_at": datetime(2024, 3, 9)}
+    loads = {
+        "first": [shipment("A", "Shipped"), shipment("C"), shipment(None)],
+        "second": [shipment("A", "rto", **later), shipment("B", **later), shipment(None)],
+    }
+    for name in ("first", "second", "first", "second"):
+        data = write_tables(tmp_path / name, shipments=loads[name])
+        table = labeling.upsert_shipment_status(spark, data, settings)
+    assert tuples(table, SHIPMENT_KEY, "is_rto") == [("A", 1), ("B", 0), ("C", 0)]
+    stored = labeling.ShipmentStatuses(spark, f"{settings.work_dir}/shipment_status")
+    assert stored.keyless.read().count() == 1
+    assert len(stored.current.folder.loads()) == 2

@@ -4,12 +4,15 @@ import re
 
 import pytest
 
-from returnrisk.plans import evaluation, features, reports
+from returnrisk.features import labels
+from returnrisk.modeling import splitting
+from returnrisk.plans import evaluation, features, ingestion, labeling, preparation, reports
 from returnrisk.scoring.answers import answer_requests
 from returnrisk.scoring.deployed import DeployedModel
 from returnrisk.sources.exports import parse_exports
 from returnrisk.sources.feeds import read_feed
 from returnrisk.sources.tables import read_table
+from tests.helpers import order_line, shipment, stopping, write_tables
 
 
 @pytest.fixture
@@ -62,3 +65,16 @@ def test_exports_are_parsed_where_they_are_read(spark, small_data, plan_of):
     plan = plan_of(parse_exports(files))
     assert [steps(plan, name) for name in ("Exchange", "Python")] == [0, 0]
     assert "EqualTo(feed,orders)" in plan_of(read_feed(files, "orders"))
+
+
+def test_labeling_joins_once_and_the_split_summary_sorts_nothing(spark, small_data):
+    with stopping(labels, "matching_join", after_calls=1), stopping(labels, "counting_join"):
+        labeling.label_orders(spark, small_data)
+    with stopping(splitting, "number_rows"):
+        preparation.split_summary(spark, small_data)
+
+
+def test_the_default_statement_multiplies_a_hot_key_as_numbers(spark, tmp_path):
+    rows = {"order_lines": [order_line("A")] * 100_000, "shipments": [shipment("A")] * 100_000}
+    data = write_tables(tmp_path, consignments=[{"receiver_state": "KORVATH"}], **rows)
+    assert ingestion.adhoc_sql(spark, data).collect() == [("korvath", 10**10, 0, 1, 0)]

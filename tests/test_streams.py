@@ -3,7 +3,7 @@
 import os
 import random
 from dataclasses import replace
-from datetime import timedelta
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -11,9 +11,10 @@ from pyspark.errors import StreamingQueryException
 
 from returnrisk.plans import streams, streams_sql
 from returnrisk.sources import storage
-from returnrisk.sources.tables import read_table, stream_table
+from returnrisk.sources.loads import LoadFolder
+from returnrisk.sources.tables import literal_table
 from returnrisk.streaming.exports import ExportStream
-from returnrisk.streaming.orders import LabelStream
+from returnrisk.streaming.orders import ARRIVALS, LabelStream
 from tests.helpers import (
     assert_same_rows,
     read_rows,
@@ -82,6 +83,8 @@ def test_shuffled_arrivals_with_stops_give_the_batch_result(
 
 def test_files_landing_in_a_folder_are_loaded_once(spark, awkward_data, settings, tmp_path):
     settings = replace(settings, exports_dir=write_export_folder(awkward_data, tmp_path / "in"))
+    # A stream takes a file without any byte for one that has not landed yet.
+    next(tmp_path.glob("in/*/*empty.csv")).write_text("\n")
     for _ in range(2):
         totals = streams.ingest_files_stream(spark, "unused", replace(settings, files_per_batch=5))
     assert_same_rows(totals, run_sql(awkward_data, streams_sql.DISTINCT_FILE_TOTALS))
@@ -94,14 +97,14 @@ def test_streamed_feed_tables_hold_the_rows_that_are_reported(spark, awkward_dat
     assert tables.rejected().count() == sum(row["rows_rejected"] for row in totals) > 0
 
 
-@pytest.mark.parametrize("salted", [False, True])
+@pytest.mark.parametrize(("in_order", "salted"), [(False, False), (True, True)])
 def test_pairs_are_labeled_once_across_restarts(
-    spark, request, small_data, settings, tmp_path, salted
+    spark, request, small_data, settings, tmp_path, in_order, salted
 ):
     if salted:
         request.getfixturevalue("every_key_hot")
     settings = replace(settings, files_per_batch=1)
-    arrivals = Arrivals(small_data, tmp_path / "data", ["order_lines", "shipments"], in_order=True)
+    arrivals = Arrivals(small_data, tmp_path / "data", ["order_lines", "shipments"], in_order)
     streams.label_orders_stream(spark, arrivals.deliver(0, 1), settings)
     forget_last_commit(settings.work_dir)
     streams.label_orders_stream(spark, arrivals.deliver(), settings)
@@ -109,27 +112,19 @@ def test_pairs_are_labeled_once_across_restarts(
     assert_same_rows(labeled, run_sql(small_data, streams_sql.TIMELY_PAIRS))
 
 
-def test_the_label_join_forgets_rows_that_are_too_old_to_match(spark, small_data, tmp_path):
-    tables = ["order_lines", "shipments"]
-    arrivals = Arrivals(small_data, tmp_path / "data", tables, in_order=True)
-    data = arrivals.deliver(*range(PARTS))
-    stream = LabelStream(spark, str(tmp_path / "labels"))
-    stream.lay_out(*(read_table(spark, data, name) for name in tables))
-    query = stream.start(*(stream_table(spark, data, name, files_per_batch=1) for name in tables))
-    query.awaitTermination()
-    states = [progress["stateOperators"][0] for progress in query.recentProgress]
-    stored = sum(state["numRowsUpdated"] for state in states)
-    removed = sum(state["numRowsRemoved"] for state in states)
-
-    # The last batch starts three quarters into the year, and drops what is over 98 days older.
-    last_start = min(
-        rows[len(rows) * 3 // PARTS - 1]["loaded_at"] for rows in arrivals.rows.values()
-    )
-    expired = [
-        row["loaded_at"] < last_start - timedelta(days=98)
-        for rows in arrivals.rows.values()
-        for row in rows
-    ]
-    assert removed / stored == pytest.approx(sum(expired) / len(expired), abs=0.02)
-    assert removed > 0
-    assert spark.conf.get("spark.sql.streaming.noDataMicroBatches.enabled") == "true"
+def test_a_batch_opens_few_of_the_earlier_batches_folders(spark, tmp_path, monkeypatch):
+    stream, opened, read = LabelStream(spark, str(tmp_path)), [], LoadFolder.read
+
+    def counting(folder, table, columns=None, loads=None):
+        opened[-1] += len(loads or ())
+        return read(folder, table, columns, loads)
+
+    monkeypatch.setattr(LoadFolder, "read", counting)
+    for number, day in enumerate((0, 1, 2, 3, 4, 400)):
+        when, label = datetime(2024, 1, 1) + timedelta(days=day), 1 if number % 2 else None
+        opened.append(0)
+        batch = literal_table(spark, [("A", when, None, None, None, None, label)], ARRIVALS)
+        stream.pair(batch, f"batch-{number}")
+    # The fourth batch also folds the first three into its own, and the last is out of their reach.
+    assert opened == [0, 1, 2, 6, 1, 0]
+    assert stream.read().count() == 3 * 2
