@@ -86,7 +86,7 @@ class Settings:
             it build on each other's output. Without it a job works in a scratch folder of its own.
         exports_dir: Folder of CSV exports with a subfolder for each feed. Without it the
             exports are read from the ``content`` column of the ``csv_files`` table.
-        model_dir: Folder of a trained bundle to score with, in place of ``deployed_model``.
+        model_dir: Folder of a trained bundle to use in place of ``deployed_model``.
         seed: Seed of every split, sample and model.
         test_share: Share of rows held out for testing.
         validation_share: Share of rows held out for validation in the three-way split.
@@ -94,6 +94,8 @@ class Settings:
         rebalancing: How model selection treats the imbalance of its training rows.
         smote_ratio: Size to which oversampling grows the smaller class, relative to the larger.
         models: The competing classifiers; an earlier one wins a tie.
+        max_tree_rows: Most training rows that a tree model learns from, since it passes over them
+            hundreds of times. Logistic models, and all preparation and judging, use every row.
         cleaning: Policy of the cleaning jobs.
         states: The dashboard's selection. ``None`` means its default states, empty means all.
         sample_size: Number of orders the dashboard displays.
@@ -112,6 +114,7 @@ class Settings:
     rebalancing: str = "smote"
     smote_ratio: float = 1.0
     models: Sequence[ModelSpec] = CANDIDATE_MODELS
+    max_tree_rows: int = 10_000_000
     cleaning: CleaningPolicy = field(default_factory=CleaningPolicy)
     states: Sequence[str] | None = None
     sample_size: int = 10
@@ -124,6 +127,7 @@ class Settings:
         _require(0 < self.test_share < 1, "test_share must lie between 0 and 1")
         _require(0 <= self.validation_share < 1 - self.test_share, "no share is left for training")
         _require(self.folds >= 2, "folds must be 2 or more")
+        _require(self.max_tree_rows >= 1, "max_tree_rows must be 1 or more")
         _require(0 < self.smote_ratio <= 1, "smote_ratio must be above 0 and at most 1")
         _require(5 <= self.sample_size <= 20, "sample_size must be from 5 to 20")
         _require(

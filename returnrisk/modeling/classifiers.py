@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import logging
 import math
+from collections import Counter
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml.classification import (
     GBTClassificationModel,
@@ -18,12 +19,12 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from returnrisk.config import ModelSpec
+from returnrisk.config import ModelSpec, Settings
 from returnrisk.functions.numbers import sql_double
 from returnrisk.modeling.metrics import DECISION_THRESHOLD
 from returnrisk.modeling.preparation import Scaler
 from returnrisk.modeling.rebalancing import balanced_weights
-from returnrisk.modeling.splitting import class_sizes, shuffle_classes
+from returnrisk.modeling.splitting import apportion, class_sizes, shuffle_classes, take_evenly
 from returnrisk.operators.ordering import POSITION
 from returnrisk.operators.staging import checkpoint
 from returnrisk.schemas import LABEL, MATRIX_FEATURES, ORDER_KEY
@@ -33,10 +34,9 @@ log = logging.getLogger(__name__)
 
 PROBABILITY = "rto_probability"
 
-# Logistic and boosted fits are hundreds of short jobs, whose tasks need enough rows to repay their
-# start. A forest is a few long jobs and can use more tasks, unless they would hold up other fits.
-MIN_ROWS_PER_TASK, MIN_ROWS_PER_LONE_FOREST_TASK = 35_000, 5_000
-MAX_ROWS_PER_TASK = 1_000_000
+# A fit is hundreds of short jobs, whose tasks need enough rows to repay their start. Beyond the
+# first size, tasks grow in number and in rows alike, until they reach the second.
+MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 7_500, 1_000_000
 
 LOGISTIC_TOLERANCE = 1e-8
 
@@ -131,31 +131,51 @@ def row_weights(spec: ModelSpec, sizes: Mapping[int, int]) -> dict[int, float]:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Training rows and their class sizes, which several models can share."""
+    """Feature vectors and their class sizes, stored once for all models that learn from them."""
 
-    rows: DataFrame
+    vectors: DataFrame
     sizes: Mapping[int, int]
     seed: int
-    min_rows_per_task: int
+    tasks: int
 
     @classmethod
     def of(
-        cls, matrix: DataFrame, specs: Sequence[ModelSpec], seed: int, scaler: Scaler | None = None
+        cls,
+        matrix: DataFrame,
+        specs: Sequence[ModelSpec],
+        settings: Settings,
+        scaler: Scaler | None = None,
     ) -> TrainingSet:
         """Prepare stored matrix rows for these models, scaled if a scaler is given.
 
-        MLlib samples for its trees by partition and row order. For tree models both are therefore
-        fixed by the rows' values, without which a seed would not repeat a fit.
+        MLlib samples for its trees by partition and row order. For tree models both therefore
+        follow from the rows alone, so that a seed repeats a fit on any cluster and beside any other
+        models. Trees learn from at most ``max_tree_rows`` rows, drawn in the classes' proportions.
         """
-        rows = matrix.select(ORDER_KEY, *MATRIX_FEATURES, LABEL)
+        rows = matrix.select(ORDER_KEY, *MATRIX_FEATURES, LABEL, *{"fold"} & set(matrix.columns))
         if all(spec.family == "logistic" for spec in specs):
             sizes = class_sizes(rows)
+            tasks = _task_count(sum(sizes.values()))
         else:
-            shuffled = shuffle_classes(rows, seed, "training")
-            rows, sizes = shuffled.rows, shuffled.sizes
-        is_lone_forest = [spec.family for spec in specs] == ["forest"]
-        min_rows = MIN_ROWS_PER_LONE_FOREST_TASK if is_lone_forest else MIN_ROWS_PER_TASK
-        return cls(scaler.apply(rows) if scaler else rows, sizes, seed, min_rows)
+            shuffled = shuffle_classes(rows, settings.seed, "training")
+            sizes, total = shuffled.sizes, sum(shuffled.sizes.values())
+            tasks, quotas = _task_count(total), apportion(min(total, settings.max_tree_rows), sizes)
+            placed = replace(shuffled, rows=shuffled.rows.withColumn("place", F.col(POSITION)))
+            rows = take_evenly(placed, quotas).rows.repartition(tasks, "place")
+            rows = rows.sortWithinPartitions("place", LABEL).drop("place", POSITION)
+        scaled = (scaler.apply(rows) if scaler else rows).withColumn("features", _feature_vector())
+        vectors = checkpoint(scaled.drop(ORDER_KEY, *MATRIX_FEATURES))
+        return cls(vectors, sizes, settings.seed, tasks)
+
+    def without_each_fold(self, folds: int) -> list[TrainingSet]:
+        """For rows that carry a ``fold``: the set that leaves out each fold in turn."""
+        counts = self.vectors.groupBy("fold", LABEL).count().collect()
+
+        def without(fold: int) -> TrainingSet:
+            sizes = Counter(self.sizes) - Counter({label: n for k, label, n in counts if k == fold})
+            return replace(self, vectors=self.vectors.where(F.col("fold") != fold), sizes=sizes)
+
+        return [without(fold) for fold in range(folds)]
 
     def fit(self, spec: ModelSpec) -> Classifier:
         """Fit one model. With a class absent there is nothing to learn, and it is constant."""
@@ -165,14 +185,16 @@ class TrainingSet:
             return LinearClassifier([0.0] * len(MATRIX_FEATURES), intercept)
 
         weights = row_weights(spec, self.sizes)
-        rows = self._vectors(spec.family, weights)
+        rows = self.vectors.withColumn("weight", _weight_column(weights))
         columns = {"labelCol": LABEL, "weightCol": "weight"}
         if spec.family == "logistic":
             # MLlib averages the loss over the total weight, so the penalty is divided by it too.
             penalty = 1 / sum(weights[label] * size for label, size in self.sizes.items())
             defaults = {"regParam": penalty, "standardization": False, "tol": LOGISTIC_TOLERANCE}
-            model = LogisticRegression(**{**defaults, **spec.params}, **columns).fit(rows)
+            estimator = LogisticRegression(**{**defaults, **spec.params}, **columns)
+            model = estimator.fit(rows.coalesce(self.tasks))
             return LinearClassifier(model.coefficients.toArray().tolist(), model.intercept)
+        rows = rows.where("taken")
         if spec.family == "forest":
             defaults = {"featureSubsetStrategy": "sqrt", "cacheNodeIds": True, "seed": self.seed}
             model = RandomForestClassifier(**{**defaults, **spec.params}, **columns).fit(rows)
@@ -183,18 +205,9 @@ class TrainingSet:
             model = GBTClassifier(**{"seed": self.seed, **spec.params}, **columns).fit(rows)
         return TreeClassifier(spec.family, model)
 
-    def _vectors(self, family: str, weights: Mapping[int, float]) -> DataFrame:
-        """Weighted feature vectors, checkpointed so that MLlib can recover a lost cache quickly."""
-        size = sum(self.sizes.values())
-        cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        busy_cores = min(cores, math.ceil(size / self.min_rows_per_task))
-        tasks = max(busy_cores, math.ceil(size / MAX_ROWS_PER_TASK))
-        weight = _weight_column(weights).alias("weight")
-        columns = (_feature_vector().alias("features"), LABEL, weight)
-        if family == "logistic":
-            return checkpoint(self.rows.select(*columns)).coalesce(tasks)
-        dealt = self.rows.repartition(tasks, POSITION).sortWithinPartitions(POSITION, LABEL)
-        return checkpoint(dealt.select(*columns))
+
+def _task_count(rows: int) -> int:
+    return math.ceil(max(math.sqrt(rows / MIN_ROWS_PER_TASK), rows / MAX_ROWS_PER_TASK, 1))
 
 
 def _feature_vector() -> Column:

@@ -1,11 +1,14 @@
 """Judging earlier training runs by what they predicted for their test orders."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from returnrisk.config import DEFAULTS, Settings
 from returnrisk.modeling import metrics
+from returnrisk.modeling.bundle import describe_bundle
 from returnrisk.modeling.runs import RunLog, leaderboard, winners_confusion
 from returnrisk.plans.inputs import RUN_LOG_FOLDER, Inputs
+from returnrisk.plans.training import SHOWN_FEATURES
 from returnrisk.scoring.deployed import strongest_features
 
 __all__ = [
@@ -78,9 +81,16 @@ def run_log(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -
 
 
 def top_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """List the deployed model's fifteen features of highest signed importance."""
+    """List the deployed model's fifteen features of highest signed importance.
+
+    With ``model_dir`` they are those of that trained bundle.
+    """
+    if settings.model_dir:
+        report = describe_bundle(spark, settings.model_dir, SHOWN_FEATURES)
+        features = report.where(F.col("panel") == "feature").select("position", "item", "value")
+        return features.toDF("rank", "feature", "importance")
     inputs = Inputs(spark, data_dir, settings)
-    return strongest_features(inputs.table("deployed_model"), 15)
+    return strongest_features(inputs.table("deployed_model"), SHOWN_FEATURES)
 
 
 def _scores(inputs: Inputs) -> DataFrame:

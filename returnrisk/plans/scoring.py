@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from returnrisk.config import DEFAULTS, Settings
 from returnrisk.features.history import with_prior_history
 from returnrisk.modeling.bundle import ModelBundle
-from returnrisk.plans.features import featurize_new_orders
+from returnrisk.operators.concurrency import run_together
+from returnrisk.plans.features import featurize_new_orders, new_order_features
 from returnrisk.plans.inputs import Inputs
 from returnrisk.plans.training import saved_model
 from returnrisk.schemas import LABEL, MODEL_INPUTS
 from returnrisk.scoring import answers, requests
+from returnrisk.scoring.comparison import compare_models
 from returnrisk.scoring.deployed import DeployedModel
 
 __all__ = [
@@ -20,6 +22,7 @@ __all__ = [
     "parse_requests",
     "validate_requests",
     "score_new_orders",
+    "compare_models_on_new_orders",
     "backtest_risk_bands",
 ]
 
@@ -83,6 +86,22 @@ def score_new_orders(
     return inputs.workspace.save("order_scores", scores)
 
 
+def compare_models_on_new_orders(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Judge a retrained and the deployed model on newly exported orders, to see which should serve.
+
+    The retrained model is the workspace's, which is first fitted and saved if there is none. It has
+    seen none of the exports, and the deployed model is left as it is.
+    """
+    inputs = Inputs(spark, data_dir, settings)
+    retrained, orders = run_together(
+        spark, [lambda: saved_model(inputs), lambda: new_order_features(inputs)]
+    )
+    models = {"deployed": scoring_model(inputs), "retrained": retrained}
+    return compare_models(orders.dropna(subset=LABEL), models)
+
+
 def backtest_risk_bands(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

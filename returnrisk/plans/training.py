@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from returnrisk.config import DEFAULTS, Settings
 from returnrisk.features import history
 from returnrisk.modeling import selection
-from returnrisk.modeling.bundle import ModelBundle, read_metadata
+from returnrisk.modeling.bundle import ModelBundle, Recipe, describe_bundle, read_metadata
 from returnrisk.modeling.classifiers import PROBABILITY, TrainingSet, predicted_class, row_weights
 from returnrisk.modeling.metrics import CONFUSION
 from returnrisk.modeling.preparation import Encoder, Scaler
@@ -43,6 +43,7 @@ from returnrisk.sources.tables import literal_table
 
 __all__ = [
     "train_and_select_model",
+    "trained_model_report",
     "cross_validate_model",
     "train_logistic",
     "train_forest",
@@ -58,6 +59,7 @@ __all__ = [
 log = logging.getLogger(__name__)
 
 LOGISTIC = "logistic_regression"
+SHOWN_FEATURES = 15
 
 
 def train_and_select_model(
@@ -69,7 +71,7 @@ def train_and_select_model(
     order's own label, so these metrics flatter; ``train_without_leakage`` gives an honest estimate.
     """
     inputs = Inputs(spark, data_dir, settings)
-    trials = select_model(inputs)
+    trials = _select_on_orders(inputs)
     best = selection.best_trial(trials)
     rows = [
         (trial.spec.name, place, sum(trial.train_sizes.values()), trial.test_rows)
@@ -81,10 +83,25 @@ def train_and_select_model(
     return literal_table(spark, rows, schema(sizes, PERFORMANCE, is_best=BOOLEAN))
 
 
-def select_model(inputs: Inputs) -> list[selection.Trial]:
+def trained_model_report(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Fill the dashboard's model tab: the winner's metrics, confusion matrix and top features.
+
+    Every figure is read from a saved bundle: that in ``model_dir``, or else the workspace's, which
+    is first trained and selected if there is none for these orders.
+    """
+    inputs = Inputs(spark, data_dir, settings)
+    if not settings.model_dir and not inputs.is_saved(MODEL_FOLDER):
+        _select_on_orders(inputs)
+    path = settings.model_dir or inputs.workspace.path(MODEL_FOLDER)
+    return describe_bundle(spark, path, SHOWN_FEATURES)
+
+
+def select_model(inputs: Inputs, features: DataFrame) -> list[selection.Trial]:
     """Prepare, split, rebalance, scale, fit and judge; then log the runs and save the winner."""
     workspace, settings = inputs.workspace, inputs.settings
-    features = inputs.saved_features().select(*TRAINING_COLUMNS)
+    features = features.select(*TRAINING_COLUMNS)
     encoder = Encoder.fit(features)
     rows = _split(encoder.apply(features), settings)
     workspace.report("split_sizes", summarize_sets(rows))
@@ -92,7 +109,7 @@ def select_model(inputs: Inputs) -> list[selection.Trial]:
     train = rebalance(part(rows, TRAIN), settings.rebalancing, settings.seed, settings.smote_ratio)
     scaler = Scaler.fit(train)
     specs = [weighted_for(settings.rebalancing, spec) for spec in settings.models]
-    trials = selection.run_trials(specs, train, part(rows, TEST), scaler, settings.seed)
+    trials = selection.run_trials(specs, train, part(rows, TEST), scaler, settings)
     best = selection.best_trial(trials)
     log.info("class sizes after rebalancing: %s; best model: %s", best.train_sizes, best.spec.name)
 
@@ -110,19 +127,21 @@ def cross_validate_model(
 ) -> DataFrame:
     """Refit the saved model on stratified folds, and report the spread of five metrics.
 
-    The saved settings, codes and scaler are used. A workspace without a model first gets the
-    logistic one.
+    The saved settings, codes and scaler are used. A workspace without a model first gets those of
+    the logistic one.
     """
-    return validate_saved_model(Inputs(spark, data_dir, settings))
+    inputs = Inputs(spark, data_dir, settings)
+    return validate_saved_model(inputs, inputs.saved_features())
 
 
-def validate_saved_model(inputs: Inputs) -> DataFrame:
-    """Cross-validate the workspace's model on the workspace's features."""
-    features = inputs.saved_features().select(*TRAINING_COLUMNS)
-    bundle, settings = saved_model(inputs), inputs.settings
-    return selection.cross_validate(
-        bundle.spec, bundle.encoder.apply(features), bundle.scaler, settings.folds, settings.seed
-    )
+def validate_saved_model(inputs: Inputs, features: DataFrame) -> DataFrame:
+    """Cross-validate the workspace's model on saved features."""
+    features, path = features.select(*TRAINING_COLUMNS), inputs.workspace.path(MODEL_FOLDER)
+    if read_metadata(inputs.spark, path) is None:
+        Recipe.fit(inputs.settings.model(LOGISTIC), features).save(path)
+    recipe = Recipe.load(inputs.spark, path)
+    matrix = recipe.encoder.apply(features)
+    return selection.cross_validate(recipe.spec, matrix, recipe.scaler, inputs.settings)
 
 
 def train_logistic(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -131,7 +150,7 @@ def train_logistic(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     columns = schema(term=TEXT, coefficient=DOUBLE, objective=DOUBLE)
     spec, matrix = settings.model(LOGISTIC), inputs.training_matrix()
     scaler = Scaler.fit(matrix)
-    training = TrainingSet.of(matrix, [spec], settings.seed, scaler)
+    training = TrainingSet.of(matrix, [spec], settings, scaler)
     if len(training.sizes) < 2:
         return literal_table(spark, [], columns)
     model = training.fit(spec)
@@ -192,7 +211,7 @@ def train_without_leakage(
 
     matrix = Encoder.fit(part(features, TRAIN)).apply(features)
     scaler, spec = Scaler.fit(part(matrix, TRAIN)), settings.model(LOGISTIC)
-    model = TrainingSet.of(part(matrix, TRAIN), [spec], settings.seed, scaler).fit(spec)
+    model = TrainingSet.of(part(matrix, TRAIN), [spec], settings, scaler).fit(spec)
     return _predictions(model.score(scaler.apply(matrix)))
 
 
@@ -203,7 +222,7 @@ def compare_rebalancing(
     inputs = Inputs(spark, data_dir, settings)
     rows = _split(inputs.training_matrix(), settings)
     trials = selection.try_strategies(
-        settings.model(LOGISTIC), part(rows, TRAIN), part(rows, TEST), settings.seed
+        settings.model(LOGISTIC), part(rows, TRAIN), part(rows, TEST), settings
     )
     results = [
         (strategy, trial.train_sizes.get(0, 0), trial.train_sizes.get(1, 0), trial.test_rows)
@@ -224,8 +243,8 @@ def feature_importance(
     matrix = inputs.training_matrix()
     linear = settings.model(LOGISTIC)
     trees = [settings.model("random_forest"), settings.model("gradient_boosting")]
-    all_rows = TrainingSet.of(matrix, [linear], settings.seed, Scaler.fit(matrix))
-    train_rows = TrainingSet.of(part(_split(matrix, settings), TRAIN), trees, settings.seed)
+    all_rows = TrainingSet.of(matrix, [linear], settings, Scaler.fit(matrix))
+    train_rows = TrainingSet.of(part(_split(matrix, settings), TRAIN), trees, settings)
     models = run_together(
         spark, [partial(all_rows.fit, linear), *(partial(train_rows.fit, spec) for spec in trees)]
     )
@@ -268,11 +287,18 @@ def saved_model(inputs: Inputs) -> ModelBundle:
 
 def _fit_logistic_bundle(features: DataFrame, settings: Settings) -> ModelBundle:
     """The logistic model of all rows. Its recorded performance is on those same rows."""
-    encoder = Encoder.fit(features)
-    matrix = encoder.apply(features)
-    scaler, spec = Scaler.fit(matrix), settings.model(LOGISTIC)
-    (trial,) = selection.run_trials([spec], matrix, matrix, scaler, settings.seed)
-    return ModelBundle(spec, encoder, scaler, trial.classifier, trial.performance)
+    recipe = Recipe.fit(settings.model(LOGISTIC), features)
+    matrix, scaler = recipe.encoder.apply(features), recipe.scaler
+    (trial,) = selection.run_trials([recipe.spec], matrix, matrix, scaler, settings)
+    return ModelBundle(recipe.spec, recipe.encoder, scaler, trial.classifier, trial.performance)
+
+
+def _select_on_orders(inputs: Inputs) -> list[selection.Trial]:
+    """Select a model on the saved features, and note for which orders it is the winner."""
+    inputs.workspace.record_source(MODEL_FOLDER, None)
+    trials = select_model(inputs, inputs.saved_features())
+    inputs.workspace.record_source(MODEL_FOLDER, inputs.order_source)
+    return trials
 
 
 def _split(matrix: DataFrame, settings: Settings) -> DataFrame:
@@ -281,7 +307,7 @@ def _split(matrix: DataFrame, settings: Settings) -> DataFrame:
 
 def _fit_and_score(inputs: Inputs, name: str) -> DataFrame:
     rows, spec = _split(inputs.training_matrix(), inputs.settings), inputs.settings.model(name)
-    model = TrainingSet.of(part(rows, TRAIN), [spec], inputs.settings.seed).fit(spec)
+    model = TrainingSet.of(part(rows, TRAIN), [spec], inputs.settings).fit(spec)
     return _predictions(model.score(rows))
 
 

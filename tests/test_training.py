@@ -12,11 +12,36 @@ from pyspark.sql import functions as F
 
 from returnrisk.config import ModelSpec, Settings
 from returnrisk.modeling.bundle import ModelBundle
-from returnrisk.modeling.classifiers import load_classifier
+from returnrisk.modeling.classifiers import TrainingSet, load_classifier
+from returnrisk.modeling.preparation import Scaler
 from returnrisk.modeling.runs import RunLog
-from returnrisk.plans import preparation, preparation_sql, scoring, scoring_sql, stages, training
+from returnrisk.plans import (
+    evaluation,
+    features,
+    features_sql,
+    preparation,
+    preparation_sql,
+    reports,
+    reports_sql,
+    scoring,
+    scoring_sql,
+    stages,
+    training,
+)
+from returnrisk.plans.inputs import Inputs
 from returnrisk.schemas import MATRIX_FEATURES
-from tests.helpers import Stop, read_rows, roc_area, run_sql, stopping, tuples, write_tables
+from returnrisk.scoring.answers import answer_orders
+from returnrisk.scoring.requests import ORDER_BOUNDS
+from tests.helpers import (
+    Stop,
+    assert_same_rows,
+    read_rows,
+    roc_area,
+    run_sql,
+    stopping,
+    tuples,
+    write_tables,
+)
 
 FEATURES = list(MATRIX_FEATURES)
 
@@ -82,6 +107,14 @@ def test_a_constant_feature_gets_no_weight(spark, small_data, tmp_path):
     assert tuples(importances.where("feature = 'quantity'"), "importance") == [(0.0,)] * 3
 
 
+def test_a_constant_that_sums_inexactly_is_scaled_to_zero(spark):
+    uneven = spark.range(0, 100_000, numPartitions=23).where("id % 97 < id / 1100")
+    matrix = uneven.select(*(F.lit(449.99).alias(name) for name in FEATURES))
+    scaler = Scaler.fit(matrix)
+    assert set(scaler.deviations.values()) == {1.0}
+    assert scaler.apply(matrix).distinct().collect() == [(0.0,) * len(FEATURES)]
+
+
 def test_one_class_or_no_rows_do_not_break_training(spark, small_data, empty_data, tmp_path):
     one_class = with_statuses(small_data, tmp_path, lambda row: "Delivered")
     for data in (one_class, empty_data):
@@ -161,13 +194,39 @@ def test_a_seed_repeats_a_forest_whatever_the_input_order(spark, small_data, tmp
     assert np.allclose(first, second)
 
 
+def test_a_forest_is_the_same_alone_beside_others_and_on_any_cores(spark, medium_data, monkeypatch):
+    fitted, fit, settings = [], TrainingSet.fit, Settings(models=QUICK_MODELS)
+    monkeypatch.setattr(TrainingSet, "fit", lambda *given: fitted.append(fit(*given)) or fitted[-1])
+    training.train_forest(spark, medium_data, settings)
+    monkeypatch.undo()
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    table = training.feature_importance(spark, medium_data, settings)
+    reported = tuples(table.where("model_name = 'random_forest'"), "feature_index", "importance")
+    assert [share for _, share in reported] == pytest.approx(fitted[0].importances(), abs=1e-12)
+
+
+def test_trees_learn_from_a_bounded_sample_in_the_classes_proportions(spark):
+    matrix = spark.range(1000).select(
+        F.col("id").cast("string").alias("sub_order_no"),
+        *(F.col("id").cast("double").alias(name) for name in FEATURES),
+        (F.col("id") < 300).cast("int").alias("is_rto"),
+    )
+    rows = TrainingSet.of(matrix, QUICK_MODELS, Settings(max_tree_rows=100))
+    assert tuples(rows.vectors.where("taken").groupBy("is_rto").count()) == [(0, 70), (1, 30)]
+    scored = rows.fit(QUICK_MODELS[2]).score(matrix).toPandas()
+    assert rows.sizes == {0: 700, 1: 300}
+    assert roc_area(scored["is_rto"], scored["rto_probability"]) > 0.95
+
+
 def test_a_forest_scores_in_a_session_that_has_observed_a_query(spark, small_data):
     spark.range(1).observe(Observation(), F.count("*")).collect()
     scored = training.train_forest(spark, small_data, Settings(models=QUICK_MODELS))
     assert 0 < scored.agg(F.avg("rto_probability")).first()[0] < 1
 
 
-def test_the_winner_is_saved_logged_and_able_to_score_requests(spark, small_data, settings):
+def test_the_winner_is_saved_logged_and_able_to_score_requests(
+    spark, small_data, awkward_data, settings
+):
     settings = replace(
         settings, models=QUICK_MODELS[1:], test_share=0.25, rebalancing="undersample"
     )
@@ -188,6 +247,18 @@ def test_the_winner_is_saved_logged_and_able_to_score_requests(spark, small_data
     assert kinds == ["forest", "boosted"]
 
     trained = Settings(model_dir=f"{settings.work_dir}/model")
+    with stopping(TrainingSet, "fit"):
+        report = training.trained_model_report(spark, small_data, settings)
+        assert_same_rows(report, training.trained_model_report(spark, "unused", trained))
+        with pytest.raises(Stop):
+            training.trained_model_report(spark, awkward_data, settings)
+    names = "accuracy precision recall f1_score roc_auc pr_auc tn fp fn tp".split()
+    strongest = sorted(metadata["feature_importance"].items(), key=lambda f: (-f[1], f[0]))[:15]
+    shown = [(row["item"], row["value"]) for row in report.collect()]
+    assert shown == [*((name, winner[name]) for name in names), *strongest]
+    top = evaluation.top_features(spark, "unused", trained)
+    assert [row[1:] for row in tuples(top)] == strongest
+
     answers = scoring.score_request_batches(spark, small_data, trained).toPandas()
     assert len(answers) == scoring.score_request_batches(spark, small_data).count()
     assert (answers["rto_probability"].isna() == answers["error"].notna()).all()
@@ -212,6 +283,30 @@ def test_requests_are_scored_by_the_saved_coefficients_codes_and_scaler(
     assert (np.isnan(z) == (orders["error"] == "unknown_category")).all()
 
 
+def test_both_models_are_judged_on_the_orders_that_both_can_score(spark, medium_data, settings):
+    found = scoring.compare_models_on_new_orders(spark, medium_data, settings).collect()
+    inputs = Inputs(spark, medium_data, settings)
+    orders = features.new_order_features(inputs).dropna(subset="is_rto")
+    orders = orders.withColumn("n", F.monotonically_increasing_id()).checkpoint()
+    models = scoring.scoring_model(inputs), ModelBundle.load(spark, f"{settings.work_dir}/model")
+    answers = [answer_orders(orders, m, ORDER_BOUNDS).orderBy("n").toPandas() for m in models]
+    by_both = answers[0]["error"].isna() & answers[1]["error"].isna()
+    for row, table in zip(found, answers, strict=True):
+        judged = table[by_both]
+        cells = np.bincount(2 * judged["is_rto"] + judged["predicted_rto"].astype(int), minlength=4)
+        assert row[1:7] == (len(table), len(judged), *cells) and 0 < len(judged) < len(table)
+        area = roc_area(judged["is_rto"], judged["rto_probability"])
+        assert row["roc_auc"] == pytest.approx(area)
+        assert row["is_best"] == (row is max(found, key=lambda other: other["f1_score"]))
+    assert [row["model"] for row in found] == ["deployed", "retrained"]
+
+
+def test_without_new_orders_the_deployed_model_stays(spark, empty_data):
+    found = scoring.compare_models_on_new_orders(spark, empty_data)
+    nothing = (0,) * 6 + (None,) * 6
+    assert tuples(found) == [("deployed", *nothing, True), ("retrained", *nothing, False)]
+
+
 def test_a_half_replaced_bundle_is_refused(spark, small_data, settings):
     training.model_bundle_reload(spark, small_data, replace(settings, models=QUICK_MODELS))
     path = f"{settings.work_dir}/logistic_model"
@@ -239,6 +334,32 @@ def test_stages_resume_after_a_stop_and_rerun_what_is_stale(spark, medium_data,
     relabeled = stages.run_all_stages(spark, medium_data, settings, stage="label")
     assert tuples(relabeled, "stage") == [("ingest_orders",), ("ingest_shipments",), ("label",)]
 
+    for job, sql in (
+        (reports.state_rates, reports_sql.STATE_RATES),
+        (features.featurize_new_orders, features_sql.NEW_ORDER_INPUTS),
+        (features.merge_history_tables, features_sql.MERGED_HISTORIES),
+    ):
+        assert_same_rows(job(spark, medium_data, settings), run_sql(medium_data, sql))
+
+
+def test_new_exports_or_settings_rerun_just_the_stages_that_they_affect(
+    spark, small_data, medium_data, settings, monkeypatch
+):
+    ran = []
+    for name, stage in stages.STAGES.items():
+        noted = replace(stage, run=lambda _, name=name: (ran.append(name) or 0, None))
+        monkeypatch.setitem(stages.STAGES, name, noted)
+
+    def rerun(data, **changes):
+        ran.clear()
+        stages.run_all_stages(spark, data, replace(settings, **changes))
+        return list(ran)
+
+    assert rerun(small_data) == rerun(medium_data) == list(stages.STAGES)
+    assert rerun(medium_data, sample_size=5) == []
+    assert rerun(medium_data, folds=3) == ["validate"]
+    assert rerun(medium_data, seed=1) == rerun(medium_data, test_share=0.5) == ["train", "validate"]
+
 
 @pytest.mark.slow
 @pytest.mark.parametrize(
