@@ -1,13 +1,15 @@
 """Dense features of toxic text, and the lexicon behind them.
 
-The lexicon is learned: a term, which is a word or its first few bytes, enters it when toxic
-documents hold it far more often than others. It has a weight for each fold that leaves that fold's
-labels out, so a training document's features know as little of its label as a new document's do.
+The lexicon is learned: a term, which is a word or the stem that its first few bytes make, enters it
+when toxic documents hold it far more often than others. A stem counts once for each different word
+of a document that has it. The lexicon has a weight for each fold that leaves that fold's labels
+out, so a training document's features know as little of its label as a new document's do.
 """
 
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -15,15 +17,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from returnrisk.llm.batches import bounds_of, in_chunks, lists
-from returnrisk.llm.words import SHINGLE_BITS, ShingleSets, Words, byte_class
+from returnrisk.llm.batches import bounds_of, hash_slices, in_chunks, lists
+from returnrisk.llm.words import Words, byte_class
 
 FOLDS = 5
-# Whole words, then stems of so many bytes.
-TERM_LENGTHS = (None, 4, 5, 6, 8)
+STEM_BYTES = range(4, 9)
 MAX_LEXICON_TERMS = 100_000
-# A term needs this many toxic documents, and the logarithm of its lift must reach the first weight.
-MIN_TOXIC_DOCUMENTS, MIN_WEIGHT, STRONG_WEIGHT = 2, 2.0, 3.5
+# A term's weight is the logarithm of a cautious estimate of its lift in toxic documents.
+MIN_WEIGHT, STRONG_WEIGHT = 2.0, 3.5
 NEAR_WORDS = 5
 SECOND_PERSON = (
     "you your yours yourself yourselves u ur du dich dir dein deine euch tu toi te ton ta tes vous "
@@ -76,9 +77,8 @@ class Lexicon(NamedTuple):
         def weight(fold: int) -> Column:
             clean, toxic = (outside(F.col("counts"), fold, label) for label in (0, 1))
             all_clean, all_toxic = (outside(documents, fold, label) + 1 for label in (0, 1))
-            lift = F.log(toxic / all_toxic) - F.log((clean + 1) / all_clean)
-            is_telling = (toxic >= MIN_TOXIC_DOCUMENTS) & (lift >= MIN_WEIGHT)
-            return F.when(is_telling, lift).otherwise(0.0)
+            lift = (toxic - F.sqrt(toxic)) / all_toxic / ((clean + 1) / all_clean)
+            return F.when(F.log(lift) >= MIN_WEIGHT, F.log(lift)).otherwise(0.0)
 
         listed = in_chunks(_terms, F.col("text"), "array<long>")
         terms = examples.select(cell, listed.alias("terms"))
@@ -86,7 +86,7 @@ class Lexicon(NamedTuple):
             terms.select("cell", F.explode("terms").alias("term"))
             .groupBy("term")
             .agg(counts)
-            .where(outside(F.col("counts"), FOLDS, 1) >= MIN_TOXIC_DOCUMENTS)
+            .where(outside(F.col("counts"), FOLDS, 1) > 1)
             .select("term", F.array(*map(weight, range(FOLDS + 1))).alias("weights"))
             .where(F.array_max("weights") > 0)
             .orderBy(F.array_max("weights").desc(), "term")
@@ -112,10 +112,10 @@ def dense_features(lexicon: Lexicon, texts: pa.Array, folds: np.ndarray) -> np.n
     """A row of ``FEATURES`` for each text. Fold ``FOLDS`` is for texts that were not trained on."""
     words, typed = Words.normalized(texts), Words.as_typed(texts)
     owners, size = words.owners(), np.maximum(words.counts(), 1)
-    whole, *stems = (_term_hashes(words, length) for length in TERM_LENGTHS)
-    word_folds = folds[owners]
-    word_weights = lexicon.weigh(whole, word_folds)
-    stem_weights = np.maximum.reduce([lexicon.weigh(stem, word_folds) for stem in stems])
+    whole, word_folds = _word_terms(words), folds[owners]
+    word_weights, stem_weights = lexicon.weigh(whole, word_folds), np.zeros(len(whole))
+    for holders, stems in _stem_terms(words, np.arange(len(whole))):
+        np.maximum.at(stem_weights, holders, lexicon.weigh(stems, word_folds[holders]))
 
     columns = []
     for weights in (word_weights, stem_weights):
@@ -126,7 +126,7 @@ def dense_features(lexicon: Lexicon, texts: pa.Array, folds: np.ndarray) -> np.n
         np.maximum.at(top, owners[hits], weights[hits])
         columns += [total / size, strong / size, strong, top]
 
-    addresses = np.isin(whole, _term_hashes(Words.normalized(pa.array([SECOND_PERSON])), None))
+    addresses = np.isin(whole, _word_terms(Words.normalized(pa.array([SECOND_PERSON]))))
     insults = np.flatnonzero(np.maximum(word_weights, stem_weights) >= STRONG_WEIGHT)
     first = np.maximum(insults - NEAR_WORDS, words.bounds[owners[insults]])
     end = np.minimum(insults + NEAR_WORDS + 1, words.bounds[owners[insults] + 1])
@@ -160,19 +160,27 @@ def _unmasked_weight(
     spelled = [_UNMASK[typed.data[start : start + size]].tobytes() for start, size in slices]
     plain = Words.normalized(pa.array(spelled, pa.string()))
     owners = typed.bounds.searchsorted(disguised[plain.owners()], "right") - 1
-    return np.bincount(owners, lexicon.weigh(_term_hashes(plain, None), folds[owners]), len(folds))
+    return np.bincount(owners, lexicon.weigh(_word_terms(plain), folds[owners]), len(folds))
 
 
-def _term_hashes(words: Words, length: int | None) -> np.ndarray:
-    hashes = words.hashes(length) >> np.uint64(64 - SHINGLE_BITS)
-    return hashes.view(np.int64) ^ (length or 0)
+def _word_terms(words: Words) -> np.ndarray:
+    return words.hashes().view(np.int64)
+
+
+def _stem_terms(words: Words, chosen: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length of stem: those of the chosen words that are longer, and their stems."""
+    for length in STEM_BYTES:
+        chosen = chosen[words.lengths[chosen] > length]
+        hashes = hash_slices(words.data, words.starts[chosen], np.full(len(chosen), length))
+        yield chosen, ~hashes.view(np.int64)
 
 
 def _terms(texts: pa.Array) -> pa.Array:
-    """The distinct terms of each text."""
+    """The different words of each text, and the stems of each of them."""
     words = Words.normalized(texts)
-    owners = words.owners()
-    hashes = (_term_hashes(words, length).view(np.uint64) for length in TERM_LENGTHS)
-    owned = np.sort(np.concatenate([ShingleSets.keys(owners, terms) for terms in hashes]))
-    owned = owned.view(np.int64)[np.diff(owned.view(np.int64), prepend=-1) != 0]
-    return lists(owned >> SHINGLE_BITS, len(texts), pa.array(owned & ((1 << SHINGLE_BITS) - 1)))
+    owners, whole = words.owners(), _word_terms(words)
+    firsts = np.unique(whole + owners, return_index=True)[1]
+    found = [(firsts, whole[firsts]), *_stem_terms(words, firsts)]
+    holders, terms = map(np.concatenate, zip(*found, strict=True))
+    order = np.argsort(holders)
+    return lists(owners[holders[order]], len(texts), pa.array(terms[order]))

@@ -71,10 +71,9 @@ class Words(NamedTuple):
         """The number of each word's text."""
         return np.repeat(np.arange(len(self.bounds) - 1), self.counts())
 
-    def hashes(self, first_bytes: int | None = None) -> np.ndarray:
-        """A hash of each word, or of its beginning."""
-        lengths = self.lengths if first_bytes is None else np.minimum(self.lengths, first_bytes)
-        return hash_slices(self.data, self.starts, lengths)
+    def hashes(self) -> np.ndarray:
+        """A hash of each word."""
+        return hash_slices(self.data, self.starts, self.lengths)
 
     def total(self, values: np.ndarray) -> np.ndarray:
         """The sum over each text of a flag or whole number given for every word."""
