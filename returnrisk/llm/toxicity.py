@@ -21,9 +21,11 @@ from returnrisk.operators.staging import checkpoint, stage
 
 MIN_TOXIC_SCORE = 0.7
 MAX_TRAINING_ROWS = 20_000
-TREES, DEPTH, STEP_SIZE = 20, 3, 0.2
-# The trees never see this fold; it shows what their scores are worth.
-CALIBRATION_FOLD = 0
+TREES, DEPTH, STEP_SIZE, FEATURE_SHARE = 20, 3, 0.2, 0.5
+# The trees never see this fold, if it has enough rows of each class to show what they are worth.
+CALIBRATION_FOLD, MIN_CALIBRATION_ROWS = 0, 30
+# A calibration is a staircase. This much of the trees' own probability keeps the order on its steps.
+TIE_BREAK = 1e-3
 ROWS_PER_PARTITION = 20_000
 
 
@@ -44,7 +46,7 @@ class ToxicityModel:
 
         ``labels`` has ``doc_id`` and ``toxic``. Null ids and labels other than 0 and 1 are ignored,
         an id labeled both ways is toxic, and of an id's texts the last in sorted order is used. If
-        the rows are too few to set some of both classes aside, the calibration uses all of them.
+        the rows are too few to set enough of both classes aside, the calibration uses them all.
         """
         examples = stage(_examples(docs, labels, max_training_rows))
         held_back = F.col("fold") == CALIBRATION_FOLD
@@ -63,10 +65,16 @@ class ToxicityModel:
             .sortWithinPartitions("doc_id")
         ).coalesce(math.ceil(rows / ROWS_PER_PARTITION))
         training, tuning = vectors, vectors
-        if len(groups) == 4:
+        if sum(group["count"] >= MIN_CALIBRATION_ROWS for group in groups) == 4:
             training, tuning = vectors.where(~held_back), vectors.where(held_back)
         trees = GBTClassifier(
-            labelCol="toxic", maxIter=TREES, maxDepth=DEPTH, stepSize=STEP_SIZE, maxBins=256, seed=0
+            labelCol="toxic",
+            maxIter=TREES,
+            maxDepth=DEPTH,
+            stepSize=STEP_SIZE,
+            featureSubsetStrategy=str(FEATURE_SHARE),
+            maxBins=256,
+            seed=0,
         ).fit(training)
         isotonic = IsotonicRegression(featuresCol="margin", labelCol="toxic", predictionCol="score")
         return cls(base_rate, lexicon, trees, isotonic.fit(_with_margin(trees, tuning)))
@@ -91,7 +99,9 @@ class ToxicityModel:
         if self.trees is None:
             return docs.select(carried, F.lit(float(self.base_rate)).alias("score"))
         vectors = docs.select(carried, _features(self.lexicon, whole_text(), F.lit(FOLDS)))
-        return self.calibration.transform(_with_margin(self.trees, vectors))
+        calibrated = self.calibration.transform(_with_margin(self.trees, vectors))
+        own = (1 + F.tanh("margin")) / 2
+        return calibrated.withColumn("score", F.col("score") + TIE_BREAK * (own - F.col("score")))
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:

@@ -31,8 +31,8 @@ def labels(spark, rows):
 @pytest.fixture(scope="module")
 def model(spark):
     odd_labels = [(None, 1), (1, None), (2, 7), (4, 0), (900, 0), (908, 0), (908, 0), (5000, 1)]
-    known = labels(spark, [*((n, int(n % 4 == 0)) for n in range(400)), *odd_labels])
-    return ToxicityModel.fit(documents(spark, [*map(example, range(400)), *ODD_ROWS]), known)
+    known = labels(spark, [*((n, int(n % 4 == 0)) for n in range(800)), *odd_labels])
+    return ToxicityModel.fit(documents(spark, [*map(example, range(800)), *ODD_ROWS]), known)
 
 
 def test_held_out_documents_are_told_apart(spark, model):
