@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from returnrisk.operators.joins import Lookup
+from returnrisk.operators.staging import spread
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -11,6 +12,12 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``documents`` table, dealt over all cores if it is a single small file."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return spread(docs) if len(docs.inputFiles()) == 1 else docs
+
+
 def whole_text() -> Column:
     """The ``text`` column, empty where it is null and with U+FFFD for bytes that are no UTF-8."""
     return F.coalesce(F.make_valid_utf8("text"), F.lit(""))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from returnrisk.llm import personal_data, secrets, spans
 from returnrisk.llm.batches import in_chunks
 from returnrisk.llm.byte_pairs import Tokenizer, encode_documents
-from returnrisk.llm.corpus import read_corpus_table
+from returnrisk.llm.corpus import read_corpus_table, read_documents
 from returnrisk.llm.decontamination import find_contamination
 from returnrisk.llm.line_duplicates import find_duplicate_lines
 from returnrisk.llm.near_duplicates import near_duplicate_classes
@@ -27,7 +27,7 @@ def token_round_trip(
         return [hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in rows]
 
     tokenizer, ids = Tokenizer(spark, ranks_path), F.col("token_ids")
-    return encode_documents(_documents(spark, data_dir), tokenizer).select(
+    return encode_documents(read_documents(spark, data_dir), tokenizer).select(
         "doc_id",
         F.size(ids).cast("long").alias("n_tokens"),
         in_chunks(hash_ids, ids, "string").alias("ids_sha256"),
@@ -37,7 +37,7 @@ def token_round_trip(
 
 def repeated_string_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in repeated 400-byte strings, and a digest of the rest."""
-    return remove_repeated_strings(_documents(spark, data_dir)).select(
+    return remove_repeated_strings(read_documents(spark, data_dir)).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
@@ -48,29 +48,29 @@ def repeated_string_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's word statistics, and whether the quality rules keep it."""
-    return judge_quality(_documents(spark, data_dir)).drop("n_lines", "rejected_by")
+    return judge_quality(read_documents(spark, data_dir)).drop("n_lines", "rejected_by")
 
 
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and places of the personal data in each document."""
-    found = personal_data.find_personal_data(_documents(spark, data_dir))
+    found = personal_data.find_personal_data(read_documents(spark, data_dir))
     return spans.summarize(found, personal_data.BASE_KINDS)
 
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The benchmark items that each document quotes."""
     benchmark = read_corpus_table(spark, data_dir, "benchmark")
-    return find_contamination(_documents(spark, data_dir), benchmark)
+    return find_contamination(read_documents(spark, data_dir), benchmark)
 
 
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near duplicates, and whether it is the one to keep."""
-    return near_duplicate_classes(_documents(spark, data_dir))
+    return near_duplicate_classes(read_documents(spark, data_dir))
 
 
 def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity score, from a model that a third of the labels is held out of."""
-    docs, labels = _documents(spark, data_dir), read_corpus_table(spark, data_dir, "labels")
+    docs, labels = read_documents(spark, data_dir), read_corpus_table(spark, data_dir, "labels")
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
     scores = ToxicityModel.fit(docs, labels.where(~held_out)).score(docs)
     return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
@@ -78,14 +78,10 @@ def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and places of the credentials in each document."""
-    found = secrets.scan_secrets(_documents(spark, data_dir))
+    found = secrets.scan_secrets(read_documents(spark, data_dir))
     return spans.summarize(found, list(secrets.BASE_PATTERNS))
 
 
 def duplicate_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that are within one edit of an earlier line."""
-    return find_duplicate_lines(_documents(spark, data_dir))
-
-
-def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_corpus_table(spark, data_dir, "documents")
+    return find_duplicate_lines(read_documents(spark, data_dir))
