@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from returnrisk.llm.byte_pairs import Tokenizer, encode_documents
-from returnrisk.llm.corpus import read_corpus_table
+from returnrisk.llm.corpus import read_corpus_table, read_documents
 from returnrisk.llm.decontamination import drop_contaminated, with_line_fragments
 from returnrisk.llm.line_duplicates import drop_duplicate_lines
 from returnrisk.llm.near_duplicates import drop_near_duplicates
@@ -67,7 +67,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     rows does. Texts of any length are read whole, ties go to the lower id, other columns pass
     through the first four stages, and an empty table gives an empty result.
     """
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for _, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir))
     return docs
