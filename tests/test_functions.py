@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from returnrisk.features.orders import price_band
+from returnrisk.functions.arrays import running
 from returnrisk.functions.numbers import clip, parse_decimal, parse_whole, round_half_even
 from returnrisk.functions.places import clean_state, pad_pin
 from returnrisk.functions.randomness import draw_fraction
@@ -82,3 +83,10 @@ def test_draws_are_uniform_and_differ_by_seed_and_purpose(spark):
     assert 0 <= values.min() and values.max() < 1
     assert np.allclose(np.quantile(values, [0.1, 0.5], axis=0), [[0.1], [0.5]], atol=0.015)
     assert np.allclose(np.corrcoef(values.T), np.eye(3), atol=0.03)
+
+
+def test_running_sums_of_arrays_of_every_small_length(spark):
+    arrays = spark.range(40).select(F.expr("slice(sequence(1, 40), 1, int(id))").alias("values"))
+    sums = running(F.col("values"), lambda earlier, later: earlier + later)
+    for values, found in arrays.select("values", sums).collect():
+        assert found == np.cumsum(values).tolist()
