@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from returnrisk.features.labels import return_label
 from returnrisk.functions.dates import micros_since_epoch
 from returnrisk.functions.places import pad_pin
-from returnrisk.operators.joins import broadcast_if_small, matching_join
+from returnrisk.operators.joins import Lookup, broadcast_if_small, matching_join
 from returnrisk.operators.staging import checkpoint, stage
 from returnrisk.schemas import BIGINT, INT, LABEL, ORDER_KEY, SHIPMENT_KEY, TEXT, TIMESTAMP, schema
 from returnrisk.sources.loads import CompactTable, LoadFolder
@@ -43,7 +43,7 @@ class LabelStream:
 
     Rows may arrive in any order and however late. A watermark would drop the late ones, so a stored
     table of arrivals is the memory, and a batch reads the part within 90 days of its own rows.
-    Hot keys are found and salted anew in every batch.
+    Only rows with its keys go on to the join, whose hot keys are salted anew for every batch.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -66,9 +66,11 @@ class LabelStream:
         span = TimeSpan.of(new, "loaded_at")
         if self.tables.find(span.naming(name)):
             return
-        is_in_reach = span.widened(MATCH_MICROS).overlaps
-        if any(map(is_in_reach, self.tables.loads())):
-            old = self.arrivals.read(is_in_reach)
+        reach = span.widened(MATCH_MICROS)
+        if any(map(reach.overlaps, self.tables.loads())):
+            in_reach = self.arrivals.read(reach.overlaps).where(reach.holds("loaded_at"))
+            keys = Lookup.of(new.select(ORDER_KEY).distinct())
+            old = stage(keys.join_to(in_reach, [ORDER_KEY], how="semi"))
             pairs = _timely_pairs(new, old.unionByName(new)).union(_timely_pairs(old, new))
         else:
             pairs = _timely_pairs(new, new)

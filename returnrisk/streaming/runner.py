@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -46,6 +46,11 @@ class TimeSpan(NamedTuple):
         """The span with this much more at both ends."""
         return TimeSpan(self.first - micros, self.last + micros)
 
+    def holds(self, column: str) -> Column:
+        """Whether a time lies in the span, in a form that lets a scan skip whole row groups."""
+        ends = (f"TIMESTAMP_NTZ '1970-01-01' + INTERVAL {micros} MICROSECONDS" for micros in self)
+        return F.col(column).between(*map(F.expr, ends))
+
     def overlaps(self, load: Load) -> bool:
         """Whether a load that was named for its span has any time in common with this one."""
         first, last = map(int, load.name.split("_")[-2:])
