@@ -11,6 +11,7 @@ blocks of bounded size, and each block reports just enough links to connect its
 left are links between blocks: see :func:`_links_between_blocks`.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from returnrisk.llm import darts
-from returnrisk.llm.batches import bounds_of, in_chunks, lists, structs
+from returnrisk.llm.batches import bounds_of, in_chunks, structs
 from returnrisk.llm.components import connected_components
 from returnrisk.llm.corpus import boxed, corpus_order, digest, keyed
 from returnrisk.llm.words import MIN_SIMILARITY, SHINGLE_WORDS, TOLERANCE, ShingleSets
@@ -73,9 +74,10 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = DEFAULT_LIKENESS)
 
 def _classified(docs: DataFrame, likeness: Likeness) -> DataFrame:
     docs = keyed(docs)
-    rows = stage(docs.select("doc_id", "row_key", digest("text").alias("text_key"), _bands(likeness)))
+    described = {"text_key": digest("text"), "bytes": F.octet_length("text")}
+    rows = stage(docs.withColumns(described | {"bands": _bands(likeness)}).drop("text"))
     texts = stage(
-        rows.groupBy("text_key")
+        rows.groupBy("text_key", "bytes")
         .agg(
             F.min(corpus_order()).alias("first"),
             F.count("*").alias("copies"),
@@ -84,10 +86,7 @@ def _classified(docs: DataFrame, likeness: Likeness) -> DataFrame:
         .withColumn("node", F.monotonically_increasing_id())
     )
     members = checkpoint(_neighborhoods(texts))
-    contents = Lookup.of_stored(stage(_contents(docs, texts, members)))
-    sizes = contents.part(lambda table: table.select("node", "bytes"))
-    members = sizes.join_to(members, ["node"])
-    contents = contents.part(lambda table: table.select("node", "text"))
+    contents = stage(_contents(docs, texts, members))
 
     blocks = members.groupBy("pivot").agg(_block_count(likeness, F.lit(True)).alias("blocks"))
     crowded = Lookup.of(blocks.where(F.col("blocks") > 1))
@@ -96,7 +95,7 @@ def _classified(docs: DataFrame, likeness: Likeness) -> DataFrame:
     )
     roots = connected_components(_links_within_tiles(tiled, contents, likeness))
     if crowded.table.count():
-        divided = _with_roots(crowded.join_to(members, ["pivot"], how="semi"), roots)
+        divided = _with_roots(tiled.dropna(subset="blocks").drop("root"), roots)
         more = _links_between_blocks(checkpoint(divided), contents, likeness)
         roots = connected_components(roots.union(more))
 
@@ -122,23 +121,23 @@ def _bands(likeness: Likeness) -> Column:
         keys = darts.band_keys(signatures, likeness.bands)[has_words]
         return pa.ListArray.from_arrays(bounds_of(has_words * likeness.bands), keys.ravel())
 
-    return in_chunks(compute, F.col("text"), "array<long>").alias("bands")
+    return in_chunks(compute, F.col("text"), "array<long>")
 
 
 def _neighborhoods(texts: DataFrame) -> DataFrame:
     """``pivot`` and ``node``, with a bit in ``bands`` for each bucket of the pivot that holds it."""
-    entries = texts.select("node", F.posexplode("bands").alias("band", "bucket"))
+    entries = texts.select("node", "bytes", F.posexplode("bands").alias("band", "bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
     shared = Lookup.of(buckets.where(F.col("size") > 1).drop("size"))
-    members = shared.join_to(entries, ["bucket"], how="inner").groupBy("pivot", "node")
+    members = shared.join_to(entries, ["bucket"], how="inner").groupBy("pivot", "node", "bytes")
     return members.agg(F.expr("bit_or(shiftleft(1L, band))").alias("bands"))
 
 
 def _contents(docs: DataFrame, texts: DataFrame, members: DataFrame) -> DataFrame:
-    """The ``text`` and ``bytes`` of each node that is in a neighborhood."""
+    """``node`` and ``text`` of each node that is in a neighborhood."""
     wanted = texts.join(members.hint("merge"), "node", "semi").select("first.row_key", "node")
-    found = Lookup.of(wanted).join_to(docs, ["row_key"], how="inner").dropDuplicates(["node"])
-    return found.select("node", "text", F.octet_length("text").alias("bytes"))
+    found = Lookup.of(wanted).join_to(docs, ["row_key"], how="inner")
+    return found.select("node", "text").dropDuplicates(["node"])
 
 
 def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -156,7 +155,7 @@ def _block(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("pivot", "node"), blocks)
 
 
-def _links_between_blocks(members: DataFrame, contents: Lookup, likeness: Likeness) -> DataFrame:
+def _links_between_blocks(members: DataFrame, contents: DataFrame, likeness: Likeness) -> DataFrame:
     """The remaining links in neighborhoods of several blocks, given each member's ``root`` so far.
 
     Two exact arguments spare nearly all of the work. A text whose shingles are mostly found in no
@@ -164,7 +163,8 @@ def _links_between_blocks(members: DataFrame, contents: Lookup, likeness: Likene
     of a neighborhood's largest class need not meet one another, which clears a mass of near copies.
     Each block of the remaining strays meets every block of its neighborhood in a tile of its own.
     """
-    members = checkpoint(_still_linkable(members, contents, likeness))
+    contents = stage(_still_linkable(members, contents, likeness))
+    members = checkpoint(members.join(contents.hint("merge"), "node", "semi"))
     class_sizes = members.groupBy("pivot", "root").count()
     mixed = class_sizes.groupBy("pivot").agg(
         F.max(F.struct("count", "root"))["root"].alias("largest"), F.count("*").alias("classes")
@@ -185,26 +185,54 @@ def _links_between_blocks(members: DataFrame, contents: Lookup, likeness: Likene
     return _links_within_tiles(paired.withColumn("tile", tile), contents, likeness)
 
 
-def _still_linkable(members: DataFrame, contents: Lookup, likeness: Likeness) -> DataFrame:
-    """The members that have enough of their weight in shingles that another class has too."""
-
-    def shares(texts: pa.Array) -> pa.Array:
-        sets = ShingleSets.of_texts(texts, likeness.shingle_words)
-        each = structs(shingle=sets.shingles, share=sets.weights / sets.totals[sets.owners])
-        return lists(sets.owners, len(texts), each)
-
-    texts = stage(contents.join_to(members.select("node", "root").distinct(), ["node"]))
-    listed = in_chunks(shares, F.col("text"), "array<struct<shingle: long, share: double>>")
-    shingles = texts.withColumn("listed", listed).select("node", "root", F.inline("listed"))
-    spread = shingles.groupBy("shingle").agg((F.min("root") < F.max("root")).alias("is_shared"))
-    shared = Lookup.of(spread.where("is_shared").select("shingle"))
-    bounds = shared.join_to(shingles, ["shingle"], how="semi").groupBy("node")
-    bounds = bounds.agg(F.sum("share").alias("bound"))
-    linkable = bounds.where(F.col("bound") >= likeness.threshold - TOLERANCE)
-    return members.join(linkable.hint("merge"), "node", "semi")
+def _still_linkable(members: DataFrame, contents: DataFrame, likeness: Likeness) -> DataFrame:
+    """``node`` and ``text`` of members with enough weight in shingles that another class has too.
 
+    The texts of a block have most shingles in common, so a shingle moves once for each block.
+    """
 
-def _links_within_tiles(tiled: DataFrame, contents: Lookup, likeness: Likeness) -> DataFrame:
+    def list_shingles(blocks: pa.Array) -> pa.Array:
+        each = []
+        for sets, roots in _block_sets(blocks, likeness):
+            holders = pa.table({"shingle": sets.shingles, "root": roots[sets.owners]})
+            ranges = holders.group_by("shingle").aggregate([("root", "min"), ("root", "max")])
+            each.append(ranges.to_struct_array().combine_chunks())
+        return pa.ListArray.from_arrays(bounds_of(list(map(len, each))), pa.concat_arrays(each))
+
+    def shared_shares(rows: pa.Array) -> list[np.ndarray]:
+        blocks = zip(_block_sets(rows.field("texts"), likeness), rows.field("shared"), strict=True)
+        return [
+            np.bincount(sets.owners, sets.weights * np.isin(sets.shingles, shared.values)) / sets.totals
+            for (sets, _), shared in blocks
+        ]
+
+    homes = members.groupBy("node", "root").agg(F.min(F.struct("pivot", "tile")).alias("home"))
+    blocks = homes.join(contents.hint("merge"), "node").groupBy(F.xxhash64("home").alias("block"))
+    blocks = checkpoint(blocks.agg(F.collect_list(F.struct("node", "root", "text")).alias("texts")))
+
+    fields = "array<struct<shingle: long, root_min: long, root_max: long>>"
+    listed = blocks.select("block", in_chunks(list_shingles, F.col("texts"), fields).alias("listed"))
+    shingles = checkpoint(listed).select("block", F.inline("listed"))
+    is_shared = F.min("root_min") < F.max("root_max")
+    spread = shingles.groupBy("shingle").agg(is_shared.alias("is_shared"))
+    shared = Lookup.of(spread.where("is_shared")).join_to(shingles, ["shingle"], how="semi")
+    shared = shared.groupBy("block").agg(F.collect_list("shingle").alias("shared"))
+
+    shares = in_chunks(shared_shares, F.struct("texts", "shared"), "array<double>")
+    bounded = blocks.join(shared.hint("merge"), "block").withColumn("shares", shares)
+    least = likeness.threshold - TOLERANCE
+    linkable = F.filter("texts", lambda _, place: F.col("shares")[place] >= least)
+    return bounded.select(F.inline(linkable)).drop("root")
+
+
+def _block_sets(blocks: pa.Array, likeness: Likeness) -> Iterator[tuple[ShingleSets, np.ndarray]]:
+    """The shingles and the roots of each block's texts."""
+    for block in blocks:
+        texts, roots = block.values.field("text"), block.values.field("root")
+        yield ShingleSets.of_texts(texts, likeness.shingle_words), roots.to_numpy()
+
+
+def _links_within_tiles(tiled: DataFrame, contents: DataFrame, likeness: Likeness) -> DataFrame:
     """Links from ``node`` to ``root`` that join the classes which meet in a tile."""
 
     def compute(tiles: pa.Array) -> pa.Array:
@@ -218,7 +246,7 @@ def _links_within_tiles(tiled: DataFrame, contents: Lookup, likeness: Likeness)
         links = structs(node=before[moved], root=after[moved])
         return pa.ListArray.from_arrays(moved.searchsorted(bounds), links)
 
-    tiles = contents.join_to(tiled, ["node"]).groupBy("pivot", "tile")
+    tiles = tiled.join(contents.hint("merge"), "node").groupBy("pivot", "tile")
     tiles = tiles.agg(F.collect_list(F.struct("root", "bands", "text")).alias("members"))
     links = in_chunks(compute, F.col("members"), "array<struct<node: long, root: long>>")
     return tiles.select(links.alias("links")).select(F.inline("links"))
