@@ -14,6 +14,7 @@ longer cores, so that a task's work is bounded however often a passage occurs.
 import math
 from collections.abc import Iterator
 from functools import partial
+from operator import methodcaller
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,15 @@ from pyspark.sql import functions as F
 
 from returnrisk.functions.arrays import let
 from returnrisk.llm import spans
-from returnrisk.llm.batches import GOLDEN, chunks, flat_bytes, hash_slices, in_chunks, lists, structs
+from returnrisk.llm.batches import (
+    GOLDEN,
+    bounds_of,
+    flat_bytes,
+    hash_slices,
+    in_chunks,
+    lists,
+    structs,
+)
 from returnrisk.llm.corpus import digest, keyed, with_repeated
 from returnrisk.llm.suffix_sort import suffix_array
 from returnrisk.operators.joins import Lookup
@@ -31,7 +40,7 @@ from returnrisk.sources.tables import union_all
 
 MIN_BYTES = 400
 MAX_BUCKET_PIECES, BUCKET_SPLIT = 512, 8
-SLAB_WINDOWS, SORTED_PIECES = 1 << 16, 2048
+SLAB_WINDOWS = 1 << 16
 
 
 def remove_repeated_strings(
@@ -52,22 +61,14 @@ def remove_repeated_strings(
     listed = in_chunks(partial(_plan_pieces, min_bytes), F.col("data"), fields)
     plans = stage(docs.withColumn("listed", listed).select("row_key", F.inline("listed")))
 
-    pieces = _in_bounded_buckets(_cut_pieces(docs, plans), min_bytes, max_bucket_pieces)
-    distinct = pieces.groupBy("bucket", "piece_key", "anchor", "content").count()
-    repeats = (
-        distinct.repartition("bucket")
-        .sortWithinPartitions("bucket")
-        .mapInArrow(partial(_find_repeats, min_bytes), "piece_key binary, first int, end int")
-    )
-    start = F.col("start")
-    found = Lookup.of(repeats).join_to(pieces, ["piece_key"], how="inner")
-    found = found.select("row_key", start + F.col("first"), start + F.col("end"))
-    echoed = plans.where(F.col("echo") > 0)
-    echoed = echoed.select("row_key", start, (start + F.col("size") + F.col("echo")).alias("end"))
-    covered = echoed.union(found).groupBy("row_key")
-    removed = let(F.sort_array("covered"), _maximal)
-    removed = covered.agg(F.collect_set(F.struct("start", "end")).alias("covered")).select(
-        "row_key", removed.alias("removed")
+    end = (F.col("start") + F.col("size") + F.col("echo")).alias("end")
+    echoed = plans.where(F.col("echo") > 0).select("row_key", "start", end)
+    found = _repeated_spans(_cut_pieces(docs, plans), min_bytes, max_bucket_pieces)
+    removed = (
+        union_all([echoed, *found])
+        .groupBy("row_key")
+        .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("covered"))
+        .select("row_key", let(F.col("covered"), _maximal).alias("removed"))
     )
 
     rows = Lookup.of(removed).join_to(docs, ["row_key"])
@@ -171,21 +172,33 @@ def _cut_pieces(docs: DataFrame, plans: DataFrame) -> DataFrame:
 
         return F.transform("plans", filled)
 
-    found = Lookup.of(wanted).join_to(docs, ["row_key"], how="inner")
-    return found.select("row_key", F.inline(let(F.col("data"), cut))).drop("size")
+    # The plans weigh a fixed share of the text that they cut, so they are never worth broadcasting.
+    found = Lookup(wanted, is_small=False).join_to(docs, ["row_key"], how="inner")
+    return found.select("row_key", F.inline(let(F.col("data"), cut)))
 
 
-def _in_bounded_buckets(pieces: DataFrame, min_bytes: int, max_pieces: int) -> DataFrame:
-    """Stored pieces with a ``piece_key``, split until no bucket has too many different ones."""
-    settled, places = [], _anchor_places(min_bytes)
+def _repeated_spans(pieces: DataFrame, min_bytes: int, max_pieces: int) -> Iterator[DataFrame]:
+    """Tables of ``row_key``, ``start`` and ``end``: one for each time that buckets are formed."""
+    places = _anchor_places(min_bytes)
     while True:
         identity = F.concat(F.concat_ws(":", "bucket", "anchor", F.lit("")).cast("binary"), "content")
         pieces = stage(pieces.withColumn("piece_key", digest(identity)))
-        sizes = pieces.select("bucket", "piece_key").distinct().groupBy("bucket").count()
-        crowded = Lookup.of(sizes.where(F.col("count") > max_pieces).select("bucket"))
-        if places == 1 or not crowded.table.count():
-            return union_all([*settled, pieces])
-        settled.append(crowded.join_to(pieces, ["bucket"], how="anti"))
+        distinct = stage(pieces.groupBy("bucket", "piece_key", "size").count())
+        mixed = Lookup.of(distinct.groupBy("bucket").count().where(F.col("count") > 1))
+        is_crowded = (F.col("count") > max_pieces) & F.lit(places > 1)
+        crowded = mixed.part(methodcaller("where", is_crowded))
+        sortable = mixed.part(methodcaller("where", ~is_crowded))
+
+        in_part = _sorted_repeats(sortable.join_to(pieces, ["bucket"], how="semi"), min_bytes)
+        whole = distinct.where(F.col("count") > 1).select("piece_key", F.lit(0), "size")
+        repeats = in_part.union(whole).groupBy("piece_key")
+        repeats = Lookup.of(repeats.agg(F.min("first").alias("first"), F.max("end").alias("end")))
+        found, start = repeats.join_to(pieces, ["piece_key"], how="inner"), F.col("start")
+        span = {"start": start + F.col("first"), "end": start + F.col("end")}
+        yield found.withColumns(span).select("row_key", *span)
+
+        if not crowded.table.count():
+            return
         places = math.ceil(places / BUCKET_SPLIT)
         pieces = _split(crowded.join_to(pieces, ["bucket"], how="semi"), min_bytes, places)
 
@@ -200,33 +213,30 @@ def _split(pieces: DataFrame, min_bytes: int, places: int) -> DataFrame:
     shifts = F.sequence(least_lead - least_lead % places, anchor, F.lit(places))
     lowest, highest = F.greatest(shift, least_lead), F.least(shift + places - 1, anchor)
     core = F.substring("content", anchor - shift + 1, min_bytes - places + 1)
+    size = highest - lowest + min_bytes
     return pieces.withColumn("shift", F.explode(shifts)).select(
         "row_key",
         F.xxhash64("bucket", shift, core).alias("bucket"),
         (F.col("start") + anchor - highest).alias("start"),
         (highest - shift).alias("anchor"),
-        F.substring("content", anchor - highest + 1, highest - lowest + min_bytes).alias("content"),
+        size.alias("size"),
+        F.substring("content", anchor - highest + 1, size).alias("content"),
     )
 
 
-def _find_repeats(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From pieces ordered by bucket: the span of each that repeated windows cover."""
-    pending: list[pa.RecordBatch] = []
-    for chunk in (chunk for batch in batches for chunk in chunks(batch)):
-        buckets = chunk["bucket"].to_numpy()
-        whole = buckets.searchsorted(buckets[-1])
-        if whole and sum(map(len, pending)) >= SORTED_PIECES:
-            yield _repeats_in_buckets(pa.concat_batches([*pending, chunk[:whole]]), min_bytes)
-            pending, chunk = [], chunk[whole:]
-        pending.append(chunk)
-    if pending:
-        yield _repeats_in_buckets(pa.concat_batches(pending), min_bytes)
-
-
-def _repeats_in_buckets(pieces: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
-    data, bounds = flat_bytes(pieces["content"])
-    sizes, anchors = np.diff(bounds), pieces["anchor"].to_numpy().astype(np.int64)
-    groups = np.unique(pieces["bucket"].to_numpy(), return_counts=True)[1]
+def _sorted_repeats(pieces: DataFrame, min_bytes: int) -> DataFrame:
+    """``piece_key`` and the span, from ``first`` to ``end``, that other pieces of its bucket repeat."""
+    different = F.collect_set(F.struct("piece_key", "anchor", "content")).alias("pieces")
+    fields = "array<struct<piece_key: binary, first: int, end: int>>"
+    repeats = in_chunks(partial(_repeats_in_buckets, min_bytes), F.col("pieces"), fields)
+    buckets = pieces.groupBy("bucket").agg(different)
+    return buckets.select(repeats.alias("repeats")).select(F.inline("repeats"))
+
+
+def _repeats_in_buckets(min_bytes: int, buckets: pa.Array) -> pa.Array:
+    pieces, groups = buckets.flatten(), buckets.value_lengths().to_numpy()
+    data, bounds = flat_bytes(pieces.field("content"))
+    sizes, anchors = np.diff(bounds), pieces.field("anchor").to_numpy().astype(np.int64)
     starts = bounds[:-1] + anchors
     onward = suffix_array(data, starts, sizes - anchors, groups)
     backward = suffix_array(data[::-1], len(data) - starts, anchors, groups)
@@ -237,8 +247,7 @@ def _repeats_in_buckets(pieces: pa.RecordBatch, min_bytes: int) -> pa.RecordBatc
         numbers[order] = np.cumsum(shared < depth)
         return numbers
 
-    has_copies = pieces["count"].to_numpy() > 1
-    first, end = np.where(has_copies, 0, sizes), np.where(has_copies, sizes, 0)
+    first, end = sizes.copy(), np.zeros_like(sizes)
     for lead in range(max(min_bytes - onward[1].max(), 0), backward[1].max() + 1):
         windows = intervals(*backward, lead) << 32 | intervals(*onward, min_bytes - lead)
         order = np.argsort(windows, kind="stable")
@@ -246,5 +255,6 @@ def _repeats_in_buckets(pieces: pa.RecordBatch, min_bytes: int) -> pa.RecordBatc
         repeated = order[np.concatenate([twins, twins + 1])]
         first[repeated] = np.minimum(first[repeated], anchors[repeated] - lead)
         end[repeated] = np.maximum(end[repeated], anchors[repeated] - lead + min_bytes)
-    columns = [pieces["piece_key"], first.astype(np.int32), end.astype(np.int32)]
-    return pa.record_batch(columns, names=["piece_key", "first", "end"]).filter(first < end)
+    found = np.flatnonzero(first < end)
+    repeats = structs(piece_key=pieces.field("piece_key"), first=first, end=end).take(found)
+    return pa.ListArray.from_arrays(found.searchsorted(bounds_of(groups)), repeats)
