@@ -60,7 +60,7 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = DEFAULT_LIKENES
 
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = DEFAULT_LIKENESS) -> DataFrame:
-    """One row of each class, with all its columns unchanged. A kept row that is repeated stays once."""
+    """One row of each class, with all its columns unchanged. A repeated row stays once at most."""
     in_classes = _classified(docs, likeness).where(F.col("class_size") > 1)
     counted = in_classes.groupBy("row_key", "kept").count()
     affected = Lookup.of(counted.where(~F.col("kept") | (F.col("count") > 1)).drop("count"))
@@ -100,7 +100,8 @@ def _classified(docs: DataFrame, likeness: Likeness) -> DataFrame:
         roots = connected_components(roots.union(more))
 
     texts = _with_roots(texts.drop("bands"), roots)
-    classes = texts.groupBy("root").agg(F.min("first").alias("leader"), F.sum("copies").alias("size"))
+    classes = texts.groupBy("root")
+    classes = classes.agg(F.min("first").alias("leader"), F.sum("copies").alias("size"))
     classes = Lookup.of(classes.where(F.col("size") > 1)).join_to(texts, ["root"], how="inner")
     classified = Lookup.of(classes.select("text_key", "leader", "size")).join_to(rows, ["text_key"])
     leader = F.coalesce("leader", corpus_order())
@@ -125,9 +126,10 @@ def _bands(likeness: Likeness) -> Column:
 
 
 def _neighborhoods(texts: DataFrame) -> DataFrame:
-    """``pivot`` and ``node``, with a bit in ``bands`` for each bucket of the pivot that holds it."""
+    """``pivot`` and ``node``, with a bit in ``bands`` for each bucket that they share."""
     entries = texts.select("node", "bytes", F.posexplode("bands").alias("band", "bucket"))
-    buckets = entries.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
+    buckets = entries.groupBy("bucket")
+    buckets = buckets.agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
     shared = Lookup.of(buckets.where(F.col("size") > 1).drop("size"))
     members = shared.join_to(entries, ["bucket"], how="inner").groupBy("pivot", "node", "bytes")
     return members.agg(F.expr("bit_or(shiftleft(1L, band))").alias("bands"))
@@ -180,7 +182,8 @@ def _links_between_blocks(members: DataFrame, contents: DataFrame, likeness: Lik
     )
     partners = F.sequence(F.lit(0), F.when(is_stray, strays + others).otherwise(strays) - 1)
     block = F.when(is_stray, _block(strays)).otherwise(strays + _block(others))
-    paired = Lookup.of(layout).join_to(members, ["pivot"]).withColumn("partner", F.explode(partners))
+    paired = Lookup.of(layout).join_to(members, ["pivot"])
+    paired = paired.withColumn("partner", F.explode(partners))
     tile = F.least(block, "partner") * (strays + others) + F.greatest(block, "partner")
     return _links_within_tiles(paired.withColumn("tile", tile), contents, likeness)
 
@@ -200,19 +203,19 @@ def _still_linkable(members: DataFrame, contents: DataFrame, likeness: Likeness)
         return pa.ListArray.from_arrays(bounds_of(list(map(len, each))), pa.concat_arrays(each))
 
     def shared_shares(rows: pa.Array) -> list[np.ndarray]:
-        blocks = zip(_block_sets(rows.field("texts"), likeness), rows.field("shared"), strict=True)
-        return [
-            np.bincount(sets.owners, sets.weights * np.isin(sets.shingles, shared.values)) / sets.totals
-            for (sets, _), shared in blocks
-        ]
+        all_sets, shares = _block_sets(rows.field("texts"), likeness), []
+        for (sets, _), shared in zip(all_sets, rows.field("shared"), strict=True):
+            is_shared = np.isin(sets.shingles.view(np.int64), shared.values)
+            shares.append(np.bincount(sets.owners, sets.weights * is_shared) / sets.totals)
+        return shares
 
     homes = members.groupBy("node", "root").agg(F.min(F.struct("pivot", "tile")).alias("home"))
     blocks = homes.join(contents.hint("merge"), "node").groupBy(F.xxhash64("home").alias("block"))
     blocks = checkpoint(blocks.agg(F.collect_list(F.struct("node", "root", "text")).alias("texts")))
 
     fields = "array<struct<shingle: long, root_min: long, root_max: long>>"
-    listed = blocks.select("block", in_chunks(list_shingles, F.col("texts"), fields).alias("listed"))
-    shingles = checkpoint(listed).select("block", F.inline("listed"))
+    listed = in_chunks(list_shingles, F.col("texts"), fields).alias("listed")
+    shingles = checkpoint(blocks.select("block", listed)).select("block", F.inline("listed"))
     is_shared = F.min("root_min") < F.max("root_max")
     spread = shingles.groupBy("shingle").agg(is_shared.alias("is_shared"))
     shared = Lookup.of(spread.where("is_shared")).join_to(shingles, ["shingle"], how="semi")

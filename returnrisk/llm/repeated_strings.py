@@ -50,7 +50,7 @@ def remove_repeated_strings(
 
     A byte of the UTF-8 text goes if it lies in a string of ``min_bytes`` that also starts anywhere
     else in the input, in the same document or another, overlaps included. All occurrences go, so no
-    tie needs breaking, and repeated rows are copies like any others. Spans are maximal, in bytes and
+    tie needs breaking, and repeated rows are ordinary copies. Spans are maximal, in bytes and
     end exclusive; they may cut a character. Texts of any length are read whole, and those under
     ``min_bytes``, such as empty and null ones, lose nothing.
     """
@@ -93,7 +93,8 @@ def _maximal(ordered: Column) -> Column:
             return F.transform(firsts, run)
 
         places = F.sequence(F.lit(0), F.size(ordered) - 1)
-        return let(F.filter(places, lambda n: (n == 0) | (ordered[n]["start"] > reach[n])), from_firsts)
+        firsts = F.filter(places, lambda n: (n == 0) | (ordered[n]["start"] > reach[n]))
+        return let(firsts, from_firsts)
 
     return let(spans.reaches(ordered), joined)
 
@@ -108,12 +109,12 @@ def _without(data: Column, removed: Column) -> Column:
 
 
 def _anchor_places(min_bytes: int) -> int:
-    """At how many places of a window its anchor may lie. The window's last third is left for the core."""
+    """At how many places of a window its anchor may lie. A third is left for the core."""
     return min_bytes - max(min_bytes // 3, 1) + 1
 
 
 def _plan_pieces(min_bytes: int, texts: pa.Array) -> pa.Array:
-    """Each text's pieces. Periodic text is a run of equal ones; the first has the rest as ``echo``."""
+    """Each text's pieces. Of a run of equal ones only the first is listed, with an ``echo``."""
     data, bounds = flat_bytes(texts)
     windows = bounds[-1] - min_bytes + 1
     slabs = [
@@ -142,7 +143,8 @@ def _plan_slab(
         ranks, reach = np.minimum(ranks[:-step], ranks[step:]), reach + step
 
     cuts = np.concatenate([[0], bounds - first, bounds - first - min_bytes + 1])
-    cuts = np.union1d(cuts[(cuts >= 0) & (cuts < windows)], np.flatnonzero(ranks[1:] != ranks[:-1]) + 1)
+    new_anchors = np.flatnonzero(ranks[1:] != ranks[:-1]) + 1
+    cuts = np.union1d(cuts[(cuts >= 0) & (cuts < windows)], new_anchors)
     starts, sizes = first + cuts, np.diff(cuts, append=windows) + min_bytes - 1
     anchors = (ranks[cuts] & 0xFFFFFFFF) - cuts
     is_inside = starts + sizes <= bounds[bounds.searchsorted(starts, "right")]
@@ -180,8 +182,8 @@ def _cut_pieces(docs: DataFrame, plans: DataFrame) -> DataFrame:
 def _repeated_spans(pieces: DataFrame, min_bytes: int, max_pieces: int) -> Iterator[DataFrame]:
     """Tables of ``row_key``, ``start`` and ``end``: one for each time that buckets are formed."""
     places = _anchor_places(min_bytes)
+    identity = F.concat(F.concat_ws(":", "bucket", "anchor", F.lit("")).cast("binary"), "content")
     while True:
-        identity = F.concat(F.concat_ws(":", "bucket", "anchor", F.lit("")).cast("binary"), "content")
         pieces = stage(pieces.withColumn("piece_key", digest(identity)))
         distinct = stage(pieces.groupBy("bucket", "piece_key", "size").count())
         mixed = Lookup.of(distinct.groupBy("bucket").count().where(F.col("count") > 1))
@@ -204,9 +206,9 @@ def _repeated_spans(pieces: DataFrame, min_bytes: int, max_pieces: int) -> Itera
 
 
 def _split(pieces: DataFrame, min_bytes: int, places: int) -> DataFrame:
-    """Cut pieces into parts of at most ``places`` windows, by how far ahead of the anchor they start.
+    """Cut pieces into parts of at most ``places`` windows, by their lead on the anchor.
 
-    Fewer windows have more bytes in common, and these are a part's core. With one, it is the window.
+    Fewer windows have more bytes in common, which are a part's core. With one, that is the window.
     """
     anchor, shift = F.col("anchor"), F.col("shift")
     least_lead = anchor - (F.length("content") - min_bytes)
@@ -225,7 +227,7 @@ def _split(pieces: DataFrame, min_bytes: int, places: int) -> DataFrame:
 
 
 def _sorted_repeats(pieces: DataFrame, min_bytes: int) -> DataFrame:
-    """``piece_key`` and the span, from ``first`` to ``end``, that other pieces of its bucket repeat."""
+    """``piece_key`` and the span, from ``first`` to ``end``, that others in its bucket repeat."""
     different = F.collect_set(F.struct("piece_key", "anchor", "content")).alias("pieces")
     fields = "array<struct<piece_key: binary, first: int, end: int>>"
     repeats = in_chunks(partial(_repeats_in_buckets, min_bytes), F.col("pieces"), fields)
