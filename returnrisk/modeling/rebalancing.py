@@ -4,7 +4,6 @@ import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from fractions import Fraction
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -114,13 +113,10 @@ def _synthesize(minority: DataFrame, size: int, wanted: int, seed: int) -> DataF
     points = shuffle_classes(minority, seed, "smote").rows.select(
         F.col(POSITION).alias("id"), ORDER_KEY, F.array(*MATRIX_FEATURES).alias("point")
     )
-    nearest = Lookup.of(nearest_neighbors(points, size, NEIGHBORS).toDF("x_id", "neighbors"))
-    draws = nearest.join_to(_draws(minority.sparkSession, size, wanted, seed), ["x_id"])
-    pairs = joined = draws.select("x_id", F.get("neighbors", "choice").alias("y_id"), "step")
-    originals = Lookup.of_stored(points)
-    for end in ("x", "y"):
-        ends = originals.part(partial(_prefixed, end))
-        joined = ends.join_to(joined, [f"{end}_id"], key_source=pairs)
+    bases = Lookup.of(_prefixed("x", nearest_neighbors(points, size, NEIGHBORS)))
+    pairs = bases.join_to(_draws(minority.sparkSession, size, wanted, seed), ["x_id"])
+    pairs = pairs.withColumn("y_id", F.get("x_neighbors", "choice"))
+    joined = Lookup(_prefixed("y", points), bases.is_small).join_to(pairs, ["y_id"])
 
     between = F.zip_with("x_point", "y_point", lambda x, y: x + F.col("step") * (y - x))
     features = [

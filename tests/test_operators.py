@@ -139,7 +139,8 @@ def test_nearest_neighbors_equal_brute_force(spark, monkeypatch, name, overfull)
     points = spark.createDataFrame(list(enumerate(cloud.tolist())), "id long, point array<double>")
     found = nearest_neighbors(points, len(cloud), 5).collect()
     assert Counter(row["id"] for row in found) == Counter(range(len(cloud)))
-    for own, neighbors in found:
+    for own, point, neighbors in found:
+        assert point == cloud[own].tolist()
         distances = np.linalg.norm(cloud - cloud[own], axis=1)
         assert len({own, *neighbors}) == 6
         assert np.allclose(distances[neighbors], np.sort(distances)[1:6], atol=1e-8)
