@@ -14,6 +14,7 @@ import zlib
 from collections.abc import Iterator
 from datetime import datetime
 from itertools import groupby, islice
+from operator import itemgetter
 from typing import NamedTuple
 from urllib.parse import quote
 
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from returnrisk.llm.batches import chunks, in_chunks
 from returnrisk.operators.shipping import ship_package
 from returnrisk.operators.staging import checkpoint
 from returnrisk.sources import storage
@@ -84,29 +86,32 @@ def write_archives(pages: DataFrame, folder: str, archives: int, date: datetime)
     The same pages always give the same bytes. A file gets its name only when it is complete, so a
     task that is lost or run twice does no harm.
     """
-    spark = pages.sparkSession
-    ship_package(spark)
-    folder = storage.qualified(spark, folder)
+    folder = storage.qualified(pages.sparkSession, folder)
+
+    def compress(rows: pa.Array) -> list[bytes]:
+        records = (resource_record(**page, date=date) for page in rows.to_pylist())
+        return [gzip.compress(record, compresslevel=6, mtime=0) for record in records]
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row.as_py() for batch in batches for row in batch.to_struct_array())
-        for number, members in groupby(rows, lambda row: row.pop("number")):
+        rows = (row for batch in batches for chunk in chunks(batch) for row in chunk.to_pylist())
+        for number, own_rows in groupby(rows, itemgetter("number")):
             name, records = f"pages-{number:05}.warc.gz", 0
             files, place = open_store(folder)
             files.create_dir(place)
             draft = f"{place}/_{uuid.uuid4().hex}"
             with files.open_output_stream(draft, compression=None, buffer_size=1 << 20) as out:
-                for page in members:
-                    out.write(gzip.compress(resource_record(**page, date=date), 3, mtime=0))
+                for member, _ in groupby(own_rows, itemgetter("member")):
+                    out.write(member)
                     records += 1
                 size = out.tell()
             files.move(draft, f"{place}/{name}")
             yield pa.record_batch({"archive": [name], "records": [records], "bytes": [size]})
 
-    columns = ["page_id", "url", "html"]
-    number = F.pmod(F.xxhash64(*columns), F.lit(archives)).alias("number")
-    dealt = pages.select(number, *columns).distinct().repartition("number")
-    ordered = dealt.sortWithinPartitions("number", *columns)
+    # Pages are compressed where they are read, and move once.
+    page = F.struct("page_id", *(F.make_valid_utf8(name).alias(name) for name in ("url", "html")))
+    number = F.pmod(F.xxhash64(page), F.lit(archives)).alias("number")
+    members = pages.select(number, "page_id", in_chunks(compress, page, "binary").alias("member"))
+    ordered = members.repartition("number").sortWithinPartitions(*members.columns)
     return checkpoint(ordered.mapInArrow(write, "archive string, records long, bytes long"))
 
 
