@@ -22,8 +22,10 @@ _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
-def in_chunks(compute: Callable[[pa.Array], Any], values: Column, returns: str) -> Column:
-    """Apply a function to a column, a chunk at a time.
+def in_chunks(
+    compute: Callable[[pa.Array], Any], values: Column, returns: str, scale: int = 1
+) -> Column:
+    """Apply a function to a column, in chunks of ``scale`` times the usual size.
 
     ``compute`` gives one result for each value: as an array, a list, or a dictionary of columns.
     """
@@ -32,7 +34,7 @@ def in_chunks(compute: Callable[[pa.Array], Any], values: Column, returns: str)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for chunk in chunks(batch):
+            for chunk in chunks(batch, scale):
                 result = compute(chunk)
                 result = structs(**result) if isinstance(result, dict) else result
                 yield result.cast(kind) if isinstance(result, pa.Array) else pa.array(result, kind)
@@ -41,11 +43,11 @@ def in_chunks(compute: Callable[[pa.Array], Any], values: Column, returns: str)
     return F.arrow_udf(apply, returns).asNondeterministic()(values)
 
 
-def chunks(batch: Batch) -> Iterator[Batch]:
+def chunks(batch: Batch, scale: int = 1) -> Iterator[Batch]:
     """Slices of a batch whose working arrays fit a processor's cache. Rows are never cut."""
-    if len(batch) > CHUNK_ROWS or (len(batch) > 1 and batch.nbytes > CHUNK_BYTES):
-        yield from chunks(batch[: len(batch) // 2])
-        yield from chunks(batch[len(batch) // 2 :])
+    if len(batch) > 1 and max(len(batch) / CHUNK_ROWS, batch.nbytes / CHUNK_BYTES) > scale:
+        yield from chunks(batch[: len(batch) // 2], scale)
+        yield from chunks(batch[len(batch) // 2 :], scale)
     elif len(batch):
         yield batch
 

@@ -4,36 +4,41 @@ Dropping the last token of an encoding leaves the encoding of the shorter text.
 has one valid last token, a table of these spells out the encoding of every prefix, and appending a
 byte only adds an entry. The time is linear in the text, however long an unbroken run of letters is.
 
-Rows are independent: nothing is shuffled, and only the vocabulary is broadcast.
+A chunk of documents is reduced to its distinct words, whose tables then grow side by side. Rows are
+independent: nothing is shuffled, and only the vocabulary is broadcast.
 """
 
 from __future__ import annotations
 
 import base64
-import math
 import os
-import struct
 from bisect import bisect_left, bisect_right
-from collections.abc import Callable, Mapping, Sequence
-from functools import cached_property, lru_cache
+from collections.abc import Mapping, Sequence
+from functools import cached_property
 from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from returnrisk.llm.batches import bounds_of, in_chunks
+from returnrisk.llm.batches import bounds_of, flat_bytes, in_chunks
 
 # Cuts a text into the pieces that are encoded separately.
 SPLIT_PATTERN = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
 DEFAULT_RANKS_FILE = "byte_bpe_50k.tiktoken"
-REMEMBERED_PIECES, REMEMBERED_PAIRS = 1 << 18, 1 << 16
+# Large chunks repeat most of their words. Pieces beyond the length are few, and go one by one.
+CHUNK_SCALE, MAX_SIDE_BY_SIDE_BYTES = 8, 64
+
+_NO_MERGE = np.iinfo(np.int32).max
+# Bytes that start no white space. At a space before one of them, texts split as their halves do.
+_STARTS_VISIBLE = (np.arange(256) > 0x20) & ~np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
 
 
 class Vocabulary:
@@ -42,15 +47,15 @@ class Vocabulary:
     def __init__(self, ranks: Mapping[bytes, int]):
         self.tokens = {rank: token for token, rank in ranks.items()}
         self._byte_ids = [ranks[bytes([byte])] for byte in range(256)]
-        self._merges: dict[tuple[int, int], int] = {}
-        self._right_half: dict[int, int] = {}
+        self._merges: dict[int, int] = {}
+        self._right_halves = [-1] * (max(self.tokens) + 1)
         for rank, token in sorted(self.tokens.items()):
             if len(token) > 1:
-                halves = self.trace(self._extend([], token, self._merge_across))
+                halves = self.trace(self.extend([], token))
                 if len(halves) != 2:
                     raise ValueError(f"token {rank} is no merge of two tokens of lower rank")
-                self._merges[halves[0], halves[1]] = rank
-                self._right_half[rank] = halves[1]
+                self._merges[halves[0] << 32 | halves[1]] = rank
+                self._right_halves[rank] = halves[1]
 
     @classmethod
     def read(cls, path: str | Path) -> Vocabulary:
@@ -59,8 +64,16 @@ class Vocabulary:
         return cls({base64.b64decode(token): int(rank) for token, _, rank in lines})
 
     def extend(self, last_tokens: list[int], data: bytes) -> list[int]:
-        """Append bytes to a piece's table of last tokens. Earlier entries never change."""
-        return self._extend(last_tokens, data, self._remembered_merge)
+        """Append bytes to a piece's table of last tokens. Earlier entries never change.
+
+        Each new byte grows leftwards until it is a token that may follow the prefix before it.
+        """
+        for end, byte in enumerate(data, len(last_tokens) + 1):
+            token, start = self._byte_ids[byte], end - 1
+            while start and (grown := self._merge(last_tokens[start - 1], token)) != _NO_MERGE:
+                token, start = grown, end - len(self.tokens[grown])
+            last_tokens.append(token)
+        return last_tokens
 
     def trace(self, last_tokens: Sequence[int]) -> list[int]:
         """The encoding of the longest prefix in a table."""
@@ -70,9 +83,32 @@ class Vocabulary:
             end -= len(self.tokens[ids[-1]])
         return ids[::-1]
 
-    def encode(self, text: str) -> np.ndarray:
-        """The ids of a text."""
-        return np.frombuffer(b"".join(map(self._packed_ids, SPLIT_PATTERN.findall(text))), "<i4")
+    def encode(self, text: str) -> list[int]:
+        """The ids of one text."""
+        tables = (self.extend([], piece.encode()) for piece in SPLIT_PATTERN.findall(text))
+        return [token for table in tables for token in self.trace(table)]
+
+    def encode_all(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of many texts, with each distinct word split once and each piece encoded once."""
+        data, bounds = flat_bytes(texts)
+        is_cut = np.append((data[:-1] == 0x20) & _STARTS_VISIBLE[data[1:]], False)
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+        words = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers).dictionary_encode()
+        spelled = words.dictionary.to_numpy(zero_copy_only=False)
+        split = pa.array(map(SPLIT_PATTERN.findall, spelled), pa.list_(pa.string()))
+        pieces = split.flatten().dictionary_encode()
+        of_pieces = self._encode_pieces(pieces.dictionary)
+        of_words = _joined(of_pieces.take(pieces.indices), split.offsets)
+        return _joined(of_words.take(words.indices), cuts.searchsorted(bounds))
+
+    def decode_all(self, rows: pa.ListArray) -> pa.Array:
+        """The bytes of many lists of ids; null for a null list or one with an unknown id."""
+        ids = rows.flatten().fill_null(-1).to_numpy().astype(np.uint32)
+        tokens = self._spellings.take(np.minimum(ids, len(self._spellings) - 1))
+        bounds = bounds_of(rows.value_lengths().fill_null(0).to_numpy())
+        return pc.binary_join(pa.ListArray.from_arrays(bounds, tokens, mask=rows.is_null()), b"")
 
     def splice(self, ids: list[int], start: int, end: int, replacement: str) -> list[int]:
         """The ids after replacing bytes ``start`` to ``end``. Only nearby words are encoded."""
@@ -91,43 +127,66 @@ class Vocabulary:
         last = next(filter(is_firm, range(min(bisect_right(offsets, end), len(ids)), len(ids) + 1)))
         old, skipped = b"".join(tokens[first:last]), offsets[first]
         new = old[: start - skipped] + replacement.encode() + old[end - skipped :]
-        return [*ids[:first], *self.encode(new.decode(errors="replace")).tolist(), *ids[last:]]
+        return [*ids[:first], *self.encode(new.decode(errors="replace")), *ids[last:]]
 
     @cached_property
-    def spellings(self) -> pa.Array:
+    def _spellings(self) -> pa.Array:
         """The tokens' bytes by id, and one null after the last."""
         return pa.array(map(self.tokens.get, range(max(self.tokens) + 2)), pa.binary())
 
-    def _extend(self, last_tokens: list[int], data: bytes, merge_across: Callable) -> list[int]:
-        """Grow each new byte leftwards until it is a token that may follow the prefix before it."""
-        for end, byte in enumerate(data, len(last_tokens) + 1):
-            token, start = self._byte_ids[byte], end - 1
-            while start and (merged := merge_across(last_tokens[start - 1], token)) is not None:
-                token, start = merged, end - len(self.tokens[merged])
-            last_tokens.append(token)
-        return last_tokens
-
-    def _merge_across(self, left: int | None, right: int) -> int | None:
+    def _merge(self, left: int, right: int) -> int:
         """The first merge that joins ``right`` to ``left``, or to its end before it is complete."""
-        earliest, absorbed_at = None, math.inf
-        while left is not None:
-            merge = self._merges.get((left, right), math.inf)
-            if merge < absorbed_at:
+        earliest = absorbed_at = _NO_MERGE
+        while left >= 0:
+            if (merge := self._merges.get(left << 32 | right, _NO_MERGE)) < absorbed_at:
                 earliest = merge
-            absorbed_at, left = left, self._right_half.get(left)
+            absorbed_at, left = left, self._right_halves[left]
         return earliest
 
-    @cached_property
-    def _remembered_merge(self) -> Callable[[int, int], int | None]:
-        return lru_cache(REMEMBERED_PAIRS)(self._merge_across)
+    def _merge_all(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
+        """:meth:`_merge` for many pairs at once."""
+        pairs, merged, right_halves = self._merge_arrays
+        earliest = np.full(len(lefts), _NO_MERGE)
+        rows, absorbed_at = np.arange(len(lefts)), _NO_MERGE
+        while len(rows):
+            merges = merged[pairs.get_indexer(lefts << 32 | rights[rows])]
+            earliest[rows[merges < absorbed_at]] = merges[merges < absorbed_at]
+            deeper = np.flatnonzero(right_halves[lefts] >= 0)
+            rows, absorbed_at, lefts = rows[deeper], lefts[deeper], right_halves[lefts[deeper]]
+        return earliest
 
     @cached_property
-    def _packed_ids(self) -> Callable[[str], bytes]:
-        def pack(piece: str) -> bytes:
-            ids = self.trace(self.extend([], piece.encode()))
-            return struct.pack(f"<{len(ids)}i", *ids)
-
-        return lru_cache(REMEMBERED_PIECES)(pack)
+    def _merge_arrays(self) -> tuple[pd.Index, np.ndarray, np.ndarray]:
+        merged = np.array([*self._merges.values(), _NO_MERGE])
+        return pd.Index(self._merges), merged, np.array(self._right_halves)
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
+        """:meth:`extend` and :meth:`trace` for many pieces, whose tables lie in one array."""
+        data, bounds = flat_bytes(pieces)
+        sizes = pc.binary_length(self._spellings).fill_null(0).to_numpy()
+        table, lengths = np.array(self._byte_ids)[data], np.diff(bounds)
+        for piece in np.flatnonzero(lengths > MAX_SIDE_BY_SIDE_BYTES):
+            own, lengths[piece] = slice(*bounds[piece : piece + 2]), 0
+            table[own] = self.extend([], data[own].tobytes())
+        for place in range(1, lengths.max(initial=0)):
+            growing = bounds[:-1][lengths > place] + place
+            while len(growing):
+                grown = self._merge_all(table[growing - sizes[table[growing]]], table[growing])
+                growing, grown = growing[grown != _NO_MERGE], grown[grown != _NO_MERGE]
+                table[growing] = grown
+                growing = growing[sizes[grown] <= place]
+
+        is_last, firsts, ends = np.zeros(len(data), bool), bounds[:-1], bounds[1:]
+        while len(ends):
+            is_last[ends - 1] = True
+            ends = ends - sizes[table[ends - 1]]
+            firsts, ends = firsts[ends > firsts], ends[ends > firsts]
+        return pa.ListArray.from_arrays(bounds_of(is_last)[bounds], table[is_last].astype(np.int32))
+
+
+def _joined(lists: pa.ListArray, bounds: pa.Array | np.ndarray) -> pa.ListArray:
+    """Concatenate the lists between each two bounds."""
+    return pa.ListArray.from_arrays(lists.offsets.take(bounds), lists.values)
 
 
 class Tokenizer:
@@ -145,25 +204,36 @@ class Tokenizer:
         vocabulary = self._vocabulary
 
         def compute(texts: pa.Array) -> pa.Array:
-            ids = [vocabulary.value.encode(text or "") for text in texts.to_pylist()]
-            return pa.ListArray.from_arrays(bounds_of(list(map(len, ids))), np.concatenate(ids))
+            return vocabulary.value.encode_all(texts.fill_null(""))
 
-        return in_chunks(compute, F.make_valid_utf8(text), "array<int>")
+        return in_chunks(compute, F.make_valid_utf8(text), "array<int>", CHUNK_SCALE)
 
     def decode(self, ids: Column) -> Column:
         """The bytes that ids stand for; null if the list is null or holds an unknown or null id."""
         vocabulary = self._vocabulary
 
         def compute(rows: pa.Array) -> pa.Array:
-            spellings = vocabulary.value.spellings
-            ids = rows.flatten().fill_null(-1).to_numpy().astype(np.uint32)
-            tokens = spellings.take(np.minimum(ids, len(spellings) - 1))
-            bounds = bounds_of(rows.value_lengths().fill_null(0).to_numpy())
-            spelled = pa.ListArray.from_arrays(bounds, tokens, mask=rows.is_null())
-            return pc.binary_join(spelled, b"")
+            return vocabulary.value.decode_all(rows)
 
         return in_chunks(compute, ids, "binary")
 
+    def round_trip(self, text: Column, packed: bool = False) -> Column:
+        """A struct of a text's ``token_ids`` and the bytes ``decoded`` from them, in one pass.
+
+        ``packed`` ids are little-endian 32-bit integers in one binary value, as trainers read them.
+        """
+        vocabulary = self._vocabulary
+
+        def compute(texts: pa.Array) -> dict:
+            ids = vocabulary.value.encode_all(texts.fill_null(""))
+            decoded = vocabulary.value.decode_all(ids)
+            if packed:
+                ids = [row.values.to_numpy().astype("<u4").tobytes() for row in ids]
+            return {"token_ids": ids, "decoded": decoded}
+
+        fields = f"token_ids {'binary' if packed else 'array<int>'}, decoded binary"
+        return in_chunks(compute, F.make_valid_utf8(text), fields, CHUNK_SCALE)
+
     def splice(self, ids: Column, start: Column, end: Column, replacement: Column) -> Column:
         """The ids of an encoded text once its bytes from ``start`` up to ``end`` are replaced.
 
@@ -189,6 +259,11 @@ class Tokenizer:
         return self.splice(ids, F.lit(None), F.lit(None), text)
 
 
-def encode_documents(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """``doc_id`` and ``token_ids`` for every row, repeated ones included. Null text has no ids."""
-    return docs.select("doc_id", tokenizer.encode(F.col("text")).alias("token_ids"))
+def encode_documents(docs: DataFrame, tokenizer: Tokenizer, packed: bool = False) -> DataFrame:
+    """``doc_id``, ``token_ids`` and the bytes ``decoded`` from them for every row.
+
+    Repeated rows stay, texts of any length are encoded whole, and empty and null ones have no ids.
+    Of equal merges the leftmost goes first.
+    """
+    encoded = tokenizer.round_trip(F.col("text"), packed).alias("encoded")
+    return docs.select("doc_id", encoded).select("doc_id", "encoded.*")

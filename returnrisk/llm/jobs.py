@@ -1,13 +1,9 @@
 """The corpus operators as jobs over a data folder, each with a row of findings per document."""
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from returnrisk.llm import personal_data, secrets, spans
-from returnrisk.llm.batches import in_chunks
 from returnrisk.llm.byte_pairs import Tokenizer, encode_documents
 from returnrisk.llm.corpus import read_corpus_table, read_documents
 from returnrisk.llm.decontamination import find_contamination
@@ -22,16 +18,12 @@ def token_round_trip(
     spark: SparkSession, data_dir: str, ranks_path: str | None = None
 ) -> DataFrame:
     """Encode every document and decode it again: its token count, and digests of ids and bytes."""
-
-    def hash_ids(rows: pa.Array) -> list[str]:
-        return [hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in rows]
-
-    tokenizer, ids = Tokenizer(spark, ranks_path), F.col("token_ids")
-    return encode_documents(read_documents(spark, data_dir), tokenizer).select(
+    tokenizer = Tokenizer(spark, ranks_path)
+    return encode_documents(read_documents(spark, data_dir), tokenizer, packed=True).select(
         "doc_id",
-        F.size(ids).cast("long").alias("n_tokens"),
-        in_chunks(hash_ids, ids, "string").alias("ids_sha256"),
-        F.sha2(tokenizer.decode(ids), 256).alias("decoded_sha256"),
+        (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

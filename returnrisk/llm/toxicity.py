@@ -24,7 +24,7 @@ MAX_TRAINING_ROWS = 20_000
 TREES, DEPTH, STEP_SIZE, FEATURE_SHARE = 20, 3, 0.2, 0.5
 # The trees never see this fold, if it has enough rows of each class to show what they are worth.
 CALIBRATION_FOLD, MIN_CALIBRATION_ROWS = 0, 30
-# A calibration is a staircase. This much of the trees' own probability keeps the order on its steps.
+# A calibration is a staircase. So much of the trees' own probability keeps order on its steps.
 TIE_BREAK = 1e-3
 ROWS_PER_PARTITION = 20_000
 
