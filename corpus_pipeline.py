@@ -42,12 +42,11 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, with a digest of the bytes that they decode to."""
-    tokenizer, ids = Tokenizer(spark), F.col("token_ids")
-    return encode_documents(docs, tokenizer).select(
+    return encode_documents(docs, Tokenizer(spark)).select(
         "doc_id",
-        ids,
-        F.size(ids).cast("long").alias("n_tokens"),
-        F.sha2(tokenizer.decode(ids), 256).alias("decoded_sha256"),
+        "token_ids",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
