@@ -74,10 +74,10 @@ def test_rules_are_ordered_by_new_rejections_per_cost_and_see_only_survivors(spa
         return Rule(name, rejects)
 
     rules = [
-        rule("slow", "^[0-6]", 0.008),
-        rule("redundant", "^[0-3]", 0.0005),
-        rule("narrow", "^9", 0.0005),
-        rule("wide", "^[0-5]", 0.0005),
+        rule("slow", "^[0-6]", 0.03),
+        rule("redundant", "^[0-3]", 0.002),
+        rule("narrow", "^9", 0.002),
+        rule("wide", "^[0-5]", 0.002),
     ]
     docs = documents(spark, ((n, f"{n % 10} {prose(n, 60)}") for n in range(60)))
     plan = plan_cascade(docs, rules)
