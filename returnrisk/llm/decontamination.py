@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from returnrisk.llm.batches import bounds_of, expand, in_chunks, lists, structs
 from returnrisk.llm.corpus import boxed, keyed, row_key, whole_text
+from returnrisk.llm.findings import join_findings
 from returnrisk.llm.words import MIN_SIMILARITY, SHINGLE_WORDS, TOLERANCE, ShingleSets, Words
 from returnrisk.operators.joins import Lookup
 from returnrisk.operators.staging import stage
@@ -82,7 +83,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows that quote no item, with all their columns unchanged."""
     found = Lookup.of(_matches(docs, benchmark, matching).select("row_key").distinct())
-    return found.join_to(boxed(docs), ["row_key"], how="anti").select("doc.*")
+    return join_findings(boxed(docs), found, "anti").select("doc.*")
 
 
 def with_line_fragments(benchmark: DataFrame, min_words: int = MIN_FRAGMENT_WORDS) -> DataFrame:

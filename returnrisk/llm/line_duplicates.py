@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from returnrisk.functions.arrays import let
 from returnrisk.llm.batches import GOLDEN, bounds_of, in_chunks, mix
 from returnrisk.llm.corpus import boxed, corpus_order, digest, keyed, with_repeated
+from returnrisk.llm.findings import join_findings
 from returnrisk.operators.joins import Lookup
 from returnrisk.operators.staging import checkpoint, stage
 
@@ -78,7 +79,7 @@ def _with_remaining_text(docs: DataFrame, max_edits: int) -> DataFrame:
         numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
         return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
 
-    rows = Lookup.of(_removed_lines(keyed(docs), max_edits)).join_to(boxed(docs), ["row_key"])
+    rows = join_findings(boxed(docs), Lookup.of(_removed_lines(keyed(docs), max_edits)))
     shortened = F.when(F.col("removed").isNotNull(), let(F.split("doc.text", "\n"), remaining))
     return rows.select("doc", "removed", shortened.otherwise(F.col("doc.text")).alias("text"))
 
@@ -138,7 +139,7 @@ def _suspects(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     def picked(lines: Column) -> Column:
         return F.transform("numbers", lambda n: F.struct(n.alias("number"), lines[n].alias("line")))
 
-    found = wanted.join_to(docs, ["row_key"], how="inner")
+    found = join_findings(docs, wanted, "inner")
     found = found.select("doc_id", "row_key", F.inline(let(F.split("text", "\n"), picked)))
     found = found.select(corpus_order("number").alias("place"), "line").distinct()
     return found.withColumn("line_id", F.monotonically_increasing_id())

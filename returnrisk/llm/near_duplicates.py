@@ -23,6 +23,7 @@ from returnrisk.llm import darts
 from returnrisk.llm.batches import bounds_of, in_chunks, structs
 from returnrisk.llm.components import connected_components
 from returnrisk.llm.corpus import boxed, corpus_order, digest, keyed
+from returnrisk.llm.findings import join_findings
 from returnrisk.llm.words import MIN_SIMILARITY, SHINGLE_WORDS, TOLERANCE, ShingleSets
 from returnrisk.operators.joins import Lookup
 from returnrisk.operators.staging import checkpoint, stage
@@ -64,10 +65,10 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = DEFAULT_LIKENESS)
     in_classes = _classified(docs, likeness).where(F.col("class_size") > 1)
     counted = in_classes.groupBy("row_key", "kept").count()
     affected = Lookup.of(counted.where(~F.col("kept") | (F.col("count") > 1)).drop("count"))
-    rows = affected.join_to(boxed(docs), ["row_key"], how="anti")
+    rows = join_findings(boxed(docs), affected, "anti")
     repeated = affected.part(lambda table: table.where("kept"))
     if repeated.table.count():
-        copies = repeated.join_to(boxed(docs), ["row_key"], how="semi")
+        copies = join_findings(boxed(docs), repeated, "semi")
         rows = rows.union(copies.dropDuplicates(["row_key"]))
     return rows.select("doc.*")
 
@@ -138,7 +139,7 @@ def _neighborhoods(texts: DataFrame) -> DataFrame:
 def _contents(docs: DataFrame, texts: DataFrame, members: DataFrame) -> DataFrame:
     """``node`` and ``text`` of each node that is in a neighborhood."""
     wanted = texts.join(members.hint("merge"), "node", "semi").select("first.row_key", "node")
-    found = Lookup.of(wanted).join_to(docs, ["row_key"], how="inner")
+    found = join_findings(docs, Lookup.of(wanted), "inner")
     return found.select("node", "text").dropDuplicates(["node"])
 
 

@@ -33,6 +33,7 @@ from returnrisk.llm.batches import (
     structs,
 )
 from returnrisk.llm.corpus import digest, keyed, with_repeated
+from returnrisk.llm.findings import join_findings
 from returnrisk.llm.suffix_sort import suffix_array
 from returnrisk.operators.joins import Lookup
 from returnrisk.operators.staging import stage
@@ -71,7 +72,7 @@ def remove_repeated_strings(
         .select("row_key", let(F.col("covered"), _maximal).alias("removed"))
     )
 
-    rows = Lookup.of(removed).join_to(docs, ["row_key"])
+    rows = join_findings(docs, Lookup.of(removed))
     rows = rows.withColumn("removed", F.coalesce("removed", F.array()))
     return rows.select(
         "doc_id",
