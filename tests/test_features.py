@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from returnrisk.features.history import DIMENSIONS
-from returnrisk.plans import features, features_sql, labeling, reports, reports_sql
+from returnrisk.plans import features, features_sql, inputs, labeling, reports, reports_sql
 from returnrisk.schemas import ORDER_FEATURES
 from returnrisk.sources import storage
 from returnrisk.sources.csv import read_written_csv
@@ -30,11 +30,10 @@ def test_out_of_fold_folds_are_even(spark, medium_data):
     assert sorted(shares.index) == list(range(5)) and np.allclose(shares, 0.2, atol=0.03)
 
 
-def test_features_are_built_from_the_saved_labels_and_exported(
-    spark, small_data, empty_data, settings
-):
+def test_features_are_built_from_the_saved_labels_and_exported(spark, small_data, settings):
     labeled = labeling.label_orders(spark, small_data, settings)
-    built = features.build_order_features(spark, empty_data, settings)
+    with stopping(inputs, "label"):
+        built = features.build_order_features(spark, small_data, settings)
     assert_same_rows(built, run_sql(small_data, features_sql.ORDER_FEATURES))
     export = f"{settings.work_dir}/exports/order_features"
     assert_same_rows(read_written_csv(spark, export, ORDER_FEATURES), built)
@@ -50,7 +49,7 @@ def test_features_are_built_from_the_saved_labels_and_exported(
 
 
 def test_jobs_use_saved_tables_until_the_orders_are_labeled_anew(
-    spark, small_data, awkward_data, empty_data, settings
+    spark, small_data, awkward_data, settings
 ):
     features.build_order_features(spark, small_data, settings)
     for data in (small_data, awkward_data):
@@ -61,7 +60,8 @@ def test_jobs_use_saved_tables_until_the_orders_are_labeled_anew(
             (reports.missing_profile, reports_sql.GAPS),
             (reports.dashboard_from_summary, reports_sql.PANELS_OF_ALL_STATES),
         ):
-            assert_same_rows(job(spark, empty_data, settings), run_sql(data, sql))
+            with stopping(inputs, "label"), stopping(inputs, "label_counted"):
+                assert_same_rows(job(spark, data, settings), run_sql(data, sql))
         labeling.label_orders(spark, awkward_data, settings)
 
 
