@@ -60,6 +60,24 @@ def test_every_assigned_character_is_split_as_the_library_splits_it(vocabulary,
     assert vocabulary.encode_all(pa.array([text])).to_pylist() == [expected_ids(text)]
 
 
+def test_many_texts_are_split_without_a_pattern_match_per_word(
+    vocabulary, expected_ids, monkeypatch
+):
+    parts = [*"' \n\xa0\u2003\0strevmldS1².é日", "'s", "'re", "'ve", "'ll"]
+    draw = random.Random(0)
+    texts = ["".join(draw.choices(parts, k=draw.randrange(9))) for _ in range(30_000)]
+    monkeypatch.setattr("returnrisk.llm.byte_pairs.SPLIT_PATTERN", None)
+    assert vocabulary.encode_all(pa.array(texts)).to_pylist() == list(map(expected_ids, texts))
+
+
+def test_long_unspaced_runs_are_encoded_side_by_side(vocabulary, expected_ids, monkeypatch):
+    draw, extend, alone = random.Random(0), vocabulary.extend, []
+    texts = ["".join(draw.choices("日本語のtheing", k=draw.randrange(70, 99))) for _ in range(2000)]
+    monkeypatch.setattr(vocabulary, "extend", lambda *given: alone.append(given) or extend(*given))
+    assert vocabulary.encode_all(pa.array(texts)).to_pylist() == list(map(expected_ids, texts))
+    assert len(alone) < len(texts) / 10
+
+
 def test_another_vocabulary_works_too():
     path, text = ranks_path("byte_bpe_multi_50k.tiktoken"), f"Привет, 世界! {prose(1, 300)}"
     assert Vocabulary.read(path).encode(text) == library_encoder(path)(text)
