@@ -85,6 +85,14 @@ def single_feature_area(data_dir: str, feature: str) -> float:
     return roc_area(table["is_rto"], table[feature])
 
 
+def rising_matrix(spark):
+    return spark.range(1000).select(
+        F.col("id").cast("string").alias("sub_order_no"),
+        *(F.col("id").cast("double").alias(name) for name in FEATURES),
+        (F.col("id") < 300).cast("int").alias("is_rto"),
+    )
+
+
 def with_statuses(data_dir: str, folder: Path, status_of) -> str:
     reports = [row | {"order_status": status_of(row)} for row in read_rows(data_dir, "shipments")]
     return write_tables(folder, order_lines=read_rows(data_dir, "order_lines"), shipments=reports)
@@ -218,6 +226,21 @@ def test_trees_learn_from_a_bounded_sample_in_the_classes_proportions(spark):
     assert roc_area(scored["is_rto"], scored["rto_probability"]) > 0.95
 
 
+def test_a_large_forest_caches_no_node_ids_and_grows_in_small_passes(spark, monkeypatch):
+    rows = TrainingSet.of(rising_matrix(spark), QUICK_MODELS, Settings())
+    small = rows.fit(QUICK_MODELS[1]).model
+    cached = replace(QUICK_MODELS[1], params=QUICK_MODELS[1].params | {"cacheNodeIds": True})
+    assert not small.getCacheNodeIds()
+    assert small.featureImportances == rows.fit(cached).model.featureImportances
+
+    monkeypatch.setattr("returnrisk.modeling.classifiers.LARGE_FOREST_ROWS", 1000)
+    large = rows.fit(QUICK_MODELS[1])
+    assert large.model.getMaxMemoryInMB() < small.getMaxMemoryInMB()
+    assert (large.model.getNumTrees, large.model.getMaxDepth()) == (5, 4)
+    scored = large.score(rising_matrix(spark)).toPandas()
+    assert roc_area(scored["is_rto"], scored["rto_probability"]) > 0.95
+
+
 def test_a_forest_scores_in_a_session_that_has_observed_a_query(spark, small_data):
     spark.range(1).observe(Observation(), F.count("*")).collect()
     scored = training.train_forest(spark, small_data, Settings(models=QUICK_MODELS))
