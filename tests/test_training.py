@@ -11,6 +11,7 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from returnrisk.config import ModelSpec, Settings
+from returnrisk.modeling import classifiers
 from returnrisk.modeling.bundle import ModelBundle
 from returnrisk.modeling.classifiers import TrainingSet, load_classifier
 from returnrisk.modeling.preparation import Scaler
@@ -241,6 +242,26 @@ def test_a_large_forest_caches_no_node_ids_and_grows_in_small_passes(spark, monk
     assert roc_area(scored["is_rto"], scored["rto_probability"]) > 0.95
 
 
+def test_fits_run_side_by_side_only_while_their_rows_fit_in_memory(spark, monkeypatch):
+    cores, waves = spark.sparkContext.defaultParallelism, []
+
+    def run(_, actions):
+        waves.append([action() for action in actions])
+        return waves[-1]
+
+    def wave_sizes(rows_per_core):
+        waves.clear()
+        rows = TrainingSet(spark.range(1), {0: rows_per_core * cores}, 42, 1)
+        fits = [(rows, spec) for spec in Settings().models]
+        assert classifiers.run_fits(fits, lambda _, spec: spec) == list(Settings().models)
+        return list(map(len, waves))
+
+    monkeypatch.setattr(classifiers, "run_together", run)
+    assert wave_sizes(10_000) == [5]
+    assert wave_sizes(950_000) == [1, 1, 2, 1]
+    assert wave_sizes(10_000_000) == [1] * 5
+
+
 def test_a_forest_scores_in_a_session_that_has_observed_a_query(spark, small_data):
     spark.range(1).observe(Observation(), F.count("*")).collect()
     scored = training.train_forest(spark, small_data, Settings(models=QUICK_MODELS))
