@@ -11,7 +11,7 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from returnrisk.config import ModelSpec, Settings
-from returnrisk.modeling import classifiers
+from returnrisk.modeling import classifiers, selection
 from returnrisk.modeling.bundle import ModelBundle
 from returnrisk.modeling.classifiers import TrainingSet, load_classifier
 from returnrisk.modeling.preparation import Scaler
@@ -262,6 +262,16 @@ def test_fits_run_side_by_side_only_while_their_rows_fit_in_memory(spark, monkey
     assert wave_sizes(10_000_000) == [1] * 5
 
 
+def test_strategies_on_the_same_rows_prepare_them_once(spark, monkeypatch):
+    prepared, rows = [], spark.range(1)
+    monkeypatch.setattr(selection, "rebalance", lambda _, strategy, *rest: strategy)
+    monkeypatch.setattr(Scaler, "fit", prepared.append)
+    monkeypatch.setattr(selection, "run_trials", lambda specs, *_: [s.balanced for s in specs])
+    found = selection.try_strategies(QUICK_MODELS[0], rows, rows, Settings())
+    assert found == {"none": False, "class_weight": True, "undersample": False, "smote": False}
+    assert sorted(prepared) == ["none", "smote", "undersample"]
+
+
 def test_a_forest_scores_in_a_session_that_has_observed_a_query(spark, small_data):
     spark.range(1).observe(Observation(), F.count("*")).collect()
     scored = training.train_forest(spark, small_data, Settings(models=QUICK_MODELS))
