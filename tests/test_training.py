@@ -1,8 +1,10 @@
 """Models reach the optimum or held-out quality that they should, and are saved whole."""
 
 import json
+import time
 from dataclasses import replace
 from pathlib import Path
+from threading import Lock
 
 import numpy as np
 import pandas as pd
@@ -272,6 +274,21 @@ def test_strategies_on_the_same_rows_prepare_them_once(spark, monkeypatch):
     assert sorted(prepared) == ["none", "smote", "undersample"]
 
 
+def test_competing_models_that_outgrow_memory_take_turns(spark, monkeypatch):
+    alone, matrix = Lock(), rising_matrix(spark)
+
+    def fit(*_):
+        assert alone.acquire(blocking=False)
+        time.sleep(0.1)
+        alone.release()
+
+    monkeypatch.setattr(classifiers, "CACHE_BYTES_PER_CORE", 1)
+    monkeypatch.setattr(TrainingSet, "fit", fit)
+    monkeypatch.setattr(selection, "judge", lambda _: [{}])
+    trials = selection.run_trials(QUICK_MODELS, matrix, matrix, Scaler.fit(matrix), Settings())
+    assert [trial.spec for trial in trials] == list(QUICK_MODELS)
+
+
 def test_a_forest_scores_in_a_session_that_has_observed_a_query(spark, small_data):
     spark.range(1).observe(Observation(), F.count("*")).collect()
     scored = training.train_forest(spark, small_data, Settings(models=QUICK_MODELS))
