@@ -274,21 +274,33 @@ def test_strategies_on_the_same_rows_prepare_them_once(spark, monkeypatch):
     assert sorted(prepared) == ["none", "smote", "undersample"]
 
 
-def test_competing_models_that_outgrow_memory_take_turns(spark, monkeypatch):
-    alone, matrix = Lock(), rising_matrix(spark)
+@pytest.fixture
+def room_for_one_fit(monkeypatch):
+    """Leave no memory for fits to share, and fail if two of them overlap."""
+    alone = Lock()
 
     def fit(*_):
         assert alone.acquire(blocking=False)
         time.sleep(0.1)
         alone.release()
+        return classifiers.LinearClassifier([0.0] * len(FEATURES), 0.0)
 
     monkeypatch.setattr(classifiers, "CACHE_BYTES_PER_CORE", 1)
     monkeypatch.setattr(TrainingSet, "fit", fit)
-    monkeypatch.setattr(selection, "judge", lambda _: [{}])
+
+
+def test_competing_models_that_outgrow_memory_take_turns(spark, room_for_one_fit):
+    matrix = rising_matrix(spark)
     trials = selection.run_trials(QUICK_MODELS, matrix, matrix, Scaler.fit(matrix), Settings())
     assert [trial.spec for trial in trials] == list(QUICK_MODELS)
 
 
+def test_folds_that_outgrow_memory_take_turns(spark, room_for_one_fit):
+    matrix = rising_matrix(spark)
+    scores = selection.cross_validate(QUICK_MODELS[1], matrix, Scaler.fit(matrix), Settings())
+    assert tuples(scores, "rows_judged") == [(1000,)] * 5
+
+
 def test_a_forest_scores_in_a_session_that_has_observed_a_query(spark, small_data):
     spark.range(1).observe(Observation(), F.count("*")).collect()
     scored = training.train_forest(spark, small_data, Settings(models=QUICK_MODELS))
