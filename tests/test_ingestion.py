@@ -3,6 +3,7 @@
 import csv
 import io
 import random
+import re
 from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
@@ -11,6 +12,7 @@ import pytest
 from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrameWriter
 
 from returnrisk.config import CleaningPolicy, Settings
 from returnrisk.plans import ingestion, ingestion_sql, labeling, streams
@@ -305,3 +307,29 @@ def test_cleaning_follows_the_configured_policy(spark, awkward_data):
     assert len(cleaned) == len(read_rows(awkward_data, "shipments"))
     assert "unknown" in set(cleaned["state"]) and "1234" in set(cleaned["pin"])
     assert set(cleaned.loc[cleaned["list_price_missing"], "list_price"]) == {300.0}
+
+
+def test_loading_sorts_files_but_never_their_records(spark, tmp_path, monkeypatch):
+    files = spark.range(0, 40, numPartitions=2).selectExpr(
+        "id AS file_id",
+        "string(id) AS file_name",
+        "if(id % 2 = 0, 'trips', 'visits') AS feed",
+        "timestamp_ntz '2025-01-01' AS listed_at",
+        "concat('a,b\n', repeat(concat(id, ',x\n'), 50)) AS content",
+    )
+    writes, write = [], DataFrameWriter.parquet
+
+    def noted(writer, path, **options):
+        writes.append((writer._df._jdf.queryExecution().executedPlan().toString(), options))
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    tables = FeedTables(spark, str(tmp_path))
+    tables.replace(files)
+    assert [tables.table(feed).count() for feed in ("trips", "visits")] == [1000] * 2
+    assert tuples(tables.files(), "rows_loaded", "rows_rejected") == [(50, 0)] * 40
+    assert len(writes) == 5
+    for plan, options in writes:
+        assert not options.get("partitionBy")
+        steps = " ".join(re.findall(r"\b(Sort|HashAggregate|Generate|FileScan)\b", plan))
+        assert "Sort Generate" not in steps and "Sort FileScan" not in steps
