@@ -163,3 +163,14 @@ def test_oversampling_reaches_its_target_and_never_shrinks(spark, sizes, ratio,
 )
 def test_undersampling_needs_two_unequal_classes(spark, sizes, kept):
     assert undersample(orders(spark, *sizes), 42).rows.count() == kept
+
+
+@pytest.mark.parametrize("size", [1000, 3 * 10**9, 10**13])
+def test_even_steps_need_decimals_only_beyond_64_bits(spark, capsys, size):
+    quota, positions = size // 5 + 1, range(size - 200, size)
+    rows = spark.range(size - 200, size).selectExpr("id", "id AS position", "0 AS is_rto")
+    marked = take_evenly(Numbered(rows, {0: size}), {0: quota}).rows
+    expected = [(n, n - n * quota // size, n * quota % size + quota >= size) for n in positions]
+    assert tuples(marked, "id", "position", "taken") == expected
+    marked.explain()
+    assert ("decimal" in capsys.readouterr().out) == (size == 10**13)
