@@ -333,3 +333,15 @@ def test_loading_sorts_files_but_never_their_records(spark, tmp_path, monkeypatc
         assert not options.get("partitionBy")
         steps = " ".join(re.findall(r"\b(Sort|HashAggregate|Generate|FileScan)\b", plan))
         assert "Sort Generate" not in steps and "Sort FileScan" not in steps
+
+
+def test_the_largest_files_do_not_gather_in_one_task(spark, tmp_path, monkeypatch):
+    contents = {f"{n}.csv": "a,b\n" + "1,x\n" * (5000 if n < 320 else n % 40) for n in range(3200)}
+    (tmp_path / "trips").mkdir()
+    for name, content in contents.items():
+        (tmp_path / "trips" / name).write_text(content)
+    monkeypatch.setattr(landing, "WHOLE_FILE_BYTES", 1 << 20)
+    found = landing.scan_export_folder(spark, str(tmp_path))
+    files = found.selectExpr("file_name", "content", "spark_partition_id() AS task").toPandas()
+    assert sorted(map(tuple, files[["file_name", "content"]].values)) == sorted(contents.items())
+    assert files["content"].str.len().groupby(files["task"]).sum().max() < 2 << 20
