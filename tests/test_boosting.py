@@ -73,3 +73,7 @@ def test_settings_that_blocks_cannot_honor_are_left_to_mllib(rows, monkeypatch,
     monkeypatch.setattr(classifiers, "LARGE_BOOSTED_ROWS", 1000)
     with stopping(GBTClassifier, "fit"), pytest.raises(Stop):
         rows.fit(shortened("boosted_balanced", **params))
+
+
+def test_large_unweighted_fits_equal_mllibs(rows, matrix, monkeypatch):
+    assert_fits_like_mllib(rows, matrix, shortened("gradient_boosting", maxDepth=4), monkeypatch)
