@@ -8,8 +8,9 @@ import pytest
 from pyspark.ml.classification import GBTClassifier
 
 from returnrisk.config import Settings
-from returnrisk.modeling import boosting, classifiers
+from returnrisk.modeling import boosting, classifiers, selection
 from returnrisk.modeling.classifiers import TrainingSet, load_classifier
+from returnrisk.modeling.preparation import Scaler
 from returnrisk.schemas import MATRIX_FEATURES
 from tests.helpers import Stop, stopping
 
@@ -77,3 +78,14 @@ def test_settings_that_blocks_cannot_honor_are_left_to_mllib(rows, monkeypatch,
 
 def test_large_unweighted_fits_equal_mllibs(rows, matrix, monkeypatch):
     assert_fits_like_mllib(rows, matrix, shortened("gradient_boosting", maxDepth=4), monkeypatch)
+
+
+def test_large_competing_models_are_judged_as_mllibs_are(matrix, monkeypatch):
+    names = "gradient_boosting", "boosted_weighted", "boosted_balanced"
+    specs = [shortened(name, maxIter=2, maxDepth=3) for name in names]
+    given = specs, matrix, matrix, Scaler.fit(matrix), Settings()
+    expected = selection.run_trials(*given)
+    monkeypatch.setattr(classifiers, "LARGE_BOOSTED_ROWS", 1000)
+    with stopping(GBTClassifier, "fit"):
+        found = selection.run_trials(*given)
+    assert [t.performance for t in found] == [pytest.approx(t.performance) for t in expected]
