@@ -1,5 +1,6 @@
 """Boosting in blocks gives the trees that MLlib grows row by row."""
 
+import gc
 from dataclasses import replace
 
 import numpy as np
@@ -9,6 +10,7 @@ from pyspark.ml.classification import GBTClassifier
 
 from returnrisk.config import Settings
 from returnrisk.modeling import boosting, classifiers, selection
+from returnrisk.modeling.binning import Block
 from returnrisk.modeling.classifiers import TrainingSet, load_classifier
 from returnrisk.modeling.preparation import Scaler
 from returnrisk.schemas import MATRIX_FEATURES
@@ -89,3 +91,20 @@ def test_large_competing_models_are_judged_as_mllibs_are(matrix, monkeypatch):
     with stopping(GBTClassifier, "fit"):
         found = selection.run_trials(*given)
     assert [t.performance for t in found] == [pytest.approx(t.performance) for t in expected]
+
+
+def test_features_that_share_a_code_are_summed_as_if_apart():
+    random, sizes = np.random.default_rng(3), [1, 2, 2, 7, 12, 32, 32, 33, 256]
+    bins = np.array([random.integers(size, size=2000) for size in sizes], np.uint8)
+    labels = random.integers(2, size=2000, dtype=np.uint8)
+    fields = boosting._lay_out([np.arange(size - 1) for size in sizes])
+    block = boosting._encode(fields, Block(bins, labels, np.zeros(2000, np.uint32)))
+    assert len(block.codes) == 4
+
+    tree = {1: boosting._Node(2000, 2000.0, 0.0, gain=1.0, feature=4, last_bin=5)}
+    (found,) = boosting._sum_bins(fields, tree, [3], None, iter([block, block]))
+    expected = np.zeros_like(found)
+    for row in np.flatnonzero(bins[4] > 5):
+        expected[range(len(sizes)), bins[:, row], 0, labels[row]] += 2, 4.0 * labels[row] - 2
+    assert np.array_equal(found, expected)
+    assert gc.get_freeze_count() > 10_000
