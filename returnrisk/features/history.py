Shuffle narrow rows to the product history in backtest_risk_bands

Symptom: backtest_risk_bands shuffled 321 MB to process 51 MB of order lines and shipments.
Evidence: 121 MB of that was one exchange, which carried 25 model inputs of every order to its product's history.
Fix: Look up pin and state first, then check the 22 leading inputs and add up their terms, in the same order as before, so that a sum and a flag travel in their place. Lookups omit empty first days and use day numbers, so the extra step needs no more memory.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1019 -> 841 s, shuffle 4.16 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 1.90 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 260 -> 253 MB; at 6 GB of input CPU 3396 -> 2391 s, shuffle 23.90 -> 12.70 GB, spill 0.00 -> 0.00 GB, read 6.74 -> 11.64 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 638 -> 254 MB; with hot keys, at 1 GB of input CPU 822 -> 1066 s, shuffle 3.93 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.81 GB, longest task 14 -> 22 s, peak JVM execution memory of a task 290 -> 285 MB.

@@ -40,11 +40,10 @@ class Dimension:
         return f"{self.name}_order_count"
 
 
-DIMENSIONS = (
-    Dimension("pin", "pin"),
-    Dimension("state", "state_clean"),
-    Dimension("product", "product_name"),
-)
+PIN = Dimension("pin", "pin")
+STATE = Dimension("state", "state_clean")
+PRODUCT = Dimension("product", "product_name")
+DIMENSIONS = (PIN, STATE, PRODUCT)
 HISTORY_FEATURES = tuple(name for dim in DIMENSIONS for name in (dim.rate, dim.count))
 
 
@@ -100,14 +99,24 @@ def with_out_of_fold_history(orders: DataFrame, folds: int, seed: int) -> DataFr
     return _look_up_by(orders, Lookup.of(others), "fold")
 
 
-def with_prior_history(orders: DataFrame) -> DataFrame:
+def with_prior_history(
+    orders: DataFrame, dimensions: Sequence[Dimension] = DIMENSIONS
+) -> DataFrame:
     """Add the history of strictly earlier order dates. An undated order has none and is in none."""
-    daily = count_history(orders, by=["order_date"]).where(F.col("order_date").isNotNull())
+    # Dates become numbers, since a broadcast keyed by a date takes a whole page of memory.
+    orders = orders.withColumn("order_date", F.unix_date("order_date"))
+    rows = _look_up_by(orders, _prior_counts(orders, dimensions), "order_date", dimensions)
+    return rows.withColumn("order_date", F.date_from_unix_date("order_date"))
+
+
+def _prior_counts(orders: DataFrame, dimensions: Sequence[Dimension]) -> Lookup:
+    """Each group's counts before each of its order dates but the first."""
+    daily = count_history(orders, dimensions, ["order_date"]).where(F.col("order_date").isNotNull())
     # A group has one row per day here, however many orders it has.
     days = Window.partitionBy(*GROUP).orderBy("order_date")
     past = days.rowsBetween(Window.unboundedPreceding, -1)
     earlier = daily.withColumns({name: F.sum(name).over(past) for name in ("orders", "returns")})
-    return _look_up_by(orders, Lookup.of(earlier), "order_date")
+    return Lookup.of(earlier.where(F.col("orders").isNotNull()))
 
 
 def _rates_of(dim: Dimension, by: Sequence[str], history: DataFrame) -> DataFrame:
@@ -116,18 +125,21 @@ def _rates_of(dim: Dimension, by: Sequence[str], history: DataFrame) -> DataFram
     return picked.toDF(dim.key, *by, dim.rate, dim.count)
 
 
-def _look_up_by(orders: DataFrame, history: Lookup, column: str) -> DataFrame:
+def _look_up_by(
+    orders: DataFrame, history: Lookup, column: str, dimensions: Sequence[Dimension] = DIMENSIONS
+) -> DataFrame:
     """Add a history that differs by ``column``, as does the overall rate for unseen keys."""
 
     def overall_rates(table: DataFrame) -> DataFrame:
         rows = with_rate(table.where(F.col("dimension") == OVERALL))
         return rows.select(column, F.col("rto_rate").alias("_overall"))
 
-    joined = with_history(orders, history, by=[column])
-    return _fill_unseen(history.part(overall_rates).join_to(joined, [column], key_source=orders))
+    joined = with_history(orders, history, dimensions, by=[column])
+    joined = history.part(overall_rates).join_to(joined, [column], key_source=orders)
+    return _fill_unseen(joined, dimensions)
 
 
-def _fill_unseen(orders: DataFrame) -> DataFrame:
-    rates = {dim.rate: F.coalesce(dim.rate, "_overall") for dim in DIMENSIONS}
-    counts = {dim.count: F.coalesce(dim.count, F.lit(0)) for dim in DIMENSIONS}
+def _fill_unseen(orders: DataFrame, dimensions: Sequence[Dimension] = DIMENSIONS) -> DataFrame:
+    rates = {dim.rate: F.coalesce(dim.rate, "_overall") for dim in dimensions}
+    counts = {dim.count: F.coalesce(dim.count, F.lit(0)) for dim in dimensions}
     return orders.withColumns(rates | counts).drop("_overall")

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from returnrisk.config import DEFAULTS, Settings
-from returnrisk.features.history import with_prior_history
+from returnrisk.features.history import PIN, PRODUCT, STATE, with_prior_history
 from returnrisk.modeling.bundle import ModelBundle
 from returnrisk.operators.concurrency import run_together
+from returnrisk.operators.staging import stage
 from returnrisk.plans.features import featurize_new_orders, new_order_features
 from returnrisk.plans.inputs import Inputs
 from returnrisk.plans.training import saved_model
@@ -108,9 +109,11 @@ def backtest_risk_bands(
     """Check month by month whether risk levels matched real returns, using earlier history only."""
     inputs = Inputs(spark, data_dir, settings)
     orders = inputs.orders_awaiting_history(["order_date", LABEL, *MODEL_INPUTS])
-    dated = with_prior_history(orders.where(F.col("order_date").isNotNull()))
+    dated = with_prior_history(orders.where(F.col("order_date").isNotNull()), [PIN, STATE])
     model = scoring_model(inputs)
-    return answers.backtest(answers.answer_orders(dated, model, requests.ORDER_BOUNDS))
+    begun = stage(answers.begin_answers(dated, model, requests.ORDER_BOUNDS))
+    complete = with_prior_history(begun, [PRODUCT])
+    return answers.backtest(answers.answer_orders(complete, model, requests.ORDER_BOUNDS))
 
 
 def _requests(inputs: Inputs) -> DataFrame:

@@ -166,6 +166,9 @@ NUMERIC_INPUTS = (
 )
 CATEGORY_INPUTS = ("price_category", "state_clean")
 MODEL_INPUTS = NUMERIC_INPUTS + CATEGORY_INPUTS
+# The inputs ahead of the product's history, and those from it on.
+EARLY_INPUTS = MODEL_INPUTS[: MODEL_INPUTS.index("product_rto_rate")]
+LATE_INPUTS = MODEL_INPUTS[len(EARLY_INPUTS) :]
 WHOLE_INPUTS = tuple(name for name in NUMERIC_INPUTS if ORDER_FEATURES[name].dataType != DOUBLE)
 
 CATEGORY_CODES = tuple(f"{name}_encoded" for name in CATEGORY_INPUTS)

@@ -6,7 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from returnrisk.modeling.classifiers import PROBABILITY, predicted_class
-from returnrisk.schemas import DOUBLE, INT, LABEL, MODEL_INPUTS, TEXT, schema
+from returnrisk.schemas import (
+    DOUBLE,
+    EARLY_INPUTS,
+    INT,
+    LABEL,
+    LATE_INPUTS,
+    MODEL_INPUTS,
+    TEXT,
+    schema,
+)
+from returnrisk.scoring.deployed import EARLY_MARGIN
 from returnrisk.scoring.requests import (
     MALFORMED_INDEX,
     REQUEST_BOUNDS,
@@ -23,10 +33,15 @@ ANSWER = schema(
     rto_probability=DOUBLE, predicted_rto=INT, risk_level=TEXT, confidence=DOUBLE, error=TEXT
 )
 
+_EARLY_VALID = "_early_valid"
+
 
 class RiskModel(Protocol):
     """What scoring asks of a model. The deployed model and a trained bundle both provide it."""
 
+    def fold_early(self, features: DataFrame) -> DataFrame:
+        """Reduce the early inputs to what :meth:`score_known` needs of them."""
+
     def score_known(self, features: DataFrame) -> DataFrame:
         """Replace the 27 inputs by ``rto_probability``, null if a category is unknown."""
 
@@ -40,18 +55,28 @@ def risk_level(probability: Column) -> Column:
     )
 
 
+def begin_answers(orders: DataFrame, model: RiskModel, bounds: Bounds) -> DataFrame:
+    """Check and fold the early inputs, so that narrow rows travel to their product's history.
+
+    With that history added, :func:`answer_orders` answers these rows as it would the whole ones.
+    """
+    is_valid = _all_hold([within_bounds(name, bounds) for name in EARLY_INPUTS])
+    return model.fold_early(orders.withColumn(_EARLY_VALID, is_valid))
+
+
 def answer_orders(orders: DataFrame, model: RiskModel, bounds: Bounds) -> DataFrame:
     """Replace the 27 inputs by the answer columns. A bad order gets an error and harms no other."""
-    # ``forall`` also ends the fused stage here. With features, checks and model in one generated
-    # method, it grows past the size that the JVM compiles and runs several times slower.
-    checks = ", ".join(within_bounds(name, bounds) for name in MODEL_INPUTS)
-    is_valid = F.expr(f"forall(array({checks}), holds -> holds IS TRUE)")
-    scored = model.score_known(orders.withColumn("_valid", is_valid))
+    if _EARLY_VALID in orders.columns:
+        checks = [_EARLY_VALID, *(within_bounds(name, bounds) for name in LATE_INPUTS)]
+    else:
+        checks = [within_bounds(name, bounds) for name in MODEL_INPUTS]
+    scored = model.score_known(orders.withColumn("_valid", _all_hold(checks)))
     scored = scored.withColumn(PROBABILITY, F.when(F.col("_valid"), F.col(PROBABILITY)))
     probability = F.col(PROBABILITY)
     error = F.when(~F.col("_valid"), "invalid").when(probability.isNull(), "unknown_category")
+    replaced = (*MODEL_INPUTS, EARLY_MARGIN, _EARLY_VALID)
     return scored.select(
-        *(name for name in orders.columns if name not in MODEL_INPUTS),
+        *(name for name in orders.columns if name not in replaced),
         probability,
         predicted_class(probability).alias("predicted_rto"),
         risk_level(probability).alias("risk_level"),
@@ -102,6 +127,12 @@ def backtest(answered: DataFrame) -> DataFrame:
     )
 
 
+def _all_hold(checks: list[str]) -> Column:
+    # ``forall`` also ends the fused stage here. With features, checks and model in one generated
+    # method, it grows past the size that the JVM compiles and runs several times slower.
+    return F.expr(f"forall(array({', '.join(checks)}), holds -> holds IS TRUE)")
+
+
 def _answer(orders: DataFrame, model: RiskModel) -> DataFrame:
     answers = answer_orders(with_typed_fields(orders).drop("fields"), model, REQUEST_BOUNDS)
     error = F.when(F.col("item_index") == MALFORMED_INDEX, "malformed").otherwise(F.col("error"))

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from returnrisk.functions.numbers import sql_double
 from returnrisk.modeling.classifiers import PROBABILITY, logistic
 from returnrisk.operators.ordering import rank_top
-from returnrisk.schemas import CATEGORY_INPUTS, MODEL_INPUTS
+from returnrisk.schemas import CATEGORY_INPUTS, EARLY_INPUTS, LATE_INPUTS, MODEL_INPUTS
 
 INTERCEPT = "intercept"
+EARLY_MARGIN = "_early_margin"
 
 
 @dataclass(frozen=True)
@@ -31,17 +32,27 @@ class DeployedModel:
             raise ValueError("the model needs one row for each input and one for the intercept")
         return cls({row["feature"]: row for row in rows})
 
+    def fold_early(self, features: DataFrame) -> DataFrame:
+        """Replace the early inputs by the sum of their terms, from which scoring goes on.
+
+        The terms are added in the same order either way, so probabilities agree to the last bit.
+        """
+        return features.withColumn(EARLY_MARGIN, F.expr(self._early_margin())).drop(*EARLY_INPUTS)
+
     def score_known(self, features: DataFrame) -> DataFrame:
         """Replace the 27 inputs by ``rto_probability``, which an unknown category makes null."""
         codes = {}
         for name in CATEGORY_INPUTS:
             categories = F.lit(self.terms[name]["categories"]).cast("array<string>")
             codes[name] = F.nullif(F.array_position(categories, F.col(name)), F.lit(0)) - 1
-        margin = " + ".join(
-            [sql_double(self.terms[INTERCEPT]["coefficient"]), *map(self._term, MODEL_INPUTS)]
-        )
+        early = EARLY_MARGIN if EARLY_MARGIN in features.columns else self._early_margin()
+        margin = " + ".join([early, *map(self._term, LATE_INPUTS)])
         scored = features.withColumns(codes).withColumn(PROBABILITY, logistic(F.expr(margin)))
-        return scored.drop(*MODEL_INPUTS)
+        return scored.drop(*MODEL_INPUTS, EARLY_MARGIN)
+
+    def _early_margin(self) -> str:
+        intercept = sql_double(self.terms[INTERCEPT]["coefficient"])
+        return " + ".join([intercept, *map(self._term, EARLY_INPUTS)])
 
     def _term(self, name: str) -> str:
         parts = ("coefficient", "mean_value", "scale_value")

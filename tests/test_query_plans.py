@@ -6,7 +6,15 @@ import pytest
 
 from returnrisk.features import labels
 from returnrisk.modeling import splitting
-from returnrisk.plans import evaluation, features, ingestion, labeling, preparation, reports
+from returnrisk.plans import (
+    evaluation,
+    features,
+    ingestion,
+    labeling,
+    preparation,
+    reports,
+    scoring,
+)
 from returnrisk.scoring.answers import answer_requests
 from returnrisk.scoring.deployed import DeployedModel
 from returnrisk.sources.exports import parse_exports
@@ -33,6 +41,11 @@ def columns_read(plan: str) -> list[set[str]]:
     return [set(re.findall(r"(\w+):", schema)) for schema in schemas]
 
 
+def columns_shuffled(plan: str) -> list[set[str]]:
+    inputs = re.findall(r"^\(\d+\) Exchange\nInput.*", plan, re.MULTILINE)
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
 def test_a_report_reads_only_its_columns_and_sorts_only_its_top(spark, small_data, plan_of):
     plan = plan_of(reports.top_products(spark, small_data))
     lines, reports_read = columns_read(plan)
@@ -60,6 +73,14 @@ def test_scoring_parses_a_body_once_without_shuffle_join_or_python(spark, small_
     assert [steps(plan, name) for name in ("Exchange", "Join", "Python")] == [0, 0, 0]
 
 
+@pytest.mark.usefixtures("every_key_hot")
+def test_the_backtest_takes_narrow_rows_to_the_product_history(spark, small_data, plan_of):
+    shuffles = columns_shuffled(plan_of(scoring.backtest_risk_bands(spark, small_data)))
+    carried = set().union(*(columns for columns in shuffles if "product_name" in columns))
+    assert "is_rto" in carried
+    assert not carried & {"day_of_week", "discount_pct", "pin_rto_rate", "pin"}
+
+
 def test_exports_are_parsed_where_they_are_read(spark, small_data, plan_of):
     files = read_table(spark, small_data, "csv_files")
     plan = plan_of(parse_exports(files))

@@ -2,13 +2,19 @@
 
 import json
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
-from returnrisk.plans import scoring, scoring_sql
+from returnrisk.modeling.bundle import ModelBundle
+from returnrisk.plans import features, scoring, scoring_sql, training
 from returnrisk.schemas import MODEL_INPUTS
+from returnrisk.scoring.answers import answer_orders, begin_answers
+from returnrisk.scoring.deployed import DeployedModel
+from returnrisk.scoring.requests import ORDER_BOUNDS
+from returnrisk.sources.tables import read_table
 from tests.awkward import VALID_ORDER, deployed_model, request_body
 from tests.helpers import read_rows, run_sql, tuples, write_tables
 
@@ -37,6 +43,22 @@ def test_bad_orders_do_not_affect_the_good_one_beside_them(spark, tmp_path):
     assert probability == pytest.approx(1 / (1 + math.exp(-z)))
 
 
+def test_answers_begun_early_are_the_same_to_the_last_bit(
+    spark, small_data, awkward_data, settings
+):
+    training.model_bundle_reload(spark, small_data, settings)
+    (metadata,) = Path(settings.work_dir).glob("*/metadata.json")
+    bundle = ModelBundle.load(spark, str(metadata.parent))
+    for data in (small_data, awkward_data):
+        orders = features.build_order_features(spark, data).select("sub_order_no", *MODEL_INPUTS)
+        for model in (DeployedModel.from_table(read_table(spark, data, "deployed_model")), bundle):
+            at_once = answer_orders(orders, model, ORDER_BOUNDS)
+            begun = begin_answers(orders, model, ORDER_BOUNDS)
+            in_steps = answer_orders(begun, model, ORDER_BOUNDS)
+            assert in_steps.columns == at_once.columns
+            assert Counter(in_steps.collect()) == Counter(at_once.collect())
+
+
 def test_whole_numbers_are_exact_to_the_edge_of_their_range(spark, tmp_path):
     largest = 2**63 - 1
     bodies = [request_body(quantity=value) for value in (largest, str(largest), largest + 1, 1e30)]
