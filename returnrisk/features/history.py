Count rare keys' past in one shuffle in prior_history_features

Symptom: prior_history_features shuffled 252 MB to process 51 MB of order lines and shipments.
Evidence: One million orders gave 1.2 million daily counts, which were shuffled to be summed (46 MB), accumulated (34 MB) and joined (17 MB), while the orders still had to move to meet them (65 MB).
Fix: Where a daily history is too large to broadcast, orders of keys with up to about 20,000 rows are shuffled once and count their own past in a window. Hotter keys are still counted by day and looked up, so no window group grows with the data. Products go first and their names are then dropped.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 647 -> 492 s, shuffle 3.06 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 1.60 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 285 -> 268 MB; at 6 GB of input CPU 2950 -> 1525 s, shuffle 17.06 -> 9.85 GB, spill 1.28 -> 0.00 GB, read 6.04 -> 9.75 GB, longest task 66 -> 7 s, peak JVM execution memory of a task 638 -> 304 MB; with hot keys, at 1 GB of input CPU 572 -> 453 s, shuffle 2.85 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 1.53 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 285 -> 268 MB.

@@ -2,19 +2,23 @@
 
 A history is a table of counts per ``dimension`` and ``group_value``. It is aggregated and then
 looked up, because a window over the key would put all orders of a popular product into one task.
+Only the rare keys of a large day-by-day history take such a window.
 All functions take orders whose pin is padded and whose state is cleaned.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import compress
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from returnrisk.functions.counting import COPIES, copies, orders_and_returns
+from returnrisk.functions.numbers import flag
 from returnrisk.functions.randomness import draw_below
-from returnrisk.operators.joins import Lookup
+from returnrisk.operators.joins import IS_HOT, Lookup, groups_fit_broadcast, mark_hot_keys
+from returnrisk.operators.staging import stage
 from returnrisk.schemas import BIGINT, LABEL, ORDER_KEY, TEXT, schema
 
 GROUP = ("dimension", "group_value")
@@ -102,13 +106,48 @@ def with_out_of_fold_history(orders: DataFrame, folds: int, seed: int) -> DataFr
 def with_prior_history(
     orders: DataFrame, dimensions: Sequence[Dimension] = DIMENSIONS
 ) -> DataFrame:
-    """Add the history of strictly earlier order dates. An undated order has none and is in none."""
+    """Add the history of strictly earlier order dates. An undated order has none and is in none.
+
+    The orders are read several times, so they should be stored.
+    """
     # Dates become numbers, since a broadcast keyed by a date takes a whole page of memory.
-    orders = orders.withColumn("order_date", F.unix_date("order_date"))
-    rows = _look_up_by(orders, _prior_counts(orders, dimensions), "order_date", dimensions)
+    rows = orders = orders.withColumn("order_date", F.unix_date("order_date"))
+    fits = [groups_fit_broadcast(orders, [dim.key, "order_date"], numbers=2) for dim in dimensions]
+    small = list(compress(dimensions, orders.agg(*fits).first()))
+    for dim in dimensions:
+        if dim not in small:
+            rows = _with_large_history(rows if rows is orders else stage(rows), dim)
+    if small:
+        rows = _look_up_by(rows, _prior_counts(orders, small), "order_date", small)
     return rows.withColumn("order_date", F.date_from_unix_date("order_date"))
 
 
+def _with_large_history(orders: DataFrame, dim: Dimension) -> DataFrame:
+    """Add to stored orders a prior history that is too large to broadcast.
+
+    A rare key has about as many daily counts as orders, so its orders are shuffled once and count
+    their own past. Only hot keys, which would crowd a task, are counted by day and looked up.
+    """
+    marked = mark_hot_keys(orders, dim.key)
+    key, is_hot = F.col(dim.key), F.col(IS_HOT)
+    # Orders whose key is blanked still count towards the overall rate.
+    history = _prior_counts(marked.withColumn(dim.key, F.when(is_hot, key)), [dim])
+    hot = with_history(marked.where(is_hot), history, [dim], by=["order_date"])
+
+    days = Window.partitionBy(dim.key).orderBy("order_date")
+    past = days.rangeBetween(Window.unboundedPreceding, -1)
+    counted = F.when(key.isNotNull() & F.col("order_date").isNotNull(), copies(orders))
+    count = F.sum(counted).over(past)
+    returns = F.sum(counted * flag(F.col(LABEL) == 1)).over(past)
+    rare = marked.where(~is_hot).withColumns(
+        {dim.rate: F.try_divide(returns, count), dim.count: count}
+    )
+
+    overall = history.part(partial(_overall_rates, "order_date"))
+    joined = overall.join_to(hot.unionByName(rare), ["order_date"], key_source=orders)
+    return _fill_unseen(joined, [dim]).drop(IS_HOT)
+
+
 def _prior_counts(orders: DataFrame, dimensions: Sequence[Dimension]) -> Lookup:
     """Each group's counts before each of its order dates but the first."""
     daily = count_history(orders, dimensions, ["order_date"]).where(F.col("order_date").isNotNull())
@@ -125,18 +164,18 @@ def _rates_of(dim: Dimension, by: Sequence[str], history: DataFrame) -> DataFram
     return picked.toDF(dim.key, *by, dim.rate, dim.count)
 
 
+def _overall_rates(column: str, history: DataFrame) -> DataFrame:
+    rows = with_rate(history.where(F.col("dimension") == OVERALL))
+    return rows.select(column, F.col("rto_rate").alias("_overall"))
+
+
 def _look_up_by(
     orders: DataFrame, history: Lookup, column: str, dimensions: Sequence[Dimension] = DIMENSIONS
 ) -> DataFrame:
     """Add a history that differs by ``column``, as does the overall rate for unseen keys."""
-
-    def overall_rates(table: DataFrame) -> DataFrame:
-        rows = with_rate(table.where(F.col("dimension") == OVERALL))
-        return rows.select(column, F.col("rto_rate").alias("_overall"))
-
     joined = with_history(orders, history, dimensions, by=[column])
-    joined = history.part(overall_rates).join_to(joined, [column], key_source=orders)
-    return _fill_unseen(joined, dimensions)
+    overall = history.part(partial(_overall_rates, column))
+    return _fill_unseen(overall.join_to(joined, [column], key_source=orders), dimensions)
 
 
 def _fill_unseen(orders: DataFrame, dimensions: Sequence[Dimension] = DIMENSIONS) -> DataFrame:

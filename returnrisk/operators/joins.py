@@ -30,6 +30,8 @@ SALTS_PER_PARTITION = 8
 # The heaviest keys are salted. Any other has under a thousandth of the work and joins as usual.
 MAX_HOT_KEYS = 1000
 
+IS_HOT = "_is_hot"
+
 
 class HotKey(NamedTuple):
     """A key's hash, and into how many parts its rows are dealt on each side of the join."""
@@ -46,6 +48,13 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (size or 0) <= BROADCAST_BYTES
 
 
+def groups_fit_broadcast(rows: DataFrame, keys: Sequence[str], numbers: int) -> Column:
+    """An aggregate that estimates if a row per group, of keys and some numbers, would be small."""
+    key_bytes = " + ".join(_bytes_of(f"`{key}`", rows.schema[key].dataType) for key in keys)
+    row_bytes = 8 + F.zeroifnull(F.avg(F.expr(key_bytes))) + 8 * numbers
+    return F.approx_count_distinct(F.xxhash64(*keys)) * row_bytes <= BROADCAST_BYTES
+
+
 def _bytes_of(value: str, kind: DataType) -> str:
     """SQL for the memory that a value takes in a row."""
     if isinstance(kind, StringType | BinaryType):
@@ -145,6 +154,18 @@ def find_hot_keys(left: DataFrame, right: DataFrame, key: str) -> list[HotKey]:
     return _heaviest(sample, _estimated_rows("left_weight"), _estimated_rows("right_weight"))
 
 
+def mark_hot_keys(rows: DataFrame, key: str) -> DataFrame:
+    """Add ``IS_HOT`` to stored rows: whether their key has more than about ``ROWS_PER_SALT`` rows.
+
+    All rows of a key, null included, get the same mark. Any number of keys may be hot, so the
+    groups of the others stay small however large the table is.
+    """
+    sizes = _sampled_keys(rows, [key]).groupBy("_key").agg(_estimated_rows("weight").alias("_rows"))
+    hot = Lookup.of(sizes.where(F.col("_rows") > ROWS_PER_SALT).toDF("_hash", "_rows"))
+    joined = hot.join_to(rows.withColumn("_hash", F.xxhash64(key)), ["_hash"])
+    return joined.select(*rows.columns, F.col("_rows").isNotNull().alias(IS_HOT))
+
+
 def salt(
     left: DataFrame, right: DataFrame, keys: Sequence[str], hot: Sequence[HotKey], dealer: Column
 ) -> tuple[DataFrame, DataFrame, list[str]]:

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from returnrisk import schemas
 from returnrisk.config import DEFAULTS, Settings
 from returnrisk.features import history
-from returnrisk.features.history import GROUP, HISTORY, HISTORY_FEATURES
+from returnrisk.features.history import GROUP, HISTORY, HISTORY_FEATURES, PIN, PRODUCT, STATE
 from returnrisk.features.labels import label, pair_orders
 from returnrisk.features.orders import order_features, with_place, with_row_features
 from returnrisk.modeling.leakage import audit_leakage
@@ -154,7 +154,10 @@ def prior_history_features(
     inputs = Inputs(spark, data_dir, settings)
     columns = (ORDER_KEY, "order_date", LABEL)
     orders = inputs.orders_awaiting_history(columns)
-    return history.with_prior_history(orders).select(*columns, *HISTORY_FEATURES)
+    # Products come first, so that their long names are shuffled at most once.
+    with_product = stage(history.with_prior_history(orders, [PRODUCT]).drop(PRODUCT.key))
+    complete = history.with_prior_history(with_product, [PIN, STATE])
+    return complete.select(*columns, *HISTORY_FEATURES)
 
 
 def history_leakage_audit(
