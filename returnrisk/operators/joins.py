Shuffle each side once in pin_history_stream

Symptom: pin_history_stream wrote 111 MB of shuffle and read 131 MB to process 51 MB of order lines and shipments.
Evidence: Order lines were shuffled to be counted (20 MB), sorted (19 MB) and joined (16 MB), and reports to be counted (26 MB) and joined (28 MB), although counting removed under 3 % of the rows.
Fix: Count only much repeated keys ahead of the join, and sort the stored lines within each file. Other rows meet in the join's own shuffle, or in none if the batch is small. Hot keys still multiply as numbers.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 294 -> 266 s, shuffle 1.13 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.46 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 1090 -> 765 s, shuffle 6.67 -> 2.77 GB, spill 0.00 -> 0.00 GB, read 2.08 -> 2.75 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 604 -> 336 MB; with hot keys, at 1 GB of input CPU 336 -> 240 s, shuffle 1.13 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.46 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -154,18 +154,33 @@ def find_hot_keys(left: DataFrame, right: DataFrame, key: str) -> list[HotKey]:
     return _heaviest(sample, _estimated_rows("left_weight"), _estimated_rows("right_weight"))
 
 
-def mark_hot_keys(rows: DataFrame, key: str) -> DataFrame:
-    """Add ``IS_HOT`` to stored rows: whether their key has more than about ``ROWS_PER_SALT`` rows.
+def mark_hot_keys(rows: DataFrame, key: str, limit: float | None = None) -> DataFrame:
+    """Add ``IS_HOT`` to stored rows: whether their key has more than about ``limit`` rows.
 
     All rows of a key, null included, get the same mark. Any number of keys may be hot, so the
     groups of the others stay small however large the table is.
     """
+    limit = ROWS_PER_SALT if limit is None else limit
     sizes = _sampled_keys(rows, [key]).groupBy("_key").agg(_estimated_rows("weight").alias("_rows"))
-    hot = Lookup.of(sizes.where(F.col("_rows") > ROWS_PER_SALT).toDF("_hash", "_rows"))
+    hot = Lookup.of(sizes.where(F.col("_rows") > limit).toDF("_hash", "_rows"))
     joined = hot.join_to(rows.withColumn("_hash", F.xxhash64(key)), ["_hash"])
     return joined.select(*rows.columns, F.col("_rows").isNotNull().alias(IS_HOT))
 
 
+def count_repeats(rows: DataFrame, key: str, name: str, greatest: Sequence[str] = ()) -> DataFrame:
+    """Stored rows for a join, each with the number of rows it stands for in the column ``name``.
+
+    Only the rows of much repeated keys are shuffled and counted. Those that are equal but for the
+    ``greatest`` columns become one, with the maximum of each. Any other key has so few rows that
+    it gives about a salt's worth of matches at most with another such key.
+    """
+    marked = mark_hot_keys(rows, key, limit=math.sqrt(ROWS_PER_SALT))
+    once = marked.where(~F.col(IS_HOT)).select(*rows.columns, F.lit(1).cast(BIGINT).alias(name))
+    alike = marked.where(IS_HOT).groupBy(*rows.drop(*greatest).columns)
+    maxima = [F.max(column).alias(column) for column in greatest]
+    return once.unionByName(alike.agg(F.count("*").alias(name), *maxima))
+
+
 def salt(
     left: DataFrame, right: DataFrame, keys: Sequence[str], hot: Sequence[HotKey], dealer: Column
 ) -> tuple[DataFrame, DataFrame, list[str]]:

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from returnrisk.features.labels import return_label
 from returnrisk.functions.dates import micros_since_epoch
 from returnrisk.functions.places import pad_pin
-from returnrisk.operators.joins import Lookup, broadcast_if_small, matching_join
+from returnrisk.operators.joins import Lookup, broadcast_if_small, count_repeats, matching_join
 from returnrisk.operators.staging import checkpoint, stage
 from returnrisk.schemas import BIGINT, INT, LABEL, ORDER_KEY, SHIPMENT_KEY, TEXT, TIMESTAMP, schema
 from returnrisk.sources.loads import CompactTable, LoadFolder
@@ -84,16 +84,17 @@ class LabelStream:
 class PinHistoryStream:
     """Adds each batch of shipment reports to the totals of the pins it touches.
 
-    Both sides are counted by key before they meet, so repeats multiply as numbers and not as rows.
-    The line counts are stored in key order, so that a batch skips those outside its own key range.
+    Much repeated keys are counted on both sides before they meet, so they multiply as numbers and
+    not as rows. All other rows are shuffled only by the join, and for a small batch not at all.
+    Each file of line counts is in key order, so that a batch skips the pages outside its key range.
     """
 
     def __init__(self, spark: SparkSession, folder: str, order_lines: DataFrame) -> None:
         self.folder = folder
         self.totals = CompactTable(LoadFolder(spark, folder), "totals", PIN_TOTALS, _add_up_pins)
         keys = order_lines.select(F.col(ORDER_KEY).alias(SHIPMENT_KEY)).dropna()
-        counts = keys.groupBy(SHIPMENT_KEY).agg(F.count("*").alias("lines"))
-        self.line_counts = stage(counts.orderBy(SHIPMENT_KEY))
+        counts = count_repeats(keys, SHIPMENT_KEY, "lines")
+        self.line_counts = stage(counts.sortWithinPartitions(SHIPMENT_KEY))
 
     def start(self, shipments: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start following a stream of shipment reports."""
@@ -101,14 +102,14 @@ class PinHistoryStream:
 
     def add(self, batch: DataFrame, name: str) -> None:
         """Count a batch in, unless it is counted already."""
-        reports = checkpoint(
+        arrived = checkpoint(
             _labeled_reports(batch)
             .dropna(subset=[SHIPMENT_KEY, "pin"])
-            .groupBy(SHIPMENT_KEY, "pin", LABEL)
-            .agg(F.count("*").alias("reports"), F.max("loaded_at").alias("last_loaded_at"))
+            .select(SHIPMENT_KEY, "pin", LABEL, F.col("loaded_at").alias("last_loaded_at"))
         )
+        reports = count_repeats(arrived, SHIPMENT_KEY, "reports", greatest=["last_loaded_at"])
         pairs = F.col("lines") * F.col("reports")
-        lowest, highest = reports.agg(F.min(SHIPMENT_KEY), F.max(SHIPMENT_KEY)).head()
+        lowest, highest = arrived.agg(F.min(SHIPMENT_KEY), F.max(SHIPMENT_KEY)).head()
         in_range = self.line_counts.where(F.col(SHIPMENT_KEY).between(lowest, highest))
         changes = in_range.join(broadcast_if_small(reports), SHIPMENT_KEY).select(
             pad_pin(F.col("pin")).alias("pin"),

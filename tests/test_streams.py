@@ -13,15 +13,21 @@ from returnrisk.plans import streams, streams_sql
 from returnrisk.sources import storage
 from returnrisk.sources.loads import LoadFolder
 from returnrisk.sources.tables import literal_table
+from returnrisk.streaming import orders
 from returnrisk.streaming.exports import ExportStream
 from returnrisk.streaming.orders import ARRIVALS, LabelStream
 from tests.helpers import (
+    LOADED_AT,
     assert_same_rows,
+    order_line,
     read_rows,
     run_sql,
+    shipment,
     stopping,
+    tuples,
     write_export_folder,
     write_rows,
+    write_tables,
 )
 
 PARTS = 4
@@ -81,6 +87,47 @@ def test_shuffled_arrivals_with_stops_give_the_batch_result(
     assert_same_rows(job(spark, arrivals.deliver(3), settings), run_sql(awkward_data, sql))
 
 
+def test_pin_history_shuffles_no_ordinary_row_ahead_of_its_join(
+    spark, small_data, monkeypatch, capsys
+):
+    stored = []
+
+    def recording(store):
+        return lambda rows: stored.append(rows) or store(rows)
+
+    for name in ("stage", "checkpoint", "broadcast_if_small"):
+        monkeypatch.setattr(orders, name, recording(getattr(orders, name)))
+    streams.pin_history_stream(spark, small_data)
+    assert len(stored) == 3
+    for rows in stored:
+        rows.collect()
+        rows.explain()
+        executed = capsys.readouterr().out.split("== Initial Plan ==")[0]
+        assert "partitioning" not in executed
+
+
+def test_pin_history_multiplies_hot_and_rare_repeats_and_skips_nulls(spark, tmp_path):
+    later = LOADED_AT + timedelta(days=1)
+    lines = [order_line("hot")] * 100_000 + [order_line("rare")] * 3 + [order_line(None)] * 500
+    reports = [
+        *[shipment("hot", pin="1234")] * 100_000,
+        shipment("hot", pin="1234", loaded_at=later),
+        shipment("hot", "rto", pin="001234"),
+        shipment("hot", "rto", pin=None),
+        *[shipment("rare", "rto")] * 2,
+        shipment("rare", "Exchange", loaded_at=later),
+        shipment("unordered", loaded_at=later),
+        shipment("", pin=""),
+        *[shipment(None)] * 500,
+    ]
+    data = write_tables(tmp_path, order_lines=[*lines, order_line("")], shipments=reports)
+    assert tuples(streams.pin_history_stream(spark, data)) == [
+        ("000000", 1, 0, 0.0, LOADED_AT),
+        ("001234", 100_000 * 100_002, 100_000, 1 / 100_002, later),
+        ("110001", 6, 6, 1.0, LOADED_AT),
+    ]
+
+
 def test_files_landing_in_a_folder_are_loaded_once(spark, awkward_data, settings, tmp_path):
     settings = replace(settings, exports_dir=write_export_folder(awkward_data, tmp_path / "in"))
     # A stream takes a file without any byte for one that has not landed yet.
